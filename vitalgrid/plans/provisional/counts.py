@@ -1,0 +1,145 @@
+"""How provisional counts grow toward their final values, and how far off they still are."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from vitalgrid.functions.causes import OPIOID
+from vitalgrid.functions.columns import named, sums
+from vitalgrid.functions.keys import CELL, month_number_of, state_code, yearmonth_of
+from vitalgrid.functions.recodes import recode
+from vitalgrid.operators.crosstabs import count_deaths
+from vitalgrid.operators.joins import for_each
+from vitalgrid.operators.notices import PRECEDENCE
+from vitalgrid.operators.ordering import approx_percentiles
+from vitalgrid.operators.panel import assemble_panel, fill_zero
+from vitalgrid.plans.study import Study
+from vitalgrid.sources.tables import Data
+from vitalgrid.sources.workspace import materialize
+
+# A month's count is taken to have settled this many months later.
+SETTLING_MONTHS = 12
+
+_AGREEMENT = (
+    ("provisional_deaths = 0", "final_only"),
+    ("final_deaths = 0", "provisional_only"),
+    ("provisional_deaths = final_deaths", "equal"),
+)
+
+
+def provisional_counts_as_of(spark: SparkSession, data: Data) -> DataFrame:
+    """What each month's provisional counts stood at, at the end of that and the next 12 months.
+
+    The feed is not replayed per cut-off. Each certificate's history becomes spans of months in
+    which one notice was current, and equal spans are counted together.
+    """
+    study = Study(spark, data)
+    died, received = month_number_of("died_at"), month_number_of("received_at")
+    facts = named(died=F.when(F.col("reports"), died), is_opioid=study.codebook.is_overdose(OPIOID))
+    monthly = (
+        study.described_notices()
+        .select("certificate_id", *named(since=received, notice=F.struct(*PRECEDENCE, *facts)))
+        .groupBy("certificate_id", "since")
+        .agg(F.max("notice").alias("notice"))
+    )
+    history = Window.partitionBy("certificate_id").orderBy("since")
+    spans = monthly.select(
+        "since", *named(until=F.lead("since").over(history), current=F.max("notice").over(history))
+    )
+    span_counts = count_deaths(spans, ["current.died", "current.is_opioid", "since", "until"])
+
+    lags = range(SETTLING_MONTHS + 1)
+    keys = ["died", "lag_months"]
+    counts = (
+        for_each(span_counts, "lag_months", lags)
+        .where("died + lag_months >= since AND (until IS NULL OR died + lag_months < until)")
+        .groupBy(keys)
+        .agg(
+            F.sum("deaths").alias("all_deaths"),
+            F.expr("sum(deaths) FILTER (WHERE is_opioid) AS opioid_deaths"),
+        )
+    )
+    cut_offs = for_each(study.notices.select(died.alias("died")).distinct(), "lag_months", lags)
+    reached = cut_offs.where(F.col("died") + F.col("lag_months") <= _latest_month(study))
+    return assemble_panel(reached, counts, keys=keys).select(
+        yearmonth_of(F.col("died")).alias("yearmonth"), "lag_months", "all_deaths", "opioid_deaths"
+    )
+
+
+def provisional_count_nowcast(spark: SparkSession, data: Data) -> DataFrame:
+    """Each state's eventual opioid deaths in the last twelve months, allowing for late reports.
+
+    A month's count is divided by the share of older deaths that were in by the same age.
+    """
+    study = Study(spark, data)
+    now = _latest_month(study)
+    died = month_number_of("died_at")
+    deaths = study.provisional_deaths(
+        is_opioid=study.codebook.is_overdose(OPIOID),
+        months_ago=now - died,
+        lag=month_number_of("received_at") - died,
+    )
+    counts = materialize(count_deaths(deaths.where("is_opioid"), [state_code(), "months_ago", "lag"]))
+
+    recent = range(SETTLING_MONTHS)
+    mature = counts.where(F.col("months_ago") >= SETTLING_MONTHS).groupBy("lag").agg(*sums("deaths"))
+    completeness = (
+        for_each(mature, "months_ago", recent)
+        .groupBy("months_ago")
+        .agg(F.expr("sum(if(lag <= months_ago, deaths, 0)) / sum(deaths) AS completeness"))
+    )
+    keys = ["state_code", "months_ago"]
+    reported = counts.groupBy(keys).agg(F.sum("deaths").alias("reported"))
+    months = for_each(study.state_codes.where(now.isNotNull()), "months_ago", recent)
+    return (
+        assemble_panel(months, reported, keys=keys)
+        .join(completeness, "months_ago", "left")
+        .select(
+            "state_code",
+            yearmonth_of(now - F.col("months_ago")).alias("yearmonth"),
+            "months_ago",
+            "reported",
+            "completeness",
+            F.try_divide("reported", "completeness").alias("estimate"),
+        )
+    )
+
+
+def provisional_final_reconciliation(spark: SparkSession, data: Data) -> DataFrame:
+    """County-month opioid counts from the feed beside those from the yearly files."""
+    study = Study(spark, data)
+    provisional = materialize(
+        study.provisional_deaths(is_opioid=study.codebook.is_overdose(OPIOID))
+        .groupBy(CELL)
+        .agg(F.count_if("is_opioid").alias("provisional_deaths"))
+    ).where(F.col("year").isin(study.years))
+    shared_years = provisional.agg(F.collect_set("year")).first()[0]
+    final = count_deaths(study.in_years(shared_years).opioid_deaths(), CELL, "final_deaths")
+    both = provisional.where("provisional_deaths > 0").join(final, CELL, "full")
+    return fill_zero(both, ["provisional_deaths", "final_deaths"]).withColumns(
+        {
+            "difference": F.expr("final_deaths - provisional_deaths"),
+            "status": recode(_AGREEMENT, default="differs"),
+        }
+    )
+
+
+def approx_reporting_delay_percentiles(
+    spark: SparkSession, data: Data, percents: Sequence[int] = (50, 90, 99)
+) -> DataFrame:
+    """The days each state takes to send a death's current notice, for overdoses and other causes."""
+    study = Study(spark, data)
+    deaths = study.provisional_deaths(
+        is_overdose=study.codebook.is_overdose(),
+        delay_days=F.expr("datediff(date(received_at), date(died_at))"),
+    )
+    delays = deaths.where("delay_days >= 0").select("*", state_code())
+    keys = ["state_code", "is_overdose"]
+    return approx_percentiles(delays, keys, "delay_days", percents, size="certificates")
+
+
+def _latest_month(study: Study) -> Column:
+    """The month in which the feed ends, as a constant; null for an empty feed."""
+    latest = study.notices.agg(F.max(month_number_of("received_at"))).first()[0]
+    return F.lit(latest).cast("int")

@@ -1,0 +1,88 @@
+"""Opioid death rates of single counties. A county-year is covered if it has residents on file."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from vitalgrid.functions.columns import named, sums
+from vitalgrid.functions.keys import COUNTY_YEAR, state_code
+from vitalgrid.functions.rates import (
+    PER_100K,
+    RELIABLE_DEATHS,
+    fraction_sort_key,
+    per_100k,
+    poisson_limits,
+)
+from vitalgrid.operators.crosstabs import count_deaths
+from vitalgrid.operators.joins import with_totals
+from vitalgrid.operators.panel import assemble_panel
+from vitalgrid.plans.study import Study
+from vitalgrid.sources.tables import Data
+
+
+def county_year_rates(spark: SparkSession, data: Data) -> DataFrame:
+    """Each county's yearly opioid deaths per 100,000, with 95% limits and a reliability flag."""
+    deaths = F.col("deaths")
+    low, high = poisson_limits(deaths)
+    scale = PER_100K / F.col("population")
+    limits = named(rate_low=scale * low, rate_high=scale * high, unreliable=deaths < RELIABLE_DEATHS)
+    yearly = Study(spark, data).yearly_rates()
+    return yearly.select(*COUNTY_YEAR, deaths, F.col("poptot").alias("population"), "rate", *limits)
+
+
+def top_counties_by_rate(
+    spark: SparkSession, data: Data, top: int = 5, years: int = 5, min_deaths: int = 10
+) -> DataFrame:
+    """Each state's hardest-hit counties over the latest years, among those with enough deaths."""
+    study = Study(spark, data)
+    pooled = (
+        study.in_years(study.years[-years:])
+        .covered_rates()
+        .groupBy(state_code(), "fips", "county")
+        .agg(*sums("deaths"), F.sum("population").alias("person_years"))
+        .where(F.col("deaths") >= min_deaths)
+    )
+    ranking = Window.partitionBy("state_code").orderBy(
+        fraction_sort_key("deaths", "person_years").desc(), F.desc("deaths"), "fips"
+    )
+    return pooled.select(
+        "state_code",
+        F.row_number().over(ranking).alias("position"),
+        "fips",
+        "county",
+        "deaths",
+        "person_years",
+        per_100k("deaths", "person_years").alias("rate"),
+    ).where(F.col("position") <= top)
+
+
+def fill_population_gaps(spark: SparkSession, data: Data) -> DataFrame:
+    """Yearly county rates, with missing or zero populations estimated from the years around."""
+    study = Study(spark, data)
+    counts = count_deaths(study.opioid_deaths(), COUNTY_YEAR)
+    yearly = assemble_panel(study.filled_population(), counts, keys=COUNTY_YEAR)
+    return yearly.withColumn("filled_rate", per_100k("deaths", "population"))
+
+
+def empirical_bayes_county_rates(spark: SparkSession, data: Data) -> DataFrame:
+    """County rates drawn toward the year's overall rate, the further the smaller the county.
+
+    This is Marshall's estimator: the true spread between counties is what remains of the observed
+    variance after taking off the part that chance alone would cause.
+    """
+    overall = "sum(deaths) / sum(population)"
+    observed_variance = f"sum(deaths * risk) / sum(population) - pow({overall}, 2)"
+    chance_variance = f"{overall} / avg(population)"
+    risks = Study(spark, data).covered_rates().selectExpr("*", "deaths / population AS risk")
+    weighted = with_totals(
+        risks,
+        ["year"],
+        overall=F.expr(overall),
+        spread=F.expr(f"{observed_variance} - {chance_variance}"),
+    ).selectExpr("*", "if(spread > 0, spread / (spread + overall / population), 0) AS weight")
+    return weighted.selectExpr(
+        *COUNTY_YEAR,
+        "deaths",
+        "rate AS raw_rate",
+        "weight",
+        f"{PER_100K} * (overall + weight * (risk - overall)) AS smoothed_rate",
+    )

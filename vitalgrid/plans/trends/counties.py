@@ -1,0 +1,89 @@
+"""Each county's course over time. A window here holds at most twelve rows per data year."""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from vitalgrid.functions.columns import named
+from vitalgrid.functions.keys import CELL, month_number
+from vitalgrid.functions.rates import denoise
+from vitalgrid.plans.study import Study
+from vitalgrid.sources.tables import Data
+
+MIN_TREND_YEARS = 3
+
+
+def rolling_twelve_month_deaths(spark: SparkSession, data: Data) -> DataFrame:
+    """Each county's opioid deaths in the twelve months ending with every month, and a year before.
+
+    A sum is null if any of its months lies outside the data years.
+    """
+    this_year = Window.partitionBy("fips", "year").orderBy("month")
+    sums = named(year_to_date=F.sum("deaths").over(this_year), last_12=_deaths_since(11))
+    return (
+        _with_running_deaths(Study(spark, data).monthly_deaths())
+        .select(*CELL, "deaths", *sums)
+        .withColumn("previous_12", _months_ago(F.col("last_12"), 12))
+        .withColumn("relative_change", F.expr("try_divide(last_12 - previous_12, previous_12)"))
+    )
+
+
+def county_spike_alerts(
+    spark: SparkSession,
+    data: Data,
+    baseline_months: int = 24,
+    min_deaths: int = 3,
+    min_score: float = 3.0,
+) -> DataFrame:
+    """County-months whose opioid deaths lie far above the county's own preceding months.
+
+    The score is the excess in Poisson standard deviations. One death is added to the baseline, so
+    that a county without earlier deaths can be scored.
+    """
+    cells = _with_running_deaths(Study(spark, data).monthly_deaths())
+    baseline = _deaths_since(baseline_months) - F.col("deaths")
+    return (
+        cells.select(*CELL, "deaths", baseline.alias("baseline_deaths"))
+        .withColumn("expected", (F.col("baseline_deaths") + 1) / baseline_months)
+        .withColumn("score", F.expr("(deaths - expected) / sqrt(expected)"))
+        .where((F.col("deaths") >= min_deaths) & (F.col("score") > min_score))
+    )
+
+
+def county_rate_trends(spark: SparkSession, data: Data) -> DataFrame:
+    """The least-squares line through each county's yearly rates: its slope and how well it fits."""
+    study = Study(spark, data)
+    enough = F.count("*") >= MIN_TREND_YEARS
+    varies = F.min("rate") < F.max("rate")
+    fit = named(
+        years=F.count("*").cast("int"),
+        mean_rate=denoise(F.avg("rate")),
+        slope=F.when(enough, denoise(F.regr_slope("rate", "year"))),
+        r_squared=F.when(enough & varies, denoise(_explained_share("rate", "year"))),
+    )
+    trends = study.covered_rates().groupBy("fips").agg(*fit)
+    return study.counties.select("fips").join(trends, "fips", "left").fillna(0, "years")
+
+
+def _explained_share(y: str, x: str) -> Column:
+    return F.try_divide(F.pow(F.regr_sxy(y, x), 2), F.regr_sxx(y, x) * F.regr_syy(y, x))
+
+
+def _in_time_order() -> WindowSpec:
+    return Window.partitionBy("fips").orderBy("year", "month")
+
+
+def _with_running_deaths(cells: DataFrame) -> DataFrame:
+    so_far = _in_time_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return cells.withColumn("running", F.sum("deaths").over(so_far))
+
+
+def _months_ago(value: Column, months: int) -> Column:
+    """`value` so many calendar months earlier; null if a month on the way is not in the data."""
+    now = month_number(F.col("year"), F.col("month"))
+    unbroken = now - F.lag(now, months).over(_in_time_order()) == months
+    return F.when(unbroken, F.lag(value, months).over(_in_time_order()))
+
+
+def _deaths_since(months: int) -> Column:
+    """The deaths of this month and so many before it, as a difference of running sums."""
+    return F.col("running") - _months_ago(F.col("running") - F.col("deaths"), months)

@@ -1,0 +1,103 @@
+"""Each state's seasons and turning points. A window here holds twelve rows per data year."""
+
+from calendar import isleap, mdays
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from vitalgrid.functions.columns import literal_array, named
+from vitalgrid.functions.keys import MONTHS, STATE_YEAR, make_yearmonth, month_number, state_code
+from vitalgrid.functions.rates import NOISE, denoise
+from vitalgrid.functions.recodes import recode_month_name
+from vitalgrid.operators.crosstabs import count_deaths
+from vitalgrid.operators.joins import for_each
+from vitalgrid.operators.panel import assemble_panel, count_by_month, explode_months
+from vitalgrid.plans.study import Study
+from vitalgrid.sources.tables import Data
+
+# An error this small a part of the series' own variation is left over from a perfect fit.
+_PERFECT_FIT = 1e-13
+
+
+def month_name_seasonality(spark: SparkSession, data: Data) -> DataFrame:
+    """Each state's opioid deaths per day in every calendar month, relative to its yearly average."""
+    study = Study(spark, data)
+    days = [
+        sum(mdays[month] + (month == 2 and isleap(year)) for year in study.years)
+        for month in MONTHS
+    ]
+    keys = ["state_code", "month"]
+    counts = count_deaths(study.opioid_deaths(), [state_code(), "month"])
+    months = assemble_panel(for_each(study.state_codes, "month", MONTHS), counts, keys=keys).select(
+        *keys,
+        recode_month_name(F.col("month")).alias("month_name"),
+        "deaths",
+        F.element_at(literal_array(days, "bigint"), F.col("month")).alias("days"),
+    )
+    usual = F.try_divide(F.sum("deaths").over(Window.partitionBy("state_code")), F.lit(sum(days)))
+    return months.withColumn("seasonal_index", F.try_divide(F.try_divide("deaths", "days"), usual))
+
+
+def state_trend_breaks(
+    spark: SparkSession, data: Data, margin_months: int = 12, min_deaths: int = 20
+) -> DataFrame:
+    """The month in which each state's trend in opioid deaths bends most, and the two slopes.
+
+    Every month with `margin_months` on both sides is tried as the joint of two connected lines. The
+    earliest of the best fits is chosen.
+    """
+    study = Study(spark, data)
+    deaths = study.opioid_deaths().select(state_code(), "year", "month")
+    series = explode_months(count_by_month(deaths, study.state_years(), STATE_YEAR))
+    candidates = _fit_every_joint(series).where(
+        f"sum_y >= {min_deaths} AND least(n_after, n - 1 - n_after) >= {margin_months}"
+    )
+    least_error = F.min("squared_error").over(Window.partitionBy("state_code"))
+    fit = named(
+        break_yearmonth=make_yearmonth(F.col("year"), F.col("month")),
+        slope_before=denoise(F.col("slope")),
+        slope_after=denoise(F.col("slope") + F.col("bend")),
+        squared_error=F.col("squared_error"),
+    )
+    return (
+        candidates.withColumn("is_best", F.col("squared_error") <= least_error * (1 + NOISE))
+        .where("is_best")
+        .groupBy("state_code", F.col("sum_y").cast("long").alias("deaths"))
+        .agg(F.min(F.struct(fit)).alias("earliest"))
+        .select("state_code", "deaths", "earliest.*")
+    )
+
+
+def _fit_every_joint(series: DataFrame) -> DataFrame:
+    """For each month b, the least-squares fit of y = c + slope * t + bend * h, h = max(0, t - b).
+
+    The sums over h follow from sums over the months after b, so all fits take one pass. Centered
+    sums of products, named like tt or hy and scaled by n, are formed exactly before any division.
+    """
+    state = Window.partitionBy("state_code")
+    after = state.orderBy(F.desc("t")).rowsBetween(Window.unboundedPreceding, -1)
+    time = month_number(F.col("year"), F.col("month"))
+    points = series.withColumns({"t": time.cast("decimal(6)"), "y": F.col("deaths").cast("decimal(13)")})
+    terms = {"t": "t", "y": "y", "tt": "t * t", "ty": "t * y", "yy": "y * y"}
+    summed = points.select(
+        "*",
+        F.count("*").over(state).alias("n"),
+        F.count("*").over(after).alias("n_after"),
+        *(F.sum(F.expr(term)).over(state).alias(f"sum_{name}") for name, term in terms.items()),
+        *(F.sum(F.expr(term)).over(after).alias(f"after_{name}") for name, term in terms.items()),
+    )
+    return summed.selectExpr(
+        "*",
+        "after_t - t * n_after AS sum_h",
+        "after_tt - t * after_t AS sum_th",
+        "double(n * sum_tt - sum_t * sum_t) AS tt",
+        "double(n * sum_ty - sum_t * sum_y) AS ty",
+        "double(n * sum_yy - sum_y * sum_y) AS yy",
+        "double(n * sum_th - sum_t * sum_h) AS th",
+        "double(n * (sum_th - t * sum_h) - sum_h * sum_h) AS hh",
+        "double(n * (after_ty - t * after_y) - sum_h * sum_y) AS hy",
+        "try_divide(ty * hh - hy * th, tt * hh - th * th) AS slope",
+        "try_divide(hy * tt - ty * th, tt * hh - th * th) AS bend",
+        "yy - slope * ty - bend * hy AS unexplained",
+        f"if(unexplained > {_PERFECT_FIT} * yy, unexplained / n, 0) AS squared_error",
+    )
