@@ -53,6 +53,12 @@ class CodeList:
     underlying: tuple[str, ...] = ()
     contributing: tuple[str, ...] = ()
 
+    @classmethod
+    def union(cls, name: str, lists: Sequence["CodeList"]) -> "CodeList":
+        """A list that matches wherever one of `lists` does."""
+        underlying = tuple(code for each in lists for code in each.underlying)
+        return cls(name, underlying, tuple(code for each in lists for code in each.contributing))
+
     @property
     def codes(self) -> list[str]:
         return sorted({*self.underlying, *self.contributing})

@@ -45,3 +45,8 @@ def month_number_of(moment: str) -> Column:
 def yearmonth_of(number: Column) -> Column:
     """The yearmonth of a `month_number`."""
     return make_yearmonth(F.floor(number / 12), number % 12 + 1).cast("int")
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """Whole seconds between timestamps without a zone, unmoved by the session's daylight saving."""
+    return (end - start).cast("long")

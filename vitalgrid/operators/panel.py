@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalgrid.functions.keys import CELL, MONTHS
@@ -26,19 +26,32 @@ def assemble_panel(spine: DataFrame, *counts: DataFrame, keys: list[str] = CELL)
     return panel
 
 
-def count_by_month(deaths: DataFrame, yearly: DataFrame, keys: list[str]) -> DataFrame:
+def count_by_month(
+    deaths: DataFrame, yearly: DataFrame, keys: list[str], weight: str = "1"
+) -> DataFrame:
     """Every row of `yearly` with by_month: the twelve monthly counts of its `deaths`.
 
-    Joins and shuffles then move a twelfth of the rows, until `explode_months` is called.
+    Joins and shuffles then move a twelfth of the rows, until `explode_months` is called. If rows
+    stand for several deaths each, `weight` names the column that says how many.
     """
     names = [f"_month{month}" for month in MONTHS]
     counts = deaths.groupBy(keys).agg(
-        *(F.expr(f"count_if(month = {month}) AS _month{month}") for month in MONTHS)
+        *(F.expr(f"sum(if(month = {month}, {weight}, 0)) AS _month{month}") for month in MONTHS)
     )
     filled = assemble_panel(yearly, counts, keys=keys)
     return filled.withColumn("by_month", F.array(names)).drop(*names)
 
 
+def sum_by_month() -> Column:
+    """An aggregate that adds up the arrays by_month, month by month."""
+    return F.expr(f"array({', '.join(f'sum(by_month[{month - 1}])' for month in MONTHS)})")
+
+
+def yearly_total() -> Column:
+    """The sum of a row's by_month."""
+    return F.expr(" + ".join(f"by_month[{month - 1}]" for month in MONTHS))
+
+
 def explode_months(yearly: DataFrame) -> DataFrame:
     """Turn by_month into twelve rows with month and deaths."""
     monthly = yearly.selectExpr("*", "posexplode(by_month) AS (month, deaths)").drop("by_month")

@@ -10,14 +10,16 @@ from vitalgrid.functions.recodes import AGE_BANDS, RACE_GROUPS, SEX_LABELS, reco
 STRATUM = ["fips", "year", "sex", "race_group", "age"]
 
 
-def population_by_state(states: DataFrame, population: DataFrame) -> DataFrame:
+def population_by_state(
+    states: DataFrame, population: DataFrame, keep_empty_states: bool = False
+) -> DataFrame:
     """The population rows of listed states, once each, with the state's name as state.
 
     Any further columns of `population` pass through, except those that the state list supplies.
     """
     names = states.selectExpr("state_abbr", "state_name AS state")
     rows = population.drop("state", "state_name", "state_fips").distinct()
-    return rows.join(names, "state_abbr")
+    return names.join(rows, "state_abbr", "left" if keep_empty_states else "inner")
 
 
 def attach_population(

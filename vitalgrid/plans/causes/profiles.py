@@ -47,16 +47,17 @@ def approx_frequent_cause_profiles(spark: SparkSession, data: Data) -> DataFrame
     """
     profiles = Study(spark, data).deaths().select(cause_profile(F.col("contributing")).alias("item"))
 
-    # Sketches are merged in two levels, so that no task has to fetch those of all the others.
+    # Sketches are merged in two levels, so that no task has to fetch those of all the others. The second
+    # groups by a constant, since an ungrouped merge fails on a partition that holds no sketch.
     sketches = profiles.groupBy(F.spark_partition_id() % MERGE_GROUPS).agg(
         F.count("*").alias("deaths"),
         F.expr(f"approx_top_k_accumulate(item, {TRACKED_PROFILES}) AS sketch"),
     )
-    merged = sketches.agg(
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.sum("deaths").alias("total_deaths"),
         F.expr(f"approx_top_k_combine(sketch, {TRACKED_PROFILES}) AS sketch"),
     )
-    estimates = merged.where("total_deaths > 0").selectExpr(
+    estimates = merged.selectExpr(
         "inline(approx_top_k_estimate(sketch, 1000)) AS (profile, estimated_deaths)", "total_deaths"
     )
     return estimates.where("estimated_deaths * 600 >= total_deaths")

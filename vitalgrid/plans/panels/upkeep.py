@@ -17,6 +17,8 @@ from vitalgrid.sources.stored import read_stored, store_by_year
 from vitalgrid.sources.tables import Data
 from vitalgrid.sources.workspace import materialize, output_folder
 
+YEARS_PER_STEP = 8
+
 _REFRESHED_PANEL = """
     fips bigint, year int, month int, first_deaths bigint, opioid_death bigint,
     first_loaded_at timestamp_ntz, last_loaded_at timestamp_ntz
@@ -71,7 +73,10 @@ def _store_deliveries(study: Study, deliveries: DataFrame, path: str) -> None:
 
 
 def resume_yearly_panels(
-    spark: SparkSession, data: Data, out_dir: str | None = None, years_per_step: int = 8
+    spark: SparkSession,
+    data: Data,
+    out_dir: str | None = None,
+    years_per_step: int = YEARS_PER_STEP,
 ) -> DataFrame:
     """Store the opioid panel year by year, going on from wherever an earlier run stopped.
 
@@ -101,7 +106,7 @@ class ResumablePanels:
         years = self._markers.names()
         return {int(year): int((self._markers / year).read_text()) for year in years}
 
-    def complete(self, study: Study, years_per_step: int) -> None:
+    def complete(self, study: Study, years_per_step: int = YEARS_PER_STEP) -> None:
         """Build the study's unfinished years. A stop loses at most one step's work."""
         run = str(len(self._runs.names()) + 1)
         (self._runs / run).write_text("")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vitalgrid.functions.columns import named
 from vitalgrid.functions.fields import FIELDS, line_digest
+from vitalgrid.functions.keys import seconds_between
 from vitalgrid.operators.notices import certificate_shard, keep_current
 from vitalgrid.operators.ordering import pair_by_rank
 from vitalgrid.plans.study import Study
@@ -43,7 +44,7 @@ def upsert_current_certificates(
     """Merge the feed into a stored table of current certificates, in batches by time of receipt."""
     notices = Study(spark, data).notices
     table = CertificateTable(spark, output_folder(spark, out_dir))
-    second = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', received_at)")
+    second = seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01'"), F.col("received_at"))
     first, last = notices.agg(F.min(second), F.max(second)).first()
     if first is not None:
         cuts = [first + (last + 1 - first) * index // batches for index in range(batches + 1)]

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from vitalgrid.functions.causes import OVERDOSE, CodeList
 from vitalgrid.functions.columns import named
 from vitalgrid.functions.fields import is_blank, is_record_file, year_from_filename
+from vitalgrid.operators.joins import for_each
+from vitalgrid.operators.panel import assemble_panel
 from vitalgrid.operators.records import slice_fields
 from vitalgrid.operators.screens import SCREENS
 from vitalgrid.plans.study import Study
+from vitalgrid.sources.files import SharedPath
 from vitalgrid.sources.stored import store_by_year
 from vitalgrid.sources.tables import Data
 from vitalgrid.sources.workspace import output_folder
@@ -48,17 +51,23 @@ def cohort_attrition_by_year(spark: SparkSession, data: Data) -> DataFrame:
     for screen, survivors in zip(SCREENS, SURVIVORS, strict=True):
         remaining &= ~F.col("reason").eqNullSafe(screen)
         stages[survivors] = _total(remaining)
-    counts = tally.groupBy("year", "drug_class").agg(*named(**stages))
+    keys = ["year", "drug_class"]
+    wanted = for_each(study.data_years(), "drug_class", [each.name for each in classes], "string")
+    counts = assemble_panel(wanted, tally.groupBy(keys).agg(*named(**stages)), keys=keys)
     return counts.selectExpr("*", "try_divide(cohort - counted, cohort) AS lost_share")
 
 
 def quarantine_dropped_records(
     spark: SparkSession, data: Data, out_dir: str | None = None
 ) -> DataFrame:
-    """Set aside each overdose record that the panels drop, with its reason and its raw line."""
+    """Set aside each overdose record that the panels drop, with its reason and its raw line.
+
+    Every run gets a numbered folder, so records that have since been repaired do not linger.
+    """
+    folder = SharedPath(spark, output_folder(spark, out_dir)).next_numbered()
     rejected = Study(spark, data).screened_records(OVERDOSE).where("reason IS NOT NULL")
     quarantine = rejected.select("line_id", "file_name", "year", "reason", "line")
-    return store_by_year(quarantine.hint("rebalance", "year"), output_folder(spark, out_dir))
+    return store_by_year(quarantine.hint("rebalance", "year"), str(folder))
 
 
 def _tally_by_class(

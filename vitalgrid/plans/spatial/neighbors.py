@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from vitalgrid.functions.causes import OPIOID, involved_codes
 from vitalgrid.functions.keys import COUNTY_YEAR, month_number, yearmonth_of
 from vitalgrid.functions.rates import per_100k
-from vitalgrid.operators.joins import for_each, with_totals
+from vitalgrid.operators.joins import with_totals
 from vitalgrid.operators.panel import assemble_panel, fill_zero
 from vitalgrid.plans.study import Study
 from vitalgrid.sources.tables import Data
@@ -51,8 +51,7 @@ def spatial_autocorrelation(spark: SparkSession, data: Data) -> DataFrame:
         .groupBy("year")
         .agg(F.count("*").alias("pairs"), F.expr("avg(z * neighbor_z) AS covariance"))
     )
-    years = for_each(spark.range(0, 1, numPartitions=1), "year", study.years)
-    figures = years.join(spreads, "year", "left").join(products, "year", "left")
+    figures = study.data_years().join(spreads, "year", "left").join(products, "year", "left")
     return fill_zero(figures, ["counties", "pairs"]).selectExpr(
         "year", "counties", "pairs", "try_divide(covariance, variance) AS morans_i"
     )

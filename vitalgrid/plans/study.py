@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalgrid.functions.causes import OPIOID, OVERDOSE
-from vitalgrid.functions.columns import named
+from vitalgrid.functions.columns import literal_rows, named
 from vitalgrid.functions.fields import is_record_file, year_from_filename
 from vitalgrid.functions.keys import CELL, COUNTY_YEAR, state_code
 from vitalgrid.functions.rates import per_100k
@@ -42,6 +42,12 @@ class Study(Tables):
     def population(self) -> DataFrame:
         return population_by_state(self.states, self.read("county_population"))
 
+    @cached_property
+    def strata(self) -> DataFrame:
+        """The populated strata of listed counties in the data years, with their persons."""
+        rows = self.read("population_strata").where(F.col("year").isin(self.years))
+        return explode_strata(rows.join(self.counties, "fips", "left_semi"))
+
     @cached_property
     def neighbors(self) -> DataFrame:
         return neighbor_pairs(self.read("county_borders"), self.counties)
@@ -65,6 +71,9 @@ class Study(Tables):
     def opioid_deaths(self) -> DataFrame:
         return self.deaths(OVERDOSE, OPIOID)
 
+    def data_years(self) -> DataFrame:
+        return literal_rows(self.spark, zip(self.years), "year int")
+
     def county_years(self) -> DataFrame:
         """Every county in every data year."""
         return county_years(self.counties.select("fips", "county", "state"), self.years)
@@ -104,7 +113,7 @@ class Study(Tables):
         """Every population stratum with its persons and the opioid deaths that lie in it."""
         group = recode_race_group(F.col("race"), F.col("hispanic"))
         counts = count_deaths(self.opioid_deaths().withColumn("race_group", group), STRATUM)
-        return assemble_panel(explode_strata(self.read("population_strata")), counts, keys=STRATUM)
+        return assemble_panel(self.strata, counts, keys=STRATUM)
 
     def described_notices(self) -> DataFrame:
         return describe_notices(self.notices, self.states, self.counties)

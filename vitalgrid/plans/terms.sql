@@ -92,6 +92,7 @@ meanings AS (
 records AS (
     SELECT * FROM record_file_lines JOIN meanings ON text = line WHERE replace(line, ' ', '') <> ''
 ),
+well_coded AS (SELECT * FROM records WHERE reason IS DISTINCT FROM 'bad_code'),
 deaths AS (SELECT * FROM records WHERE reason IS NULL),
 overdoses AS (SELECT * FROM deaths WHERE is_overdose),
 opioid_deaths AS (SELECT * FROM deaths WHERE is_opioid),

@@ -44,6 +44,10 @@ class SharedPath:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def next_numbered(self) -> "SharedPath":
+        """The path after the last of this folder's numbered entries: 000001, 000002 and so on."""
+        return self / f"{max(map(int, filter(str.isdigit, self.names())), default=0) + 1:06d}"
+
     def read_text(self) -> str:
         """The content of a small file, such as a marker or a manifest."""
         with closing(self._fs.open(self._path)) as stream:

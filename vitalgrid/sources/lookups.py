@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
-from vitalgrid.functions.cells import cell_number
 from vitalgrid.sources.schemas import SCHEMAS
+from vitalgrid.sources.stored import CSV_READING
 
 
 def read_lookup(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -13,13 +13,13 @@ def read_lookup(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
     A cell that should hold a number and does not is read as null.
     """
-    text = spark.read.csv(path, header=True, escape='"')
+    text = spark.read.csv(path, **CSV_READING)
     wanted = StructType.fromDDL(schema)
     absent = [name for name in wanted.names if name not in text.columns]
     if absent:
         raise ValueError(f"{path} has no column {', '.join(absent)}")
     numbers = {
-        field.name: cell_number(F.trim(field.name)).try_cast(field.dataType)
+        field.name: F.regexp_replace(field.name, r"\.0*\z", "").try_cast(field.dataType)
         for field in wanted
         if isinstance(field.dataType, IntegralType)
     }
@@ -29,7 +29,7 @@ def read_lookup(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def read_code_set(spark: SparkSession, path: str) -> DataFrame:
     """One list of ICD-10 codes, in the column icdcode."""
-    return read_lookup(spark, path, "icdcode string").dropna(subset="icdcode")
+    return read_lookup(spark, path, "icdcode string").where("icdcode != ''")
 
 
 def read_states(spark: SparkSession, path: str) -> DataFrame:

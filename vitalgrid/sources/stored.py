@@ -17,8 +17,8 @@ _YEAR_FOLDER = "panel_year"
 
 # Standard CSV, with quotes doubled and spaces kept. A null is an empty cell and an empty text is
 # "", which the reader tells apart only if its own marker for null is something else.
-_CSV_WRITING = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_CSV_READING = {"escape": '"', "header": True, "multiLine": True, "nullValue": "\0"}
+CSV_WRITING = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+CSV_READING = {"escape": '"', "header": True, "multiLine": True, "nullValue": "\0"}
 
 
 def replace_partitions(rows: DataFrame, *columns: str) -> DataFrameWriter:
@@ -50,7 +50,7 @@ def write_yearly_panels(panel: DataFrame, folder: str) -> None:
         .hint("rebalance", _YEAR_FOLDER)
         .sortWithinPartitions(_YEAR_FOLDER, "fips", "month")
     )
-    replace_partitions(by_year, _YEAR_FOLDER).csv(folder, header=True, **_CSV_WRITING)
+    replace_partitions(by_year, _YEAR_FOLDER).csv(folder, header=True, **CSV_WRITING)
 
 
 def read_yearly_panels(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -59,7 +59,7 @@ def read_yearly_panels(spark: SparkSession, folder: str, schema: StructType) ->
     A year with other columns is an error, not a silent misalignment. The archive jobs append
     files whose columns differ.
     """
-    reader = spark.read.schema(schema).options(**_CSV_READING)
+    reader = spark.read.schema(schema).options(**CSV_READING)
     return reader.csv(folder, enforceSchema=False, recursiveFileLookup=True)
 
 
@@ -73,7 +73,7 @@ def write_panel_csv(panel: DataFrame, path: str, bom: bool = True) -> None:
     csv.writer(header, lineterminator="\n").writerow(panel.columns)
     target = SharedPath(panel.sparkSession, path)
     with target.staging() as parts:
-        panel.write.mode("append").csv(str(parts), compression="none", **_CSV_WRITING)
+        panel.write.mode("append").csv(str(parts), compression="none", **CSV_WRITING)
         in_order = sorted(parts.names(), key=lambda name: int(name.split("-")[1]))
         (parts / "header").write_text((BYTE_ORDER_MARK if bom else "") + header.getvalue())
         parts.join_parts(["header", *in_order]).move_to(target, replace=True)
@@ -81,4 +81,4 @@ def write_panel_csv(panel: DataFrame, path: str, bom: bool = True) -> None:
 
 def read_panel_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A file that `write_panel_csv` wrote."""
-    return spark.read.schema(schema).options(**_CSV_READING).csv(path)
+    return spark.read.schema(schema).options(**CSV_READING).csv(path)

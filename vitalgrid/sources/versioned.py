@@ -43,20 +43,16 @@ class VersionedTable:
         """Replace the touched shards with `combine(their stored rows, changes)`.
 
         A `batch_id` that is not above the last one merged is skipped, which makes it safe for a
-        stream to deliver a batch again.
+        stream to deliver a batch again. `changes` is read more than once.
         """
         manifest = self._manifest()
         if batch_id is not None and batch_id <= manifest["batch_id"]:
             return
         kept = dict(manifest["shards"])
         folder = f"data/{uuid4().hex}"
-        changes.persist()
-        try:
-            stored = self._read([kept.pop(name) for name in self._touched(changes, kept)])
-            merged = combine(stored, changes).select("*", self._shard).hint("rebalance", "shard")
-            merged.write.partitionBy("shard").parquet(f"{self._root}/{folder}")
-        finally:
-            changes.unpersist()
+        stored = self._read([kept.pop(name) for name in self._touched(changes, kept)])
+        merged = combine(stored, changes).select("*", self._shard).hint("rebalance", "shard")
+        merged.write.partitionBy("shard").parquet(f"{self._root}/{folder}")
         written = {name: f"{folder}/{name}" for name in (self._root / folder).names()}
         following = {
             "version": manifest["version"] + 1,

@@ -1,6 +1,8 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +36,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     estimates, which multiply with every join of a loop.
     """
     spark = rows.sparkSession
-    path = str(SharedPath(spark, shared_folder(spark)).scratch())
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, spark, SharedPath(spark, shared_folder(spark)).scratch())
+
+
+@contextmanager
+def materialized(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """As `materialize`, for the length of a block, so that an endless stream leaves nothing behind.
+
+    The rows are read back by `spark`, since a micro-batch's own session has no adaptive execution.
+    """
+    with (SharedPath(spark, shared_folder(spark)) / "batch").staging() as folder:
+        yield _store(rows, spark, folder)
+
+
+def _store(rows: DataFrame, spark: SparkSession, folder: SharedPath) -> DataFrame:
+    rows.write.mode("append").parquet(str(folder))
+    return spark.read.schema(rows.schema).parquet(str(folder))
