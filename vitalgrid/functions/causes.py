@@ -1,17 +1,16 @@
 """Lists of ICD-10 codes, and the expressions that find them in a record's cause fields."""
 
-import operator
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from itertools import groupby
 from os.path import commonprefix
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from vitalgrid.functions.columns import any_of
 from vitalgrid.functions.fields import FIELDS
 
 CAUSE_FIELDS = ("underlying", "contributing")
@@ -34,7 +33,7 @@ def contains_any(text: Column, codes: Iterable[str]) -> Column:
     family is ruled out first by one plain search for the stem, which is several times faster.
     """
     tests = []
-    for _, members in groupby(sorted(set(codes)), key=operator.itemgetter(0)):
+    for _, members in groupby(sorted(set(codes)), key=lambda code: code[0]):
         family = list(members)
         stem = commonprefix(family)
         test = text.contains(stem)
@@ -42,7 +41,7 @@ def contains_any(text: Column, codes: Iterable[str]) -> Column:
             endings = "|".join(re.escape(code.removeprefix(stem)) for code in family)
             test &= text.rlike(f"{re.escape(stem)}(?:{endings})")
         tests.append(test)
-    return reduce(operator.or_, tests) if tests else F.lit(False)
+    return any_of(tests)
 
 
 @dataclass(frozen=True)

@@ -18,6 +18,14 @@ def sums(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
+def any_of(conditions: Sequence[Column]) -> Column:
+    """True if any condition is. The tree is balanced, so a long list needs no deep stack."""
+    if len(conditions) <= 1:
+        return conditions[0] if conditions else F.lit(False)
+    half = len(conditions) // 2
+    return any_of(conditions[:half]) | any_of(conditions[half:])
+
+
 def literal_array(values: Sequence, kind: str) -> Column:
     """A constant array, handed to Spark in one piece instead of one call per element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{kind}>")

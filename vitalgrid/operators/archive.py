@@ -8,69 +8,70 @@ from vitalgrid.functions.columns import literal_array
 from vitalgrid.functions.keys import CELL
 from vitalgrid.functions.recodes import AGE_BANDS, UNKNOWN_AGE
 from vitalgrid.operators.crosstabs import column_name
-from vitalgrid.operators.joins import lookup_join
+from vitalgrid.operators.joins import lookup_join, use_all_cores
 
 RACE_COUNTS = ["asian", "black", "white"]
 SEX_COUNTS = ["female", "male", "na"]
 AGE_COUNTS = [column_name(band) for band in (*AGE_BANDS, UNKNOWN_AGE)]
 COUNTS = ["opioid_death", *RACE_COUNTS, "hispanic", *SEX_COUNTS, *AGE_COUNTS]
-COLUMNS = ["fips", "county", "state", "year", "month", *COUNTS]
 
+_TEXTS = ["county", "state"]
 
-def parse_archive(lines: DataFrame) -> DataFrame:
-    """Split every line and set it against its file's header, for `cell` to pick from.
 
-    Adds is_row, and fips, year and month where that is true. A row is a line after the header with
-    sound quoting, as many cells as the header, and a valid county, year and month.
-    """
-    split = lines.withColumn("cells", split_cells(F.col("line")))
-    parsed = lookup_join(split, _header_positions(lines), ["file_name"], "left")
-    is_row = """
-        (line_no > 1 AND size(cells) = width
-            AND fips IS NOT NULL AND year <= 9999 AND month BETWEEN 1 AND 12) IS TRUE
+def parse_archive(lines: DataFrame, counts: list[str] = COUNTS) -> DataFrame:
+    """Read every line by its file's header: add is_row, fips, county, state, year, month, `counts`.
+
+    A row is a line after the header with sound quoting, as many cells as the header, and a valid
+    county, year and month. Any other line gets nulls, and so does a count that is absent or
+    unreadable. has_COUNT says whether the file has that column.
     """
-    keyed = parsed.withColumns({name: cell_number(cell(name)) for name in CELL})
-    return keyed.withColumn("is_row", F.expr(is_row)).withColumns(
-        {
-            "fips": F.expr("if(is_row, fips, NULL)"),
-            "year": F.expr("int(if(is_row, year, NULL))"),
-            "month": F.expr("int(if(is_row, month, NULL))"),
-        }
+    columns = [*_TEXTS, *CELL, *counts]
+    at = {name: index for index, name in enumerate(columns)}
+    split = use_all_cores(lines).withColumn("cells", split_cells(F.col("line")))
+    joined = lookup_join(split, _header_positions(lines, columns), ["file_name"], "left")
+
+    # As a one-row generator, so that filters cannot slip below and read the numbers again.
+    numbers = F.explode(F.array(F.transform("positions", _number_at)))
+    fips, year, month = (f"numbers[{at[name]}]" for name in CELL)
+    return joined.withColumn("numbers", numbers).selectExpr(
+        "*",
+        f"""(line_no > 1 AND size(cells) = width
+            AND {fips} IS NOT NULL AND {year} <= 9999 AND {month} BETWEEN 1 AND 12
+        ) IS TRUE AS is_row""",
+        *(f"nullif(get(cells, positions[{at[name]}]), '') AS {name}" for name in _TEXTS),
+        *(f"int(if(is_row, numbers[{at[name]}], NULL)) AS {name}" for name in ("year", "month")),
+        *(f"if(is_row, numbers[{at[name]}], NULL) AS {name}" for name in ("fips", *counts)),
+        *(f"positions[{at[name]}] >= 0 AS has_{name}" for name in counts),
     )
 
 
-def cell(name: str) -> Column:
-    """The text of one of `COLUMNS` in a parsed line; null if the file lacks the column."""
-    return F.expr(f"get(cells, positions[{COLUMNS.index(name)}])")
-
-
 def age_total() -> Column:
     """The sum of a parsed line's numbers in all columns named age_, known to us or not."""
-    return F.aggregate(
-        "age_positions",
-        F.lit(0).cast("long"),
-        lambda total, at: total + F.coalesce(cell_number(F.get("cells", at)), F.lit(0)),
-    )
+    zero = F.lit(0).cast("long")
+    return F.aggregate("age_positions", zero, lambda sum_, at: sum_ + F.nvl(_number_at(at), zero))
 
 
 def archive_rows(lines: DataFrame, counts: list[str] = COUNTS) -> DataFrame:
-    """The rows of all files as one typed table. A count that is absent or unreadable is null."""
-    county, state = (F.nullif(cell(name), F.lit("")).alias(name) for name in ("county", "state"))
-    numbers = (cell_number(cell(name)).alias(name) for name in counts)
-    rows = parse_archive(lines).where("is_row")
-    return rows.select("file_name", "line_no", "fips", county, state, "year", "month", *numbers)
+    """The rows of all files as one typed table."""
+    rows = parse_archive(lines, counts).where("is_row")
+    return rows.select("file_name", "line_no", "fips", *_TEXTS, "year", "month", *counts)
+
+
+def _number_at(position: Column) -> Column:
+    return cell_number(F.get("cells", position))
 
 
-def _header_positions(lines: DataFrame) -> DataFrame:
+def _header_positions(lines: DataFrame, columns: list[str]) -> DataFrame:
     """Per file, the header's width and where its columns lie, from 0; -1 for an absent one."""
     header = split_cells(F.regexp_replace("line", f"^{BYTE_ORDER_MARK}", ""))
     headers = lines.where("line_no = 1").select("file_name", header.alias("names"))
     names = F.col("names")
+    respelled = F.transform(names, _respell)
     age_names = F.filter(F.array_distinct(names), lambda name: name.startswith("age_"))
     return headers.select(
         "file_name",
         F.array_size(names).alias("width"),
-        _positions(literal_array(COLUMNS, "string"), F.transform(names, _respell)).alias("positions"),
+        _positions(literal_array(columns, "string"), respelled).alias("positions"),
         _positions(age_names, names).alias("age_positions"),
     )
 

@@ -1,22 +1,21 @@
 """Logistic regression on the traits of a death, each written as a text such as sex=F."""
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalgrid.functions.columns import literal_rows
 
-# Traits are hashed, so the model's size is bounded whatever the data hold.
-MAX_FEATURES = 2**20
+# Bounds the model's size. There is room for every possible county and cause code.
+MAX_TRAITS = 2**20
 
 # How far a trait is believed to move the log odds before any example is seen.
 PRIOR_DEVIATION = 0.5
 
-MAX_ITERATIONS = 50
-TOLERANCE = 1e-3
+MAX_ITERATIONS = 25
 
 
 def traits(**values: Column) -> Column:
@@ -24,25 +23,25 @@ def traits(**values: Column) -> Column:
     return F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in values.items()))
 
 
-def fit_classifier(examples: DataFrame, classes: int, expected_traits: int) -> PipelineModel:
-    """Learn from rows of traits and label, a class number from 0.
+def fit_classifier(examples: DataFrame, classes: int) -> PipelineModel:
+    """Learn from a stored table of traits and label, a class number from 0.
 
-    One example without traits is added per class, so that a class which no death shows, or a table
-    with no deaths at all, still gives a proper model.
+    One neutral example is added per class, so that a class which no death shows, or a table with no
+    deaths at all, still gives a proper model.
     """
-    anchors = [([], label) for label in range(classes)]
+    anchors = [(["neutral"], label) for label in range(classes)]
     rows = examples.select("traits", "label").unionByName(
         literal_rows(examples.sparkSession, anchors, "traits array<string>, label int")
     )
-    features = min(1 << (2 * expected_traits).bit_length(), MAX_FEATURES)
-    hasher = HashingTF(inputCol="traits", outputCol="features", numFeatures=features, binary=True)
+    indicators = CountVectorizer(
+        inputCol="traits", outputCol="features", vocabSize=MAX_TRAITS, binary=True
+    )
     regression = LogisticRegression(
         regParam=1 / (PRIOR_DEVIATION**2 * rows.count()),
         standardization=False,
         maxIter=MAX_ITERATIONS,
-        tol=TOLERANCE,
     )
-    return PipelineModel([hasher, regression.fit(hasher.transform(rows))])
+    return Pipeline(stages=[indicators, regression]).fit(rows)
 
 
 def with_probabilities(rows: DataFrame, model: PipelineModel) -> DataFrame:

@@ -45,6 +45,12 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than there are cores, as well-compressed files may."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() >= cores else spread(scan)
+
+
 def _fits_broadcast(lookup: DataFrame) -> bool:
     estimate = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     if estimate <= SMALL_FILE_BYTES:

@@ -26,20 +26,20 @@ def assemble_panel(spine: DataFrame, *counts: DataFrame, keys: list[str] = CELL)
     return panel
 
 
-def count_by_month(
-    deaths: DataFrame, yearly: DataFrame, keys: list[str], weight: str = "1"
-) -> DataFrame:
+def count_by_month(deaths: DataFrame, yearly: DataFrame, keys: list[str]) -> DataFrame:
     """Every row of `yearly` with by_month: the twelve monthly counts of its `deaths`.
 
-    Joins and shuffles then move a twelfth of the rows, until `explode_months` is called. If rows
-    stand for several deaths each, `weight` names the column that says how many.
+    Joins and shuffles then move a twelfth of the rows, until `explode_months` is called.
     """
-    names = [f"_month{month}" for month in MONTHS]
-    counts = deaths.groupBy(keys).agg(
-        *(F.expr(f"sum(if(month = {month}, {weight}, 0)) AS _month{month}") for month in MONTHS)
-    )
-    filled = assemble_panel(yearly, counts, keys=keys)
-    return filled.withColumn("by_month", F.array(names)).drop(*names)
+    counts = deaths.groupBy(keys).agg(counts_per_code("month", len(MONTHS)).alias("by_month"))
+    zeros = F.array_repeat(F.lit(0).cast("long"), len(MONTHS))
+    return yearly.join(counts, keys, "left").withColumn("by_month", F.coalesce("by_month", zeros))
+
+
+def counts_per_code(field: str, codes: int) -> Column:
+    """An aggregate: the array of how many rows have the code 1, 2 and so on up to `codes`."""
+    counts = (f"count_if({field} = {code})" for code in range(1, codes + 1))
+    return F.expr(f"array({', '.join(counts)})")
 
 
 def sum_by_month() -> Column:

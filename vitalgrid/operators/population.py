@@ -7,7 +7,7 @@ from vitalgrid.functions.columns import named
 from vitalgrid.functions.keys import COUNTY_YEAR
 from vitalgrid.functions.recodes import AGE_BANDS, RACE_GROUPS, SEX_LABELS, recode
 
-STRATUM = ["fips", "year", "sex", "race_group", "age"]
+GROUP = ["fips", "year", "sex", "race_group"]
 
 
 def population_by_state(
@@ -67,14 +67,17 @@ def interpolate_population(wanted: DataFrame, known: DataFrame) -> DataFrame:
     return bracketed.where("wanted").select(*COUNTY_YEAR, *named(population=population, source=source))
 
 
-def explode_strata(strata: DataFrame) -> DataFrame:
-    """One row per county, year, sex, race group and age band that has residents: its persons."""
+def known_groups(strata: DataFrame) -> DataFrame:
+    """The rows of population_strata with a known sex and race group, once each."""
     known = strata.where(F.col("sex").isin(*SEX_LABELS) & F.col("race_group").isin(*RACE_GROUPS))
-    bands = F.posexplode(F.slice("by_age", 1, len(AGE_BANDS))).alias("band", "persons")
-    return (
-        known.distinct()
-        .select("*", bands)
-        .where("persons > 0")
-        .withColumn("age", F.col("band") + 1)
-        .select(*STRATUM, "persons")
-    )
+    return known.repartition(*GROUP).distinct()
+
+
+def explode_strata(groups: DataFrame) -> DataFrame:
+    """Turn by_age into a row for each age band that has residents: its age and persons.
+
+    That makes eleven rows of one, so joins are best done before.
+    """
+    bands = F.posexplode(F.slice("by_age", 1, len(AGE_BANDS))).alias("age", "persons")
+    strata = groups.select("*", bands).where("persons > 0").drop("by_age")
+    return strata.withColumn("age", F.col("age") + 1)

@@ -36,7 +36,7 @@ def late_file_year_refresh(
     """
     study = Study(spark, data)
     path = output_folder(spark, out_dir)
-    deliveries = materialize(_delivery_times(study.lines))
+    deliveries = materialize(_delivery_times(study.deliveries))
     if not SharedPath(spark, path).names():
         first_only = deliveries.withColumn("last_loaded_at", F.col("first_loaded_at"))
         _store_deliveries(study, first_only, path)
@@ -50,10 +50,10 @@ def late_file_year_refresh(
     )
 
 
-def _delivery_times(lines: DataFrame) -> DataFrame:
+def _delivery_times(files: DataFrame) -> DataFrame:
     name = F.col("file_name")
     times = named(first_loaded_at=F.min("loaded_at"), last_loaded_at=F.max("loaded_at"))
-    by_year = lines.where(is_record_file(name)).groupBy(year_from_filename(name).alias("year"))
+    by_year = files.where(is_record_file(name)).groupBy(year_from_filename(name).alias("year"))
     return by_year.agg(*times)
 
 

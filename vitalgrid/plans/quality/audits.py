@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalgrid.functions.cells import cell_number
 from vitalgrid.functions.columns import named, sums
 from vitalgrid.functions.fields import FIELDS, flag_missing_education, is_blank, is_numeric
 from vitalgrid.functions.keys import CELL, COUNTY_YEAR, MONTHS, state_code
@@ -105,11 +104,10 @@ def archived_panel_checks(spark: SparkSession, data: Data) -> DataFrame:
 
 def _archive_findings() -> dict[str, Column]:
     def added(names: list[str]) -> Column:
-        return sum(F.coalesce(cell_number(archive.cell(name)), F.lit(0)) for name in names)
+        return sum(F.coalesce(name, F.lit(0)) for name in names)
 
-    is_row = F.col("is_row")
-    total = F.when(is_row, cell_number(archive.cell("opioid_death")))
-    has_all_sexes = F.concat(*map(archive.cell, archive.SEX_COUNTS)).isNotNull()
+    is_row, total = F.col("is_row"), F.col("opioid_death")
+    has_all_sexes = F.expr("has_female AND has_male AND has_na")
     return {
         "good_rows": is_row,
         "bad_lines": ~is_row & (F.col("line_no") > 1) & ~is_blank(F.col("line")),

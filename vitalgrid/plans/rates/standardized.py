@@ -8,7 +8,6 @@ from vitalgrid.functions.columns import named, sums
 from vitalgrid.functions.keys import COUNTY_YEAR, STATE_YEAR, state_code
 from vitalgrid.functions.rates import PER_100K, per_100k
 from vitalgrid.functions.recodes import or_none, recode_education, recode_sex
-from vitalgrid.operators.joins import with_totals
 from vitalgrid.plans.study import Study
 from vitalgrid.sources.tables import Data
 
@@ -37,12 +36,15 @@ def age_adjusted_rates(spark: SparkSession, data: Data) -> DataFrame:
 def standardized_mortality_ratios(spark: SparkSession, data: Data) -> DataFrame:
     """Each county's opioid deaths against those that national rates by sex and age would give it."""
     strata = Study(spark, data).strata_deaths()
-    groups = strata.groupBy(*COUNTY_YEAR, "sex", "age").agg(*sums("deaths", "persons"))
-    national = with_totals(groups, ["year", "sex", "age"], risk=F.sum("deaths") / F.sum("persons"))
-    counties = national.groupBy(COUNTY_YEAR).agg(
+    keys = ["year", "sex", "age"]
+    risks = strata.groupBy(keys).agg(F.expr("sum(deaths) / sum(persons) AS risk"))
+
+    # There are 22 risks a year at most.
+    counties = strata.join(F.broadcast(risks), keys).groupBy(COUNTY_YEAR)
+    totals = counties.agg(
         F.sum("deaths").alias("observed"), F.expr("sum(persons * risk) AS expected")
     )
-    return counties.withColumn("ratio", F.try_divide("observed", "expected"))
+    return totals.withColumn("ratio", F.try_divide("observed", "expected"))
 
 
 def race_sex_rate_ratios(spark: SparkSession, data: Data) -> DataFrame:

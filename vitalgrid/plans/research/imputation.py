@@ -23,9 +23,6 @@ KNOWN_LEVELS = ("edu_8th", "edu_high", "edu_college", "edu_grad")
 MODELS_FOLDER = "models"
 CORRECTED_COUNTS_FILE = "corrected_counts.csv"
 
-# About how many different cause codes are in use.
-_CAUSE_TRAITS = 4000
-
 
 def opioid_involvement_model(
     spark: SparkSession, data: Data, out_dir: str | None = None
@@ -38,7 +35,7 @@ def opioid_involvement_model(
     out = SharedPath(spark, output_folder(spark, out_dir))
     overdoses = materialize(_describe_overdoses(Study(spark, data)))
     examples = overdoses.where("role = 'train'").selectExpr("traits", "int(label) AS label")
-    model = fit_classifier(examples, classes=2, expected_traits=_CAUSE_TRAITS)
+    model = fit_classifier(examples, classes=2)
     model.save(str((out / MODELS_FOLDER).next_numbered()))
 
     scored = materialize(_score(overdoses, model))
@@ -73,7 +70,7 @@ def education_imputation(spark: SparkSession, data: Data) -> DataFrame:
     )
     level = F.array_position(F.lit(list(KNOWN_LEVELS)), F.col("education")) - 1
     examples = adults.where("role = 'train'").withColumn("label", level)
-    model = fit_classifier(examples, len(KNOWN_LEVELS), study.counties.count() + _CAUSE_TRAITS // 4)
+    model = fit_classifier(examples, len(KNOWN_LEVELS))
     chances = [
         F.col("probabilities")[index].alias(name.replace("edu_", "p_"))
         for index, name in enumerate(KNOWN_LEVELS)

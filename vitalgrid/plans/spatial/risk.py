@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from vitalgrid.functions.columns import named, sums
 from vitalgrid.functions.keys import CELL, COUNTY_YEAR, month_number
 from vitalgrid.functions.rates import PER_100K, Z_95, gamma_quantile
-from vitalgrid.functions.recodes import recode_race_group
+from vitalgrid.functions.recodes import AGE_BANDS
 from vitalgrid.operators.crosstabs import count_deaths
 from vitalgrid.operators.joins import lookup_join, spread
 from vitalgrid.operators.panel import (
@@ -16,7 +16,7 @@ from vitalgrid.operators.panel import (
     sum_by_month,
     yearly_total,
 )
-from vitalgrid.operators.population import STRATUM
+from vitalgrid.operators.population import GROUP, explode_strata
 from vitalgrid.plans.study import Study
 from vitalgrid.sources.tables import Data
 from vitalgrid.sources.workspace import materialize
@@ -134,22 +134,24 @@ def _national_levels(county_years: DataFrame) -> DataFrame:
 
 def _county_years_at_risk(study: Study) -> DataFrame:
     """Every county-year with by_month, persons, and mix: its persons weighted by their group's risk."""
-    group = ["sex", "race_group", "age"]
-    labelled = study.opioid_deaths().withColumn(
-        "race_group", recode_race_group(F.col("race"), F.col("hispanic"))
+    keys = ["sex", "race_group", "age"]
+    groups = materialize(study.population_groups)
+    deaths = materialize(
+        study.grouped_opioid_deaths()
+        .join(groups, GROUP)
+        .where(f"age <= {len(AGE_BANDS)} AND get(by_age, age - 1) > 0")
+        .select(*CELL, *keys)
     )
-    counts = count_deaths(labelled, [*STRATUM, "month"])
-    deaths = materialize(counts.join(study.strata, STRATUM, "left_semi"))
-    group_totals = assemble_panel(
-        study.strata.groupBy(group).agg(*sums("persons")),
-        deaths.groupBy(group).agg(*sums("deaths")),
-        keys=group,
-    )
-    group_risks = group_totals.selectExpr(*group, "(deaths + 0.5D) / persons AS risk")
+    strata = explode_strata(groups)
+    persons = strata.groupBy(keys).agg(*sums("persons"))
+    totals = assemble_panel(persons, count_deaths(deaths, keys), keys=keys)
+
+    # There are 110 risks at most.
+    risks = F.broadcast(totals.selectExpr(*keys, "(deaths + 0.5D) / persons AS risk"))
     mixes = (
-        study.strata.join(group_risks, group)
+        strata.join(risks, keys)
         .groupBy(COUNTY_YEAR)
         .agg(*sums("persons"), F.expr("sum(persons * risk) AS mix"))
     )
     spine = assemble_panel(study.county_years().select(COUNTY_YEAR), mixes, keys=COUNTY_YEAR)
-    return count_by_month(deaths, spine, COUNTY_YEAR, weight="deaths")
+    return count_by_month(deaths, spine, COUNTY_YEAR)

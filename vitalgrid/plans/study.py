@@ -2,31 +2,39 @@
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from vitalgrid.functions.causes import OPIOID, OVERDOSE
-from vitalgrid.functions.columns import literal_rows, named
+from vitalgrid.functions.columns import any_of, literal_rows, named
 from vitalgrid.functions.fields import is_record_file, year_from_filename
 from vitalgrid.functions.keys import CELL, COUNTY_YEAR, state_code
 from vitalgrid.functions.rates import per_100k
-from vitalgrid.functions.recodes import recode_race_group
+from vitalgrid.functions.recodes import AGE_BANDS, recode_race_group
 from vitalgrid.operators.crosstabs import count_deaths
 from vitalgrid.operators.geography import county_years, neighbor_pairs
 from vitalgrid.operators.joins import for_each, spread
 from vitalgrid.operators.notices import PRECEDENCE, current_notices, describe_notices
-from vitalgrid.operators.panel import assemble_panel, count_by_month, explode_months
+from vitalgrid.operators.panel import (
+    assemble_panel,
+    count_by_month,
+    counts_per_code,
+    explode_months,
+)
 from vitalgrid.operators.population import (
-    STRATUM,
+    GROUP,
     attach_population,
     explode_strata,
     interpolate_population,
+    known_groups,
     population_by_state,
 )
 from vitalgrid.operators.records import keep_records, select_cohort
 from vitalgrid.operators.screens import label_failures, screen_deaths
 from vitalgrid.sources.tables import Tables
 
+_NAME_GROUPS = 16
+
 
 class Study(Tables):
     """A study's inputs, with the records, deaths and counts that follow from them."""
@@ -34,19 +42,27 @@ class Study(Tables):
     @cached_property
     def years(self) -> list[int]:
         """The years of all record files, whatever their lines hold. Only file names are read."""
+        return sorted({row.year for row in self._name_ranges})
+
+    @cached_property
+    def _name_ranges(self) -> list[Row]:
+        """Per year, the first and last name of its record files, in a few groups of like names."""
         name = F.col("file_name")
-        year = F.when(is_record_file(name), year_from_filename(name))
-        return sorted(self.lines.select(name).distinct().agg(F.collect_set(year)).first()[0])
+        year = F.when(is_record_file(name), year_from_filename(name)).alias("year")
+        beginning = F.pmod(F.xxhash64(F.substring(name, 1, 4)), F.lit(_NAME_GROUPS))
+        extent = named(first=F.min(name), last=F.max(name), files=F.count("*"))
+        ranges = self.deliveries.select(name).distinct().groupBy(year, beginning).agg(*extent)
+        return [row for row in ranges.collect() if row.year is not None]
 
     @cached_property
     def population(self) -> DataFrame:
         return population_by_state(self.states, self.read("county_population"))
 
     @cached_property
-    def strata(self) -> DataFrame:
-        """The populated strata of listed counties in the data years, with their persons."""
+    def population_groups(self) -> DataFrame:
+        """Residents by_age per listed county, data year, sex and race group."""
         rows = self.read("population_strata").where(F.col("year").isin(self.years))
-        return explode_strata(rows.join(self.counties, "fips", "left_semi"))
+        return known_groups(rows.join(self.counties, "fips", "left_semi"))
 
     @cached_property
     def neighbors(self) -> DataFrame:
@@ -109,11 +125,17 @@ class Study(Tables):
         yearly = count_by_month(self.opioid_deaths(), spine, COUNTY_YEAR)
         return explode_months(spread(yearly, "fips"))
 
-    def strata_deaths(self) -> DataFrame:
-        """Every population stratum with its persons and the opioid deaths that lie in it."""
+    def grouped_opioid_deaths(self) -> DataFrame:
+        """The opioid deaths, with the race_group that places them in `population_groups`."""
         group = recode_race_group(F.col("race"), F.col("hispanic"))
-        counts = count_deaths(self.opioid_deaths().withColumn("race_group", group), STRATUM)
-        return assemble_panel(self.strata, counts, keys=STRATUM)
+        return self.opioid_deaths().withColumn("race_group", group)
+
+    def strata_deaths(self) -> DataFrame:
+        """Every populated stratum with its persons and the opioid deaths that lie in it."""
+        by_age = counts_per_code("age", len(AGE_BANDS)).alias("deaths")
+        counts = self.grouped_opioid_deaths().groupBy(GROUP).agg(by_age)
+        strata = explode_strata(self.population_groups.join(counts, GROUP, "left"))
+        return strata.withColumn("deaths", F.expr("coalesce(deaths[age - 1], 0)"))
 
     def described_notices(self) -> DataFrame:
         return describe_notices(self.notices, self.states, self.counties)
@@ -134,7 +156,13 @@ class Study(Tables):
         return other
 
     def in_years(self, years: list[int]) -> "Study":
-        """This study over some of its data years only."""
-        other = self.with_lines(self.lines.where(year_from_filename(F.col("file_name")).isin(years)))
-        other.years = sorted(years)
+        """This study over some of its data years only.
+
+        The ranges of file names say nothing new, but let Parquet skip the other years unread.
+        """
+        name = F.col("file_name")
+        ranges = [row for row in self._name_ranges if row.year in years]
+        in_range = any_of([name.between(row.first, row.last) for row in ranges])
+        other = self.with_lines(self.lines.where(in_range & year_from_filename(name).isin(years)))
+        other._name_ranges = ranges
         return other

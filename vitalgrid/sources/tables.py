@@ -12,7 +12,7 @@ from vitalgrid.sources import lookups
 from vitalgrid.sources.files import SharedPath
 from vitalgrid.sources.schemas import SCHEMAS
 from vitalgrid.sources.standards import ICD10_LISTS, US_STATES
-from vitalgrid.sources.text_files import scan_numbered_lines, scan_records
+from vitalgrid.sources.text_files import list_files, scan_numbered_lines, scan_records
 
 # Code lists become literals of the plan. All of ICD-10 has fewer than 30,000 codes.
 MAX_LIST_ENTRIES = 100_000
@@ -70,7 +70,7 @@ class Tables:
         path = self.locate(name)
         if path is None:
             raise FileNotFoundError(f"no table '{name}' in {self.locations}")
-        if name not in _RAW_FORMS or path.rstrip("/").endswith(".parquet"):
+        if name not in _RAW_FORMS or _is_parquet(path):
             return self.spark.read.schema(SCHEMAS[name]).parquet(path)
         _, read_raw = _RAW_FORMS[name]
         return read_raw(self.spark, path)
@@ -79,6 +79,14 @@ class Tables:
     def lines(self) -> DataFrame:
         return self.read("death_lines")
 
+    @cached_property
+    def deliveries(self) -> DataFrame:
+        """The file_name and loaded_at of all delivered files, perhaps repeated. No line is read."""
+        path = self.locate("death_lines")
+        if path is None or _is_parquet(path):
+            return self.lines.select("file_name", "loaded_at")
+        return list_files(self.spark, path)
+
     @cached_property
     def notices(self) -> DataFrame:
         return self.read("death_notices")
@@ -114,6 +122,10 @@ class Tables:
         return CodeList(name, codes, ()) if is_underlying else CodeList(name, (), codes)
 
 
+def _is_parquet(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
 def _fetch_entries(entries: DataFrame) -> list[Row]:
     rows = entries.take(MAX_LIST_ENTRIES + 1)
     if len(rows) > MAX_LIST_ENTRIES:

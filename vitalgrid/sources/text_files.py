@@ -32,6 +32,11 @@ def scan_records(spark: SparkSession, folder: str, pattern: str = "*") -> DataFr
     )
 
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The file_name and loaded_at of each file in `folder`, without opening any."""
+    return spark.read.format("binaryFile").load(folder).select(source_file_name(), source_file_time())
+
+
 def scan_numbered_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
     """Every line of the matching files below `folder`, in the shape of the table archive_lines.
 

@@ -3,9 +3,18 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from vitalgrid.session import unless_set
 from vitalgrid.sources.versioned import VersionedTable, replacing
 from vitalgrid.sources.workspace import materialized
 
+# State never expires, so it must not have to fit in the executors' heaps.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def run_stream(writer: DataStreamWriter, out_dir: str, poll_seconds: int | None) -> None:
     """Work off what has arrived or, with `poll_seconds`, run until stopped."""
@@ -34,5 +43,7 @@ def keep_aggregate_stored(
         with materialized(batch, spark) as changed:
             table.merge(changed, replacing(keys), batch_id)
 
-    run_stream(aggregate.writeStream.outputMode("update").foreachBatch(store), out_dir, poll_seconds)
+    writer = aggregate.writeStream.outputMode("update").foreachBatch(store)
+    with unless_set(spark, _STATE_ON_DISK):
+        run_stream(writer, out_dir, poll_seconds)
     return table.read()
