@@ -1,4 +1,4 @@
-"""A small study in which everything that may go wrong does. The damaged text is made up on purpose."""
+"""A small study in which all that may go wrong does. Its damaged text is made up for the tests."""
 
 import random
 from datetime import datetime, timedelta
@@ -110,13 +110,28 @@ def _record(chance: random.Random) -> str | None:
         "hispanic": chance.choice("05666789"),
         "edu89": chance.choice(["  ", "  ", "00", "08", "09", "12", "16", "17", "18", "99", " 9"]),
         "edu03": chance.choice("    0123456789"),
-        "underlying": chance.choice(["X42", "X42", "X420", " X44", "X61", "X85", "Y12", "I10", "x42"]),
-        "contributing": chance.choice(["", " ", " 11"]).join(chance.choices(_CODES, k=chance.randrange(6))),
+        "underlying": chance.choice(
+            ["X42", "X42", "X420", " X44", "X61", "X85", "Y12", "I10", "x42"]
+        ),
+        "contributing": chance.choice(["", " ", " 11"]).join(
+            chance.choices(_CODES, k=chance.randrange(6))
+        ),
     }
     if chance.random() < 0.15:
         fields |= chance.choice(_DEFECTS)
     text = line(**fields)
-    damaged = [None, "", "   ", "\t", text[:487], text[:488], text[:147], text * 2, f" {text}", f"é{text[1:]}"]
+    damaged = [
+        None,
+        "",
+        "   ",
+        "\t",
+        text[:487],
+        text[:488],
+        text[:147],
+        text * 2,
+        f" {text}",
+        f"é{text[1:]}",
+    ]
     return chance.choice(damaged) if chance.random() < 0.08 else text
 
 
@@ -142,9 +157,13 @@ def _population(chance: random.Random) -> list[tuple]:
     abbreviations = {name: abbr for abbr, name, _ in _STATES}
     rows = [("AL", 4242, 2005, 10), ("PR", 72001, 2005, 10)]
     for (fips, _, state), year in product(_COUNTIES, range(2001, 2015)):
-        abbr, figure = abbreviations.get(state, "AL"), chance.choice([9999, 10000, 50000, 250000, 777])
+        abbr, figure = abbreviations.get(state, "AL"), chance.choice(
+            [9999, 10000, 50000, 250000, 777]
+        )
         if fips in (1003, 1011) and chance.random() < 0.6:
-            abbr, figure = chance.choice([(None, 5), ("NO", 5), (abbr, None), (abbr, 0), (abbr, -4)])
+            abbr, figure = chance.choice(
+                [(None, 5), ("NO", 5), (abbr, None), (abbr, 0), (abbr, -4)]
+            )
         if fips != 56999 or 2005 < year < 2011:
             rows += [(abbr, fips, year, figure)] * chance.choice([1, 1, 1, 2])
     return rows
@@ -156,7 +175,9 @@ def _strata(chance: random.Random) -> list[tuple]:
     for key in product((1001, 1003, 1009, 56045, 56000, 4242), range(2004, 2013), "MFU", groups):
         bands = chance.choice([11, 11, 11, 7, 13])
         persons = [chance.choice([None, 0, -1, *range(500, 520)]) for _ in range(bands)]
-        rows += [(*key, None if chance.random() < 0.05 else persons)] * chance.choice([0, 1, 1, 1, 2])
+        rows += [
+            (*key, None if chance.random() < 0.05 else persons)
+        ] * chance.choice([0, 1, 1, 1, 2])
     return rows
 
 
@@ -169,9 +190,19 @@ def _notices(chance: random.Random, death_lines: list[tuple]) -> list[tuple]:
             kind = chance.choice(["report", "report", "amend", "amend", "void", "other"])
             text = chance.choice(final)
             text = chance.choice([text, text, text and text[:489], line()])
-            delay = timedelta(days=chance.choice([-40, 0, 3, 28, 90, 400]), microseconds=chance.randrange(2))
+            delay = timedelta(
+                days=chance.choice([-40, 0, 3, 28, 90, 400]), microseconds=chance.randrange(2)
+            )
             died_at = chance.choice([*[died] * 8, None, died + timedelta(microseconds=1)])
-            notice = (len(rows), certificate, chance.randint(1, 3), kind, died_at, died + delay, text)
+            notice = (
+                len(rows),
+                certificate,
+                chance.randint(1, 3),
+                kind,
+                died_at,
+                died + delay,
+                text,
+            )
             if died + delay < datetime(2013, 6, 1):
                 rows += [notice] * chance.choice([1, 1, 1, 2])
     chance.shuffle(rows)
@@ -181,7 +212,8 @@ def _notices(chance: random.Random, death_lines: list[tuple]) -> list[tuple]:
 def _archive() -> list[tuple]:
     files = {
         "a.csv": [
-            "﻿fips,county,state,year,month,opioid_death,white,age_1-4,age_1_4,age_notstated,age_unk",
+            "\ufefffips,county,state,year,month,opioid_death,white,"
+            "age_1-4,age_1_4,age_notstated,age_unk",
             '1001,"Old ""Town"", City of",Alabama,2001,01,3.0,4,1,3,0,0',
             '1001,"",,2001,1,"7",x,,,2,3',
             "1003,B,Alabama,2001,2,,1,1,1,1,1",

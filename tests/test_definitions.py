@@ -27,8 +27,12 @@ def test_on_the_sample(spark, sample, name):
 
 
 @pytest.mark.parametrize("name", WHOLE_JOBS)
-def test_before_anything_is_delivered(spark, no_deaths, name):
-    result = JOBS[name](spark, no_deaths)
+def test_before_anything_is_delivered(spark, no_deaths, tmp_path, name):
+    arguments = {}
+    if name == "score_opioid_involvement":
+        JOBS["opioid_involvement_model"](spark, no_deaths, str(tmp_path))
+        arguments["model_dir"] = str(tmp_path)
+    result = JOBS[name](spark, no_deaths, **arguments)
     if name in DEFINITIONS:
         assert_same_table(result, run_sql(no_deaths, DEFINITIONS[name]))
     elif name == "rate_ratio_regression":

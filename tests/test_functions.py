@@ -57,11 +57,17 @@ def test_race_origin_and_sex_in_every_combination(spark):
 
 def test_every_pair_of_education_codes(spark):
     levels = ["edu_8th", "edu_high", "edu_college", "edu_grad", "edu_unk", None]
-    old = {f"{years:02d}": (years > 8) + (years > 12) + (years > 16) for years in range(18)} | {"99": 4}
+    old = {
+        f"{years:02d}": (years > 8) + (years > 12) + (years > 16) for years in range(18)
+    } | {"99": 4}
     new = dict(zip("123456789", [0, 1, 1, 2, 2, 2, 3, 3, 4], strict=True))
-    edu89, edu03 = zip(*product([f"{n:02d}" for n in range(100)] + [" 8", ""], " 0123456789"), strict=True)
+    edu89, edu03 = zip(
+        *product([f"{n:02d}" for n in range(100)] + [" 8", ""], " 0123456789"), strict=True
+    )
     label = recodes.recode_education(F.col("edu89"), F.col("edu03"))
-    expected = [levels[min(old.get(a, 5), new.get(b, 5))] for a, b in zip(edu89, edu03, strict=True)]
+    expected = [
+        levels[min(old.get(a, 5), new.get(b, 5))] for a, b in zip(edu89, edu03, strict=True)
+    ]
     assert evaluate(spark, label, edu89=edu89, edu03=edu03) == expected
 
 

@@ -53,7 +53,9 @@ def test_running_totals_of_a_hot_group_with_outlying_ids(spark, monkeypatch):
         for key, ids in groups.items()
         for id_, running in zip(ids, accumulate(i % 7 for i in ids), strict=True)
     ]
-    assert sorted(ordering.running_totals(table, ["key"], "id", ["n"]).collect()) == sorted(expected)
+    assert sorted(
+        ordering.running_totals(table, ["key"], "id", ["n"]).collect()
+    ) == sorted(expected)
 
     sliced, slices = ordering._slice_large_groups(table, ["key"], "id")
     assert sliced.groupBy("key", *slices).count().agg(F.max("count")).first()[0] <= 20
@@ -62,7 +64,9 @@ def test_running_totals_of_a_hot_group_with_outlying_ids(spark, monkeypatch):
 def test_pairs_follow_the_order_of_ids(spark, tiny_slices):
     sides = {"a": (range(0, 90, 3), range(0, 40, 2)), "b": ([7], [9, 8, 7]), "c": ([1], [])}
     rows = [(key, i, ids is both[0]) for key, both in sides.items() for ids in both for i in ids]
-    pairs = ordering.pair_by_rank(literal_rows(spark, rows, "key string, id int, is_left boolean"), ["key"])
+    pairs = ordering.pair_by_rank(
+        literal_rows(spark, rows, "key string, id int, is_left boolean"), ["key"]
+    )
     assert Counter(pairs.collect()) == Counter(
         (key, len(left), len(right), *pair)
         for key, (left, right) in sides.items()
@@ -73,7 +77,9 @@ def test_pairs_follow_the_order_of_ids(spark, tiny_slices):
 @pytest.mark.parametrize(
     "job", [death_concentration, link_certificates_to_records, quarantine_dropped_records]
 )
-def test_jobs_give_the_same_on_their_paths_for_large_data(spark, awkward, tiny_slices, no_broadcasts, job):
+def test_jobs_give_the_same_on_their_paths_for_large_data(
+    spark, awkward, tiny_slices, no_broadcasts, job
+):
     assert_same_table(job(spark, awkward), run_sql(awkward, definitions()[job.__name__]))
 
 
@@ -85,8 +91,12 @@ def test_components_of_a_long_path_a_hub_and_a_ring(spark):
         ("b", 2): list(pairwise([9, 2, 7, 4, 1000, 9])),
     }
     edges = [(key, *edge) for (key, _), shape in shapes.items() for edge in shape]
-    found = connected_components(literal_rows(spark, edges, "key string, node int, other int"), ["key"])
-    expected = {(key, n, root) for (key, root), shape in shapes.items() for edge in shape for n in edge}
+    found = connected_components(
+        literal_rows(spark, edges, "key string, node int, other int"), ["key"]
+    )
+    expected = {
+        (key, n, root) for (key, root), shape in shapes.items() for edge in shape for n in edge
+    }
     assert sorted(found.collect()) == sorted(row for row in expected if row[1] != row[2])
 
 
@@ -125,7 +135,11 @@ def test_k_means_fills_every_cluster_that_distinct_points_allow(spark, points, c
 def test_a_state_name_listed_twice_doubles_no_county(spark):
     states = literal_rows(spark, [("XA", "Alabama", 77), *STATES], SCHEMAS["states"])
     placed = attach_state(literal_rows(spark, COUNTIES, SCHEMAS["counties"]), states)
-    assert sorted(placed.select("fips", "state_fips").collect()) == [(1001, 1), (1003, 1), (56045, 56)]
+    assert sorted(placed.select("fips", "state_fips").collect()) == [
+        (1001, 1),
+        (1003, 1),
+        (56045, 56),
+    ]
 
 
 def test_a_missing_population_can_be_given_a_figure(spark):

@@ -93,7 +93,7 @@ def raw(tmp_path) -> Path:
         "records/mort2018.TXT": [line()],
         "records/mort2016.csv": [line()],
         "counties.csv": [
-            '﻿"state",fips,county',
+            '\ufeff"state",fips,county',
             'Alabama,01001,"County, ""A"""',
             "Wyoming,56045,Doña C",
             "Alabama,1003,County B",
@@ -101,10 +101,10 @@ def raw(tmp_path) -> Path:
             ",,",
         ],
         "population.csv": [
-            "﻿poptot,year,fips,state_abbr,vintage",
+            "\ufeffpoptot,year,fips,state_abbr,vintage",
             *(f"{poptot},{year},{fips},{abbr},v2" for abbr, fips, year, poptot in POPULATION),
         ],
-        "heroin.csv": ["﻿icdcode,description", "T401,Heroin"],
+        "heroin.csv": ["\ufefficdcode,description", "T401,Heroin"],
         "none.csv": ["icdcode,description", ",To follow"],
     }
     for name, lines in files.items():
@@ -113,7 +113,11 @@ def raw(tmp_path) -> Path:
 
 
 def locations(raw: Path, **code_lists: str) -> Locations:
-    paths = {"death_lines": "records", "counties": "counties.csv", "county_population": "population.csv"}
+    paths = {
+        "death_lines": "records",
+        "counties": "counties.csv",
+        "county_population": "population.csv",
+    }
     return Locations(
         tables={table: str(raw / name) for table, name in paths.items()},
         code_lists={name: str(raw / file) for name, file in code_lists.items()},
@@ -128,7 +132,9 @@ def files_below(folder: Path) -> dict[Path, bytes]:
 def test_each_death_lands_in_the_right_columns(spark, golden, name):
     rows = getattr(county_month, name)(spark, golden).collect()
     spelled = {
-        row.fips_bymonth: [c for c, n in row.asDict().items() if c not in NOT_COUNTS for _ in range(n)]
+        row.fips_bymonth: [
+            c for c, n in row.asDict().items() if c not in NOT_COUNTS for _ in range(n)
+        ]
         for row in rows
     }
     assert len(spelled) == len(rows) == 3 * 2 * 12
@@ -180,7 +186,9 @@ def test_any_code_list_makes_a_panel(spark, raw):
 def test_an_empty_code_list_is_refused(spark, raw, tmp_path):
     with pytest.raises(ValueError, match="'benzo' is empty"):
         county_month.benzo_population_panel(spark, locations(raw, benzo="none.csv"))
-    no_overdose = write_tables(tmp_path / "in", cause_lists=[e for e in CAUSE_LISTS if e[0] != "overdose"])
+    no_overdose = write_tables(
+        tmp_path / "in", cause_lists=[e for e in CAUSE_LISTS if e[0] != "overdose"]
+    )
     with pytest.raises(ValueError, match="'overdose' is empty"):
         county_month.opioid_county_month_panel(spark, no_overdose)
 
@@ -197,3 +205,9 @@ def test_one_drug_class_and_year_can_be_replaced_alone(spark, golden, tmp_path):
     county_month.drug_class_panels(spark, only_benzo, str(out))
     replaced = {path.parent for path in before.keys() - files_below(out).keys()}
     assert replaced == {out / "drug_class=benzo" / "year=2018"}
+
+
+def test_a_year_whose_file_is_empty_is_a_year_of_zeros(spark, raw):
+    (raw / "records" / "mort2007.txt").touch()
+    panel = build_panel(Study(spark, locations(raw)), county_month.OPIOID_COUNTS)
+    assert dict(panel.groupBy("year").sum("opioid_death").collect()) == {2005: 3, 2007: 0, 2018: 3}

@@ -6,8 +6,12 @@ import numpy as np
 import pytest
 
 from tests.comparing import ask
-from vitalgrid.plans.release.complementary import cells_to_hide, complementary_suppression, with_margins
-from vitalgrid.plans.release.small_counts import refuse_small_counts, suppressed_release_table
+from vitalgrid.plans.release.complementary import (
+    cells_to_hide,
+    complementary_suppression,
+    with_margins,
+)
+from vitalgrid.plans.release.small_counts import publish_release, suppressed_release_table
 
 
 def is_small(table: np.ndarray) -> np.ndarray:
@@ -85,7 +89,8 @@ def test_hidden_values_are_empty_in_the_file(spark, awkward, tmp_path):
         assert [cell == "" for cell in text.split(",")] == [value is None for value in row]
 
 
-def test_the_last_check_stops_a_small_count(spark):
-    refuse_small_counts(spark.sql("VALUES (0, NULL), (10, 25) AS t(a, b)"), ["a", "b"])
+def test_a_release_with_a_small_count_is_not_written(spark, tmp_path):
+    release = spark.sql("VALUES (1, NULL, 9), (2, 10, 0) AS t(key, a, b)")
     with pytest.raises(ValueError, match="from 1 to 9"):
-        refuse_small_counts(spark.sql("VALUES (NULL, 9), (10, 0) AS t(a, b)"), ["a", "b"])
+        publish_release(release, ["key"], ["a", "b"], str(tmp_path))
+    assert not any(tmp_path.iterdir())

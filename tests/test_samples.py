@@ -12,7 +12,9 @@ from vitalgrid.plans.research.samples import matched_controls, stratified_review
 
 
 def test_controls_match_their_cases_and_serve_once(spark, data):
-    deaths = ask(data, "SELECT line_id, fips, year, sex_label, age, is_opioid, is_overdose FROM deaths")
+    deaths = ask(
+        data, "SELECT line_id, fips, year, sex_label, age, is_opioid, is_overdose FROM deaths"
+    )
     group = {row["line_id"]: tuple(row.values())[1:5] for row in deaths}
     cases = {row["line_id"] for row in deaths if row["is_opioid"]}
     controls = {row["line_id"] for row in deaths if not row["is_overdose"]}
@@ -38,7 +40,12 @@ def test_the_sample_has_the_right_sizes_and_no_bias(spark, data):
     sizes = Counter((row["state_code"], row["year"]) for row in deaths.values())
     rows = stratified_review_sample(spark, data).collect()
     assert sorted((*row[:3], *row[4:]) for row in rows) == sorted(
-        (*key, draw + 1, size, size / min(size, 25)) for key, size in sizes.items() for draw in range(min(size, 25))
+        (
+            *key,
+            draw + 1,
+            size,
+            size / min(size, 25),
+        ) for key, size in sizes.items() for draw in range(min(size, 25))
     )
     assert len({row.line_id for row in rows}) == len(rows)
     assert all(tuple(deaths[row.line_id].values())[1:3] == row[:2] for row in rows)
@@ -50,10 +57,14 @@ def test_the_sample_has_the_right_sizes_and_no_bias(spark, data):
 
 @pytest.mark.parametrize("job", [matched_controls, stratified_review_sample])
 def test_row_order_changes_no_pick(spark, awkward, tmp_path, job):
-    backward = write_tables(tmp_path, **{name: rows[::-1] for name, rows in awkward_tables().items()})
+    backward = write_tables(
+        tmp_path, **{name: rows[::-1] for name, rows in awkward_tables().items()}
+    )
     assert set(job(spark, backward).collect()) == set(job(spark, awkward).collect())
 
 
 def test_another_seed_gives_another_sample(spark, awkward):
-    first, second = (set(stratified_review_sample(spark, awkward, seed=s).collect()) for s in (1, 2))
+    first, second = (
+        set(stratified_review_sample(spark, awkward, seed=s).collect()) for s in (1, 2)
+    )
     assert first != second and len(first) == len(second)

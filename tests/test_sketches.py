@@ -46,7 +46,8 @@ def assert_near_their_ranks(found, groups, percents):
         ordered = values[tuple(keys)]
         assert size == len(ordered) and value in ordered
         wanted, slack = size * percent / 100, size / 200 + 1
-        assert bisect_left(ordered, value) + 1 - slack <= wanted <= bisect_right(ordered, value) + slack
+        first, last = bisect_left(ordered, value) + 1, bisect_right(ordered, value)
+        assert first - slack <= wanted <= last + slack
 
 
 def test_county_rate_quantiles(spark, data):

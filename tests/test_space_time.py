@@ -30,7 +30,9 @@ def study_with(folder, means: np.ndarray, seed: int = 3) -> str:
         counties=counties_of(*ROW),
         county_borders=list(pairwise(ROW)),
         county_population=[(place(f)["state"], f, y, PERSONS) for f, y in product(ROW[1:], YEARS)],
-        population_strata=[(f, y, "M", "white", [0, 0, 0, 0, PERSONS]) for f, y in product(ROW, YEARS)],
+        population_strata=[
+            (f, y, "M", "white", [0, 0, 0, 0, PERSONS]) for f, y in product(ROW, YEARS)
+        ],
     )
 
 
@@ -53,7 +55,7 @@ def test_the_scan_finds_an_outbreak_across_the_state_line(spark, tmp_path):
     outbreaks = {}
     for row in clusters:
         key = (row.outbreak_id, row.first_yearmonth, row.last_yearmonth)
-        outbreaks[key] = sorted(outbreaks.get(key, []) + row.counties)
+        outbreaks[key] = sorted([*outbreaks.get(key, []), row.fips])
     assert outbreaks == {
         (1018201211, 201211, 201303): ROW[17:21],
         # County 56002 happens to draw 8 deaths, against a mean below 2, in the month before.
@@ -69,9 +71,11 @@ def test_reported_clusters_hold_what_they_claim_and_do_not_overlap(spark, sample
     clusters = space_time_cluster_scan(spark, sample).collect()
     assert clusters
     months = {month for _, month in deaths}
-    for row in clusters:
+    for row in {row.cluster_id: row for row in clusters}.values():
+        counties = [other.fips for other in clusters if other.cluster_id == row.cluster_id]
         run = [month for month in months if row.first_yearmonth <= month <= row.last_yearmonth]
-        assert row.observed == sum(deaths.pop(cell) for cell in product(row.counties, run))
+        assert row.counties == len(counties)
+        assert row.observed == sum(deaths.pop(cell) for cell in product(counties, run))
 
 
 @pytest.mark.parametrize("seed", range(20))

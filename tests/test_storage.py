@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from vitalgrid.functions.columns import literal_rows
 from vitalgrid.plans.provisional.certificates import CertificateTable
-from vitalgrid.sources import lookups, tables
+from vitalgrid.sources import lookups, stored, tables
+from vitalgrid.sources.files import SharedPath
 from vitalgrid.sources.schemas import SCHEMAS
 from vitalgrid.sources.stored import read_panel_csv, write_panel_csv
 from vitalgrid.sources.text_files import scan_numbered_lines, scan_records
@@ -65,6 +66,24 @@ def test_parts_from_many_tasks_are_joined_in_order(spark, tmp_path):
     assert [path.name for path in tmp_path.glob("[!.]*")] == ["all.csv"]
 
 
+def test_parts_too_large_to_copy_are_published_in_order(spark, tmp_path, monkeypatch):
+    rows = spark.range(0, 60, numPartitions=12)
+    whole = Path(write_panel_csv(rows, str(tmp_path / "small.csv"))).read_bytes()
+    monkeypatch.setattr(stored, "MAX_COPIED_BYTES", 10)
+    with pytest.warns(UserWarning, match="too large to join"):
+        folder = Path(write_panel_csv(rows, str(tmp_path / "large.csv")))
+    assert b"".join(part.read_bytes() for part in sorted(folder.glob("[!._]*"))) == whole
+
+
+def test_a_file_system_that_can_join_files_is_asked_to(spark, tmp_path):
+    for name, text in {"a": "one ", "b": "", "c": "two"}.items():
+        (tmp_path / name).write_text(text)
+    folder = SharedPath(spark, str(tmp_path))
+    folder._fs = folder._fs.getRawFileSystem()
+    assert folder.can_join_in_place()
+    assert folder.join_parts(["a", "b", "c"]).read_text() == "one two"
+
+
 def test_text_survives_the_combined_file(spark, tmp_path):
     texts = [None, "", " a ", 'say "b"', "c,d", "e\\", "f\ng", "#h", "ñ😀"]
     rows = literal_rows(spark, enumerate(texts), PAIRS)
@@ -74,7 +93,9 @@ def test_text_survives_the_combined_file(spark, tmp_path):
 
 def test_intermediate_tables_lie_in_the_folder_that_the_session_names(spark):
     folder = Path(spark.conf.get("spark.checkpoint.dir"))
-    assert all(Path.from_uri(f).is_relative_to(folder) for f in materialize(spark.range(3)).inputFiles())
+    assert all(
+        Path.from_uri(f).is_relative_to(folder) for f in materialize(spark.range(3)).inputFiles()
+    )
     with materialized(spark.range(3), spark) as rows:
         files = [Path.from_uri(name) for name in rows.inputFiles()]
     assert files and not any(path.exists() for path in files)

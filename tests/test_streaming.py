@@ -73,7 +73,9 @@ def test_text_files_are_ingested_from_the_command_line(spark, no_deaths, tmp_pat
     folders = ["--data", no_deaths, "--inbox", f"{tmp_path}/inbox", "--out", f"{tmp_path}/out"]
     main(["stream_ingest_with_quarantine", "--text", *folders])
     stored = spark.read.parquet(f"{tmp_path}/out/records")
-    assert sorted(stored.select("store", "year", "file_name", "fips", "reason", "line").collect()) == [
+    assert sorted(
+        stored.select("store", "year", "file_name", "fips", "reason", "line").collect()
+    ) == [
         ("deaths", 2005, "mort2005 a.txt", 1001, None, None),
         ("quarantine", 2005, "mort2005 a.txt", None, "bad_month", line(month=13)),
     ]

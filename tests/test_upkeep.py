@@ -52,7 +52,11 @@ def test_a_restart_redoes_only_the_unfinished_years(spark, tmp_path, monkeypatch
     assert finished and files_below(out / "cells" / "year=2006")
 
     summary = upkeep.resume_yearly_panels(spark, data, str(out))
-    assert sorted(summary.collect()) == [(2005, 1, 36, 1, 1), (2006, 2, 36, 2, 2), (2007, 2, 36, 0, 0)]
+    assert sorted(summary.collect()) == [
+        (2005, 1, 36, 1, 1),
+        (2006, 2, 36, 2, 2),
+        (2007, 2, 36, 0, 0),
+    ]
     assert files_below(out / "cells" / "year=2005") == finished
 
 
@@ -70,7 +74,7 @@ def test_a_folder_of_csv_files_is_appended_by_column_name(spark, tmp_path):
     folder = tmp_path / "old panels"
     (folder / "more").mkdir(parents=True)
     (folder / "y 2001.csv").write_bytes(
-        "﻿fips,year,month,opioid_death\r\n10001,2001,1,3.0\r\n\r\n1003,2001,10,4".encode()
+        "\ufefffips,year,month,opioid_death\r\n10001,2001,1,3.0\r\n\r\n1003,2001,10,4".encode()
     )
     (folder / "more" / "y 2001.csv").write_text(",month,year,fips,age_1-4\n0,02,2001,1003,1\n")
     (folder / "notes.txt").write_text("fips,year,month\n1,2001,1\n")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitalgrid.catalog import Job, batch_jobs, parameters, streaming_jobs, summary
 from vitalgrid.session import build_session
+from vitalgrid.sources.files import SharedPath
 from vitalgrid.sources.stored import write_panel_csv
 from vitalgrid.sources.tables import Locations
 from vitalgrid.streaming.inbox import watch_record_files, watch_table
@@ -40,6 +41,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result = job(source, locations, **settings)
     if out is None or "out_dir" in settings:
         result.show(truncate=40)
+    elif SharedPath(spark, out).exists():
+        raise FileExistsError(out)
     elif out.endswith(".csv"):
         write_panel_csv(result, out)
     else:
@@ -73,14 +76,14 @@ def _add_input_options(command: argparse.ArgumentParser) -> None:
         default=[],
         type=_name_and_path,
         metavar="LIST=PATH",
-        help="CSV with icdcode, for the list overdose, opioid, benzo or one of your own; repeatable",
+        help="CSV with icdcode, for the list overdose, opioid, benzo or any other; repeatable",
     )
 
 
 def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
     """Offer the job's own parameters. Anything but text is written as JSON."""
     stores = "out_dir" in parameters(job)
-    target = "folder for the job's outputs" if stores else "a .csv file or a new Parquet folder"
+    target = "folder for the job's outputs" if stores else "a new .csv file or Parquet folder"
     command.add_argument("--out", dest="out_dir", metavar="PATH", required=stores, help=target)
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
         if parameter.name == "out_dir":

@@ -20,6 +20,7 @@ OVERDOSE = "overdose"
 OPIOID = "opioid"
 BENZO = "benzo"
 UNSPECIFIED = "unspecified"
+PENDING = "pending"
 INTENT_PREFIX = "intent_"
 
 # An ICD-10 code as written in a record, without the dot.
@@ -115,6 +116,12 @@ class Codebook:
         """The lists that have a contributing-cause code, in name order."""
         return [each for each in self if each.contributing]
 
+    @property
+    def named_drugs(self) -> CodeList:
+        """One list for all drug classes, except that for poisoning by an unspecified drug."""
+        specific = [each for each in self.drug_classes if each.name != UNSPECIFIED]
+        return CodeList.union("named drugs", specific)
+
     @property
     def intents(self) -> list[CodeList]:
         return [each for each in self if each.name.startswith(INTENT_PREFIX)]

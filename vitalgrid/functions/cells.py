@@ -7,7 +7,7 @@ silently. Stored panels need neither, so their lines are split with these expres
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 # A cell is wholly quoted, with inner quotes doubled, or has no quote. The quantifiers are
 # possessive, so a long line takes linear time and no stack.

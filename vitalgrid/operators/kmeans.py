@@ -24,7 +24,7 @@ def squared_distance(center: Column) -> Column:
 
 
 def refine_clusters(points: DataFrame, start: Column, k: int, dimensions: int) -> DataFrame:
-    """Improve the split `start` by Lloyd's method; add cluster and the squared distance to its mean.
+    """Improve the split `start` by Lloyd's method; add cluster and squared distance to its mean.
 
     `points` is a stored table with a unique id and an array point. Clusters are numbered from 1 by
     their smallest id. There are `k`, or one per distinct point if that is fewer.
@@ -43,13 +43,14 @@ def refine_clusters(points: DataFrame, start: Column, k: int, dimensions: int) -
         centers = _fill_up(points, [each.center for each in clusters], k)
         improved = summarize(_nearest(centers), cluster)
         restless = sum(each.moved for each in improved) / sum(each.size for each in improved)
-        if iteration and restless <= RESTLESS_SHARE and len(improved) == len(clusters) == len(centers):
+        none_lost = len(improved) == len(clusters) == len(centers)
+        if iteration and none_lost and restless <= RESTLESS_SHARE:
             break
         cluster, clusters = _nearest(centers), improved
 
     in_order = sorted(clusters, key=lambda each: each.first_id)
     number = F.array_position(literal_array([each.cluster for each in in_order], "bigint"), cluster)
-    own_center = F.element_at(_literal([each.center for each in in_order]), F.col("cluster"))
+    own_center = F.get(_literal([each.center for each in in_order]), F.col("cluster") - 1)
     numbered = points.withColumn("cluster", number.cast("int"))
     return numbered.withColumn("distance", squared_distance(own_center))
 
@@ -64,7 +65,9 @@ def _distances(centers: Centers) -> Column:
 
 def _nearest(centers: Centers) -> Column:
     """The index of the nearest center, from 0; the first of equally near ones."""
-    ranked = F.transform(_distances(centers), lambda gap, index: F.struct(gap, index.alias("index")))
+    ranked = F.transform(
+        _distances(centers), lambda gap, index: F.struct(gap, index.alias("index"))
+    )
     return F.array_min(ranked)["index"]
 
 

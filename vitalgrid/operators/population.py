@@ -52,9 +52,8 @@ def interpolate_population(wanted: DataFrame, known: DataFrame) -> DataFrame:
             "later": F.min(point).over(by_year.rowsBetween(0, Window.unboundedFollowing)),
         }
     )
-    on_line = """earlier.figure
-        + try_divide((later.figure - earlier.figure) * (year - earlier.year), later.year - earlier.year)
-    """
+    progress = "try_divide(year - earlier.year, later.year - earlier.year)"
+    on_line = f"earlier.figure + (later.figure - earlier.figure) * {progress}"
     source = recode(
         [
             ("poptot IS NOT NULL", "given"),
@@ -64,7 +63,9 @@ def interpolate_population(wanted: DataFrame, known: DataFrame) -> DataFrame:
         default="missing",
     )
     population = F.expr(f"coalesce({on_line}, earlier.figure, later.figure)")
-    return bracketed.where("wanted").select(*COUNTY_YEAR, *named(population=population, source=source))
+    return bracketed.where("wanted").select(
+        *COUNTY_YEAR, *named(population=population, source=source)
+    )
 
 
 def known_groups(strata: DataFrame) -> DataFrame:

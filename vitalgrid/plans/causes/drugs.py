@@ -46,11 +46,12 @@ def drug_class_combinations(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def opioid_code_trends(spark: SparkSession, data: Data) -> DataFrame:
-    """Per state and year, the deaths involving each kind of opioid, alone or not, and their change."""
+    """Per state and year, the deaths involving each kind of opioid, and their change."""
     study = Study(spark, data)
     opioids = study.codebook[OPIOID]
     keys = [state_code(), "year", involved_codes(opioids).alias("involved")]
-    mixes = study.state_years().join(count_deaths(study.opioid_deaths(), keys, "n"), STATE_YEAR, "left")
+    observed = count_deaths(study.opioid_deaths(), keys, "n")
+    mixes = study.state_years().join(observed, STATE_YEAR, "left")
     counts = (
         for_each(mixes, "icdcode", opioids.codes, "string")
         .selectExpr("*", "if(array_contains(involved, icdcode), n, 0) AS deaths")

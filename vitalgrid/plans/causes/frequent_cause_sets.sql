@@ -1,5 +1,6 @@
 WITH RECURSIVE mentioned AS MATERIALIZED (
-    SELECT line_id, unnest(mentions) AS code, (SELECT count(*) FROM overdoses) AS total FROM overdoses
+    SELECT line_id, unnest(mentions) AS code, (SELECT count(*) FROM overdoses) AS total
+    FROM overdoses
 ),
 supported AS (
     SELECT line_id, []::VARCHAR[] AS items, '' AS last_code FROM overdoses

@@ -16,12 +16,14 @@ from vitalgrid.sources.workspace import materialize
 def leading_causes_by_age(spark: SparkSession, data: Data, top: int = 10) -> DataFrame:
     """The leading underlying causes per year and age band, with all overdoses as one cause."""
     study = Study(spark, data)
-    cause = F.when(study.codebook.is_overdose(), OVERDOSE).otherwise(F.substring("underlying", 1, 3))
+    category = F.substring("underlying", 1, 3)
+    cause = F.when(study.codebook.is_overdose(), OVERDOSE).otherwise(category)
     deaths = study.deaths().where(F.col("age").between(1, len(AGE_BANDS)))
     counts = count_deaths(deaths, ["year", "age", cause.alias("cause")])
     totals = counts.groupBy("year", "age").agg(F.sum("deaths").alias("total"))
     ranking = Window.partitionBy("year", "age").orderBy(F.desc("deaths"), "cause")
-    leaders = counts.withColumn("position", F.row_number().over(ranking)).where(f"position <= {top}")
+    ranked = counts.withColumn("position", F.row_number().over(ranking))
+    leaders = ranked.where(F.col("position") <= top)
     return leaders.join(totals, ["year", "age"]).select(
         "year",
         recode_age(F.col("age")).alias("age"),

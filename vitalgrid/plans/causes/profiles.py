@@ -45,10 +45,11 @@ def approx_frequent_cause_profiles(spark: SparkSession, data: Data) -> DataFrame
 
     Every profile of one death in 500 is reported, and none below one in 1,000.
     """
-    profiles = Study(spark, data).deaths().select(cause_profile(F.col("contributing")).alias("item"))
+    profile = cause_profile(F.col("contributing"))
+    profiles = Study(spark, data).deaths().select(profile.alias("item"))
 
-    # Sketches are merged in two levels, so that no task has to fetch those of all the others. The second
-    # groups by a constant, since an ungrouped merge fails on a partition that holds no sketch.
+    # Sketches are merged in two levels, so that no task has to fetch those of all the others.
+    # The second groups by a constant, as an ungrouped merge fails on an empty partition.
     sketches = profiles.groupBy(F.spark_partition_id() % MERGE_GROUPS).agg(
         F.count("*").alias("deaths"),
         F.expr(f"approx_top_k_accumulate(item, {TRACKED_PROFILES}) AS sketch"),

@@ -66,7 +66,7 @@ BENZO_EXCLUSIVE = PanelSpec(BENZO, exclusive_race=True)
 
 
 def build_panel(study: Study, spec: PanelSpec) -> DataFrame:
-    """One row per county, data year and month. The lines are read once; only counts are shuffled."""
+    """One row per county, data year and month. Lines are read once; only counts are shuffled."""
     study.codebook.require(OVERDOSE, spec.drug)
     deaths = study.deaths(OVERDOSE, spec.drug)
     counts = crosstabs.crosstab(deaths, CELL, *spec.breakdowns(), total=spec.total)

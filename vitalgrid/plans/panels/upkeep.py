@@ -45,16 +45,16 @@ def late_file_year_refresh(
     stale_years = [row.year for row in stale.select("year").collect()]
     if stale_years:
         _store_deliveries(study.in_years(stale_years), deliveries, path)
-    return read_stored(spark, path, _REFRESHED_PANEL).selectExpr(
-        *CELL, "first_deaths", "opioid_death", "last_loaded_at > first_loaded_at AS replaced"
-    )
+    replaced = F.expr("(last_loaded_at > first_loaded_at) IS TRUE AS replaced")
+    panel = read_stored(spark, path, _REFRESHED_PANEL)
+    return panel.select(*CELL, "first_deaths", "opioid_death", replaced)
 
 
 def _delivery_times(files: DataFrame) -> DataFrame:
     name = F.col("file_name")
     times = named(first_loaded_at=F.min("loaded_at"), last_loaded_at=F.max("loaded_at"))
-    by_year = files.where(is_record_file(name)).groupBy(year_from_filename(name).alias("year"))
-    return by_year.agg(*times)
+    dated = files.where(is_record_file(name) & F.col("loaded_at").isNotNull())
+    return dated.groupBy(year_from_filename(name).alias("year")).agg(*times)
 
 
 def _store_deliveries(study: Study, deliveries: DataFrame, path: str) -> None:
@@ -68,7 +68,7 @@ def _store_deliveries(study: Study, deliveries: DataFrame, path: str) -> None:
             F.count("*").alias("opioid_death"),
         )
     )
-    yearly = lookup_join(study.county_years().select(COUNTY_YEAR), deliveries, ["year"])
+    yearly = lookup_join(study.county_years().select(COUNTY_YEAR), deliveries, ["year"], "left")
     store_by_year(assemble_panel(build_spine(yearly), counts).hint("rebalance", "year"), path)
 
 

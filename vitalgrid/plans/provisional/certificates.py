@@ -5,10 +5,12 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalgrid.functions.causes import OPIOID, PENDING
 from vitalgrid.functions.columns import named
-from vitalgrid.functions.fields import FIELDS, line_digest
+from vitalgrid.functions.fields import FIELDS, is_blank, line_digest
 from vitalgrid.functions.keys import seconds_between
-from vitalgrid.operators.notices import certificate_shard, keep_current
+from vitalgrid.functions.recodes import recode
+from vitalgrid.operators.notices import PRECEDENCE, certificate_shard, keep_current
 from vitalgrid.operators.ordering import pair_by_rank
 from vitalgrid.plans.study import Study
 from vitalgrid.sources.schemas import SCHEMAS
@@ -53,6 +55,37 @@ def upsert_current_certificates(
     return table.read()
 
 
+def certificate_reclassifications(spark: SparkSession, data: Data) -> DataFrame:
+    """Certificates by what their first notice said and what their current one says.
+
+    This shows where late opioid deaths come from: pending causes, other causes or other overdoses.
+    Certificates that are counted under both notices, but in different counties, have moved.
+    """
+    study = Study(spark, data)
+    rules = [
+        ("kind = 'void'", "void"),
+        ("NOT reports", "unusable"),
+        (study.codebook.is_overdose(OPIOID), "opioid"),
+        (study.codebook.is_overdose(), "other_overdose"),
+        (is_blank(F.col("underlying")) | study.codebook[PENDING].matches(), "pending"),
+    ]
+    status = recode(rules, default="other_cause")
+    said = F.struct(named(status=status, fips=F.when(F.col("reports"), F.col("fips"))))
+    histories = (
+        study.described_notices()
+        .withColumn("said", said)
+        .groupBy("certificate_id")
+        .agg(
+            F.min_by("said", F.struct("received_at", "notice_id")).alias("first"),
+            F.max_by("said", F.struct(*PRECEDENCE)).alias("current"),
+        )
+    )
+    statuses = named(first_status=F.col("first.status"), current_status=F.col("current.status"))
+    return histories.groupBy(statuses).agg(
+        F.count("*").alias("certificates"), F.expr("count_if(first.fips != current.fips) AS moved")
+    )
+
+
 def link_certificates_to_records(spark: SparkSession, data: Data) -> DataFrame:
     """Link each provisional death to at most one final record, though they share no identifier.
 
@@ -67,11 +100,12 @@ def link_certificates_to_records(spark: SparkSession, data: Data) -> DataFrame:
         )
     )
     years = certificates.agg(F.collect_set("year")).first()[0]
+    identity = named(id=F.col("line_id"), is_left=F.lit(False))
     deaths = study.in_years(years).deaths()
-    records = deaths.select("year", "fips", *named(**likeness, id=F.col("line_id"), is_left=F.lit(False)))
+    records = materialize(deaths.select("year", "fips", *named(**likeness), *identity))
 
     keys = ["year", "fips", "fields"]
-    by_line = materialize(pair_by_rank(certificates.unionByName(materialize(records)), [*keys, "digest"]))
+    by_line = materialize(pair_by_rank(certificates.unionByName(records), [*keys, "digest"]))
     linked = F.expr("left_id IS NOT NULL AND right_id IS NOT NULL")
     leftovers = by_line.where(~linked).selectExpr(
         *keys, "coalesce(left_id, right_id) AS id", "left_id IS NOT NULL AS is_left"

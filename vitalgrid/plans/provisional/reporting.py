@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitalgrid.functions.causes import OPIOID
-from vitalgrid.functions.columns import named, sums
+from vitalgrid.functions.columns import named
 from vitalgrid.functions.keys import CELL, month_number_of, state_code, yearmonth_of
 from vitalgrid.functions.recodes import recode
 from vitalgrid.operators.crosstabs import count_deaths
@@ -80,10 +80,12 @@ def provisional_count_nowcast(spark: SparkSession, data: Data) -> DataFrame:
         months_ago=now - died,
         lag=month_number_of("received_at") - died,
     )
-    counts = materialize(count_deaths(deaths.where("is_opioid"), [state_code(), "months_ago", "lag"]))
+    counts = materialize(
+        count_deaths(deaths.where("is_opioid"), [state_code(), "months_ago", "lag"])
+    )
 
     recent = range(SETTLING_MONTHS)
-    mature = counts.where(F.col("months_ago") >= SETTLING_MONTHS).groupBy("lag").agg(*sums("deaths"))
+    mature = counts.where(F.col("months_ago") >= SETTLING_MONTHS)
     completeness = (
         for_each(mature, "months_ago", recent)
         .groupBy("months_ago")
@@ -128,7 +130,7 @@ def provisional_final_reconciliation(spark: SparkSession, data: Data) -> DataFra
 def approx_reporting_delay_percentiles(
     spark: SparkSession, data: Data, percents: Sequence[int] = (50, 90, 99)
 ) -> DataFrame:
-    """The days each state takes to send a death's current notice, for overdoses and other causes."""
+    """The days each state takes to send a death's current notice, for overdoses and others."""
     study = Study(spark, data)
     deaths = study.provisional_deaths(
         is_overdose=study.codebook.is_overdose(),

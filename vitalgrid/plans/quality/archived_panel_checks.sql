@@ -1,8 +1,8 @@
 WITH added AS (
     SELECT
         *,
-        list_sum([numbers[list_position(header, name)] FOR name IN ['asian', 'black', 'white']]) AS races,
-        list_sum([numbers[list_position(header, name)] FOR name IN ['female', 'male', 'na']]) AS sexes,
+        list_sum([numbers[list_position(header, n)] FOR n IN ['asian', 'black', 'white']]) AS races,
+        list_sum([numbers[list_position(header, n)] FOR n IN ['female', 'male', 'na']]) AS sexes,
         list_sum([
             numbers[list_position(header, name)]
             FOR name IN list_distinct(header) IF starts_with(name, 'age_')

@@ -1,11 +1,13 @@
 """Checks of what the panels rest on: education coding, the lookups and the archive."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vitalgrid.functions.causes import OVERDOSE
 from vitalgrid.functions.columns import named, sums
 from vitalgrid.functions.fields import FIELDS, flag_missing_education, is_blank, is_numeric
-from vitalgrid.functions.keys import CELL, COUNTY_YEAR, MONTHS, state_code
+from vitalgrid.functions.keys import CELL, COUNTY_YEAR, MONTHS, STATE_YEAR, state_code
+from vitalgrid.functions.rates import NOISE
 from vitalgrid.functions.recodes import recode_education
 from vitalgrid.operators import archive
 from vitalgrid.operators.crosstabs import count_deaths
@@ -34,6 +36,28 @@ def missing_education_by_state(spark: SparkSession, data: Data) -> DataFrame:
     return by_state.selectExpr("*", "missing / deaths AS missing_share")
 
 
+def drug_specificity_by_state(
+    spark: SparkSession, data: Data, min_share: float = 0.8, max_change: float = 0.1
+) -> DataFrame:
+    """Per state and year, the share of overdose certificates that name a drug.
+
+    Opioid counts rise when certifiers merely become more specific. A state's year is comparable to
+    the one before if both reach `min_share` and the share moved by no more than `max_change`.
+    """
+    study = Study(spark, data)
+    names_drug = study.codebook.named_drugs.matches()
+    counts = named(overdose_deaths=F.count("*"), naming_a_drug=F.count_if(names_drug))
+    observed = study.deaths(OVERDOSE).groupBy(state_code(), "year").agg(*counts)
+    share = F.try_divide("naming_a_drug", "overdose_deaths")
+    year_before = Window.partitionBy("state_code").orderBy("year").rangeBetween(-1, -1)
+    previous = F.max(share).over(year_before)
+    steady = F.abs(share - previous) <= max_change + NOISE
+    comparable = ((share >= min_share) & (previous >= min_share) & steady).eqNullSafe(True)
+    return assemble_panel(study.state_years(), observed, keys=STATE_YEAR).withColumns(
+        {"share": share, "previous_share": previous, "comparable": comparable}
+    )
+
+
 def state_population_totals(spark: SparkSession, data: Data) -> DataFrame:
     """The population file totalled per listed state and year. A state without rows has no year."""
     study = Study(spark, data)
@@ -88,7 +112,9 @@ def archived_panel_checks(spark: SparkSession, data: Data) -> DataFrame:
     present = cells.join(study.counties, "fips", "left_semi").select(CELL).distinct()
     present_by_year = present.groupBy("year").agg(F.count("*").alias("present"))
     full_year = len(MONTHS) * study.counties.agg(F.count("*")).scalar()
-    file_years = cells.groupBy("file_name", "year").agg(F.count("fips").alias("keys"), *sums(*findings))
+    file_years = cells.groupBy("file_name", "year").agg(
+        F.count("fips").alias("keys"), *sums(*findings)
+    )
     absent = F.when(F.col("year").isNotNull(), full_year - F.col("present")).otherwise(0)
     return (
         assemble_panel(file_years, present_by_year, keys=["year"])

@@ -78,7 +78,7 @@ def county_size_class_rates(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def years_of_life_lost(spark: SparkSession, data: Data) -> DataFrame:
-    """Years of life lost before 75 to opioids, and their share of all such loss, by state and year."""
+    """Per state and year, the years of life before 75 lost to opioids, and to all causes."""
     study = Study(spark, data)
     premature = study.deaths().where(F.col("age").between(1, len(YEARS_LOST)))
     losses = premature.withColumns(

@@ -24,7 +24,9 @@ def county_year_rates(spark: SparkSession, data: Data) -> DataFrame:
     deaths = F.col("deaths")
     low, high = poisson_limits(deaths)
     scale = PER_100K / F.col("population")
-    limits = named(rate_low=scale * low, rate_high=scale * high, unreliable=deaths < RELIABLE_DEATHS)
+    limits = named(
+        rate_low=scale * low, rate_high=scale * high, unreliable=deaths < RELIABLE_DEATHS
+    )
     yearly = Study(spark, data).yearly_rates()
     return yearly.select(*COUNTY_YEAR, deaths, F.col("poptot").alias("population"), "rate", *limits)
 

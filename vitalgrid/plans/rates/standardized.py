@@ -34,7 +34,7 @@ def age_adjusted_rates(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def standardized_mortality_ratios(spark: SparkSession, data: Data) -> DataFrame:
-    """Each county's opioid deaths against those that national rates by sex and age would give it."""
+    """Each county's opioid deaths against those expected at national rates by sex and age."""
     strata = Study(spark, data).strata_deaths()
     keys = ["year", "sex", "age"]
     risks = strata.groupBy(keys).agg(F.expr("sum(deaths) / sum(persons) AS risk"))

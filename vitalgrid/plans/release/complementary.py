@@ -1,11 +1,11 @@
 """County-month counts with their totals, hidden so that no small count can be worked out.
 
 Each state and year is a table of counties by months, with a last row and column of totals. A hidden
-count is safe if another table of whole numbers, in which it differs, fits everything published. That
-is so exactly if the cell lies on a loop of hidden cells, turning at each from its row to its column
-or back, around which one death can be shifted (Gusfield, "A graph theoretic approach to statistical
-data security", 1988). Zeros are always published, so the reader is taken to know that a hidden 1
-cannot be any lower.
+count is safe if another table of whole numbers, in which it differs, fits everything published.
+That is so exactly if the cell lies on a loop of hidden cells, turning at each from its row to its
+column or back, around which one death can be shifted (Gusfield, "A graph theoretic approach to
+statistical data security", 1988). Zeros are always published, so the reader is taken to know that a
+hidden 1 cannot be any lower.
 """
 
 from typing import NamedTuple
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vitalgrid.functions.keys import COUNTY_YEAR, MONTHS, STATE_YEAR, state_code
 from vitalgrid.operators.joins import spread
 from vitalgrid.operators.panel import count_by_month
-from vitalgrid.plans.release.small_counts import LARGEST_SMALL_COUNT
+from vitalgrid.plans.release.small_counts import LARGEST_SMALL_COUNT, publish_release
 from vitalgrid.plans.study import Study
 from vitalgrid.sources.tables import Data
 
@@ -26,24 +26,28 @@ WHOLE_YEAR = 0
 
 _RELEASE = "state_code bigint, year int, fips bigint, month int, deaths bigint, suppressed boolean"
 
-# What it costs to lead a loop through a cell that is hidden already. Any other costs 1 or a bit more.
+# What it costs to lead a loop through a cell that is hidden already. Any other costs about 1.
 _REUSE_COST = 1e-6
 
 # The search is greedy, so it is run again this often with jittered prices, and the best is kept.
 RETRIES = 3
 
 
-def complementary_suppression(spark: SparkSession, data: Data) -> DataFrame:
-    """Opioid deaths per county and month, with state (fips -1) and year (month 0) totals, to publish.
+def complementary_suppression(
+    spark: SparkSession, data: Data, out_dir: str | None = None
+) -> DataFrame:
+    """Publishable county-month opioid deaths, with totals for states (fips -1) and years (month 0).
 
     Counts from 1 to 9 are hidden, along with as few others as a greedy search needs to keep them
-    from being worked out. The result does not say which are which, as that would help to guess them.
-    Tables are protected in parallel; county codes limit each to 1,001 rows.
+    from being worked out. The result does not say which are which, as that would help to guess
+    them. Tables are protected in parallel; county codes limit each to 1,001 rows.
     """
     study = Study(spark, data)
     spine = study.county_years().select(state_code(), *COUNTY_YEAR)
     yearly = count_by_month(study.opioid_deaths(), spine, COUNTY_YEAR)
-    return spread(yearly, *STATE_YEAR).groupBy(STATE_YEAR).applyInPandas(_release_table, _RELEASE)
+    tables = spread(yearly, *STATE_YEAR).groupBy(STATE_YEAR)
+    release = tables.applyInPandas(_release_table, _RELEASE)
+    return publish_release(release, [*STATE_YEAR, "fips", "month"], ["deaths"], out_dir)
 
 
 def _release_table(key: tuple, counties: pd.DataFrame) -> pd.DataFrame:
@@ -69,7 +73,7 @@ def with_margins(counts: np.ndarray) -> np.ndarray:
 
 
 class _Moves(NamedTuple):
-    """Per cell, whether (or at what cost) a loop can pass from column to row, and from row to column."""
+    """Per cell, whether or at what cost a loop can turn from column to row, and the reverse."""
 
     into_row: np.ndarray
     out_of_row: np.ndarray
@@ -97,7 +101,7 @@ def cells_to_hide(table: np.ndarray) -> np.ndarray:
 
 
 def _protect(small: np.ndarray, moves: _Moves, price: np.ndarray) -> np.ndarray:
-    """Close the cheapest loop for one exposed cell after another, then undo what proved needless."""
+    """Close the cheapest loop for one exposed cell after another, then undo what is needless."""
     hidden = small.copy()
     while (exposed := small & ~_on_loops(hidden, moves)).any():
         # A cell in the row or column of another exposed cell may serve that one as well.

@@ -30,25 +30,30 @@ def suppressed_release_table(
     counts = crosstab(study.opioid_deaths(), COUNTY_YEAR, sexes, total="deaths")
     deaths, suppressed = F.col("deaths"), any_small("deaths")
     sexes_are_safe = ~any_small(*sexes.categories)
-    release = materialize(
-        assemble_panel(study.populated_county_years(), counts, keys=COUNTY_YEAR).select(
-            *COUNTY_YEAR,
-            suppressed.alias("suppressed"),
-            F.when(~suppressed, deaths).alias("opioid_death"),
-            *(F.when(sexes_are_safe, F.col(sex)).alias(sex) for sex in sexes.categories),
-            F.when(deaths >= RELIABLE_DEATHS, per_100k("deaths", "population")).alias("rate"),
-        )
+    release = assemble_panel(study.populated_county_years(), counts, keys=COUNTY_YEAR).select(
+        *COUNTY_YEAR,
+        suppressed.alias("suppressed"),
+        F.when(~suppressed, deaths).alias("opioid_death"),
+        *(F.when(sexes_are_safe, F.col(sex)).alias(sex) for sex in sexes.categories),
+        F.when(deaths >= RELIABLE_DEATHS, per_100k("deaths", "population")).alias("rate"),
     )
-    refuse_small_counts(release, ["opioid_death", *sexes.categories])
-    write_panel_csv(release.orderBy(COUNTY_YEAR), f"{output_folder(spark, out_dir)}/{RELEASE_FILE}")
-    return release
+    return publish_release(release, COUNTY_YEAR, ["opioid_death", *sexes.categories], out_dir)
 
 
 def any_small(*counts: str) -> Column:
     return F.expr(" OR ".join(f"`{name}` BETWEEN 1 AND {LARGEST_SMALL_COUNT}" for name in counts))
 
 
-def refuse_small_counts(release: DataFrame, counts: list[str]) -> None:
-    """The last check before publishing. Its message names no cell, as logs are not confidential."""
-    if not release.where(any_small(*counts)).isEmpty():
+def publish_release(
+    release: DataFrame, keys: list[str], counts: list[str], out_dir: str | None
+) -> DataFrame:
+    """Check that none of the `counts` is small, then write the very rows that were checked.
+
+    The error names no cell, as logs are not confidential.
+    """
+    checked = materialize(release)
+    if not checked.where(any_small(*counts)).isEmpty():
         raise ValueError(f"the release still shows a count from 1 to {LARGEST_SMALL_COUNT}")
+    folder = output_folder(release.sparkSession, out_dir)
+    write_panel_csv(checked.orderBy(keys), f"{folder}/{RELEASE_FILE}")
+    return checked

@@ -11,6 +11,8 @@ WITH counts AS (
 SELECT
     fips, year, deaths BETWEEN 1 AND 9 AS suppressed,
     if(suppressed, NULL, deaths) AS opioid_death,
-    if(hide_sexes, NULL, f) AS female, if(hide_sexes, NULL, m) AS male, if(hide_sexes, NULL, n) AS na,
+    if(hide_sexes, NULL, f) AS female,
+    if(hide_sexes, NULL, m) AS male,
+    if(hide_sexes, NULL, n) AS na,
     if(deaths >= 20, rate, NULL) AS rate
 FROM counts

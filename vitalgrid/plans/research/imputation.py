@@ -4,7 +4,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalgrid.functions.causes import OPIOID, OVERDOSE, UNSPECIFIED, CodeList, contains_any, mentions
+from vitalgrid.functions.causes import OPIOID, OVERDOSE, CodeList, contains_any, mentions
 from vitalgrid.functions.columns import named
 from vitalgrid.functions.keys import STATE_YEAR, state_code
 from vitalgrid.functions.recodes import recode, recode_education, recode_race_group, recode_sex
@@ -49,7 +49,7 @@ def opioid_involvement_model(
 
 
 def score_opioid_involvement(spark: SparkSession, data: Data, model_dir: str) -> DataFrame:
-    """Score later files with the newest model that `opioid_involvement_model` left in `model_dir`."""
+    """Score later files with the newest model that `opioid_involvement_model` has saved."""
     models = SharedPath(spark, model_dir) / MODELS_FOLDER
     if not models.names():
         raise FileNotFoundError(f"no model in {models}")
@@ -58,7 +58,7 @@ def score_opioid_involvement(spark: SparkSession, data: Data, model_dir: str) ->
 
 
 def education_imputation(spark: SparkSession, data: Data) -> DataFrame:
-    """The chance of each education level, for adults whose record lacks it and for held-out ones."""
+    """The chance of each education level, for adults whose record lacks it or is held out."""
     study = Study(spark, data)
     label = recode_education(F.col("edu89"), F.col("edu03"))
     inputs = _person_traits(county=F.col("fips"), underlying=F.substring("underlying", 1, 3))
@@ -80,15 +80,13 @@ def education_imputation(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def _describe_overdoses(study: Study) -> DataFrame:
-    """Each overdose with its label, if it names a drug, and traits that cannot give the label away."""
-    classes = study.codebook.drug_classes
-    specific = CodeList.union("specific", [each for each in classes if each.name != UNSPECIFIED])
-    drug_codes = CodeList.union("drugs", classes).codes
+    """Each overdose with its label, if it names a drug, and traits that cannot give it away."""
+    drug_codes = CodeList.union("drugs", study.codebook.drug_classes).codes
     conditions = F.filter(mentions(F.col("contributing")), lambda c: ~contains_any(c, drug_codes))
     inputs = _person_traits(
         education=recode_education(F.col("edu89"), F.col("edu03")), underlying=F.col("underlying")
     )
-    label = F.when(specific.matches(), study.codebook[OPIOID].matches())
+    label = F.when(study.codebook.named_drugs.matches(), study.codebook[OPIOID].matches())
     return (
         study.deaths(OVERDOSE)
         .select("*", *named(label=label, traits=F.concat(inputs, conditions)))

@@ -18,6 +18,8 @@ TOLERANCE = 1e-9
 # Beyond this condition number, some coefficient is not determined or is on its way to infinity.
 _MAX_CONDITION = 1e12
 
+_ESTIMATES = "term string, deaths bigint, rate_ratio double, standard_error double"
+
 
 def rate_ratio_regression(spark: SparkSession, data: Data) -> DataFrame:
     """The factor by which each trait changes the opioid death rate, with the others held constant.
@@ -39,11 +41,12 @@ def rate_ratio_regression(spark: SparkSession, data: Data) -> DataFrame:
 
     observed, persons = (cells.loc[kept, name].to_numpy(float) for name in ("deaths", "persons"))
     estimates = fit_poisson(design.to_numpy(float), observed, persons)
+    estimates = estimates or [(None, None)] * len(design.columns)
     rows = [
         (term, int(deaths.get(term, cells["deaths"].sum())), *estimate)
-        for term, estimate in zip(design, estimates or [(None, None)] * design.shape[1], strict=True)
+        for term, estimate in zip(design.columns, estimates, strict=True)
     ]
-    return literal_rows(spark, rows, "term string, deaths bigint, rate_ratio double, standard_error double")
+    return literal_rows(spark, rows, _ESTIMATES)
 
 
 def fit_poisson(

@@ -21,9 +21,9 @@ def matched_controls(spark: SparkSession, data: Data) -> DataFrame:
     """
     study = Study(spark, data)
     keys = ["fips", "year", "sex", "age"]
-    is_case = study.codebook.is_overdose(OPIOID)
-    eligible = study.deaths().where(~study.codebook.is_overdose() | is_case)
-    roles = named(sex=recode_sex(F.col("sex")), id=F.col("line_id"), is_left=study.codebook.is_overdose())
+    is_overdose = study.codebook.is_overdose()
+    eligible = study.deaths().where(~is_overdose | study.codebook[OPIOID].matches())
+    roles = named(sex=recode_sex(F.col("sex")), id=F.col("line_id"), is_left=is_overdose)
     pairs = pair_by_rank(materialize(eligible.select("fips", "year", "age", *roles)), keys)
     return pairs.where("left_id IS NOT NULL").selectExpr(
         "left_id AS line_id",
@@ -42,7 +42,8 @@ def stratified_review_sample(
     Deaths are drawn in the order of a seeded hash of their id. Each task passes on only its own
     first `size` of a group, so a large state is no burden.
     """
-    deaths = materialize(Study(spark, data).deaths(OVERDOSE).select(state_code(), "year", "line_id"))
+    overdoses = Study(spark, data).deaths(OVERDOSE)
+    deaths = materialize(overdoses.select(state_code(), "year", "line_id"))
     lottery = Window.partitionBy(STATE_YEAR).orderBy(F.xxhash64(F.lit(seed), "line_id"), "line_id")
     drawn = deaths.withColumn("draw_no", F.row_number().over(lottery)).where(f"draw_no <= {size}")
     weight = F.col("group_size") / F.least("group_size", F.lit(size))

@@ -1,6 +1,7 @@
 WITH pools AS (
     SELECT p.fips, year, count(*) AS n, sum(deaths) AS d, sum(poptot) AS residents
-    FROM (FROM neighbors UNION SELECT fips, fips FROM counties) p JOIN covered ON covered.fips = neighbor
+    FROM (FROM neighbors UNION SELECT fips, fips FROM counties) p
+    JOIN covered ON covered.fips = neighbor
     GROUP BY ALL
 )
 SELECT

@@ -58,7 +58,7 @@ def spatial_autocorrelation(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def opioid_code_first_arrival(spark: SparkSession, data: Data) -> DataFrame:
-    """When each kind of opioid first killed in each county, and how many neighbors had it earlier."""
+    """When each kind of opioid first killed in each county, and in how many neighbors before."""
     study = Study(spark, data)
     keys = ["icdcode", "fips"]
     month = month_number(F.col("year"), F.col("month"))

@@ -1,7 +1,8 @@
 WITH arrivals AS (
     SELECT
         icdcode, fips, count(*) AS deaths, min(year * 100 + month) AS first_yearmonth,
-        min(year * 12 + month) - min(min(year * 12 + month)) OVER (PARTITION BY icdcode) AS months_behind
+        min(year * 12 + month) - min(min(year * 12 + month)) OVER (PARTITION BY icdcode)
+            AS months_behind
     FROM opioid_deaths JOIN opioid_codes ON contains(contributing, icdcode)
     GROUP BY icdcode, fips
 )

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from vitalgrid.functions.causes import OPIOID, OVERDOSE
 from vitalgrid.functions.columns import named
-from vitalgrid.functions.keys import COUNTY_YEAR, state_code
+from vitalgrid.functions.keys import CELL, COUNTY_YEAR, state_code
 from vitalgrid.functions.rates import fraction_exceeds, per_100k
 from vitalgrid.functions.recodes import recode
 from vitalgrid.operators.crosstabs import count_deaths
+from vitalgrid.operators.geography import build_spine
 from vitalgrid.operators.graphs import connected_components, follow_chains
-from vitalgrid.operators.joins import with_totals
+from vitalgrid.operators.joins import spread, with_totals
 from vitalgrid.operators.panel import assemble_panel
 from vitalgrid.operators.screens import place_records
 from vitalgrid.plans.study import Study
@@ -27,10 +28,8 @@ def harmonize_county_codes(spark: SparkSession, data: Data) -> DataFrame:
     """
     study = Study(spark, data)
     counts = count_deaths(place_records(study.records(OVERDOSE, OPIOID), study.states), COUNTY_YEAR)
-    links = study.read("county_changes").selectExpr("old_fips AS node", "new_fips AS successor")
-    routes = follow_chains(links, study.counties.selectExpr("fips AS node"))
     status = recode([("steps = 0", "listed"), ("steps > 0", "recovered")], default="unresolved")
-    return counts.join(routes.withColumnRenamed("node", "fips"), "fips", "left").select(
+    return counts.join(_routes(study), "fips", "left").select(
         F.col("fips").alias("recorded_fips"),
         "year",
         "deaths",
@@ -38,11 +37,38 @@ def harmonize_county_codes(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
+def harmonized_county_month_series(spark: SparkSession, data: Data) -> DataFrame:
+    """Each county's monthly opioid deaths, with those recorded under its former codes included.
+
+    Without them, a county that was renumbered seems to have had no deaths before the change.
+    """
+    study = Study(spark, data)
+    counts = count_deaths(place_records(study.records(OVERDOSE, OPIOID), study.states), CELL)
+    moved = (
+        counts.join(_routes(study), "fips")
+        .groupBy(F.col("goal").alias("fips"), "year", "month")
+        .agg(
+            F.sum("deaths").alias("opioid_death"),
+            F.expr("sum(deaths) FILTER (WHERE steps > 0) AS recovered"),
+        )
+    )
+    return assemble_panel(build_spine(study.county_years().select(COUNTY_YEAR)), moved)
+
+
+def _routes(study: Study) -> DataFrame:
+    """Each fips that leads to a listed county, with that county as goal and the steps to it."""
+    links = study.read("county_changes").selectExpr("old_fips AS node", "new_fips AS successor")
+    routes = follow_chains(links, study.counties.selectExpr("fips AS node"))
+    return routes.withColumnRenamed("node", "fips")
+
+
 def hotspot_clusters(spark: SparkSession, data: Data, min_deaths: int = 3) -> DataFrame:
     """Each year's counties with an above-average opioid rate, grouped into contiguous clusters."""
     study = Study(spark, data)
     rates = study.covered_rates().select(*COUNTY_YEAR, "deaths", "population")
-    compared = with_totals(rates, ["year"], all_deaths=F.sum("deaths"), everyone=F.sum("population"))
+    compared = with_totals(
+        rates, ["year"], all_deaths=F.sum("deaths"), everyone=F.sum("population")
+    )
     above_average = fraction_exceeds(("deaths", "population"), ("all_deaths", "everyone"))
     hot = materialize(compared.where(above_average & (F.col("deaths") >= min_deaths)))
 
@@ -52,7 +78,9 @@ def hotspot_clusters(spark: SparkSession, data: Data, min_deaths: int = 3) -> Da
         .join(hot.selectExpr("year", "fips AS other"), ["year", "other"], "left_semi")
     )
     roots = connected_components(edges, ["year"]).withColumnRenamed("node", "fips")
-    members = hot.join(roots, COUNTY_YEAR, "left").withColumn("cluster_fips", F.coalesce("root", "fips"))
+    members = hot.join(roots, COUNTY_YEAR, "left").withColumn(
+        "cluster_fips", F.coalesce("root", "fips")
+    )
     clusters = with_totals(
         members,
         ["year", "cluster_fips"],
@@ -80,12 +108,14 @@ def publishable_regions(spark: SparkSession, data: Data, min_deaths: int = 10) -
     study = Study(spark, data)
     counts = count_deaths(study.in_years(study.years[-1:]).opioid_deaths(), ["fips"])
     counties = assemble_panel(study.counties.select("fips"), counts, keys=["fips"])
-    flagged = counties.select("*", state_code(), (F.col("deaths") >= min_deaths).alias("is_anchor"))
-    borders = study.neighbors.where(state_code() == state_code("neighbor")).select("*", state_code())
-    attached = (
-        flagged.groupBy("state_code")
-        .cogroup(borders.groupBy("state_code"))
-        .applyInPandas(_nearest_anchors, "fips bigint, deaths bigint, anchor_fips bigint, hops int")
+    flagged = counties.withColumn("is_anchor", F.col("deaths") >= min_deaths)
+    borders = study.neighbors.where(state_code() == state_code("neighbor"))
+    county_groups, border_groups = (
+        spread(rows.select("*", state_code()), "state_code").groupBy("state_code")
+        for rows in (flagged, borders)
+    )
+    attached = county_groups.cogroup(border_groups).applyInPandas(
+        _nearest_anchors, "fips bigint, deaths bigint, anchor_fips bigint, hops int"
     )
     region = Window.partitionBy(F.coalesce("anchor_fips", "fips"))
     reached = F.col("anchor_fips").isNotNull()

@@ -30,11 +30,11 @@ MAX_SPREAD = 1.0
 def space_time_risk_model(spark: SparkSession, data: Data, months_around: int = 12) -> DataFrame:
     """Each county's underlying opioid death risk per month and 100,000 persons, with 95% limits.
 
-    The expected deaths follow from the county's mix of sex, race group and age, and from the nation's
-    level in that month. The risk relative to them starts at 1, and is updated by the neighbors' deaths
-    around the month, by the county's own around it, and last by those in it. The data decide how
-    much each step counts. Only deaths in a populated stratum are used; a county-year without strata
-    still gets an estimate, from its surroundings and the nation's mix.
+    The expected deaths follow from the county's mix of sex, race group and age, and from the
+    nation's level in that month. The risk relative to them starts at 1, and is updated by the
+    neighbors' deaths around the month, by the county's own around it, and last by those in it. The
+    data decide how much each step counts. Only deaths in a populated stratum are used; a
+    county-year without strata still gets an estimate, from its surroundings and the nation's mix.
     """
     cells = materialize(_gather_evidence(Study(spark, data), months_around))
     beliefs = cells.selectExpr("*", "1D AS relative_risk", "0D AS doubt")
@@ -82,7 +82,7 @@ def _further_spread(beliefs: DataFrame, deaths: Column, mean: Column) -> float:
 
 
 def _gather_evidence(study: Study, months_around: int) -> DataFrame:
-    """Every cell with observed and expected deaths: its own, its adjacent months', its neighbors'."""
+    """Every cell with observed and expected deaths: its own, of adjacent months, of neighbors."""
     own = materialize(_county_years_at_risk(study))
     around = (
         study.neighbors.join(own.withColumnRenamed("fips", "neighbor"), "neighbor")
@@ -121,7 +121,9 @@ def _national_levels(county_years: DataFrame) -> DataFrame:
     years = county_years.groupBy("year").agg(sum_by_month().alias("by_month"), *sums("mix"))
     mix_per_person = county_years.agg(F.expr("try_divide(sum(mix), sum(persons))")).scalar()
     months = explode_months(years.withColumn("in_year", F.greatest(yearly_total(), F.lit(0.5))))
-    beliefs = months.selectExpr("*", "in_year / 12 AS expected", "1D AS relative_risk", "0D AS doubt")
+    beliefs = months.selectExpr(
+        "*", "in_year / 12 AS expected", "1D AS relative_risk", "0D AS doubt"
+    )
     levels = _update(beliefs, "deaths", "expected").selectExpr(
         "year",
         "month",
@@ -133,7 +135,7 @@ def _national_levels(county_years: DataFrame) -> DataFrame:
 
 
 def _county_years_at_risk(study: Study) -> DataFrame:
-    """Every county-year with by_month, persons, and mix: its persons weighted by their group's risk."""
+    """Every county-year with by_month, persons, and mix: persons weighted by their group's risk."""
     keys = ["sex", "race_group", "age"]
     groups = materialize(study.population_groups)
     deaths = materialize(

@@ -8,8 +8,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitalgrid.functions.columns import literal_array, named, sums
-from vitalgrid.functions.keys import COUNTY_YEAR, MONTHS, state_code, yearmonth_of
+from vitalgrid.functions.columns import literal_array, sums
+from vitalgrid.functions.keys import COUNTY_YEAR, MONTHS, yearmonth_of
 from vitalgrid.operators.graphs import connected_components
 from vitalgrid.operators.joins import spread, with_totals
 from vitalgrid.operators.panel import count_by_month, sum_by_month, yearly_total
@@ -23,11 +23,14 @@ ALL_NEIGHBORS = -1
 
 CANDIDATE = [*ZONE, "first"]
 _CANDIDATES = """
-    center bigint, partner bigint, first int, last int, observed bigint, expected double, score double
+    center bigint, partner bigint, first int, last int,
+    observed bigint, expected double, score double
 """
 
 
-def space_time_cluster_scan(spark: SparkSession, data: Data, significance: float = 0.05) -> DataFrame:
+def space_time_cluster_scan(
+    spark: SparkSession, data: Data, significance: float = 0.05
+) -> DataFrame:
     """Groups of adjoining counties and runs of months with far more opioid deaths than expected.
 
     Every county, pair of neighbors and whole neighborhood is tried with every run of months, of any
@@ -35,10 +38,10 @@ def space_time_cluster_scan(spark: SparkSession, data: Data, significance: float
     course, so a county that is always high is no outbreak.
 
     The score is the Poisson log likelihood ratio. By chance, one try reaches a score s with
-    probability at most exp(-s), and p_value is that times the number of tries: a bound that holds for
-    the whole search and needs no simulation. The strongest clusters that share no county-month are
-    reported. Those that adjoin each other in some month have the same outbreak_id, so an outbreak can
-    have any size and shape.
+    probability at most exp(-s), and p_value is that times the number of tries: a bound that holds
+    for the whole search and needs no simulation. The strongest clusters that share no county-month
+    are reported, with a row per county and the figures of the whole cluster. Clusters that adjoin
+    in some month have the same outbreak_id, so an outbreak can have any size and shape.
     """
     study = Study(spark, data)
     baseline, levels = _baseline(study)
@@ -58,7 +61,9 @@ def space_time_cluster_scan(spark: SparkSession, data: Data, significance: float
                 yield pd.DataFrame(found)
 
     candidates = materialize(_zone_series(members, baseline).mapInPandas(scan, _CANDIDATES))
-    cells = candidates.join(members, ZONE).withColumn("month", F.explode(F.sequence("first", "last")))
+    cells = candidates.join(members, ZONE).withColumn(
+        "month", F.explode(F.sequence("first", "last"))
+    )
     clusters = _describe_clusters(_strongest_disjoint(cells), study.neighbors)
     return clusters.withColumn("p_value", F.exp(math.log(max(tries, 1)) - F.col("score")))
 
@@ -66,9 +71,9 @@ def space_time_cluster_scan(spark: SparkSession, data: Data, significance: float
 def excess_runs(
     deaths: np.ndarray, expected: np.ndarray, months: np.ndarray, threshold: float
 ) -> Iterator[tuple[int, int, int, float, float]]:
-    """A zone's strongest disjoint runs that reach `threshold`: first, last, observed, expected, score.
+    """A zone's strongest disjoint runs, as first month, last month, observed, expected and score.
 
-    Only months above their expectation are tried as ends, as dropping any other end raises the score.
+    Only months above their expectation are tried as ends: dropping any other raises the score.
     """
     ends = np.flatnonzero(deaths > expected)
     first, last = (ends[side] for side in np.triu_indices(len(ends)))
@@ -76,8 +81,9 @@ def excess_runs(
         np.cumsum(values)[last] - np.cumsum(values)[first] + values[first]
         for values in (deaths, expected)
     )
-    unbroken = months[last] - months[first] == last - first
-    scores = (observed * np.log(observed / usual) - (observed - usual)) * (unbroken & (observed > usual))
+    scores = observed * np.log(observed / usual) - (observed - usual)
+    skips_a_year = months[last] - months[first] > last - first
+    scores[skips_a_year | (observed <= usual)] = 0
     while scores.size and scores[best := scores.argmax()] >= threshold:
         yield months[first[best]], months[last[best]], observed[best], usual[best], scores[best]
         scores[(first <= last[best]) & (last >= first[best])] = 0
@@ -88,7 +94,9 @@ def _baseline(study: Study) -> tuple[DataFrame, np.ndarray]:
 
     Both are fitted so that every county's expected deaths add up to its observed ones.
     """
-    residents = study.filled_population().selectExpr(*COUNTY_YEAR, "coalesce(population, 1) AS size")
+    residents = study.filled_population().selectExpr(
+        *COUNTY_YEAR, "coalesce(population, 1) AS size"
+    )
     yearly = count_by_month(study.opioid_deaths(), residents, COUNTY_YEAR)
     county = Window.partitionBy("fips")
     deaths = F.sum(yearly_total()).over(county)
@@ -97,9 +105,8 @@ def _baseline(study: Study) -> tuple[DataFrame, np.ndarray]:
 
     nation = sorted(yearly.groupBy("year").agg(sum_by_month(), F.sum(size)).collect())
     levels = [[count / (total or 1) for count in counts] for _, counts, total in nation]
-    by_year = F.map_from_arrays(
-        literal_array([row.year for row in nation], "int"), literal_array(map(sum, levels), "double")
-    )
+    years = literal_array([row.year for row in nation], "int")
+    by_year = F.map_from_arrays(years, literal_array([sum(year) for year in levels], "double"))
     fitted = F.sum(size * by_year[F.col("year")]).over(county)
     rescaled = F.coalesce(F.try_divide(size * deaths, fitted), F.lit(0.0))
     return yearly.withColumn("size", rescaled), np.ravel(levels)
@@ -146,26 +153,21 @@ def _strongest_disjoint(cells: DataFrame) -> DataFrame:
 
 
 def _describe_clusters(cells: DataFrame, neighbors: DataFrame) -> DataFrame:
-    """One row per cluster. Its id is the panel key of its smallest county in its first month."""
+    """A row per cluster and county. A cluster's id is the smallest panel key among its cells."""
     first_cell = F.min("fips") * 1_000_000 + yearmonth_of(F.min("month"))
-    cells = materialize(with_totals(cells, CANDIDATE, cluster_id=first_cell))
-    adjoining = (
-        cells.selectExpr("fips", "month", "cluster_id AS node")
-        .join(neighbors, "fips")
-        .join(cells.selectExpr("fips AS neighbor", "month", "cluster_id AS other"), ["neighbor", "month"])
-    )
+    counties = F.expr("count_if(month = first)")
+    cells = materialize(with_totals(cells, CANDIDATE, cluster_id=first_cell, counties=counties))
+    here = cells.selectExpr("fips", "month", "cluster_id AS node")
+    next_door = here.toDF("neighbor", "month", "other")
+    adjoining = here.join(neighbors, "fips").join(next_door, ["neighbor", "month"])
     outbreaks = connected_components(adjoining, []).withColumnRenamed("node", "cluster_id")
-    clusters = (
-        cells.where("month = first")
-        .groupBy("cluster_id", "first", "last", "observed", "expected", "score")
-        .agg(F.sort_array(F.collect_list("fips")).alias("counties"), F.size(F.collect_set(state_code())).alias("states"))
-    )
-    return clusters.join(outbreaks, "cluster_id", "left").select(
-        "cluster_id",
+    members = cells.where("month = first").join(outbreaks, "cluster_id", "left")
+    return members.select(
         F.coalesce("root", "cluster_id").alias("outbreak_id"),
+        "cluster_id",
+        "fips",
         "counties",
-        "states",
-        *named(first_yearmonth=yearmonth_of(F.col("first")), last_yearmonth=yearmonth_of(F.col("last"))),
+        *(yearmonth_of(F.col(end)).alias(f"{end}_yearmonth") for end in ("first", "last")),
         "observed",
         "expected",
         F.expr("observed / expected AS relative_risk"),

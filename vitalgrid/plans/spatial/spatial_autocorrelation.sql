@@ -1,7 +1,9 @@
 WITH centered AS (SELECT *, rate - avg(rate) OVER (PARTITION BY year) AS z FROM covered),
 products AS (
     SELECT i.year, count(*) AS n, sum(i.z * j.z) AS product
-    FROM neighbors JOIN centered i USING (fips) JOIN centered j ON j.fips = neighbor AND j.year = i.year
+    FROM neighbors
+    JOIN centered i USING (fips)
+    JOIN centered j ON j.fips = neighbor AND j.year = i.year
     WHERE i.fips < j.fips
     GROUP BY ALL
 )

@@ -1 +1 @@
-"""The build of the opioid panel one step at a time, for tracing a surprising figure to its cause."""
+"""The build of the opioid panel one step at a time, for tracing a surprising figure."""

@@ -70,7 +70,9 @@ def opioid_benzo_series(spark: SparkSession, data: Data) -> DataFrame:
 def state_population_rows(spark: SparkSession, data: Data) -> DataFrame:
     """Each listed state with its population rows, or with one empty row if it has none."""
     study = Study(spark, data)
-    return population_by_state(study.states, study.read("county_population"), keep_empty_states=True)
+    return population_by_state(
+        study.states, study.read("county_population"), keep_empty_states=True
+    )
 
 
 def populated_series(spark: SparkSession, data: Data) -> DataFrame:

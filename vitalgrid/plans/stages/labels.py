@@ -1,4 +1,4 @@
-"""Codebooks as applied: each code that occurs in the records, its label, and how often it occurs."""
+"""Codebooks as applied: each code found in the records, its label, and how often it occurs."""
 
 from collections.abc import Callable
 

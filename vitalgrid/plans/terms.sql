@@ -44,8 +44,8 @@ typed AS (
         try_cast(regexp_extract(race_text, '^[0-9]$') AS INT) AS race,
         try_cast(regexp_extract(hispanic_text, '^[0-9]$') AS INT) AS hispanic,
         list_sort(list_distinct([
-            entry.list_name FOR entry IN entries
-            IF contains(if(entry.cause_field = 'underlying', underlying, contributing), entry.icdcode)
+            e.list_name FOR e IN entries
+            IF contains(if(e.cause_field = 'underlying', underlying, contributing), e.icdcode)
         ])) AS lists,
         list_filter(lists, lambda name: list_contains(class_names, name)) AS classes
     FROM
@@ -132,13 +132,15 @@ strata AS (
     SELECT s.*, coalesce(n, 0) AS deaths
     FROM (
         SELECT DISTINCT fips, state_code, year, sex, race_group, age, by_age[age] AS persons
-        FROM population_strata JOIN listed USING (fips) JOIN data_years USING (year), range(1, 12) a(age)
+        FROM population_strata JOIN listed USING (fips) JOIN data_years USING (year)
+        CROSS JOIN range(1, 12) bands(age)
         WHERE sex IN ('M', 'F')
             AND race_group IN ('hispanic', 'white', 'black', 'asian', 'other')
             AND by_age[age] > 0
     ) s
-    LEFT JOIN (SELECT fips, year, sex, race_group, age, count(*) AS n FROM opioid_deaths GROUP BY ALL)
-        USING (fips, year, sex, race_group, age)
+    LEFT JOIN (
+        SELECT fips, year, sex, race_group, age, count(*) AS n FROM opioid_deaths GROUP BY ALL
+    ) USING (fips, year, sex, race_group, age)
 ),
 neighbors AS (
     SELECT *

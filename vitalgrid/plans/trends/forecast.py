@@ -17,7 +17,7 @@ DISCOUNT = 0.6
 NATIONAL_GROWTH_DEVIATION = 0.15
 STATE_GROWTH_DEVIATION = 0.06
 
-# The weights, in deaths, of the beliefs that a county has its state's rate and that months are alike.
+# How many deaths it is worth that a county has its state's rate, and that all months are alike.
 COUNTY_PRIOR_DEATHS = 3
 MONTH_PRIOR_DEATHS = 100
 
@@ -46,7 +46,11 @@ def monthly_death_forecast(spark: SparkSession, data: Data) -> DataFrame:
     counties = yearly.where(year == target).join(last_year, "fips")
     return explode_months(counties.join(_yearly_levels(history), "fips")).select(
         *CELL,
-        *named(actual=F.col("deaths"), naive=F.element_at("naive", month), forecast=F.round(forecast, 6)),
+        *named(
+            actual=F.col("deaths"),
+            naive=F.element_at("naive", month),
+            forecast=F.round(forecast, 6),
+        ),
     )
 
 
@@ -89,4 +93,5 @@ def _growth(prior: float, deviation: float) -> Column:
     spread = f"sum({w} * t * t) - pow(sum({w} * t), 2) / sum({w})"
     joint_spread = f"sum({w} * t * {y}) - sum({w} * t) * sum({w} * {y}) / sum({w})"
     certainty = deviation**-2
-    return ((F.expr(joint_spread) + certainty * prior) / (F.expr(spread) + certainty)).alias("growth")
+    slope = (F.expr(joint_spread) + certainty * prior) / (F.expr(spread) + certainty)
+    return slope.alias("growth")

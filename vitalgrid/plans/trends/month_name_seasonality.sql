@@ -10,6 +10,8 @@ counts AS (
     FROM (SELECT * FROM state_codes, calendar) c LEFT JOIN opioid_deaths USING (state_code, month)
     GROUP BY ALL
 )
-SELECT *, deaths / days / (nullif(sum(deaths) OVER state, 0) / sum(days) OVER state) AS seasonal_index
+SELECT
+    *,
+    deaths / days / (nullif(sum(deaths) OVER state, 0) / sum(days) OVER state) AS seasonal_index
 FROM counts
 WINDOW state AS (PARTITION BY state_code)

@@ -1,6 +1,9 @@
-WITH series AS (SELECT state_code, t, yearmonth, sum(deaths)::BIGINT AS y FROM monthly GROUP BY ALL),
+WITH series AS (
+    SELECT state_code, t, yearmonth, sum(deaths)::BIGINT AS y FROM monthly GROUP BY ALL
+),
 points AS (
-    SELECT state_code, joint.yearmonth AS b, p.t - joint.t AS t, greatest(0, p.t - joint.t) AS h, p.y
+    SELECT
+        state_code, joint.yearmonth AS b, p.t - joint.t AS t, greatest(0, p.t - joint.t) AS h, p.y
     FROM series joint JOIN series p USING (state_code)
 ),
 fits AS (
@@ -23,5 +26,6 @@ errors AS (
 )
 SELECT DISTINCT ON (state_code) *
 FROM errors
-QUALIFY squared_error <= greatest(1e-9, (1 + 1e-9) * min(squared_error) OVER (PARTITION BY state_code))
+WINDOW state AS (PARTITION BY state_code)
+QUALIFY squared_error <= greatest(1e-9, (1 + 1e-9) * min(squared_error) OVER state)
 ORDER BY break_yearmonth

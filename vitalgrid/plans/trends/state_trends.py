@@ -20,7 +20,7 @@ _PERFECT_FIT = 1e-13
 
 
 def month_name_seasonality(spark: SparkSession, data: Data) -> DataFrame:
-    """Each state's opioid deaths per day in every calendar month, relative to its yearly average."""
+    """Each state's opioid deaths per day in every calendar month, relative to its average."""
     study = Study(spark, data)
     days = [
         sum(mdays[month] + (month == 2 and isleap(year)) for year in study.years)
@@ -77,7 +77,9 @@ def _fit_every_joint(series: DataFrame) -> DataFrame:
     state = Window.partitionBy("state_code")
     after = state.orderBy(F.desc("t")).rowsBetween(Window.unboundedPreceding, -1)
     time = month_number(F.col("year"), F.col("month"))
-    points = series.withColumns({"t": time.cast("decimal(6)"), "y": F.col("deaths").cast("decimal(13)")})
+    points = series.withColumns(
+        {"t": time.cast("decimal(6)"), "y": F.col("deaths").cast("decimal(13)")}
+    )
     terms = {"t": "t", "y": "y", "tt": "t * t", "ty": "t * y", "yy": "y * y"}
     summed = points.select(
         "*",

@@ -1,14 +1,18 @@
 """Types of counties, by the course of their opioid death rates."""
 
-from pyspark.sql import DataFrame, SparkSession
+from bisect import bisect_left
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalgrid.operators.kmeans import refine_clusters
-from vitalgrid.operators.ordering import running_totals
 from vitalgrid.plans.study import Study
 from vitalgrid.sources.tables import Data
 from vitalgrid.sources.workspace import materialize
 
+_BIN_WIDTH = 0.005
+
 
 def county_trajectory_clusters(
     spark: SparkSession, data: Data, clusters: int = 4, years: int = 10
@@ -27,10 +31,20 @@ def county_trajectory_clusters(
         .where(F.col("years") == len(recent))
         .selectExpr("*", "aggregate(point, 0D, (a, b) -> a + b) / years AS mean_level")
     )
-    tied = counties.groupBy("mean_level").agg(F.count("*").alias("n"))
-    groups = running_totals(tied, [], "mean_level", ["n"]).selectExpr(
-        "mean_level", f"floor((running_n - n / 2) * {clusters} / group_n) AS start"
-    )
-    points = materialize(counties.join(groups, "mean_level"))
-    found = refine_clusters(points, F.col("start"), clusters, len(recent))
+    found = refine_clusters(counties, _level_groups(counties, clusters), clusters, len(recent))
     return found.selectExpr("id AS fips", "mean_level", "cluster", "distance")
+
+
+def _level_groups(counties: DataFrame, groups: int) -> Column:
+    """Numbers for about equally large groups by mean_level, read off its histogram.
+
+    Levels are logarithms, so even the widest range of rates fills only some thousands of bins.
+    """
+    level_bin = F.floor(F.col("mean_level") / _BIN_WIDTH)
+    histogram = sorted(counties.groupBy(level_bin).count().collect())
+    up_to = list(accumulate(count for _, count in histogram))
+    number = F.lit(0)
+    for group in range(1, groups if histogram else 0):
+        last_bin, _ = histogram[bisect_left(up_to, up_to[-1] * group / groups)]
+        number += (level_bin > last_bin).cast("int")
+    return number

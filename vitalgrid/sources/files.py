@@ -1,7 +1,8 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
 from collections.abc import Iterator, Sequence
-from contextlib import closing, contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager
+from copy import copy
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -21,7 +22,10 @@ class SharedPath:
         return self._location
 
     def __truediv__(self, name: str) -> "SharedPath":
-        return SharedPath(self._spark, f"{self._location.rstrip('/')}/{name}")
+        child = copy(self)
+        child._location = f"{self._location.rstrip('/')}/{name}"
+        child._path = self._hadoop.fs.Path(child._location)
+        return child
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -35,7 +39,8 @@ class SharedPath:
         return f"{inner}/".startswith(f"{outer.rstrip('/')}/")
 
     def size(self) -> int:
-        return self._fs.getFileStatus(self._path).getLen()
+        """The bytes in this file, or in all files below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
 
     def names(self) -> list[str]:
         """The names in this folder, sorted, without those that Spark treats as hidden."""
@@ -67,35 +72,42 @@ class SharedPath:
 
     def move_to(self, target: "SharedPath", *, replace: bool) -> None:
         modes = self._hadoop.fs.Options.Rename
-        options = self._spark.sparkContext._gateway.new_array(modes, 1)
-        options[0] = modes.OVERWRITE if replace else modes.NONE
+        options = self._java_array(modes, [modes.OVERWRITE if replace else modes.NONE])
         context = self._hadoop.fs.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
         context.rename(self._path, target._path, options)
 
+    def can_join_in_place(self) -> bool:
+        """Whether the file system joins files without moving their bytes, as HDFS does."""
+        return self._fs.hasPathCapability(self._path, "fs.capability.paths.concat")
+
     def join_parts(self, names: Sequence[str]) -> "SharedPath":
-        """Join files of this staging folder end to end, and return the joined file.
-
-        HDFS does so without moving a byte. Elsewhere the bytes are streamed in constant memory.
-        """
-        first, *others = (self / name for name in names)
-        others = [part for part in others if part.size()]
-        if others and self._fs.hasPathCapability(self._path, "fs.capability.paths.concat"):
-            paths = self._spark.sparkContext._gateway.new_array(self._hadoop.fs.Path, len(others))
-            paths[:] = [part._path for part in others]
-            self._fs.concat(first._path, paths)
-            return first
+        """Join files of this staging folder end to end, and return the joined file."""
+        parts = [part for name in names if (part := self / name).size()]
         joined = self / "joined"
+        if self.can_join_in_place():
+            joined.write_text("")
+            paths = self._java_array(self._hadoop.fs.Path, [part._path for part in parts])
+            self._fs.concat(joined._path, paths)
+            return joined
         with closing(self._fs.create(joined._path, False)) as target:
-            for part in (first, *others):
+            for part in parts:
                 with closing(self._fs.open(part._path)) as source:
                     self._hadoop.io.IOUtils.copyBytes(source, target, self._fs.getConf(), False)
         return joined
 
+    def make_folder(self) -> "SharedPath":
+        self._fs.mkdirs(self._path)
+        return self
+
+    def staging(self) -> AbstractContextManager["SharedPath"]:
+        """A temporary hidden folder beside this path, in which to prepare what goes there."""
+        parent = self._fs.makeQualified(self._path).getParent().toString()
+        return SharedPath(self._spark, parent).temporary("_staging")
+
     @contextmanager
-    def staging(self) -> Iterator["SharedPath"]:
-        """A new hidden folder beside this path, removed again when the block ends."""
-        parent = SharedPath(self._spark, self._fs.makeQualified(self._path).getParent().toString())
-        folder = parent._new_child("_staging")
+    def temporary(self, prefix: str) -> Iterator["SharedPath"]:
+        """A new folder inside this one, removed again when the block ends."""
+        folder = self._new_child(prefix)
         try:
             yield folder
         finally:
@@ -108,6 +120,9 @@ class SharedPath:
         return folder
 
     def _new_child(self, prefix: str) -> "SharedPath":
-        folder = self / f"{prefix}-{uuid4().hex}"
-        self._fs.mkdirs(folder._path)
-        return folder
+        return (self / f"{prefix}-{uuid4().hex}").make_folder()
+
+    def _java_array(self, kind, items: Sequence):
+        array = self._spark.sparkContext._gateway.new_array(kind, len(items))
+        array[:] = items
+        return array

@@ -1,6 +1,6 @@
 """Public code lists and state codes, used when a study supplies none of its own."""
 
-from vitalgrid.functions.causes import BENZO, OPIOID, OVERDOSE, UNSPECIFIED, CodeList
+from vitalgrid.functions.causes import BENZO, OPIOID, OVERDOSE, PENDING, UNSPECIFIED, CodeList
 
 # ICD-10 underlying causes of drug poisoning, by intent.
 _POISONINGS = {
@@ -15,6 +15,7 @@ _POISONINGS = {
 ICD10_LISTS = (
     CodeList(OVERDOSE, underlying=sum(_POISONINGS.values(), ())),
     *(CodeList(name, underlying=codes) for name, codes in _POISONINGS.items()),
+    CodeList(PENDING, underlying=("R99",)),
     CodeList(OPIOID, contributing=("T400", "T401", "T402", "T403", "T404", "T406")),
     CodeList(BENZO, contributing=("T424",)),
     CodeList(UNSPECIFIED, contributing=("T509",)),

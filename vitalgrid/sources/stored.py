@@ -2,6 +2,7 @@
 
 import csv
 import io
+import warnings
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -12,6 +13,8 @@ from vitalgrid.functions.cells import BYTE_ORDER_MARK
 from vitalgrid.functions.columns import literal_rows
 from vitalgrid.sources.files import SharedPath
 
+MAX_COPIED_BYTES = 2 * 2**30
+
 # The folder name repeats the year under a name of its own, so that each file keeps its year column.
 _YEAR_FOLDER = "panel_year"
 
@@ -63,20 +66,30 @@ def read_yearly_panels(spark: SparkSession, folder: str, schema: StructType) ->
     return reader.csv(folder, enforceSchema=False, recursiveFileLookup=True)
 
 
-def write_panel_csv(panel: DataFrame, path: str, bom: bool = True) -> None:
-    """Write `panel` in its present order as one UTF-8 file with one header.
+def write_panel_csv(panel: DataFrame, path: str, bom: bool = True) -> str:
+    """Write `panel` in its present order as one UTF-8 file with one header, and return its path.
 
     The executors sort and format their own ranges of rows. The finished parts are then joined, and
     take the place of any earlier file in one step. The byte order mark is for spreadsheets.
+
+    Where joining would mean copying more than `MAX_COPIED_BYTES`, the parts are published as they
+    are, in a numbered folder below PATH.parts. In order of their names, they make up the file.
     """
     header = io.StringIO()
     csv.writer(header, lineterminator="\n").writerow(panel.columns)
     target = SharedPath(panel.sparkSession, path)
-    with target.staging() as parts:
-        panel.write.mode("append").csv(str(parts), compression="none", **CSV_WRITING)
+    with target.staging() as staging:
+        parts = staging / "parts"
+        panel.write.csv(str(parts), compression="none", **CSV_WRITING)
         in_order = sorted(parts.names(), key=lambda name: int(name.split("-")[1]))
         (parts / "header").write_text((BYTE_ORDER_MARK if bom else "") + header.getvalue())
-        parts.join_parts(["header", *in_order]).move_to(target, replace=True)
+        if parts.can_join_in_place() or parts.size() <= MAX_COPIED_BYTES:
+            parts.join_parts(["header", *in_order]).move_to(target, replace=True)
+        else:
+            target = SharedPath(panel.sparkSession, f"{path}.parts").make_folder().next_numbered()
+            parts.move_to(target, replace=False)
+            warnings.warn(f"{path} is too large to join; its parts are in {target}", stacklevel=2)
+    return str(target)
 
 
 def read_panel_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

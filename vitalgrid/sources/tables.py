@@ -6,7 +6,7 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from vitalgrid.functions.causes import INTENT_PREFIX, OVERDOSE, Codebook, CodeList
+from vitalgrid.functions.causes import INTENT_PREFIX, OVERDOSE, PENDING, Codebook, CodeList
 from vitalgrid.functions.columns import literal_rows
 from vitalgrid.sources import lookups
 from vitalgrid.sources.files import SharedPath
@@ -37,8 +37,8 @@ class Locations:
 
     `folder` is searched for NAME.parquet, then for the table's raw form: a folder NAME of text
     files, or NAME.csv. `tables` gives single tables another path. `code_lists` adds or replaces
-    lists with one CSV file each; overdose and intent lists are sought in the underlying cause, all
-    others among the contributing causes.
+    lists with one CSV file each; the overdose, pending and intent lists are sought in the
+    underlying cause, all others among the contributing causes.
     """
 
     folder: str | None = None
@@ -116,7 +116,7 @@ class Tables:
         return codebook
 
     def _read_code_list(self, name: str, path: str) -> CodeList:
-        is_underlying = name == OVERDOSE or name.startswith(INTENT_PREFIX)
+        is_underlying = name in (OVERDOSE, PENDING) or name.startswith(INTENT_PREFIX)
         entries = _fetch_entries(lookups.read_code_set(self.spark, path).select("icdcode"))
         codes = tuple(entry.icdcode for entry in entries)
         return CodeList(name, codes, ()) if is_underlying else CodeList(name, (), codes)

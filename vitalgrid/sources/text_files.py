@@ -1,8 +1,11 @@
 """Folders of text files as tables of lines."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vitalgrid.functions.columns import literal_rows
 from vitalgrid.operators.joins import lookup_join
 from vitalgrid.sources.files import SharedPath
 
@@ -17,14 +20,13 @@ def source_file_time() -> Column:
     return F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("loaded_at")
 
 
-def scan_records(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+def scan_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the files in `folder`, in the shape of the table death_lines.
 
-    Stray files and blank lines are included, for the delivery checks to report. A job that keeps
-    only record files never opens the others, as Spark applies that filter to the file list.
-    `line_id` is unique, and stays the same as long as the files and Spark's split size do.
+    Stray files and blank lines are included, for the delivery checks to report. `line_id` is
+    unique, and stays the same as long as the files and the way Spark splits them do.
     """
-    return spark.read.text(folder, pathGlobFilter=pattern).select(
+    return spark.read.text(folder).select(
         F.monotonically_increasing_id().alias("line_id"),
         source_file_name(),
         source_file_time(),
@@ -33,8 +35,14 @@ def scan_records(spark: SparkSession, folder: str, pattern: str = "*") -> DataFr
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The file_name and loaded_at of each file in `folder`, without opening any."""
-    return spark.read.format("binaryFile").load(folder).select(source_file_name(), source_file_time())
+    """The file_name and loaded_at of the files in `folder`, without opening any.
+
+    Spark's scans pass over empty files, so all names are added once more, without a time.
+    """
+    files = spark.read.format("binaryFile").load(folder)
+    names = {(unquote(uri.rpartition("/")[2]), None) for uri in files.inputFiles()}
+    undated = literal_rows(spark, names, "file_name string, loaded_at timestamp_ntz")
+    return files.select(source_file_name(), source_file_time()).unionByName(undated)
 
 
 def scan_numbered_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from vitalgrid.functions.columns import literal_rows
 from vitalgrid.sources.files import SharedPath
 
-MAX_SHARDS = 4096
+# Shard numbers wrap around at this count, which bounds a manifest and the folders of a merge.
+MAX_SHARDS = 256
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 

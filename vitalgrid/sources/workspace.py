@@ -45,7 +45,7 @@ def materialized(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
 
     The rows are read back by `spark`, since a micro-batch's own session has no adaptive execution.
     """
-    with (SharedPath(spark, shared_folder(spark)) / "batch").staging() as folder:
+    with SharedPath(spark, shared_folder(spark)).temporary("batch") as folder:
         yield _store(rows, spark, folder)
 
 

@@ -8,7 +8,12 @@ from vitalgrid.functions.columns import named, sums
 from vitalgrid.functions.fields import FIELDS
 from vitalgrid.functions.keys import CELL, seconds_between
 from vitalgrid.operators.joins import lookup_join
-from vitalgrid.operators.notices import PRECEDENCE, certificate_shard, describe_notices, keep_current
+from vitalgrid.operators.notices import (
+    PRECEDENCE,
+    certificate_shard,
+    describe_notices,
+    keep_current,
+)
 from vitalgrid.sources.tables import Data, Tables
 from vitalgrid.sources.versioned import VersionedTable
 from vitalgrid.sources.workspace import materialized
@@ -34,8 +39,8 @@ class ProvisionalCounts:
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Take back what the batch's certificates contributed so far, and add what they do now.
 
-        The counts go first. If the stream stops between the two merges, the repeated batch finds the
-        counts done and the ledger as it was.
+        The counts go first. If the stream stops between the two merges, the repeated batch finds
+        the counts done and the ledger as it was.
         """
         with materialized(batch, self._spark) as entries:
             before = self._ledger.read_touched(entries).join(entries, "certificate_id", "left_semi")
@@ -51,7 +56,7 @@ class ProvisionalCounts:
 def stream_provisional_counts(
     notices: DataFrame, data: Data, out_dir: str, poll_seconds: int | None = None
 ) -> DataFrame:
-    """Keep county-month counts current, taking back deaths that are moved, reclassified or voided."""
+    """Keep county-month counts current, taking back deaths that are moved, recoded or voided."""
     tables = Tables(notices.sparkSession, data)
     reports = F.col("reports")
     counted = (F.lit(True), tables.codebook.is_overdose(), tables.codebook.is_overdose(OPIOID))
@@ -59,7 +64,10 @@ def stream_provisional_counts(
         "certificate_id",
         *PRECEDENCE,
         *(F.when(reports, F.col(name)).alias(name) for name in CELL),
-        *((reports & flag).cast("long").alias(name) for name, flag in zip(_COUNTS, counted, strict=True)),
+        *(
+            (reports & flag).cast("long").alias(name)
+            for name, flag in zip(_COUNTS, counted, strict=True)
+        ),
     )
     counts = ProvisionalCounts(entries, out_dir)
     run_stream(entries.writeStream.foreachBatch(counts.apply), out_dir, poll_seconds)
@@ -69,7 +77,7 @@ def stream_provisional_counts(
 def stream_weekly_notice_volume(
     notices: DataFrame, data: Data, out_dir: str, poll_seconds: int | None = None
 ) -> DataFrame:
-    """Keep count of distinct notices per state and week of death: by kind, and how many came late."""
+    """Keep count of distinct notices per state and week of death, by kind and lateness."""
     states = Tables(notices.sparkSession, data).states
     stated = notices.withColumn("state_abbr", FIELDS["state_abbr"].cut(F.col("line")))
     keys = ["state_abbr", "week_start"]
@@ -134,7 +142,7 @@ def stream_overdose_bursts(
 def stream_opioid_confirmation_delay(
     notices: DataFrame, data: Data, out_dir: str, poll_seconds: int | None = None
 ) -> DataFrame:
-    """How long each certificate waited from its first notice to the first naming an opioid overdose."""
+    """Track each certificate's wait from its first notice to the first naming an opioid death."""
     tables = Tables(notices.sparkSession, data)
     confirms = F.col("reports") & tables.codebook.is_overdose(OPIOID)
     earliest = named(
@@ -142,7 +150,8 @@ def stream_opioid_confirmation_delay(
         confirming=F.min(F.when(confirms, F.struct("received_at", "notice_id", "fips"))),
     )
     keys = ["certificate_id"]
-    certificates = describe_notices(notices, tables.states, tables.counties).groupBy(keys).agg(*earliest)
+    described = describe_notices(notices, tables.states, tables.counties)
+    certificates = described.groupBy(keys).agg(*earliest)
     stored = keep_aggregate_stored(certificates, keys, certificate_shard(), out_dir, poll_seconds)
     return stored.where("confirming IS NOT NULL").select(
         "certificate_id",

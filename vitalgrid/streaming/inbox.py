@@ -18,7 +18,7 @@ def watch_table(
 def watch_record_files(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Fixed-width .txt files, with the columns of death_lines. No loader has given them a line_id."""
+    """Fixed-width .txt files, with the columns of death_lines. Their line_id is null."""
     return (
         _reader(spark, files_per_batch)
         .text(folder, pathGlobFilter="*.txt")

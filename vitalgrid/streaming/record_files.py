@@ -18,7 +18,8 @@ def stream_county_month_counts(
     """Keep county-month counts of overdose, opioid and benzodiazepine deaths current."""
     study = Study(lines.sparkSession, data).with_lines(lines)
     by_drug = (F.count_if(study.codebook[d].matches()).alias(f"{d}_death") for d in (OPIOID, BENZO))
-    counts = study.deaths(OVERDOSE).groupBy(CELL).agg(F.count("*").alias("overdose_death"), *by_drug)
+    cells = study.deaths(OVERDOSE).groupBy(CELL)
+    counts = cells.agg(F.count("*").alias("overdose_death"), *by_drug)
     return keep_aggregate_stored(counts, CELL, F.col("year"), out_dir, poll_seconds)
 
 
@@ -27,9 +28,9 @@ def stream_ingest_with_quarantine(
 ) -> DataFrame:
     """Store each arriving record once: decoded if it is a death, else raw in the quarantine.
 
-    The two stores are the partitions store=deaths and store=quarantine of the table records, each by
-    year. They share one commit log, so a batch reaches both or neither; read them through that table.
-    Returns what is stored, per file and outcome.
+    The two stores are the partitions store=deaths and store=quarantine of the table records, each
+    by year. They share one commit log, so a batch reaches both or neither; read them through that
+    table. Returns what is stored, per file and outcome.
     """
     spark = lines.sparkSession
     accepted = F.col("reason").isNull()
