@@ -1,6 +1,7 @@
-"""Run SQL definitions in DuckDB and compare Spark's results with them."""
+"""Compare results: with SQL definitions run in DuckDB, and with files stored earlier."""
 
 import math
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -31,6 +32,11 @@ def assert_same_table(result: DataFrame | pa.Table, expected: pa.Table) -> None:
         assert got == wanted or all(map(_agree, got, wanted)), (got, wanted)
 
 
+def files_below(folder: Path) -> dict[Path, bytes]:
+    """The data files of a stored result, to tell which of them a later run has replaced."""
+    return {path: path.read_bytes() for path in folder.rglob("part-*")}
+
+
 def _signature(table: pa.Table) -> list[tuple[str, str]]:
     def describe(kind: pa.DataType) -> str:
         return f"list of {kind.value_type}" if pa.types.is_list(kind) else str(kind)

@@ -1,5 +1,7 @@
 """Every batch job that has a SQL definition returns exactly what the definition says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparing import assert_same_table, run_sql
@@ -9,33 +11,44 @@ from vitalgrid.plans.definitions import definitions
 JOBS = batch_jobs()
 DEFINITIONS = definitions()
 DEFINED = sorted(JOBS.keys() & DEFINITIONS.keys())
-WHOLE_JOBS = [name for name, job in JOBS.items() if ".stages." not in job.__module__]
+WHOLE_JOBS = [name for name in DEFINED if ".stages." not in JOBS[name].__module__]
+CASES = [
+    *(("awkward", name) for name in DEFINED),
+    *((study, name) for study in ("sample", "no_deaths") for name in WHOLE_JOBS),
+]
 
 
-def test_every_definition_belongs_to_a_job():
-    assert DEFINITIONS.keys() <= JOBS.keys() | streaming_jobs().keys()
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Start all selected cases, a few at a time, as a job on small data keeps one core busy."""
+
+    def compare(folder: str, name: str) -> None:
+        assert_same_table(JOBS[name](spark, folder), run_sql(folder, DEFINITIONS[name]))
 
+    cases = [i.callspec.params for i in request.session.items if "comparisons" in i.fixturenames]
+    folders = {case["study"]: request.getfixturevalue(case["study"]) for case in cases}
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (c["study"], c["name"]): pool.submit(compare, folders[c["study"]], c["name"]) for c in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_input(spark, awkward, name):
-    assert_same_table(JOBS[name](spark, awkward), run_sql(awkward, DEFINITIONS[name]))
+
+def test_every_definition_belongs_to_a_job():
+    assert DEFINITIONS.keys() <= JOBS.keys() | streaming_jobs().keys()
 
 
-@pytest.mark.parametrize("name", sorted(set(DEFINED) & set(WHOLE_JOBS)))
-def test_on_the_sample(spark, sample, name):
-    assert_same_table(JOBS[name](spark, sample), run_sql(sample, DEFINITIONS[name]))
+@pytest.mark.parametrize(("study", "name"), CASES)
+def test_job_agrees_with_its_definition(comparisons, study, name):
+    comparisons[study, name].result()
 
 
-@pytest.mark.parametrize("name", WHOLE_JOBS)
-def test_before_anything_is_delivered(spark, no_deaths, tmp_path, name):
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - DEFINITIONS.keys()))
+def test_other_jobs_before_anything_is_delivered(spark, no_deaths, tmp_path, name):
     arguments = {}
     if name == "score_opioid_involvement":
         JOBS["opioid_involvement_model"](spark, no_deaths, str(tmp_path))
         arguments["model_dir"] = str(tmp_path)
-    result = JOBS[name](spark, no_deaths, **arguments)
-    if name in DEFINITIONS:
-        assert_same_table(result, run_sql(no_deaths, DEFINITIONS[name]))
-    elif name == "rate_ratio_regression":
-        assert result.collect() == [("intercept", 0, None, None), ("year", 0, None, None)]
-    else:
-        assert result.collect() == []
+    unfitted = [("intercept", 0, None, None), ("year", 0, None, None)]
+    expected = unfitted if name == "rate_ratio_regression" else []
+    assert JOBS[name](spark, no_deaths, **arguments).collect() == expected

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from tests.building import CAUSE_LISTS, line, write_tables, yearly_files
+from tests.comparing import files_below
 from vitalgrid.cli import main
 from vitalgrid.plans.panels import county_month
 from vitalgrid.plans.panels.county_month import PanelSpec, build_panel
@@ -124,10 +125,6 @@ def locations(raw: Path, **code_lists: str) -> Locations:
     )
 
 
-def files_below(folder: Path) -> dict[Path, bytes]:
-    return {path: path.read_bytes() for path in folder.rglob("part-*")}
-
-
 @pytest.mark.parametrize("name", EXPECTED)
 def test_each_death_lands_in_the_right_columns(spark, golden, name):
     rows = getattr(county_month, name)(spark, golden).collect()

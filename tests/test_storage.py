@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -15,7 +16,12 @@ from vitalgrid.sources.files import SharedPath
 from vitalgrid.sources.schemas import SCHEMAS
 from vitalgrid.sources.stored import read_panel_csv, write_panel_csv
 from vitalgrid.sources.text_files import scan_numbered_lines, scan_records
-from vitalgrid.sources.versioned import VersionedTable, replacing
+from vitalgrid.sources.versioned import (
+    VersionedTable,
+    read_versioned,
+    replacing,
+    superseded_folders,
+)
 from vitalgrid.sources.workspace import materialize, materialized, shared_folder
 
 PAIRS = "key int, value string"
@@ -85,7 +91,7 @@ def test_a_file_system_that_can_join_files_is_asked_to(spark, tmp_path):
 
 
 def test_text_survives_the_combined_file(spark, tmp_path):
-    texts = [None, "", " a ", 'say "b"', "c,d", "e\\", "f\ng", "#h", "ñ😀"]
+    texts = [None, "", " a ", 'say "b"', "c,d", "e\\", "f\ng", "#h", "ñ😀", "i\rj", "k\r\n", "\t"]
     rows = literal_rows(spark, enumerate(texts), PAIRS)
     write_panel_csv(rows, str(tmp_path / "all.csv"))
     assert read_panel_csv(spark, str(tmp_path / "all.csv"), rows.schema).collect() == rows.collect()
@@ -114,12 +120,17 @@ def test_a_merge_rewrites_only_touched_shards_and_only_once(spark, tmp_path):
     table.merge(literal_rows(spark, [(2, "B")], PAIRS), replacing(["key"]), 1)
     table.merge(literal_rows(spark, [(2, "again")], PAIRS), replacing(["key"]), 1)
     assert sorted(table.read().collect()) == [(-15, "c"), (1, "a"), (2, "B")]
-    assert len(before & set(table.read().inputFiles())) == 1
 
-    assert table.superseded_folders() == []
-    table.merge(literal_rows(spark, [(-15, "C")], PAIRS), replacing(["key"]))
-    (folder,) = table.superseded_folders()
-    assert all(folder in name for name in before)
+    (replaced,) = before - set(read_versioned(spark, str(tmp_path)).inputFiles())
+    assert superseded_folders(spark, str(tmp_path)) == [str(Path.from_uri(replaced).parent)]
+
+
+def test_a_second_writer_cannot_undo_a_merge(spark, tmp_path):
+    first, second = (VersionedTable(spark, str(tmp_path), PAIRS, F.col("key")) for _ in range(2))
+    first.merge(literal_rows(spark, [(1, "first")], PAIRS), replacing(["key"]))
+    with pytest.raises(Py4JJavaError, match="FileAlreadyExists"):
+        second.merge(literal_rows(spark, [(1, "second")], PAIRS), replacing(["key"]))
+    assert read_versioned(spark, str(tmp_path)).collect() == [(1, "first")]
 
 
 def test_a_failed_merge_leaves_the_last_table_readable(spark, tmp_path):

@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 
 from tests.building import line, write_tables, yearly_files
-from tests.test_panels import files_below
+from tests.comparing import files_below
 from vitalgrid.plans.panels import archive, upkeep
 from vitalgrid.plans.study import Study
 from vitalgrid.sources.tables import Locations

@@ -28,21 +28,19 @@ CODE_PATTERN = "[A-Z][0-9]{2,3}"
 
 
 def contains_any(text: Column, codes: Iterable[str]) -> Column:
-    """True if any code occurs literally, anywhere in `text`. Case matters.
-
-    A flat regular expression tries every code at every offset. Related codes share a stem, so each
-    family is ruled out first by one plain search for the stem, which is several times faster.
-    """
-    tests = []
-    for _, members in groupby(sorted(set(codes)), key=lambda code: code[0]):
-        family = list(members)
-        stem = commonprefix(family)
-        test = text.contains(stem)
-        if stem not in family:
-            endings = "|".join(re.escape(code.removeprefix(stem)) for code in family)
-            test &= text.rlike(f"{re.escape(stem)}(?:{endings})")
-        tests.append(test)
-    return any_of(tests)
+    """True if any code occurs literally, anywhere in `text`. Case matters."""
+    families = groupby(sorted(set(codes)), key=lambda code: code[0])
+    return any_of([_contains_family(text, list(family)) for _, family in families])
+
+
+def _contains_family(text: Column, codes: list[str]) -> Column:
+    """Seek the stem that related codes share. Trying each code at every offset is far slower."""
+    stem = commonprefix(codes)
+    if stem in codes:
+        return text.contains(stem)
+    endings = "|".join(re.escape(code.removeprefix(stem)) for code in codes)
+    found = text.rlike(f"{re.escape(stem)}(?:{endings})")
+    return found if len(stem) == 1 else text.contains(stem) & found
 
 
 @dataclass(frozen=True)

@@ -40,6 +40,11 @@ def with_totals(rows: DataFrame, keys: list[str], **totals: Column) -> DataFrame
     return rows.join(per_group, keys)
 
 
+def with_yearly_totals(rows: DataFrame, **totals: Column) -> DataFrame:
+    """`with_totals` by year. Years have four digits, so their totals can always be broadcast."""
+    return rows.join(F.broadcast(rows.groupBy("year").agg(*named(**totals))), "year")
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by `keys` over all cores, ahead of work that far outweighs the rows' size."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)

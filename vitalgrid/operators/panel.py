@@ -32,6 +32,11 @@ def count_by_month(deaths: DataFrame, yearly: DataFrame, keys: list[str]) -> Dat
     Joins and shuffles then move a twelfth of the rows, until `explode_months` is called.
     """
     counts = deaths.groupBy(keys).agg(counts_per_code("month", len(MONTHS)).alias("by_month"))
+    return attach_months(yearly, counts, keys)
+
+
+def attach_months(yearly: DataFrame, counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Every row of `yearly` with the by_month of `counts`, or with twelve zeros."""
     zeros = F.array_repeat(F.lit(0).cast("long"), len(MONTHS))
     return yearly.join(counts, keys, "left").withColumn("by_month", F.coalesce("by_month", zeros))
 
@@ -44,7 +49,8 @@ def counts_per_code(field: str, codes: int) -> Column:
 
 def sum_by_month() -> Column:
     """An aggregate that adds up the arrays by_month, month by month."""
-    return F.expr(f"array({', '.join(f'sum(by_month[{month - 1}])' for month in MONTHS)})")
+    totals = (f"sum(by_month[{month - 1}])" for month in MONTHS)
+    return F.expr(f"array({', '.join(totals)})")
 
 
 def yearly_total() -> Column:

@@ -55,15 +55,15 @@ def decode_records(lines: DataFrame, layout: Sequence[Field] = LAYOUT) -> DataFr
     return decoded.selectExpr(*kept, f"inline(array(struct({fields})))")
 
 
-def select_cohort(records: DataFrame, *lists: CodeList) -> DataFrame:
-    """The decoded records that match every one of the lists.
+def select_cohort(lines: DataFrame, *lists: CodeList) -> DataFrame:
+    """The lines that match every one of the lists, decoded.
 
     The first list is tested on the raw line, so that most lines are never decoded.
     """
     if not lists:
-        return decode_records(records)
+        return decode_records(lines)
     first, *others = lists
-    cohort = decode_records(records.where(first.matches_line(F.col("line"))))
+    cohort = decode_records(lines.where(first.matches_line(F.col("line"))))
     for codes in others:
         cohort = cohort.where(codes.matches())
     return cohort

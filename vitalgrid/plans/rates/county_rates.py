@@ -13,7 +13,7 @@ from vitalgrid.functions.rates import (
     poisson_limits,
 )
 from vitalgrid.operators.crosstabs import count_deaths
-from vitalgrid.operators.joins import with_totals
+from vitalgrid.operators.joins import with_yearly_totals
 from vitalgrid.operators.panel import assemble_panel
 from vitalgrid.plans.study import Study
 from vitalgrid.sources.tables import Data
@@ -75,9 +75,8 @@ def empirical_bayes_county_rates(spark: SparkSession, data: Data) -> DataFrame:
     observed_variance = f"sum(deaths * risk) / sum(population) - pow({overall}, 2)"
     chance_variance = f"{overall} / avg(population)"
     risks = Study(spark, data).covered_rates().selectExpr("*", "deaths / population AS risk")
-    weighted = with_totals(
+    weighted = with_yearly_totals(
         risks,
-        ["year"],
         overall=F.expr(overall),
         spread=F.expr(f"{observed_variance} - {chance_variance}"),
     ).selectExpr("*", "if(spread > 0, spread / (spread + overall / population), 0) AS weight")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from vitalgrid.functions.causes import OPIOID, involved_codes
 from vitalgrid.functions.keys import COUNTY_YEAR, month_number, yearmonth_of
 from vitalgrid.functions.rates import per_100k
-from vitalgrid.operators.joins import with_totals
+from vitalgrid.operators.joins import with_totals, with_yearly_totals
 from vitalgrid.operators.panel import assemble_panel, fill_zero
 from vitalgrid.plans.study import Study
 from vitalgrid.sources.tables import Data
@@ -37,9 +37,8 @@ def spatial_autocorrelation(spark: SparkSession, data: Data) -> DataFrame:
     """Moran's I of each year's county rates: above 0 if neighbors tend to be alike."""
     study = Study(spark, data)
     rates = materialize(study.covered_rates().select(*COUNTY_YEAR, "rate"))
-    deviations = with_totals(rates, ["year"], mean=F.avg("rate")).selectExpr(
-        "fips", "year", "rate - mean AS z"
-    )
+    centered = with_yearly_totals(rates, mean=F.avg("rate"))
+    deviations = centered.selectExpr("fips", "year", "rate - mean AS z")
     spreads = rates.groupBy("year").agg(
         F.count("*").alias("counties"),
         F.expr("if(min(rate) < max(rate), var_pop(rate), NULL) AS variance"),

@@ -13,7 +13,7 @@ from vitalgrid.functions.recodes import recode
 from vitalgrid.operators.crosstabs import count_deaths
 from vitalgrid.operators.geography import build_spine
 from vitalgrid.operators.graphs import connected_components, follow_chains
-from vitalgrid.operators.joins import spread, with_totals
+from vitalgrid.operators.joins import spread, with_totals, with_yearly_totals
 from vitalgrid.operators.panel import assemble_panel
 from vitalgrid.operators.screens import place_records
 from vitalgrid.plans.study import Study
@@ -66,9 +66,7 @@ def hotspot_clusters(spark: SparkSession, data: Data, min_deaths: int = 3) -> Da
     """Each year's counties with an above-average opioid rate, grouped into contiguous clusters."""
     study = Study(spark, data)
     rates = study.covered_rates().select(*COUNTY_YEAR, "deaths", "population")
-    compared = with_totals(
-        rates, ["year"], all_deaths=F.sum("deaths"), everyone=F.sum("population")
-    )
+    compared = with_yearly_totals(rates, all_deaths=F.sum("deaths"), everyone=F.sum("population"))
     above_average = fraction_exceeds(("deaths", "population"), ("all_deaths", "everyone"))
     hot = materialize(compared.where(above_average & (F.col("deaths") >= min_deaths)))
 

@@ -4,14 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitalgrid.functions.columns import named, sums
-from vitalgrid.functions.keys import CELL, COUNTY_YEAR, month_number
+from vitalgrid.functions.keys import CELL, COUNTY_YEAR, MONTHS, month_number
 from vitalgrid.functions.rates import PER_100K, Z_95, gamma_quantile
 from vitalgrid.functions.recodes import AGE_BANDS
-from vitalgrid.operators.crosstabs import count_deaths
 from vitalgrid.operators.joins import lookup_join, spread
 from vitalgrid.operators.panel import (
     assemble_panel,
-    count_by_month,
+    attach_months,
+    counts_per_code,
     explode_months,
     sum_by_month,
     yearly_total,
@@ -138,15 +138,15 @@ def _county_years_at_risk(study: Study) -> DataFrame:
     """Every county-year with by_month, persons, and mix: persons weighted by their group's risk."""
     keys = ["sex", "race_group", "age"]
     groups = materialize(study.population_groups)
-    deaths = materialize(
-        study.grouped_opioid_deaths()
-        .join(groups, GROUP)
-        .where(f"age <= {len(AGE_BANDS)} AND get(by_age, age - 1) > 0")
-        .select(*CELL, *keys)
-    )
+    by_month = counts_per_code("month", len(MONTHS)).alias("by_month")
+    counts = study.grouped_opioid_deaths().groupBy(*GROUP, "age").agg(by_month)
+    populated = f"age <= {len(AGE_BANDS)} AND get(by_age, age - 1) > 0"
+    counts = materialize(counts.join(groups, GROUP).where(populated).drop("by_age"))
+
     strata = explode_strata(groups)
     persons = strata.groupBy(keys).agg(*sums("persons"))
-    totals = assemble_panel(persons, count_deaths(deaths, keys), keys=keys)
+    deaths = counts.groupBy(keys).agg(F.sum(yearly_total()).alias("deaths"))
+    totals = assemble_panel(persons, deaths, keys=keys)
 
     # There are 110 risks at most.
     risks = F.broadcast(totals.selectExpr(*keys, "(deaths + 0.5D) / persons AS risk"))
@@ -156,4 +156,5 @@ def _county_years_at_risk(study: Study) -> DataFrame:
         .agg(*sums("persons"), F.expr("sum(persons * risk) AS mix"))
     )
     spine = assemble_panel(study.county_years().select(COUNTY_YEAR), mixes, keys=COUNTY_YEAR)
-    return count_by_month(deaths, spine, COUNTY_YEAR)
+    observed = counts.groupBy(COUNTY_YEAR).agg(sum_by_month().alias("by_month"))
+    return attach_months(spine, observed, COUNTY_YEAR)

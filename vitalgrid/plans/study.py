@@ -74,7 +74,7 @@ class Study(Tables):
 
     def records(self, *lists: str) -> DataFrame:
         """The decoded records that match all the named lists, before any screen."""
-        return select_cohort(keep_records(self.lines), *(self.codebook[name] for name in lists))
+        return keep_records(select_cohort(self.lines, *(self.codebook[name] for name in lists)))
 
     def screened_records(self, *lists: str) -> DataFrame:
         """The same records, each with the reason that it fails a screen, if it does."""

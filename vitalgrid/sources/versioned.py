@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Callable, Iterable
+from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,40 @@ MAX_SHARDS = 256
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+@dataclass(frozen=True)
+class _Manifest:
+    """One version of a table: its columns, the last batch in it, and the folder of each shard."""
+
+    schema: str
+    number: int = 0
+    batch_id: int = -1
+    shards: dict[str, str] = field(default_factory=dict)
+
+    @classmethod
+    def latest(cls, root: SharedPath) -> "_Manifest | None":
+        names = (root / "manifests").names()
+        return cls(**json.loads((root / f"manifests/{names[-1]}").read_text())) if names else None
+
+    def publish(self, root: SharedPath) -> None:
+        """Fails if another writer has published this number first."""
+        (root / f"manifests/{self.number:012d}.json").publish_text(json.dumps(asdict(self)))
+
+    def read(self, spark: SparkSession, root: SharedPath, shards: Iterable[str]) -> DataFrame:
+        paths = [f"{root}/{self.shards[name]}" for name in shards]
+        if not paths:
+            return literal_rows(spark, [], self.schema)
+        return spark.read.schema(self.schema).parquet(*paths)
+
+
+def read_versioned(spark: SparkSession, path: str) -> DataFrame:
+    """The last finished version of a `VersionedTable`, safe to read while a job is writing it."""
+    root = SharedPath(spark, path)
+    manifest = _Manifest.latest(root)
+    if manifest is None:
+        raise FileNotFoundError(f"no finished version of a table in {path}")
+    return manifest.read(spark, root, manifest.shards)
+
+
 class VersionedTable:
     """A table split into shards, of which a merge rewrites only those that it touches.
 
@@ -27,18 +62,15 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str, shard: Column):
         self._spark = spark
         self._root = SharedPath(spark, path)
-        self._manifests = self._root / "manifests"
-        self._schema = schema
         self._shard = F.pmod(shard, F.lit(MAX_SHARDS)).alias("shard")
+        self._current = _Manifest.latest(self._root) or _Manifest(schema)
 
     def read(self) -> DataFrame:
-        """The table as of the last finished merge."""
-        return self._read(self._manifest()["shards"].values())
+        return self._read(self._current.shards)
 
     def read_touched(self, changes: DataFrame) -> DataFrame:
         """The stored rows of the shards that `changes` fall into."""
-        shards = self._manifest()["shards"]
-        return self._read(shards[name] for name in self._touched(changes, shards))
+        return self._read(self._touched(changes))
 
     def merge(self, changes: DataFrame, combine: Combine, batch_id: int | None = None) -> None:
         """Replace the touched shards with `combine(their stored rows, changes)`.
@@ -46,45 +78,40 @@ class VersionedTable:
         A `batch_id` that is not above the last one merged is skipped, which makes it safe for a
         stream to deliver a batch again. `changes` is read more than once.
         """
-        manifest = self._manifest()
-        if batch_id is not None and batch_id <= manifest["batch_id"]:
+        current = self._current
+        if batch_id is not None and batch_id <= current.batch_id:
             return
-        kept = dict(manifest["shards"])
+        touched = self._touched(changes)
         folder = f"data/{uuid4().hex}"
-        stored = self._read([kept.pop(name) for name in self._touched(changes, kept)])
-        merged = combine(stored, changes).select("*", self._shard).hint("rebalance", "shard")
-        merged.write.partitionBy("shard").parquet(f"{self._root}/{folder}")
-        written = {name: f"{folder}/{name}" for name in (self._root / folder).names()}
-        following = {
-            "version": manifest["version"] + 1,
-            "batch_id": manifest["batch_id"] if batch_id is None else batch_id,
-            "shards": kept | written,
-        }
-        (self._manifests / f"{following['version']:012d}.json").publish_text(json.dumps(following))
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that the current version does not use, for the owner's retention policy."""
-        in_use = {shard.rpartition("/")[0] for shard in self._manifest()["shards"].values()}
-        folders = (f"data/{name}" for name in (self._root / "data").names())
-        return [f"{self._root}/{folder}" for folder in folders if folder not in in_use]
-
-    def _manifest(self) -> dict:
-        names = self._manifests.names()
-        if not names:
-            return {"version": 0, "batch_id": -1, "shards": {}}
-        return json.loads((self._manifests / names[-1]).read_text())
-
-    def _touched(self, changes: DataFrame, stored: dict[str, str]) -> set[str]:
-        if not stored:
+        merged = combine(self._read(touched), changes)
+        by_shard = merged.select("*", self._shard).hint("rebalance", "shard")
+        by_shard.write.partitionBy("shard").parquet(f"{self._root}/{folder}")
+
+        shards = {name: place for name, place in current.shards.items() if name not in touched}
+        shards |= {name: f"{folder}/{name}" for name in (self._root / folder).names()}
+        last_batch = current.batch_id if batch_id is None else batch_id
+        following = _Manifest(current.schema, current.number + 1, last_batch, shards)
+        following.publish(self._root)
+        self._current = following
+
+    def _touched(self, changes: DataFrame) -> set[str]:
+        if not self._current.shards:
             return set()
         numbers = changes.agg(F.collect_set(self._shard)).first()[0]
-        return {f"shard={number}" for number in numbers} & stored.keys()
+        return {f"shard={number}" for number in numbers} & self._current.shards.keys()
 
-    def _read(self, folders: Iterable[str]) -> DataFrame:
-        paths = [f"{self._root}/{folder}" for folder in folders]
-        if not paths:
-            return literal_rows(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(*paths)
+    def _read(self, shards: Iterable[str]) -> DataFrame:
+        return self._current.read(self._spark, self._root, shards)
+
+
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """What the last version of a `VersionedTable` does not use. Ask while no job is writing it."""
+    root = SharedPath(spark, path)
+    manifest = _Manifest.latest(root)
+    in_use = set(manifest.shards.values() if manifest else ())
+    merges = (f"data/{name}" for name in (root / "data").names())
+    shards = (f"{merge}/{name}" for merge in merges for name in (root / merge).names())
+    return [f"{root}/{shard}" for shard in shards if shard not in in_use]
 
 
 def replacing(keys: list[str]) -> Combine:

@@ -121,8 +121,12 @@ def stream_overdose_bursts(
         .groupBy("fips", F.col("died_at").cast("date").alias("day"))
         .agg(*named(first_at=F.min("died_at"), last_at=F.max("died_at"), events=F.count("*")))
     )
-    stored = keep_aggregate_stored(days, ["fips", "day"], F.year("day"), out_dir, poll_seconds)
+    keys = ["fips", "day"]
+    return bursts_of(keep_aggregate_stored(days, keys, F.year("day"), out_dir, poll_seconds))
 
+
+def bursts_of(stored: DataFrame) -> DataFrame:
+    """The bursts in the table that `stream_overdose_bursts` keeps."""
     by_day = Window.partitionBy("fips").orderBy("day")
     after_pause = F.col("first_at") - F.lag("last_at").over(by_day) > F.expr(BURST_GAP)
     return (
@@ -153,6 +157,11 @@ def stream_opioid_confirmation_delay(
     described = describe_notices(notices, tables.states, tables.counties)
     certificates = described.groupBy(keys).agg(*earliest)
     stored = keep_aggregate_stored(certificates, keys, certificate_shard(), out_dir, poll_seconds)
+    return waits_of(stored)
+
+
+def waits_of(stored: DataFrame) -> DataFrame:
+    """The confirmed certificates in the table that `stream_opioid_confirmation_delay` keeps."""
     return stored.where("confirming IS NOT NULL").select(
         "certificate_id",
         "confirming.notice_id",
