@@ -93,6 +93,7 @@ def raw(tmp_path) -> Path:
         "records/mort2018.txt": RECORDS[2018],
         "records/mort2018.TXT": [line()],
         "records/mort2016.csv": [line()],
+        "records/unreadable.gz": ["not compressed at all"],
         "counties.csv": [
             '\ufeff"state",fips,county',
             'Alabama,01001,"County, ""A"""',
@@ -180,6 +181,14 @@ def test_any_code_list_makes_a_panel(spark, raw):
     assert dict(counted.collect()) == {1001200501: 1, 1001201803: 1, 1003201806: 1, 56045201812: 1}
 
 
+def test_tables_can_be_given_as_dataframes(spark, golden):
+    lines = spark.read.parquet(f"{golden}/death_lines.parquet").where("file_name = 'mort2018.txt'")
+    counties = spark.sql("SELECT 'Wyoming' AS state, 56045 AS fips, 'C' AS county")
+    study = Study(spark, Locations(tables={"death_lines": lines, "counties": counties}))
+    panel = build_panel(study, county_month.OPIOID_COUNTS).orderBy("month")
+    assert [row.opioid_death for row in panel.collect()] == [0] * 11 + [1]
+
+
 def test_an_empty_code_list_is_refused(spark, raw, tmp_path):
     with pytest.raises(ValueError, match="'benzo' is empty"):
         county_month.benzo_population_panel(spark, locations(raw, benzo="none.csv"))

@@ -43,8 +43,10 @@ def usual_means() -> np.ndarray:
     return means
 
 
-def test_the_scan_finds_nothing_where_there_is_nothing(spark, tmp_path):
-    assert space_time_cluster_scan(spark, study_with(tmp_path, usual_means())).collect() == []
+def test_the_scan_takes_no_level_or_trend_for_an_outbreak(spark, tmp_path):
+    means = usual_means()
+    means[20:] *= np.repeat([1, 1.5, 2, 3, 4], 12)
+    assert space_time_cluster_scan(spark, study_with(tmp_path, means)).collect() == []
 
 
 def test_the_scan_finds_an_outbreak_across_the_state_line(spark, tmp_path):
@@ -88,7 +90,10 @@ def test_the_best_run_is_that_of_a_search_of_all_runs(seed):
     def score(first, last):
         seen, usual = deaths[first : last + 1].sum(), expected[first : last + 1].sum()
         unbroken = months[last] - months[first] == last - first
-        return seen * math.log(seen / usual) - seen + usual if unbroken and seen > usual else 0
+        if not unbroken or seen <= usual:
+            return 0
+        length = last - first + 1
+        return seen * math.log(seen / usual) - seen + usual - math.log(length * (length + 1))
 
     best = max(score(*run) for run in combinations_with_replacement(range(len(months)), 2))
     assert next(excess_runs(deaths, expected, months, 0.1))[-1] == pytest.approx(best)

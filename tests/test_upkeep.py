@@ -1,6 +1,7 @@
 """Stored panels are extended, refreshed and resumed without touching what is already right."""
 
 import codecs
+import os
 from datetime import datetime
 
 import pytest
@@ -31,6 +32,25 @@ def test_a_late_file_rebuilds_only_its_year(spark, tmp_path):
     upkeep.late_file_year_refresh(spark, data, str(out))
     assert files_below(out) == after
 
+    backdated = (10, "more2006.txt", datetime(2020, 6, 1), line())
+    data = write_tables(tmp_path / "c", death_lines=[*first, late, backdated])
+    panel = upkeep.late_file_year_refresh(spark, data, str(out))
+    assert panel.where("opioid_death > 1").collect() == [(1001, 2006, 1, 1, 3, True)]
+
+
+def test_raw_files_are_late_by_their_modification_time(spark, tmp_path):
+    (tmp_path / "records").mkdir()
+    files = {"mort2005.txt": line(), "supp2005.txt": line(), "mort2006.txt": ""}
+    for day, (name, text) in enumerate(files.items(), start=1):
+        (tmp_path / "records" / name).write_text(text)
+        os.utime(tmp_path / "records" / name, (day * 86400,) * 2)
+    data = Locations(write_tables(tmp_path), {"death_lines": str(tmp_path / "records")})
+    panel = upkeep.late_file_year_refresh(spark, data)
+    assert sorted(panel.where("fips = 1001 AND month = 1").collect()) == [
+        (1001, 2005, 1, 1, 2, True),
+        (1001, 2006, 1, 0, 0, False),
+    ]
+
 
 def test_a_restart_redoes_only_the_unfinished_years(spark, tmp_path, monkeypatch):
     out = tmp_path / "out"

@@ -24,7 +24,8 @@ def append_archived_panels(
     study = Study(spark, data)
     lines = study.read("archive_lines")
     combined = SharedPath(spark, output_folder(spark, out_dir)) / COMBINED_FILE
-    if combined.is_within(SharedPath(spark, study.locate("archive_lines"))):
+    folder = study.raw_path("archive_lines")
+    if folder and combined.is_within(SharedPath(spark, folder)):
         raise ValueError(f"{combined} lies in the archive, where a rerun would take it for input")
     rows = materialize(archive_rows(lines))
     write_panel_csv(sort_panel(rows, "file_name", "line_no"), str(combined))

@@ -5,7 +5,7 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalgrid.functions.columns import literal_rows, named
+from vitalgrid.functions.columns import literal_rows
 from vitalgrid.functions.fields import is_record_file, year_from_filename
 from vitalgrid.functions.keys import CELL, COUNTY_YEAR
 from vitalgrid.operators.geography import build_spine
@@ -21,7 +21,7 @@ YEARS_PER_STEP = 8
 
 _REFRESHED_PANEL = """
     fips bigint, year int, month int, first_deaths bigint, opioid_death bigint,
-    first_loaded_at timestamp_ntz, last_loaded_at timestamp_ntz
+    first_loaded_at timestamp_ntz, last_loaded_at timestamp_ntz, entries bigint
 """
 _RESUMABLE_PANEL = "fips bigint, year int, month int, opioid_death bigint"
 
@@ -51,10 +51,14 @@ def late_file_year_refresh(
 
 
 def _delivery_times(files: DataFrame) -> DataFrame:
+    """One row per year. Its count of entries also reveals a late file that bears an older time."""
     name = F.col("file_name")
-    times = named(first_loaded_at=F.min("loaded_at"), last_loaded_at=F.max("loaded_at"))
     dated = files.where(is_record_file(name) & F.col("loaded_at").isNotNull())
-    return dated.groupBy(year_from_filename(name).alias("year")).agg(*times)
+    return dated.groupBy(year_from_filename(name).alias("year")).agg(
+        F.min("loaded_at").alias("first_loaded_at"),
+        F.max("loaded_at").alias("last_loaded_at"),
+        F.count("*").alias("entries"),
+    )
 
 
 def _store_deliveries(study: Study, deliveries: DataFrame, path: str) -> None:

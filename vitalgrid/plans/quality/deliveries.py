@@ -29,7 +29,7 @@ DEMOGRAPHIC_FIELDS = ["edu89", "edu03", "sex", "age", "race", "hispanic"]
 def record_file_inventory(spark: SparkSession, data: Data) -> DataFrame:
     """Per file, whether it will be read, and its blank, cut, overlong and non-ASCII lines."""
     name, line, length = map(F.col, ("file_name", "line", "length"))
-    lines = Study(spark, data).lines
+    lines = Study(spark, data).read("death_lines")
     measured = lines.withColumn("length", F.when(~is_blank(line), F.length(line)))
     figures = {
         "lines": F.count("*"),

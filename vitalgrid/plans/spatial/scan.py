@@ -8,8 +8,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitalgrid.functions.columns import literal_array, sums
-from vitalgrid.functions.keys import COUNTY_YEAR, MONTHS, yearmonth_of
+from vitalgrid.functions.columns import sums
+from vitalgrid.functions.keys import COUNTY_YEAR, MONTHS, state_code, yearmonth_of
 from vitalgrid.operators.graphs import connected_components
 from vitalgrid.operators.joins import spread, with_totals
 from vitalgrid.operators.panel import count_by_month, sum_by_month, yearly_total
@@ -21,6 +21,8 @@ from vitalgrid.sources.workspace import materialize
 ZONE = ["center", "partner"]
 ALL_NEIGHBORS = -1
 
+FITTING_PASSES = 2
+
 CANDIDATE = [*ZONE, "first"]
 _CANDIDATES = """
     center bigint, partner bigint, first int, last int,
@@ -34,38 +36,42 @@ def space_time_cluster_scan(
     """Groups of adjoining counties and runs of months with far more opioid deaths than expected.
 
     Every county, pair of neighbors and whole neighborhood is tried with every run of months, of any
-    length. Expected deaths allow for each county's usual level and population and for the nation's
-    course, so a county that is always high is no outbreak.
-
-    The score is the Poisson log likelihood ratio. By chance, one try reaches a score s with
-    probability at most exp(-s), and p_value is that times the number of tries: a bound that holds
-    for the whole search and needs no simulation. The strongest clusters that share no county-month
-    are reported, with a row per county and the figures of the whole cluster. Clusters that adjoin
-    in some month have the same outbreak_id, so an outbreak can have any size and shape.
+    length. Expected deaths allow for each county's usual level and population, for its state's
+    yearly totals and for the nation's months. So neither a county that is always high nor a state
+    whose deaths climb for years is an outbreak.
+
+    The score is the Poisson log likelihood ratio, less log(n(n + 1)) for a run of n months, which
+    favors short outbreaks. By chance, some run from a given zone and first month reaches a score s
+    with probability at most exp(-s). p_value is that times the number of zones and months: a bound
+    that holds for the whole search and needs no simulation.
+
+    The strongest clusters that share no county-month are reported, with a row per county and the
+    figures of the whole cluster. Clusters that adjoin in some month have the same outbreak_id, so
+    an outbreak can have any size and shape.
     """
     study = Study(spark, data)
-    baseline, levels = _baseline(study)
+    baseline = materialize(_baseline(study))
+    shares = _month_shares(baseline)
     members = materialize(_zone_members(study))
     months = np.array([year * 12 + month - 1 for year in study.years for month in MONTHS])
-    tries = members.where("fips = center").count() * math.comb(len(months) + 1, 2)
-    threshold = math.log(max(tries, 1) / significance)
+    tries = max(members.where("fips = center").count() * len(months), 1)
+    threshold = math.log(tries / significance)
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for zones in batches:
             found = [
                 (center, partner, *run)
-                for center, partner, deaths, size in zones.itertuples(index=False)
-                for run in excess_runs(deaths, np.repeat(size, 12) * levels, months, threshold)
+                for center, partner, deaths, usual in zones.itertuples(index=False)
+                for run in excess_runs(deaths, np.ravel(usual[:, None] * shares), months, threshold)
             ]
             if found:
                 yield pd.DataFrame(found)
 
     candidates = materialize(_zone_series(members, baseline).mapInPandas(scan, _CANDIDATES))
-    cells = candidates.join(members, ZONE).withColumn(
-        "month", F.explode(F.sequence("first", "last"))
-    )
+    month = F.explode(F.sequence("first", "last"))
+    cells = candidates.join(members, ZONE).withColumn("month", month)
     clusters = _describe_clusters(_strongest_disjoint(cells), study.neighbors)
-    return clusters.withColumn("p_value", F.exp(math.log(max(tries, 1)) - F.col("score")))
+    return clusters.withColumn("p_value", tries * F.exp(-F.col("score")))
 
 
 def excess_runs(
@@ -81,35 +87,37 @@ def excess_runs(
         np.cumsum(values)[last] - np.cumsum(values)[first] + values[first]
         for values in (deaths, expected)
     )
-    scores = observed * np.log(observed / usual) - (observed - usual)
-    skips_a_year = months[last] - months[first] > last - first
+    length = last - first + 1
+    log_likelihood_ratio = observed * np.log(observed / usual) - (observed - usual)
+    scores = log_likelihood_ratio - np.log(length * (length + 1))
+    skips_a_year = months[last] - months[first] >= length
     scores[skips_a_year | (observed <= usual)] = 0
     while scores.size and scores[best := scores.argmax()] >= threshold:
         yield months[first[best]], months[last[best]], observed[best], usual[best], scores[best]
         scores[(first <= last[best]) & (last >= first[best])] = 0
 
 
-def _baseline(study: Study) -> tuple[DataFrame, np.ndarray]:
-    """County-years with by_month and size, and each month's level. Expected is size times level.
+def _baseline(study: Study) -> DataFrame:
+    """Every county-year with by_month, and the deaths expected in the whole year.
 
-    Both are fitted so that every county's expected deaths add up to its observed ones.
+    Starting from the population, expected deaths are scaled in turn to the total of each county and
+    to that of each state's year. A window holds one state, which has 1,000 counties at most.
     """
-    residents = study.filled_population().selectExpr(
-        *COUNTY_YEAR, "coalesce(population, 1) AS size"
-    )
-    yearly = count_by_month(study.opioid_deaths(), residents, COUNTY_YEAR)
-    county = Window.partitionBy("fips")
-    deaths = F.sum(yearly_total()).over(county)
-    size = F.col("size")
-    yearly = materialize(yearly.withColumn("size", size * deaths / F.sum(size).over(county)))
+    residents = F.coalesce("population", F.lit(1)).alias("expected")
+    spine = study.filled_population().select(state_code(), *COUNTY_YEAR, residents)
+    yearly = spread(count_by_month(study.opioid_deaths(), spine, COUNTY_YEAR), "state_code")
+    for margin in ("fips", "year") * FITTING_PASSES:
+        group = Window.partitionBy("state_code", margin)
+        factor = F.try_divide(F.sum(yearly_total()).over(group), F.sum("expected").over(group))
+        yearly = yearly.withColumn("expected", F.col("expected") * F.coalesce(factor, F.lit(0)))
+    return yearly
+
 
-    nation = sorted(yearly.groupBy("year").agg(sum_by_month(), F.sum(size)).collect())
-    levels = [[count / (total or 1) for count in counts] for _, counts, total in nation]
-    years = literal_array([row.year for row in nation], "int")
-    by_year = F.map_from_arrays(years, literal_array([sum(year) for year in levels], "double"))
-    fitted = F.sum(size * by_year[F.col("year")]).over(county)
-    rescaled = F.coalesce(F.try_divide(size * deaths, fitted), F.lit(0.0))
-    return yearly.withColumn("size", rescaled), np.ravel(levels)
+def _month_shares(baseline: DataFrame) -> np.ndarray:
+    """A row per year, with the share of the nation's deaths that fell in each month."""
+    years = sorted(baseline.groupBy("year").agg(sum_by_month()).collect())
+    deaths = np.reshape([by_month for _, by_month in years], (-1, len(MONTHS)))
+    return deaths / np.maximum(deaths.sum(axis=1, keepdims=True), 1)
 
 
 def _zone_members(study: Study) -> DataFrame:
@@ -124,15 +132,15 @@ def _zone_members(study: Study) -> DataFrame:
 
 
 def _zone_series(members: DataFrame, baseline: DataFrame) -> DataFrame:
-    """Per zone, the deaths of all months and the size in all years, in order of time."""
+    """Per zone, the deaths of all months and those expected in all years, in order of time."""
     yearly = (
         members.join(baseline, "fips")
         .groupBy(*ZONE, "year")
-        .agg(sum_by_month().alias("by_month"), *sums("size"))
+        .agg(sum_by_month().alias("by_month"), *sums("expected"))
     )
-    years = F.sort_array(F.collect_list(F.struct("year", "by_month", "size"))).alias("years")
+    years = F.sort_array(F.collect_list(F.struct("year", "by_month", "expected"))).alias("years")
     series = spread(yearly, *ZONE).groupBy(ZONE).agg(years)
-    return series.select(*ZONE, F.flatten("years.by_month").alias("deaths"), "years.size")
+    return series.select(*ZONE, F.flatten("years.by_month").alias("deaths"), "years.expected")
 
 
 def _strongest_disjoint(cells: DataFrame) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from functools import cached_property, partial
+from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.types import StructType
 
 from vitalgrid.functions.causes import INTENT_PREFIX, OVERDOSE, PENDING, Codebook, CodeList
 from vitalgrid.functions.columns import literal_rows
@@ -30,19 +31,21 @@ _RAW_FORMS = {
     },
 }
 
+Source = str | DataFrame
+
 
 @dataclass(frozen=True)
 class Locations:
     """Where to find the inputs, for studies that do not keep them all in one folder.
 
     `folder` is searched for NAME.parquet, then for the table's raw form: a folder NAME of text
-    files, or NAME.csv. `tables` gives single tables another path. `code_lists` adds or replaces
-    lists with one CSV file each; the overdose, pending and intent lists are sought in the
-    underlying cause, all others among the contributing causes.
+    files, or NAME.csv. `tables` gives single tables another path, or supplies them as DataFrames.
+    `code_lists` adds or replaces lists with one CSV file each. The overdose, pending and intent
+    lists are sought in the underlying cause, all others among the contributing causes.
     """
 
     folder: str | None = None
-    tables: Mapping[str, str] = field(default_factory=dict)
+    tables: Mapping[str, Source] = field(default_factory=dict)
     code_lists: Mapping[str, str] = field(default_factory=dict)
 
 
@@ -55,9 +58,10 @@ class Tables:
     def __init__(self, spark: SparkSession, data: Data):
         self.spark = spark
         self.locations = data if isinstance(data, Locations) else Locations(str(data))
+        self.locate = cache(self._locate)
 
-    def locate(self, name: str) -> str | None:
-        """The path of a table, or None if the study does not have it."""
+    def _locate(self, name: str) -> Source | None:
+        """Where a table comes from, or None if the study does not have it."""
         if name in self.locations.tables:
             return self.locations.tables[name]
         if self.locations.folder is None:
@@ -66,26 +70,35 @@ class Tables:
         paths = (f"{self.locations.folder}/{name}{ending}" for ending in endings)
         return next((path for path in paths if SharedPath(self.spark, path).exists()), None)
 
+    def raw_path(self, name: str) -> str | None:
+        """The path of a table that is given in its raw form, or else None."""
+        source = self.locate(name)
+        is_raw = isinstance(source, str) and not source.rstrip("/").endswith(".parquet")
+        return source if is_raw and name in _RAW_FORMS else None
+
     def read(self, name: str) -> DataFrame:
-        path = self.locate(name)
-        if path is None:
+        if path := self.raw_path(name):
+            _, read_raw = _RAW_FORMS[name]
+            return read_raw(self.spark, path)
+        source = self.locate(name)
+        if source is None:
             raise FileNotFoundError(f"no table '{name}' in {self.locations}")
-        if name not in _RAW_FORMS or _is_parquet(path):
-            return self.spark.read.schema(SCHEMAS[name]).parquet(path)
-        _, read_raw = _RAW_FORMS[name]
-        return read_raw(self.spark, path)
+        if isinstance(source, DataFrame):
+            return source.to(StructType.fromDDL(SCHEMAS[name]))
+        return self.spark.read.schema(SCHEMAS[name]).parquet(source)
 
     @cached_property
     def lines(self) -> DataFrame:
-        return self.read("death_lines")
+        """The table death_lines. Of a raw folder, only the .txt files are opened."""
+        folder = self.raw_path("death_lines")
+        return scan_records(self.spark, folder, "*.txt") if folder else self.read("death_lines")
 
     @cached_property
     def deliveries(self) -> DataFrame:
         """The file_name and loaded_at of all delivered files, perhaps repeated. No line is read."""
-        path = self.locate("death_lines")
-        if path is None or _is_parquet(path):
-            return self.lines.select("file_name", "loaded_at")
-        return list_files(self.spark, path)
+        if folder := self.raw_path("death_lines"):
+            return list_files(self.spark, folder)
+        return self.lines.select("file_name", "loaded_at")
 
     @cached_property
     def notices(self) -> DataFrame:
@@ -122,10 +135,6 @@ class Tables:
         return CodeList(name, codes, ()) if is_underlying else CodeList(name, (), codes)
 
 
-def _is_parquet(path: str) -> bool:
-    return path.rstrip("/").endswith(".parquet")
-
-
 def _fetch_entries(entries: DataFrame) -> list[Row]:
     rows = entries.take(MAX_LIST_ENTRIES + 1)
     if len(rows) > MAX_LIST_ENTRIES:

@@ -20,13 +20,13 @@ def source_file_time() -> Column:
     return F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("loaded_at")
 
 
-def scan_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of the files in `folder`, in the shape of the table death_lines.
+def scan_records(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """Every line of the matching files in `folder`, in the shape of the table death_lines.
 
-    Stray files and blank lines are included, for the delivery checks to report. `line_id` is
-    unique, and stays the same as long as the files and the way Spark splits them do.
+    Blank lines are included, for the delivery checks to report. `line_id` is unique, and stays the
+    same as long as the files and the way Spark splits them do.
     """
-    return spark.read.text(folder).select(
+    return spark.read.text(folder, pathGlobFilter=pattern).select(
         F.monotonically_increasing_id().alias("line_id"),
         source_file_name(),
         source_file_time(),
