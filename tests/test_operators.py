@@ -7,7 +7,7 @@ from itertools import accumulate, pairwise, zip_longest
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import COUNTIES, STATES
+from tests.building import COUNTIES, STATES, counties_of, line, place, write_tables, yearly_files
 from tests.comparing import assert_same_table, run_sql
 from vitalgrid.functions.columns import literal_rows
 from vitalgrid.operators import joins, ordering
@@ -20,6 +20,7 @@ from vitalgrid.plans.extracts.tabulations import custom_recode_crosstab
 from vitalgrid.plans.provisional.certificates import link_certificates_to_records
 from vitalgrid.plans.quality.losses import quarantine_dropped_records
 from vitalgrid.plans.rates.areas import death_concentration
+from vitalgrid.plans.spatial.regions import publishable_regions
 from vitalgrid.sources.schemas import SCHEMAS
 
 
@@ -57,7 +58,7 @@ def test_running_totals_of_a_hot_group_with_outlying_ids(spark, monkeypatch):
         ordering.running_totals(table, ["key"], "id", ["n"]).collect()
     ) == sorted(expected)
 
-    sliced, slices = ordering._slice_large_groups(table, ["key"], "id")
+    sliced, slices, _ = ordering._slice_large_groups(table, ["key"], "id", ["n"])
     assert sliced.groupBy("key", *slices).count().agg(F.max("count")).first()[0] <= 20
 
 
@@ -154,3 +155,18 @@ def test_own_rules_with_a_default_account_for_every_death(spark, awkward):
     table = custom_recode_crosstab(spark, awkward, rules, default="the rest")
     assert table.columns[3:] == ["opioid_death", "ancient", "Mrs. X", "the rest"]
     assert all(row[3] == row[5] + row[6] and row[4] == 0 for row in table.collect())
+
+
+def test_regions_reach_along_the_longest_path_a_state_allows(spark, tmp_path):
+    row = list(range(1000, 2000))
+    deaths = [line(**place(fips)) for fips in (1000, 1998, 56001) for _ in range(10)]
+    data = write_tables(
+        tmp_path,
+        death_lines=yearly_files({2018: deaths}),
+        counties=counties_of(*row, 56001, 56002),
+        county_borders=[*pairwise(row), (1499, 56001), (1000, 56002)],
+    )
+    regions = {found.fips: found[2:] for found in publishable_regions(spark, data).collect()}
+    assert regions[1499] == (1000, 499, 500, 10)
+    assert regions[1500] == (1998, 498, 500, 10)
+    assert regions[56002] == (None, None, None, None)

@@ -26,13 +26,13 @@ def running_totals(
     `order` is a number that only few rows of a group share; neither it nor a key may be null.
     `rows` is read more than once, so it should be a stored table.
     """
-    sliced, slices = _slice_large_groups(rows, keys, order)
+    sliced, slices, totals = _slice_large_groups(rows, keys, order, amounts)
     within = Window.partitionBy(*keys, *slices)
     so_far = within.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = {name: F.sum(name).over(so_far) for name in amounts}
     whole = {name: F.sum(name).over(within) for name in amounts}
     if slices:
-        offsets = _slice_offsets(sliced, keys, slices, amounts)
+        offsets = _slice_offsets(totals, keys, slices, amounts)
         sliced = lookup_join(sliced, offsets, [*keys, *slices], "left")
         for name in amounts:
             running[name] += F.coalesce(f"_before_{name}", F.lit(0))
@@ -79,40 +79,39 @@ def approx_percentiles(
 
 
 def _slice_large_groups(
-    rows: DataFrame, keys: list[str], order: str
-) -> tuple[DataFrame, list[str]]:
-    """Add columns that cut groups into equally wide slices, again and again, until all are small.
+    rows: DataFrame, keys: list[str], order: str, amounts: Sequence[str]
+) -> tuple[DataFrame, list[str], DataFrame]:
+    """Cut large groups into equally wide slices, and large slices again, until all are small.
 
-    A slice number is 0 where nothing had to be cut.
+    Returns the rows with a slice number per level, which is 0 where nothing had to be cut; the
+    names of those columns; and the total amounts of each slice of a large group.
     """
     position = F.col(order).cast("double")
+    extent = {"_rows": F.count("*"), "_low": F.min(position), "_high": F.max(position)}
+    is_large = f"_rows > {SLICE_ROWS} AND _low < _high"
+    cuts = F.least(F.ceil(2 * F.col("_rows") / SLICE_ROWS), F.lit(MAX_CUTS_PER_PASS))
+    number = F.coalesce(F.width_bucket(position, "_low", "_high", cuts), F.lit(0))
+
     slices = []
-    while True:
-        extents = rows.groupBy(*keys, *slices).agg(
-            *named(_rows=F.count("*"), _low=F.min(position), _high=F.max(position))
-        )
-        large = extents.where(f"_rows > {SLICE_ROWS} AND _low < _high")
-        if large.isEmpty():
-            return rows, slices
-        cuts = F.least(F.ceil(2 * F.col("_rows") / SLICE_ROWS), F.lit(MAX_CUTS_PER_PASS))
-        number = F.coalesce(F.width_bucket(position, "_low", "_high", cuts), F.lit(0))
-        joined = lookup_join(rows, materialize(large), [*keys, *slices], "left")
+    parts = materialize(rows.groupBy(keys).agg(*named(**extent)).where(is_large))
+    while not (large := parts.where(is_large).drop(*amounts)).isEmpty():
+        joined = lookup_join(rows, large, [*keys, *slices], "left")
         slices.append(f"_slice{len(slices)}")
-        rows = joined.withColumn(slices[-1], number).drop("_rows", "_low", "_high")
+        rows = joined.withColumn(slices[-1], number).drop(*extent)
+        by_slice = rows.where(F.col(slices[0]) > 0).groupBy(*keys, *slices)
+        parts = materialize(by_slice.agg(*named(**extent), *sums(*amounts)))
+    return rows, slices, parts
 
 
 def _slice_offsets(
-    sliced: DataFrame, keys: list[str], slices: list[str], amounts: Sequence[str]
+    totals: DataFrame, keys: list[str], slices: list[str], amounts: Sequence[str]
 ) -> DataFrame:
     """Per slice of a large group, the totals of the slices before it and of the whole group."""
-    totals = sliced.where(F.col(slices[0]) > 0).groupBy(*keys, *slices).agg(*sums(*amounts))
     group = Window.partitionBy(keys)
     before = group.orderBy(slices).rowsBetween(Window.unboundedPreceding, -1)
-    return materialize(
-        totals.select(
-            *keys,
-            *slices,
-            *(F.sum(name).over(before).alias(f"_before_{name}") for name in amounts),
-            *(F.sum(name).over(group).alias(f"_whole_{name}") for name in amounts),
-        )
+    return totals.select(
+        *keys,
+        *slices,
+        *(F.sum(name).over(before).alias(f"_before_{name}") for name in amounts),
+        *(F.sum(name).over(group).alias(f"_whole_{name}") for name in amounts),
     )
