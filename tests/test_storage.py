@@ -120,6 +120,8 @@ def test_a_merge_rewrites_only_touched_shards_and_only_once(spark, tmp_path):
     table.merge(literal_rows(spark, [(2, "B")], PAIRS), replacing(["key"]), 1)
     table.merge(literal_rows(spark, [(2, "again")], PAIRS), replacing(["key"]), 1)
     assert sorted(table.read().collect()) == [(-15, "c"), (1, "a"), (2, "B")]
+    with pytest.raises(ValueError, match="ahead of batch 0"):
+        table.merge(literal_rows(spark, [(2, "restarted")], PAIRS), replacing(["key"]), 0)
 
     (replaced,) = before - set(read_versioned(spark, str(tmp_path)).inputFiles())
     assert superseded_folders(spark, str(tmp_path)) == [str(Path.from_uri(replaced).parent)]

@@ -75,12 +75,14 @@ class VersionedTable:
     def merge(self, changes: DataFrame, combine: Combine, batch_id: int | None = None) -> None:
         """Replace the touched shards with `combine(their stored rows, changes)`.
 
-        A `batch_id` that is not above the last one merged is skipped, which makes it safe for a
-        stream to deliver a batch again. `changes` is read more than once.
+        A `batch_id` equal to the last one merged is skipped, which makes it safe for a stream to
+        deliver that batch again. `changes` is read more than once.
         """
         current = self._current
-        if batch_id is not None and batch_id <= current.batch_id:
+        if batch_id == current.batch_id:
             return
+        if batch_id is not None and batch_id < current.batch_id:
+            raise ValueError(f"{self._root} is ahead of batch {batch_id}; was a checkpoint lost?")
         touched = self._touched(changes)
         folder = f"data/{uuid4().hex}"
         merged = combine(self._read(touched), changes)
@@ -117,3 +119,8 @@ def superseded_folders(spark: SparkSession, path: str) -> list[str]:
 def replacing(keys: list[str]) -> Combine:
     """Combine by letting each changed row take the place of the stored row with its keys."""
     return lambda stored, changes: stored.join(changes, keys, "left_anti").unionByName(changes)
+
+
+def folding(keys: list[str], totals: list[Column]) -> Combine:
+    """Combine by aggregates that apply to their own results as well, such as sums and extremes."""
+    return lambda stored, changes: stored.unionByName(changes).groupBy(keys).agg(*totals)

@@ -15,9 +15,14 @@ from vitalgrid.operators.notices import (
     keep_current,
 )
 from vitalgrid.sources.tables import Data, Tables
-from vitalgrid.sources.versioned import VersionedTable
+from vitalgrid.sources.versioned import VersionedTable, folding
 from vitalgrid.sources.workspace import materialized
-from vitalgrid.streaming.running import keep_aggregate_stored, run_stream
+from vitalgrid.streaming.running import (
+    first_sightings,
+    keep_aggregate_stored,
+    keep_summary_stored,
+    run_stream,
+)
 
 LATE_AFTER = "INTERVAL 28 DAYS"
 BURST_GAP = "INTERVAL 72 HOURS"
@@ -42,11 +47,12 @@ class ProvisionalCounts:
         The counts go first. If the stream stops between the two merges, the repeated batch finds
         the counts done and the ledger as it was.
         """
+        add_up = folding(CELL, sums(*_COUNTS))
         with materialized(batch, self._spark) as entries:
             before = self._ledger.read_touched(entries).join(entries, "certificate_id", "left_semi")
             taken_back = before.withColumns({name: -F.col(name) for name in _COUNTS})
-            changes = _add_up(keep_current(before, entries), taken_back).where("fips IS NOT NULL")
-            self._counts.merge(changes, _add_up, batch_id)
+            changes = add_up(keep_current(before, entries), taken_back).where("fips IS NOT NULL")
+            self._counts.merge(changes, add_up, batch_id)
             self._ledger.merge(entries, keep_current, batch_id)
 
     def read(self) -> DataFrame:
@@ -80,27 +86,26 @@ def stream_weekly_notice_volume(
     """Keep count of distinct notices per state and week of death, by kind and lateness."""
     states = Tables(notices.sparkSession, data).states
     stated = notices.withColumn("state_abbr", FIELDS["state_abbr"].cut(F.col("line")))
-    keys = ["state_abbr", "week_start"]
-    volume = (
-        lookup_join(stated.where("died_at IS NOT NULL"), states, ["state_abbr"], "left")
-        .selectExpr(
-            "notice_id",
-            "kind",
-            "if(state_fips IS NULL, 'unknown', state_abbr) AS state_abbr",
-            "trunc(date(died_at), 'week') AS week_start",
-            f"received_at - died_at > {LATE_AFTER} AS is_late",
-        )
-        .dropDuplicates(["notice_id"])
-        .groupBy(keys)
-        .agg(
-            F.count("*").alias("notices"),
-            F.expr("count_if(kind = 'report') AS reports"),
-            F.expr("count_if(kind = 'amend') AS amendments"),
-            F.expr("count_if(kind = 'void') AS voids"),
-            F.count_if("is_late").alias("late_notices"),
-        )
+    counts = {
+        "notices": "true",
+        "reports": "kind = 'report'",
+        "amendments": "kind = 'amend'",
+        "voids": "kind = 'void'",
+        "late_notices": "is_late",
+    }
+    dated = lookup_join(stated.where("died_at IS NOT NULL"), states, ["state_abbr"], "left")
+    described = dated.selectExpr(
+        "notice_id",
+        "kind",
+        "if(state_fips IS NULL, 'unknown', state_abbr) AS state_abbr",
+        "trunc(date(died_at), 'week') AS week_start",
+        f"received_at - died_at > {LATE_AFTER} AS is_late",
     )
-    return keep_aggregate_stored(volume, keys, F.year("week_start"), out_dir, poll_seconds)
+    keys = ["state_abbr", "week_start"]
+    ones = (F.expr(test).cast("long").alias(name) for name, test in counts.items())
+    new = first_sightings(described).select(*keys, *ones)
+    shard = F.year("week_start")
+    return keep_summary_stored(new, keys, sums(*counts), shard, out_dir, poll_seconds)
 
 
 def stream_overdose_bursts(
@@ -113,16 +118,14 @@ def stream_overdose_bursts(
     than a row per day.
     """
     tables = Tables(notices.sparkSession, data)
-    days = (
-        describe_notices(notices, tables.states, tables.counties)
-        .where(F.col("reports") & tables.codebook.is_overdose())
-        .select("certificate_id", "fips", "died_at")
-        .dropDuplicates()
-        .groupBy("fips", F.col("died_at").cast("date").alias("day"))
-        .agg(*named(first_at=F.min("died_at"), last_at=F.max("died_at"), events=F.count("*")))
+    described = describe_notices(notices, tables.states, tables.counties)
+    overdoses = described.where(F.col("reports") & tables.codebook.is_overdose())
+    events = first_sightings(overdoses.select("certificate_id", "fips", "died_at")).selectExpr(
+        "fips", "date(died_at) AS day", "died_at AS first_at", "died_at AS last_at", "1L AS events"
     )
-    keys = ["fips", "day"]
-    return bursts_of(keep_aggregate_stored(days, keys, F.year("day"), out_dir, poll_seconds))
+    totals = named(first_at=F.min("first_at"), last_at=F.max("last_at"), events=F.sum("events"))
+    keys, shard = ["fips", "day"], F.year("day")
+    return bursts_of(keep_summary_stored(events, keys, totals, shard, out_dir, poll_seconds))
 
 
 def bursts_of(stored: DataFrame) -> DataFrame:
@@ -169,7 +172,3 @@ def waits_of(stored: DataFrame) -> DataFrame:
         F.col("first_at").cast("date").alias("first_received_on"),
         seconds_between(F.col("first_at"), F.col("confirming.received_at")).alias("wait_seconds"),
     )
-
-
-def _add_up(counts: DataFrame, more: DataFrame) -> DataFrame:
-    return counts.unionByName(more).groupBy(CELL).agg(*sums(*_COUNTS))

@@ -1,10 +1,11 @@
 """Start streams so that they can be stopped at any moment and resumed."""
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from vitalgrid.session import unless_set
-from vitalgrid.sources.versioned import VersionedTable, replacing
+from vitalgrid.sources.versioned import Combine, VersionedTable, folding, replacing
 from vitalgrid.sources.workspace import materialized
 
 # State never expires, so it must not have to fit in the executors' heaps.
@@ -29,6 +30,17 @@ def run_stream(writer: DataStreamWriter, out_dir: str, poll_seconds: int | None)
         query.stop()
 
 
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the batch in which it first occurs.
+
+    Unlike `dropDuplicates`, an aggregate thins out copies before the shuffle, so a row that is
+    repeated without end does not pile up in one task. A batch keeps its time when it is rerun.
+    """
+    stamped = rows.withColumn("_batch_time", F.current_timestamp())
+    is_new = F.expr("min(_batch_time) = max(_batch_time) AS _is_new")
+    return stamped.groupBy(rows.columns).agg(is_new).where("_is_new").drop("_is_new")
+
+
 def keep_aggregate_stored(
     aggregate: DataFrame, keys: list[str], shard: Column, out_dir: str, poll_seconds: int | None
 ) -> DataFrame:
@@ -36,14 +48,31 @@ def keep_aggregate_stored(
 
     Each batch emits only the groups that it changed, and only their shards are rewritten.
     """
-    spark = aggregate.sparkSession
-    table = VersionedTable(spark, f"{out_dir}/table", aggregate.schema.toDDL(), shard)
+    return _keep_stored(aggregate, replacing(keys), shard, out_dir, poll_seconds)
+
+
+def keep_summary_stored(
+    rows: DataFrame,
+    keys: list[str],
+    totals: list[Column],
+    shard: Column,
+    out_dir: str,
+    poll_seconds: int | None,
+) -> DataFrame:
+    """Fold each batch of `rows` into a stored table with the same columns, and return it."""
+    return _keep_stored(rows, folding(keys, totals), shard, out_dir, poll_seconds)
+
+
+def _keep_stored(
+    rows: DataFrame, combine: Combine, shard: Column, out_dir: str, poll_seconds: int | None
+) -> DataFrame:
+    spark = rows.sparkSession
+    table = VersionedTable(spark, f"{out_dir}/table", rows.schema.toDDL(), shard)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with materialized(batch, spark) as changed:
-            table.merge(changed, replacing(keys), batch_id)
+        with materialized(batch, spark) as changes:
+            table.merge(changes, combine, batch_id)
 
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(store)
     with unless_set(spark, _STATE_ON_DISK):
-        run_stream(writer, out_dir, poll_seconds)
+        run_stream(rows.writeStream.outputMode("update").foreachBatch(store), out_dir, poll_seconds)
     return table.read()
