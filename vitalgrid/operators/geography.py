@@ -38,9 +38,8 @@ def attach_state(counties: DataFrame, states: DataFrame) -> DataFrame:
 
 def neighbor_pairs(borders: DataFrame, counties: DataFrame) -> DataFrame:
     """Each pair of different listed counties that touch, once in either direction."""
-    directed = borders.where("fips != neighbor_fips").selectExpr(
-        "stack(2, fips, neighbor_fips, neighbor_fips, fips) AS (fips, neighbor)"
-    )
+    both_ways = "stack(2, fips, neighbor_fips, neighbor_fips, fips) AS (fips, neighbor)"
+    pairs = borders.where("fips != neighbor_fips").selectExpr(both_ways).distinct()
     for end in ("neighbor", "fips"):
-        directed = directed.join(counties.select(F.col("fips").alias(end)), end, "left_semi")
-    return directed.distinct()
+        pairs = lookup_join(pairs, counties.select(F.col("fips").alias(end)), [end], "left_semi")
+    return pairs

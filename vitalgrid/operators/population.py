@@ -71,7 +71,7 @@ def interpolate_population(wanted: DataFrame, known: DataFrame) -> DataFrame:
 def known_groups(strata: DataFrame) -> DataFrame:
     """The rows of population_strata with a known sex and race group, once each."""
     known = strata.where(F.col("sex").isin(*SEX_LABELS) & F.col("race_group").isin(*RACE_GROUPS))
-    return known.repartition(*GROUP).distinct()
+    return known.dropDuplicates(GROUP)
 
 
 def explode_strata(groups: DataFrame) -> DataFrame:

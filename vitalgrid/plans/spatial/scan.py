@@ -153,13 +153,17 @@ def _strongest_disjoint(cells: DataFrame) -> DataFrame:
     picked = cells.limit(0)
     while not cells.isEmpty():
         beaten = with_totals(cells, cell, best=F.max(strength)).where(F.col("best") != strength)
-        winners = materialize(cells.join(beaten.select(CANDIDATE), CANDIDATE, "left_anti"))
+        winners = _without_candidates(cells, beaten)
         picked = picked.unionByName(winners)
-        overlapping = cells.join(winners.select(cell), cell, "left_semi").select(CANDIDATE)
-        cells = materialize(cells.join(overlapping, CANDIDATE, "left_anti"))
+        cells = _without_candidates(cells, cells.join(winners.select(cell), cell, "left_semi"))
     return picked
 
 
+def _without_candidates(cells: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The cells of those candidates that have no cell in `unwanted`."""
+    return materialize(cells.join(unwanted.select(CANDIDATE).distinct(), CANDIDATE, "left_anti"))
+
+
 def _describe_clusters(cells: DataFrame, neighbors: DataFrame) -> DataFrame:
     """A row per cluster and county. A cluster's id is the smallest panel key among its cells."""
     first_cell = F.min("fips") * 1_000_000 + yearmonth_of(F.min("month"))

@@ -49,7 +49,8 @@ class ProvisionalCounts:
         """
         add_up = folding(CELL, sums(*_COUNTS))
         with materialized(batch, self._spark) as entries:
-            before = self._ledger.read_touched(entries).join(entries, "certificate_id", "left_semi")
+            ids = entries.select("certificate_id").distinct()
+            before = self._ledger.read_touched(entries).join(ids, "certificate_id", "left_semi")
             taken_back = before.withColumns({name: -F.col(name) for name in _COUNTS})
             changes = add_up(keep_current(before, entries), taken_back).where("fips IS NOT NULL")
             self._counts.merge(changes, add_up, batch_id)
