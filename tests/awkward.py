@@ -175,9 +175,8 @@ def _strata(chance: random.Random) -> list[tuple]:
     for key in product((1001, 1003, 1009, 56045, 56000, 4242), range(2004, 2013), "MFU", groups):
         bands = chance.choice([11, 11, 11, 7, 13])
         persons = [chance.choice([None, 0, -1, *range(500, 520)]) for _ in range(bands)]
-        rows += [
-            (*key, None if chance.random() < 0.05 else persons)
-        ] * chance.choice([0, 1, 1, 1, 2])
+        by_age = None if chance.random() < 0.05 else persons
+        rows += [(*key, by_age)] * chance.choice([0, 1, 1, 1, 2])
     return rows
 
 

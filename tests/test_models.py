@@ -70,9 +70,8 @@ def test_education_on_held_out_months(spark, sample):
     assert np.allclose(rows[CHANCES].sum(axis=1), 1) and (rows[CHANCES] >= 0).all(axis=None)
 
     test = rows[rows.role == "test"]
-    shares = pd.Series(
-        [r["level"] for r in adults if r["role"] == "train"]
-    ).value_counts(normalize=True)
+    training_levels = pd.Series([row["level"] for row in adults if row["role"] == "train"])
+    shares = training_levels.value_counts(normalize=True)
     given = [getattr(row, row.education.replace("edu_", "p_")) for row in test.itertuples()]
     assert -np.log(given).mean() <= 0.98 * -np.log(test.education.map(shares)).mean()
 
@@ -84,9 +83,8 @@ def test_regression_equals_a_fit_on_the_single_strata(spark, awkward):
 
     labels = strata.age.map(dict(enumerate(AGE_BANDS, start=1)))
     design = pd.get_dummies(strata.race_group).join(pd.get_dummies(labels))
-    design = design.assign(
-        intercept=1, year=strata.year - 2012, male=strata.sex == "M"
-    )[found.index]
+    design = design.assign(intercept=1, year=strata.year - 2012, male=strata.sex == "M")
+    design = design[found.index]
     indicators = design.drop(columns="year")
     assert list(found.deaths.drop("year")) == list(indicators.mul(strata.deaths, axis=0).sum())
 
@@ -148,9 +146,16 @@ def test_the_forecast_beats_last_years_counts(spark, request, size):
             lag(deaths) OVER (PARTITION BY fips, month ORDER BY year) AS naive
         FROM monthly QUALIFY year = max(year) OVER () ORDER BY ALL"""
     assert rows.drop(columns="forecast").to_dict("records") == ask(data, statement)
-    assert ((rows.forecast - rows.actual) ** 2).sum() <= 0.9 * (
-        (rows.naive - rows.actual) ** 2
-    ).sum()
+    errors = (rows[["forecast", "naive"]].sub(rows.actual, axis=0) ** 2).sum()
+    assert errors.forecast <= 0.9 * errors.naive
+
+
+def test_the_forecast_stays_sane_across_any_gap(spark, tmp_path):
+    lines = {1000: [line()], 2005: [line()] * 100, 2006: [line()] * 200, 9999: [line()]}
+    rows = frame(
+        monthly_death_forecast(spark, write_tables(tmp_path, death_lines=yearly_files(lines)))
+    )
+    assert 150 < rows.forecast.sum() < 400
 
 
 def test_the_forecast_does_not_see_its_target_year(spark, awkward, tmp_path):

@@ -54,9 +54,8 @@ def test_running_totals_of_a_hot_group_with_outlying_ids(spark, monkeypatch):
         for key, ids in groups.items()
         for id_, running in zip(ids, accumulate(i % 7 for i in ids), strict=True)
     ]
-    assert sorted(
-        ordering.running_totals(table, ["key"], "id", ["n"]).collect()
-    ) == sorted(expected)
+    totals = ordering.running_totals(table, ["key"], "id", ["n"])
+    assert sorted(totals.collect()) == sorted(expected)
 
     sliced, slices, _ = ordering._slice_large_groups(table, ["key"], "id", ["n"])
     assert sliced.groupBy("key", *slices).count().agg(F.max("count")).first()[0] <= 20

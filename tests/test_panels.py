@@ -5,6 +5,7 @@ import csv
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from tests.building import CAUSE_LISTS, line, write_tables, yearly_files
 from tests.comparing import files_below
@@ -175,6 +176,15 @@ def test_a_run_over_one_year_replaces_only_that_year(spark, golden, tmp_path):
     assert untouched and files_below(out / "yearly" / "panel_year=2005") == untouched
 
 
+def test_years_of_different_panels_are_not_appended(spark, golden, tmp_path):
+    county_month.benzo_population_panel(spark, golden, str(tmp_path))
+    before = (tmp_path / "combined.csv").read_bytes()
+    same_width = build_panel(Study(spark, golden).in_years([2018]), PanelSpec("opioid"))
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        county_month.publish_panel(same_width, str(tmp_path))
+    assert (tmp_path / "combined.csv").read_bytes() == before
+
+
 def test_any_code_list_makes_a_panel(spark, raw):
     panel = build_panel(Study(spark, locations(raw, heroin="heroin.csv")), PanelSpec("heroin"))
     counted = panel.where("heroin_death > 0").select("fips_bymonth", "heroin_death")

@@ -40,12 +40,9 @@ def test_the_sample_has_the_right_sizes_and_no_bias(spark, data):
     sizes = Counter((row["state_code"], row["year"]) for row in deaths.values())
     rows = stratified_review_sample(spark, data).collect()
     assert sorted((*row[:3], *row[4:]) for row in rows) == sorted(
-        (
-            *key,
-            draw + 1,
-            size,
-            size / min(size, 25),
-        ) for key, size in sizes.items() for draw in range(min(size, 25))
+        (*key, draw + 1, size, size / min(size, 25))
+        for key, size in sizes.items()
+        for draw in range(min(size, 25))
     )
     assert len({row.line_id for row in rows}) == len(rows)
     assert all(tuple(deaths[row.line_id].values())[1:3] == row[:2] for row in rows)

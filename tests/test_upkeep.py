@@ -9,6 +9,7 @@ import pytest
 from tests.building import line, write_tables, yearly_files
 from tests.comparing import files_below
 from vitalgrid.plans.panels import archive, upkeep
+from vitalgrid.plans.quality.losses import quarantine_dropped_records
 from vitalgrid.plans.study import Study
 from vitalgrid.sources.tables import Locations
 
@@ -80,6 +81,14 @@ def test_a_restart_redoes_only_the_unfinished_years(spark, tmp_path, monkeypatch
     assert files_below(out / "cells" / "year=2005") == finished
 
 
+def test_a_repaired_record_leaves_the_quarantine(spark, tmp_path):
+    for month, reasons in ((13, ["bad_month"]), (12, [])):
+        lines = yearly_files({2005: [line(month=month)]})
+        data = write_tables(tmp_path / str(month), death_lines=lines)
+        rejected = quarantine_dropped_records(spark, data, str(tmp_path / "out"))
+        assert [row.reason for row in rejected.collect()] == reasons
+
+
 def test_merging_counted_years_again_changes_nothing(spark, awkward, tmp_path):
     study = Study(spark, awkward)
     archived = archive.store_archived_series(study, str(tmp_path))

@@ -70,11 +70,11 @@ def fit_poisson(
         if np.linalg.cond(information / np.outer(scales, scales)) > _MAX_CONDITION:
             return None
         step = np.linalg.solve(information, design.T @ (deaths - fitted))
-        if np.abs(step).max() < TOLERANCE:
+        if np.abs(design @ step).max() < TOLERANCE:
             errors = np.sqrt(np.diag(np.linalg.inv(information)))
             return list(zip(np.exp(coefficients + step).tolist(), errors.tolist(), strict=True))
         so_far = log_likelihood(coefficients)
-        while np.abs(step).max() > 0.01 and log_likelihood(coefficients + step) < so_far:
+        while np.abs(design @ step).max() > 0.01 and log_likelihood(coefficients + step) < so_far:
             step /= 2
         coefficients += step
     return None

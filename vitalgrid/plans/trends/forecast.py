@@ -13,6 +13,9 @@ from vitalgrid.sources.workspace import materialize
 # Each year counts this much of the one after it.
 DISCOUNT = 0.6
 
+# Older years have no weight to speak of, and are taken to be this old so that nothing overflows.
+_FORGOTTEN_AFTER = 100
+
 # How far yearly growth is believed to stray: the nation's from none, a state's from the nation's.
 NATIONAL_GROWTH_DEVIATION = 0.15
 STATE_GROWTH_DEVIATION = 0.06
@@ -27,7 +30,8 @@ _FORECAST = "fips bigint, year int, month int, actual bigint, naive bigint, fore
 def monthly_death_forecast(spark: SparkSession, data: Data) -> DataFrame:
     """Forecast the latest data year from the earlier ones, beside what happened and a naive guess.
 
-    The naive guess is the same month of the data year before.
+    The naive guess is the same month of the data year before. Trends are carried forward by one
+    year only, even across a gap in the data.
     """
     study = Study(spark, data)
     if len(study.years) < 2:
@@ -37,8 +41,9 @@ def monthly_death_forecast(spark: SparkSession, data: Data) -> DataFrame:
     yearly = materialize(count_by_month(study.opioid_deaths(), spine, COUNTY_YEAR))
 
     year = F.col("year")
+    years_back = F.least(previous - year, F.lit(_FORGOTTEN_AFTER))
     history = yearly.where(year < target).withColumns(
-        {"deaths": yearly_total(), "t": year - target, "weight": DISCOUNT ** (previous - year)}
+        {"deaths": yearly_total(), "t": -1 - years_back, "weight": DISCOUNT**years_back}
     )
     last_year = yearly.where(year == previous).selectExpr("fips", "by_month AS naive")
     month = F.col("month")
