@@ -121,13 +121,20 @@ def _protect(small: np.ndarray, moves: _Moves, price: np.ndarray) -> np.ndarray:
 def _on_loops(hidden: np.ndarray, moves: _Moves) -> np.ndarray:
     """The hidden cells on a loop: their row leads between two columns, and other rows lead back."""
     width = hidden.shape[1]
-    leads = (hidden & moves.into_row)[:, :, None] & (hidden & moves.out_of_row)[:, None, :]
-    leads &= ~np.eye(width, dtype=bool)
-    elsewhere = (leads.sum(axis=0) > leads).astype(np.float32)
+    apart = 1 - np.eye(width)
+    enters, leaves = ((hidden & allowed).astype(float) for allowed in moves)
+    leads = enters.T @ leaves * apart
+
+    # Most rows can be done without and share graph 0. A sole lead gets a graph that lacks it.
+    is_sole = (enters @ (leads == 1) * leaves).any(axis=1)
+    own = enters[is_sole, :, None] * leaves[is_sole, None, :] * apart
+    graphs = np.concatenate([leads[None], leads - own])
     for _ in range(width.bit_length()):
-        elsewhere = np.minimum(elsewhere + elsewhere @ elsewhere, 1)
-    loops = leads & (elsewhere.transpose(0, 2, 1) > 0)
-    return loops.any(axis=1) | loops.any(axis=2)
+        graphs = np.minimum(graphs + graphs @ graphs, 1)
+    way_back = (graphs * apart)[np.cumsum(is_sole) * is_sole]
+    as_entry = enters * np.einsum("rb,rba->ra", leaves, way_back)
+    as_exit = leaves * np.einsum("ra,rba->rb", enters, way_back)
+    return as_entry + as_exit > 0
 
 
 def _cheapest_loop(cell: tuple[int, int], costs: _Moves) -> tuple[float, list[tuple[int, int]]]:
@@ -136,11 +143,13 @@ def _cheapest_loop(cell: tuple[int, int], costs: _Moves) -> tuple[float, list[tu
     into_row = costs.into_row.copy()
     into_row[cell] = np.inf
     to_column = np.full(into_row.shape[1], np.inf)
-    for _ in range(len(to_column) + 1):
-        to_column[column] = costs.out_of_row[cell]
+    to_column[column] = costs.out_of_row[cell]
+    while True:
         entries = to_column + into_row
         exits = entries.min(axis=1, keepdims=True) + costs.out_of_row
-        to_column = exits.min(axis=0)
+        if (exits >= to_column).all():
+            break
+        to_column = np.minimum(to_column, exits.min(axis=0))
     total, loop = entries[row].min(), []
     while np.isfinite(total):
         came_from = entries[row].argmin()
