@@ -1,7 +1,7 @@
 """Shorthands for building lists of columns and constants."""
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +26,11 @@ def any_of(conditions: Sequence[Column]) -> Column:
     return any_of(conditions[:half]) | any_of(conditions[half:])
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with `value` computed once per row, even if `use` reads it inside a lambda."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
 def literal_array(values: Sequence, kind: str) -> Column:
     """A constant array, handed to Spark in one piece instead of one call per element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{kind}>")

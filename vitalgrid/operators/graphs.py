@@ -1,10 +1,9 @@
 """Graph problems as repeated joins. The number of passes grows with the logarithm of a path."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalgrid.operators.joins import with_totals
-from vitalgrid.sources.workspace import materialize
+from vitalgrid.sources.workspace import iterate, materialize
 
 
 def follow_chains(links: DataFrame, goals: DataFrame) -> DataFrame:
@@ -41,30 +40,37 @@ def connected_components(edges: DataFrame, keys: list[str]) -> DataFrame:
     "Connected Components in MapReduce and Beyond" (2014), which never add to the number of edges.
     """
     downward = edges.where("node != other").selectExpr(
-        *keys, "greatest(node, other) AS high", "least(node, other) AS low"
+        *keys, "greatest(node, other) AS high", "least(node, other) AS low", "true AS moved"
     )
-    forest = materialize(downward.distinct())
-    while not _all_stars(forest, keys):
-        forest = materialize(_small_star(_large_star(forest, keys), keys))
-    return forest.selectExpr(*keys, "high AS node", "low AS root")
+    stars = iterate(
+        _distinct_with_lowest(downward, keys),
+        step=lambda forest: _small_star(_large_star(forest, keys), keys),
+        is_done=lambda forest: forest.where("moved").isEmpty(),
+    )
+    return stars.selectExpr(*keys, "high AS node", "low AS root")
 
 
 def _large_star(edges: DataFrame, keys: list[str]) -> DataFrame:
-    """Move each edge from its lower end to that end's smallest neighbor, if this is lower still."""
-    lowest = edges.groupBy(*keys, "high").agg(F.min("low")).toDF(*keys, "low", "lowest")
-    moved = edges.join(lowest, [*keys, "low"], "left")
-    return moved.selectExpr(*keys, "high", "coalesce(lowest, low) AS low")
+    """Move each edge from its lower end to that end's smallest neighbor, if this is lower still.
+
+    Both sides of the join are plain scans, so adaptive execution can split the edges of a hub.
+    """
+    below = edges.where("low = lowest").selectExpr(*keys, "high AS low", "lowest AS below")
+    return edges.join(below, [*keys, "low"], "left").selectExpr(
+        *keys, "high", "coalesce(below, low) AS low", "below IS NOT NULL OR low > lowest AS moved"
+    )
 
 
 def _small_star(edges: DataFrame, keys: list[str]) -> DataFrame:
     """Connect each node and all its lower neighbors to the smallest of them."""
-    with_lowest = with_totals(edges, [*keys, "high"], lowest=F.min("low"))
-    moved = with_lowest.selectExpr(*keys, "if(low = lowest, high, low) AS high", "lowest AS low")
-    return moved.distinct()
+    rewired = _distinct_with_lowest(edges, keys).selectExpr(
+        *keys, "if(low = lowest, high, low) AS high", "lowest AS low", "moved"
+    )
+    return _distinct_with_lowest(rewired, keys)
 
 
-def _all_stars(edges: DataFrame, keys: list[str]) -> bool:
-    """True once no node that points to a lower one has any further edge."""
-    ends = edges.selectExpr(*keys, "stack(2, high, true, low, false) AS (node, points)")
-    nodes = ends.groupBy(*keys, "node").agg(F.expr("bool_or(points) AND count(*) > 1 AS unsettled"))
-    return nodes.where("unsettled").isEmpty()
+def _distinct_with_lowest(edges: DataFrame, keys: list[str]) -> DataFrame:
+    """Each edge once, with the smallest neighbor of its higher end. One shuffle serves both."""
+    together = edges.repartition(*keys, "high")
+    distinct = together.groupBy(*keys, "high", "low").agg(F.bool_or("moved").alias("moved"))
+    return distinct.withColumn("lowest", F.min("low").over(Window.partitionBy(*keys, "high")))

@@ -29,6 +29,11 @@ def lookup_join(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a join's side for broadcast if its size allows. Otherwise the join shuffles as usual."""
+    return F.broadcast(lookup) if _fits_broadcast(lookup) else lookup
+
+
 def for_each(rows: DataFrame, name: str, values: Sequence, kind: str = "int") -> DataFrame:
     """Repeat every row once per value of a short list, such as the years or the months."""
     return rows.withColumn(name, F.explode(literal_array(values, kind)))

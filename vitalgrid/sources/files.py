@@ -107,22 +107,30 @@ class SharedPath:
     @contextmanager
     def temporary(self, prefix: str) -> Iterator["SharedPath"]:
         """A new folder inside this one, removed again when the block ends."""
-        folder = self._new_child(prefix)
+        folder = OwnFolder(self, prefix)
         try:
             yield folder
         finally:
-            self._fs.delete(folder._path, True)
+            folder.discard()
 
-    def scratch(self) -> "SharedPath":
-        """A new folder inside this one, removed again when the application ends."""
-        folder = self._new_child("scratch")
+    def scratch(self) -> "OwnFolder":
+        """A new folder inside this one, removed at the latest when the application ends."""
+        folder = OwnFolder(self, "scratch")
         self._fs.deleteOnExit(folder._path)
         return folder
 
-    def _new_child(self, prefix: str) -> "SharedPath":
-        return (self / f"{prefix}-{uuid4().hex}").make_folder()
-
     def _java_array(self, kind, items: Sequence):
         array = self._spark.sparkContext._gateway.new_array(kind, len(items))
         array[:] = items
         return array
+
+
+class OwnFolder(SharedPath):
+    """A folder that this run makes under a new name. No other kind of path can be removed."""
+
+    def __init__(self, parent: SharedPath, prefix: str):
+        super().__init__(parent._spark, str(parent / f"{prefix}-{uuid4().hex}"))
+        self.make_folder()
+
+    def discard(self) -> None:
+        self._fs.delete(self._path, True)

@@ -1,7 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -39,6 +39,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows, spark, SharedPath(spark, shared_folder(spark)).scratch())
 
 
+def iterate(
+    rows: DataFrame, step: Callable[[DataFrame], DataFrame], is_done: Callable[[DataFrame], bool]
+) -> DataFrame:
+    """Apply `step` until `is_done`. Each pass is stored, and frees the space of the one before."""
+    spark = rows.sparkSession
+    shared = SharedPath(spark, shared_folder(spark))
+    folder = shared.scratch()
+    rows = _store(rows, spark, folder)
+    while not is_done(rows):
+        previous, folder = folder, shared.scratch()
+        rows = _store(step(rows), spark, folder)
+        previous.discard()
+    return rows
+
+
 @contextmanager
 def materialized(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
     """As `materialize`, for the length of a block, so that an endless stream leaves nothing behind.
