@@ -2,7 +2,8 @@
 
 No group is ever gathered in one task. Each task first reduces its own rows to one per key. The
 totals are stored and joined back, and since both sides of that join come straight from a shuffle,
-adaptive execution splits the partition of a hot key.
+adaptive execution splits the partition of a hot key. The totals grow with the corpus, so they are
+never broadcast, and the plan is the same at every size.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,14 +15,20 @@ from vitalgrid.sources.workspace import materialize
 def only_repeated(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose `key` occurs more than once. `rows` is read twice."""
     repeated = materialize(rows.groupBy(key).count().where("count > 1").select(key))
-    return rows.join(repeated, key, "left_semi")
+    return rows.join(repeated.hint("merge"), key, "left_semi")
 
 
 def with_earliest(rows: DataFrame, keys: list[str], rank: Column) -> DataFrame:
     """Add `earliest`, the least `rank` among the rows with the same keys. `rows` is read twice."""
-    return rows.join(materialize(rows.groupBy(keys).agg(F.min(rank).alias("earliest"))), keys)
+    earliest = materialize(rows.groupBy(keys).agg(F.min(rank).alias("earliest")))
+    return rows.join(earliest.hint("merge"), keys)
 
 
 def later_occurrences(rows: DataFrame, keys: list[str], rank: Column) -> DataFrame:
     """The rows that rank after another with the same keys."""
     return with_earliest(rows, keys, rank).where(rank > F.col("earliest")).drop("earliest")
+
+
+def with_edits(enclosed: DataFrame, edits: DataFrame) -> DataFrame:
+    """Give each document its row of `edits`, if any. Hashing those spares sorting the texts."""
+    return enclosed.join(materialize(edits).hint("shuffle_hash"), "document", "left")
