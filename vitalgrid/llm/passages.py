@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from vitalgrid.llm import batches
 from vitalgrid.llm.documents import WORD, disclose, enclose
-from vitalgrid.llm.groups import later_occurrences, only_repeated
-from vitalgrid.sources.workspace import materialize
+from vitalgrid.llm.groups import later_occurrences, only_repeated, with_edits
+from vitalgrid.sources.workspace import materialize, materialized
 
 SEPARATORS = {"line": r"\n", "paragraph": r"\n[ \t\v\f\r]*\n"}
 
@@ -53,10 +53,9 @@ def remove_repeated_passages(
         raise ValueError(f"passage_words is too small: its stretches would have {stretch} words")
     enclosed = enclose(docs)
     cut_up = partial(_units, separator=SEPARATORS[unit], stretch=stretch)
-    units = materialize(
-        enclosed.select("document", F.inline(batches.map_texts(cut_up, F.col("text"), _UNITS)))
-    )
-    recurring = materialize(only_repeated(units, "digest"))
+    units = enclosed.select("document", F.inline(batches.map_texts(cut_up, F.col("text"), _UNITS)))
+    with materialized(units, docs.sparkSession) as stored:
+        recurring = materialize(only_repeated(stored, "digest"))
     repeats = (
         later_occurrences(recurring, ["digest", "check"], F.struct("document", "first"))
         .groupBy("document")
@@ -65,7 +64,6 @@ def remove_repeated_passages(
             F.expr("sum(beyond - first) AS words"),
         )
     )
-    enough = materialize(repeats.where(F.col("words") >= min_words).drop("words"))
 
     @F.arrow_udf(_EDIT)
     def edit(texts: pa.Array, word_ranges: pa.Array) -> pa.Array:
@@ -76,7 +74,7 @@ def remove_repeated_passages(
         return pa.array(edits, pa.struct([("text", texts.type), ("spans", pa.list_(_SPAN_TYPE))]))
 
     affected_text = F.when(F.isnotnull("repeats"), F.col("text"))
-    joined = enclosed.join(enough, "document", "left")
+    joined = with_edits(enclosed, repeats.where(F.col("words") >= min_words).drop("words"))
     return disclose(
         joined.withColumn("edit", edit(affected_text, "repeats")),
         text=F.coalesce("edit.text", "row.text"),
