@@ -1,7 +1,8 @@
 """Toxicity from two Kneser-Ney bigram models, one of toxic and one of ordinary texts.
 
-Each class backs off from its bigrams to its continuation counts, and from those to the continuation
-counts that both classes share. A class keeps its own count only for a word or pair that the labels
+Words are cut into a stem and a rest, so that a rare form shares the counts of its stem. Each class
+backs off from its bigrams to its continuation counts, and from those to the continuation counts
+that both classes share. A class keeps its own count only for a token or pair that the labels
 clearly tie to one side. Rare and neutral expressions fall through to the shared counts, where they
 are equally likely under both models, so that topic, language and chance do not sway the score.
 """
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from vitalgrid.functions.columns import named
 from vitalgrid.llm import batches
 from vitalgrid.llm.documents import text_or_empty
+from vitalgrid.llm.groups import later_occurrences
 from vitalgrid.sources.workspace import materialize
 
 CLASSES = ("ordinary", "toxic")
@@ -28,7 +30,10 @@ CLASSES = ("ordinary", "toxic")
 # An expression below this share of the training tokens is rare, which bounds the model's size.
 MIN_SHARE = 1e-6
 
+STEM_CHARACTERS = 5
+
 _END = 0
+_MIN_HASH_FACTORS = np.array([1, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 _PAIR_FACTOR = 0x2545F4914F6CDD1D
 _RIDGE = 0.001
 _TOKENS = "toxic boolean, previous long, word long, new_pair boolean, new_word boolean"
@@ -61,18 +66,20 @@ def train_toxicity_model(
     max_examples: int = 8000,
     discount: float = 0.75,
     min_evidence: float = 10.83,
+    min_ratio: float = 6.0,
 ) -> ToxicityModel:
     """Fit both models, and the curve that turns their difference into a probability.
 
     `labels` has doc_id and toxic, which is 0 or 1. Of each class, at most `max_examples` labelled
-    ids are drawn by hash. `min_evidence` is the G statistic, over documents, from which a class
-    keeps its own count of an expression; chance reaches the default once in a thousand times.
+    ids are drawn by hash. The classes keep their own counts of an expression if it is `min_ratio`
+    times as frequent in one of them, and if the G statistic of the texts that have it reaches
+    `min_evidence`. Chance reaches the default once in a thousand times.
 
     Labels that are null, or belong to no document, are ignored. An id with both labels is toxic.
-    Equal texts count once. Without examples of both classes, all texts get the same score.
+    Copies and near copies count once. Without examples of both classes, all scores are equal.
     """
     examples, labelled = _draw_examples(docs, labels, max_examples)
-    models = _fit_kneser_ney(examples, discount, min_evidence)
+    models = _kneser_ney(*_count(examples, min_evidence, min_ratio), discount)
     scored = examples.select("toxic", _log_likelihoods(models).alias("mean"))
     margins = scored.selectExpr("int(toxic) AS toxic", "mean.toxic - mean.ordinary AS margin")
     in_order = margins.toArrow().sort_by("margin")
@@ -82,9 +89,9 @@ def train_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """For each row of `docs`: doc_id, `score` from 0 to 1, and both log likelihoods per token.
 
-    The tokens are the words, in lower case and without outer punctuation, and one end. So a null
-    or empty text has a score too. Ids are only passed on, so they may be null or repeat. Other
-    columns are ignored.
+    The tokens are the stems and rests of the words, in lower case and without outer punctuation,
+    and one end. So a null or empty text has a score too. Ids are only passed on, so they may be
+    null or repeat. Other columns are ignored.
     """
     scored = docs.select("doc_id", _log_likelihoods(model.models).alias("mean"))
     toxic, ordinary = F.col("mean.toxic"), F.col("mean.ordinary")
@@ -103,15 +110,34 @@ def _draw_examples(docs: DataFrame, labels: DataFrame, most: int) -> tuple[DataF
     )
     texts = docs.select("doc_id", text_or_empty().alias("text"))
     drawn = texts.join(F.broadcast(ordinary.union(toxic)), "doc_id")
-    return materialize(drawn.select("toxic", "text").distinct()), _class_sizes(verdicts)
+    return _without_copies(drawn.select("toxic", "text")), _class_sizes(verdicts)
+
+
+def _without_copies(examples: DataFrame) -> DataFrame:
+    """Of a class's texts that share a least shingle hash, keep one.
+
+    Otherwise every word of a much-copied text would look typical of its class.
+    """
+
+    def min_hashes(texts: pa.Array) -> pa.Array:
+        by_text = batches.runs(*batches.shingle_hashes(texts, 5))
+        least = (np.outer(_MIN_HASH_FACTORS, own).min(axis=1, initial=2**63) for own in by_text)
+        return pa.array((each.view(np.int64) for each in least), pa.list_(pa.int64()))
+
+    keys = batches.map_texts(min_hashes, F.col("text"), "array<long>")
+    keyed = materialize(examples.distinct().withColumns({"keys": keys, "id": F.xxhash64("text")}))
+    entries = keyed.select("toxic", "id", F.explode("keys").alias("key"))
+    copies = later_occurrences(entries, ["toxic", "key"], F.col("id"))
+    return keyed.join(F.broadcast(copies), ["toxic", "id"], "left_anti").select("toxic", "text")
 
 
 def _class_sizes(rows: DataFrame) -> np.ndarray:
     return np.array(rows.selectExpr("count_if(NOT toxic)", "count_if(toxic)").first())
 
 
-def _fit_kneser_ney(examples: DataFrame, discount: float, min_evidence: float) -> KneserNey:
-    words, pairs, shared_total, own_totals = _count(examples, min_evidence)
+def _kneser_ney(
+    words: pa.Table, pairs: pa.Table, shared_total: int, own_totals: list[int], discount: float
+) -> KneserNey:
     vocabulary = words["word"].to_numpy()
 
     def by_class(table: pa.Table, name: str) -> np.ndarray:
@@ -137,7 +163,9 @@ def _fit_kneser_ney(examples: DataFrame, discount: float, min_evidence: float) -
     return KneserNey(vocabulary, word_shares, backoffs, keys, with_unlisted(pair_shares, 0))
 
 
-def _count(examples: DataFrame, min_evidence: float) -> tuple[pa.Table, pa.Table, int, list[int]]:
+def _count(
+    examples: DataFrame, min_evidence: float, min_ratio: float
+) -> tuple[pa.Table, pa.Table, int, list[int]]:
     """The words that are not rare, the distinctive pairs, and the numbers of different pairs."""
     sides = dict(zip(CLASSES, (~F.col("toxic"), F.col("toxic")), strict=True))
     tallied = {"count": F.lit(True), "pair_texts": F.col("new_pair"), "texts": F.col("new_word")}
@@ -148,13 +176,19 @@ def _count(examples: DataFrame, min_evidence: float) -> tuple[pa.Table, pa.Table
     contexts = {f"contexts_{side}": F.count_if(F.col(f"count_{side}") > 0) for side in CLASSES}
     sums = {f"{n}_{side}": F.sum(f"{n}_{side}") for n in ("count", "texts") for side in CLASSES}
     words = pairs.groupBy("word").agg(*named(contexts=F.count("*"), **contexts, **sums))
-    count = F.col("count_ordinary") + F.col("count_toxic")
-    size, shared, *own = pairs.agg(F.sum(count), F.count("*"), *contexts.values()).first()
+    lengths = F.array(*(F.coalesce(sums[f"count_{side}"], F.lit(0)) for side in CLASSES))
+    sizes, shared, *own = pairs.agg(lengths, F.count("*"), *contexts.values()).first()
+
+    counts, texts = [F.col(f"count_{side}") for side in CLASSES], _class_sizes(examples).tolist()
+    rates = [count / max(size, 1) for count, size in zip(counts, sizes, strict=True)]
+    is_common = reduce(add, counts) >= max(2, MIN_SHARE * sum(sizes))
 
-    is_common = count >= max(2, MIN_SHARE * (size or 0))
-    evidence = partial(_g_statistic, sizes=_class_sizes(examples).tolist())
-    words = words.where(is_common).withColumn("is_distinctive", evidence("texts") >= min_evidence)
-    pairs = pairs.where(is_common & (evidence("pair_texts") >= min_evidence))
+    def is_distinctive(texts_having: str) -> Column:
+        is_lopsided = F.greatest(*rates) >= min_ratio * F.least(*rates)
+        return is_lopsided & (_g_statistic(texts_having, texts) >= min_evidence)
+
+    words = words.where(is_common).withColumn("is_distinctive", is_distinctive("texts"))
+    pairs = pairs.where(is_common & is_distinctive("pair_texts"))
     in_order = [("word", "ascending"), ("previous", "ascending")]
     return words.toArrow().sort_by("word"), pairs.toArrow().sort_by(in_order), shared, own
 
@@ -173,11 +207,19 @@ def _g_statistic(name: str, sizes: list[int]) -> Column:
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes with an end after each text, which also opens the next; and the texts' lengths."""
-    hashes, counts = batches.word_hashes(
-        texts, lambda words: pc.ascii_trim(pc.utf8_lower(words), punctuation)
-    )
-    return np.insert(hashes.view(np.int64), np.cumsum(counts), _END), counts + 1
+    """The hashes of all tokens, and how many each text has. A text's end also opens the next."""
+    words, counts = batches.split_words(texts)
+    coded = words.dictionary_encode()
+    bare = pc.ascii_trim(pc.utf8_lower(coded.dictionary), punctuation)
+    data, offsets = batches.raw_bytes(bare)
+    starts, ends = offsets[:-1], offsets[1:]
+    cuts = starts + pc.binary_length(pc.utf8_slice_codeunits(bare, 0, STEM_CHARACTERS)).to_numpy()
+    stems, rests = batches.hash_slices(data, starts, cuts), ~batches.hash_slices(data, cuts, ends)
+    word = coded.indices.to_numpy()
+    parts = 1 + (cuts < ends)[word]
+    hashes = np.stack([stems, rests], axis=1).ravel()[batches.ranges(2 * word, parts)]
+    lengths = batches.run_sums(parts, counts, np.int64)
+    return np.insert(hashes.view(np.int64), np.cumsum(lengths), _END), lengths + 1
 
 
 def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
