@@ -71,7 +71,7 @@ def train_class_model(
     classes: int = 64,
     min_share: float = 2e-5,
     smoothing: float = 0.1,
-    tolerance: float = 0.003,
+    tolerance: float = 0.01,
 ) -> ClassModel:
     """Count all of `docs`, in which A to Z are lower-cased, and cluster its words.
 

@@ -15,13 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitalgrid.functions.columns import literal_array
 from vitalgrid.sources.workspace import materialize
 
 CONTEXTS = "item long, neighbors binary, counts binary"
 
-# Frequent items are each other's neighbors, so they would keep swapping places if all moved at
-# once. So many per class are settled one after the other, before the rest moves in parallel.
-SEEDS_PER_CLASS = 8
+# Items that often stand side by side would keep swapping places if they always moved at once. So
+# after each pass, the items with the greatest gains, this many per class, are settled one by one.
+SETTLED_PER_CLASS = 8
 _TASKS_PER_MERGE = 256
 _ENTRIES_PER_BATCH = 2**20
 
@@ -75,34 +76,32 @@ def cluster(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The class of each item, and the number of bigrams from each class to each.
 
-    All items propose their best move at once. If the moves together fall short of what they
-    promise, only the better half is tried. It ends when the moves on offer promise no more than
-    `tolerance` nats per token.
+    The most frequent items are placed first. Then, in each pass, the tasks find every item's best
+    move and all are made at once. It ends when a pass gains at most `tolerance` nats per token.
     """
-    seeds = min(items, SEEDS_PER_CLASS * classes)
-    assigned = np.full(items, classes)
-    assigned[:seeds] = np.arange(seeds) % classes
-    table = _class_table(contexts, assigned, classes)
-    enough = tolerance * table.sum()
-    frequent = _unpack(contexts.where(F.col("item") < seeds).toArrow().to_batches())
-    settle(sorted(frequent, key=lambda row: row.item), assigned, table, enough)
-
-    movers, targets, _ = _proposals(contexts, assigned, table)
-    assigned[movers] = targets
-    assigned[assigned == classes] = 0
-    table = _class_table(contexts, assigned, classes)
-    while True:
-        movers, targets, gains = _proposals(contexts, assigned, table)
-        while gains[: len(movers)].sum() > enough:
-            trial = assigned.copy()
-            trial[movers] = targets[: len(movers)]
-            trial_table = _class_table(contexts, trial, classes)
-            if log_likelihood(trial_table) > log_likelihood(table) + enough / 2:
-                assigned, table = trial, trial_table
-                break
-            movers = movers[: len(movers) // 2]
-        else:
-            return assigned, table[:classes, :classes]
+    most = min(items, SETTLED_PER_CLASS * classes)
+
+    def settled(assigned: np.ndarray, restless: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        table = _class_table(contexts, assigned, classes)
+        is_wanted = F.array_contains(literal_array(restless.tolist(), "long"), F.col("item"))
+        rows = contexts.where(is_wanted).toArrow().sort_by("item").to_batches()
+        settle(list(_unpack(rows)), assigned, table, tolerance * table.sum())
+        return assigned, table
+
+    def exchanged(assigned: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        movers, targets = _proposals(contexts, assigned, table)
+        moved = assigned % classes
+        moved[movers] = targets
+        return settled(moved, movers[:most])
+
+    start = np.where(np.arange(items) < most, np.arange(items) % classes, classes)
+    best, gain = exchanged(*settled(start, np.arange(most))), np.inf
+    while gain > tolerance * best[1].sum():
+        trial = exchanged(*best)
+        gain = log_likelihood(trial[1]) - log_likelihood(best[1])
+        best = trial if gain > 0 else best
+    assigned, table = best
+    return assigned, table[:classes, :classes]
 
 
 def log_likelihood(table: np.ndarray) -> float:
@@ -152,7 +151,7 @@ def _best_move(
 
 
 def _proposals(contexts: DataFrame, assigned: np.ndarray, table: np.ndarray) -> list[np.ndarray]:
-    """The items that would move if no other did, their new classes and their gains, best first."""
+    """The items that would move if no other did, greatest gain first, and their new classes."""
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         moves = ((row.item, *_best_move(row, assigned, table)[:2]) for row in _unpack(batches))
@@ -162,12 +161,13 @@ def _proposals(contexts: DataFrame, assigned: np.ndarray, table: np.ndarray) ->
 
     moves = contexts.mapInArrow(propose, "item long, target long, gain double").toArrow()
     best_first = moves.sort_by([("gain", "descending"), ("item", "ascending")])
-    return [column.to_numpy() for column in best_first.columns]
+    return [best_first[name].to_numpy() for name in ("item", "target")]
 
 
 def _class_table(contexts: DataFrame, assigned: np.ndarray, classes: int) -> np.ndarray:
     table = np.zeros((classes + 1, classes + 1))
-    parts = contexts.mapInArrow(partial(_partial_table, assigned, len(table)), "cell long, n double")
+    tabulate = partial(_partial_table, assigned, len(table))
+    parts = contexts.mapInArrow(tabulate, "cell long, n double")
     totals = parts.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     table.flat[totals["cell"].to_numpy()] = totals["n"].to_numpy()
     return table
