@@ -2,9 +2,10 @@
 
 A configuration is a multiset of lengths that fits one sequence. The program of Gilmore and Gomory
 covers the histogram with as few configurations as it can, in fractions. It is solved approximately
-by multiplicative weights, after Garg and Könemann: every length has a price, a knapsack finds the
-most valuable configuration, and the prices of its lengths fall by a factor as they get covered.
-The work depends on the capacity, and not on the number of documents.
+by multiplicative weights. Every length has a price, and a knapsack finds the most valuable
+configuration. Prices fall by a factor as their lengths get covered, and between passes they rise by
+a factor for the lengths that were left with poor configurations. The work depends on the capacity,
+and not on the number of documents.
 """
 
 from bisect import bisect_left, insort
@@ -13,7 +14,7 @@ from collections import Counter
 import numpy as np
 
 Configuration = tuple[int, ...]
-Plan = dict[Configuration, int]
+Plan = Counter[Configuration]
 
 # One step covers at most this share of any length's pieces.
 STEP = 0.5
@@ -21,22 +22,44 @@ STEP = 0.5
 LEARNING_RATE = 0.002
 # A knapsack table is reused while it yields configurations within this share of its optimum.
 SLACK = 0.002
+# Long pieces win near ties by this share of their price, since short ones are easier to place.
+HEAD_START = 0.05
+# Between passes, a price is multiplied by this power of its length's shortfall.
+CORRECTION = 0.15
+# Passes end within this share of the lower bound, or once so many of them have gained less.
+TOLERANCE = 1e-3
+PATIENCE = 2
 
 
 def plan_sequences(histogram: np.ndarray) -> Plan:
     """How many sequences to make of each configuration, so that every piece has just one place.
 
-    `histogram[length]` counts the pieces, and its last index is the capacity.
+    `histogram[length]` counts the pieces, and its last index is the capacity. Rounding is tried on
+    all configurations and on the full ones alone, since the rest may pack better when broken up.
     """
-    left = histogram.copy()
-    plan = _round(solve_fractional(histogram), left)
-    return _best_fit(plan, left)
+    amounts = solve_fractional(histogram)
+    full = {each: amounts[each] for each in amounts if sum(each) == len(histogram) - 1}
+    return min((_best_fit(*_round(some, histogram)) for some in (amounts, full)), key=Counter.total)
 
 
-def solve_fractional(histogram: np.ndarray) -> dict[Configuration, float]:
+def solve_fractional(histogram: np.ndarray) -> Counter[Configuration]:
     """Fractions of configurations that together cover each length exactly."""
-    uncovered = histogram.astype(np.float64)
-    prices = np.where(histogram > 0, np.arange(len(histogram), dtype=np.float64), 0)
+    lengths = np.arange(len(histogram), dtype=np.float64)
+    least = histogram @ lengths / lengths[-1]
+    prices = np.where(histogram > 0, lengths, 0)
+    best = latest = _cover(histogram, prices)
+    setbacks = 0
+    while best.total() > (1 + TOLERANCE) * least + 1 and setbacks < PATIENCE:
+        prices = prices * _shortfalls(latest, prices, histogram) ** CORRECTION
+        latest = _cover(histogram, prices)
+        setbacks += latest.total() > (1 - TOLERANCE) * best.total()
+        best = min(best, latest, key=Counter.total)
+    return best
+
+
+def _cover(histogram: np.ndarray, opening_prices: np.ndarray) -> Counter[Configuration]:
+    """One pass: add the most valuable configuration, step by step, until all is covered."""
+    uncovered, prices = histogram.astype(np.float64), opening_prices.copy()
     amounts = Counter()
     while prices.any():
         best = knapsack(prices)
@@ -54,6 +77,15 @@ def solve_fractional(histogram: np.ndarray) -> dict[Configuration, float]:
     return amounts
 
 
+def _shortfalls(amounts: Counter, prices: np.ndarray, histogram: np.ndarray) -> np.ndarray:
+    """By what factor, on average, each length's configurations are worth less than a full one."""
+    totals = np.zeros(len(prices))
+    for configuration, amount in amounts.items():
+        factor = (len(prices) - 1) / prices[list(configuration)].sum()
+        np.add.at(totals, list(configuration), amount * np.log(factor))
+    return np.exp(totals / np.maximum(histogram, 1))
+
+
 def knapsack(prices: np.ndarray) -> np.ndarray:
     """For each amount of room, the highest total price of lengths that fit it."""
     best = np.zeros(len(prices))
@@ -66,11 +98,8 @@ def knapsack(prices: np.ndarray) -> np.ndarray:
 
 
 def _most_valuable(prices: np.ndarray, best: np.ndarray, histogram: np.ndarray) -> Configuration:
-    """Trace a configuration back through a knapsack table, using no piece that does not exist.
-
-    Of equally good lengths the longest is taken, since short ones are easier to place later.
-    """
-    offers = np.where(prices > 0, prices * (1 + 1e-9), -np.inf)
+    """Trace a configuration back through a knapsack table, using no piece that does not exist."""
+    offers = np.where(prices > 0, prices * (1 + HEAD_START), -np.inf)
     room, chosen = len(prices) - 1, Counter()
     while length := int(np.argmax(offers[: room + 1] + best[room::-1])):
         chosen[length] += 1
@@ -80,9 +109,9 @@ def _most_valuable(prices: np.ndarray, best: np.ndarray, histogram: np.ndarray)
     return tuple(sorted(chosen.elements(), reverse=True))
 
 
-def _round(amounts: dict[Configuration, float], left: np.ndarray) -> Plan:
-    """Round down, then round up the largest remainders while pieces are `left`, which it uses up."""
-    plan = Counter()
+def _round(amounts: dict[Configuration, float], histogram: np.ndarray) -> tuple[Plan, np.ndarray]:
+    """Round down, then up by the largest remainders while pieces last. Also returns those left."""
+    plan, left = Counter(), histogram.copy()
     whole = [(configuration, int(amount)) for configuration, amount in amounts.items()]
     by_remainder = sorted(amounts, key=lambda configuration: -(amounts[configuration] % 1))
     for configuration, wanted in whole + [(each, 1) for each in by_remainder]:
@@ -91,7 +120,7 @@ def _round(amounts: dict[Configuration, float], left: np.ndarray) -> Plan:
             plan[configuration] += taken
             for length, count in copies.items():
                 left[length] -= taken * count
-    return plan
+    return plan, left
 
 
 def _best_fit(plan: Plan, left: np.ndarray) -> Plan:
@@ -102,7 +131,8 @@ def _best_fit(plan: Plan, left: np.ndarray) -> Plan:
         pieces = int(left[length])
         while pieces:
             at = bisect_left(groups, (length,))
-            room, lengths, sequences = groups.pop(at) if at < len(groups) else (capacity, (), pieces)
+            unused = capacity, (), pieces
+            room, lengths, sequences = groups.pop(at) if at < len(groups) else unused
             each = min(room // length, pieces)
             filled = min(sequences, pieces // each)
             pieces -= filled * each
