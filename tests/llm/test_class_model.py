@@ -66,7 +66,8 @@ def test_scores_equal_a_direct_computation(spark, model):
     rows = score_documents(table(spark, documents), model).collect()
     got = sorted((str(r.doc_id), r.n_tokens, r.n_known, r.base_score, r.score) for r in rows)
     wanted = sorted((str(doc_id), *expected(text)) for doc_id, text in documents)
-    assert got == [pytest.approx(row, rel=1e-9) for row in wanted]
+    assert [row[:3] for row in got] == [row[:3] for row in wanted]
+    assert np.allclose([row[3:] for row in got], [row[3:] for row in wanted], rtol=1e-9)
     assert (model.tokens, model.vocabulary) == (len(stream), len(counts))
     assert len(model.lexicon.words) <= 150 < model.rare_words.count()
 

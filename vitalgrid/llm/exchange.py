@@ -144,7 +144,7 @@ def _best_move(
         + _growth(within, after + before + doubled)
         - _growth(within, after)
         - _growth(within, before)
-        - 2 * _growth(rest.sum(axis=1), size)
+        - 2 * _growth(rest.sum(axis=1) + before, size)
     )
     best = gains[:-1].argmax()
     return best, gains[best] - gains[current], shifted(rest, best, 1)
