@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from vitalgrid.functions.columns import literal_rows
 
-# Bounds the model's size. There is room for every possible county and cause code.
-MAX_TRAITS = 2**20
+# A fit that reaches either of these fails, rather than return a model that is cut short.
+MAX_TRAITS = 2**22
+MAX_ITERATIONS = 10_000
 
 # How far a trait is believed to move the log odds before any example is seen.
 PRIOR_DEVIATION = 0.5
 
-MAX_ITERATIONS = 25
+# The fit has converged when its loss changes by less than this share.
+TOLERANCE = 1e-6
 
 
 def traits(**values: Column) -> Column:
@@ -40,8 +42,15 @@ def fit_classifier(examples: DataFrame, classes: int) -> PipelineModel:
         regParam=1 / (PRIOR_DEVIATION**2 * rows.count()),
         standardization=False,
         maxIter=MAX_ITERATIONS,
+        tol=TOLERANCE,
     )
-    return Pipeline(stages=[indicators, regression]).fit(rows)
+    model = Pipeline(stages=[indicators, regression]).fit(rows)
+    fitted = model.stages[-1]
+    if fitted.numFeatures >= MAX_TRAITS:
+        raise ValueError(f"the deaths have {MAX_TRAITS} or more different traits")
+    if fitted.summary.totalIterations >= MAX_ITERATIONS:
+        raise RuntimeError(f"the fit has not converged after {MAX_ITERATIONS} iterations")
+    return model
 
 
 def with_probabilities(rows: DataFrame, model: PipelineModel) -> DataFrame:

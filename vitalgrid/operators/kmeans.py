@@ -46,6 +46,8 @@ def refine_clusters(points: DataFrame, start: Column, k: int, dimensions: int) -
         none_lost = len(improved) == len(clusters) == len(centers)
         if iteration and none_lost and restless <= RESTLESS_SHARE:
             break
+        if iteration == MAX_ITERATIONS - 1:
+            raise RuntimeError(f"the clusters have not settled after {MAX_ITERATIONS} iterations")
         cluster, clusters = _nearest(centers), improved
 
     in_order = sorted(clusters, key=lambda each: each.first_id)
