@@ -1,7 +1,7 @@
 """The cluster scan and the risk model, on deaths drawn from known risks."""
 
 import math
-from itertools import combinations_with_replacement, pairwise, product
+from itertools import combinations, combinations_with_replacement, pairwise, product
 
 import numpy as np
 import pytest
@@ -9,7 +9,8 @@ import pytest
 from tests.building import counties_of, line, place, write_tables, yearly_files
 from tests.comparing import ask
 from vitalgrid.plans.spatial.risk import space_time_risk_model
-from vitalgrid.plans.spatial.scan import excess_runs, space_time_cluster_scan
+from vitalgrid.plans.spatial.scan import space_time_cluster_scan
+from vitalgrid.plans.spatial.zones import Search, excess_runs, grown_groups
 
 # Forty counties in a row, with the state line in the middle.
 ROW = [*range(1001, 1021), *range(56001, 56021)]
@@ -20,7 +21,10 @@ PERSONS = 100_000
 
 def study_with(folder, means: np.ndarray, seed: int = 3) -> str:
     """A study whose deaths per county and month are Poisson with these means."""
-    counts = np.random.default_rng(seed).poisson(means)
+    return study_of(folder, np.random.default_rng(seed).poisson(means), list(pairwise(ROW)))
+
+
+def study_of(folder, counts: np.ndarray, borders: list[tuple[int, int]]) -> str:
     lines = {year: [] for year in YEARS}
     for (fips, (year, month)), count in zip(product(ROW, MONTHS), counts.ravel(), strict=True):
         lines[year] += [line(month=month, **place(fips))] * count
@@ -28,7 +32,7 @@ def study_with(folder, means: np.ndarray, seed: int = 3) -> str:
         folder,
         death_lines=yearly_files(lines),
         counties=counties_of(*ROW),
-        county_borders=list(pairwise(ROW)),
+        county_borders=borders,
         county_population=[(place(f)["state"], f, y, PERSONS) for f, y in product(ROW[1:], YEARS)],
         population_strata=[
             (f, y, "M", "white", [0, 0, 0, 0, PERSONS]) for f, y in product(ROW, YEARS)
@@ -59,15 +63,54 @@ def test_the_scan_finds_an_outbreak_across_the_state_line(spark, tmp_path):
         key = (row.outbreak_id, row.first_yearmonth, row.last_yearmonth)
         outbreaks[key] = sorted([*outbreaks.get(key, []), row.fips])
     assert outbreaks == {
-        (1018201211, 201211, 201303): ROW[17:21],
-        # County 56002 happens to draw 8 deaths, against a mean below 2, in the month before.
-        (1018201211, 201210, 201303): ROW[21:23],
+        (1018201211, 201211, 201303): ROW[17:23],
         (56011201105, 201105, 201105): [56011],
         (56011201503, 201503, 201503): [56011],
     }
     assert all(row.p_value <= 0.05 and row.relative_risk > 2 for row in clusters)
 
 
+@pytest.mark.parametrize("start", [18, 24, 48])
+def test_an_outbreak_over_a_whole_state_is_not_its_own_baseline(spark, tmp_path, start):
+    yearmonths = tuple(100 * year + month for year, month in (MONTHS[start], MONTHS[start + 11]))
+    means = usual_means()
+    means[20:, start : start + 12] *= 5
+    clusters = space_time_cluster_scan(spark, study_with(tmp_path, means)).collect()
+    assert sorted(row.fips for row in clusters) == ROW[20:]
+    assert {(row.first_yearmonth, row.last_yearmonth) for row in clusters} == {yearmonths}
+    assert clusters[0].relative_risk == pytest.approx(5, rel=0.2)
+
+
+def test_a_chain_is_found_though_no_county_of_it_stands_out(spark, tmp_path):
+    grid = np.reshape(ROW, (5, 8))
+    borders = [pair for lane in [*grid.tolist(), *grid.T.tolist()] for pair in pairwise(lane)]
+    counts, chain = np.full((len(ROW), len(MONTHS)), 2), [9, 10, 18, 19]
+    counts[chain, 30:36] = 5
+    data = study_of(tmp_path, counts, borders)
+    assert space_time_cluster_scan(spark, data, nearby_steps=0).collect() == []
+    clusters = space_time_cluster_scan(spark, data).collect()
+    assert sorted((row.fips, row.counties) for row in clusters) == [(ROW[at], 4) for at in chain]
+
+
+@pytest.mark.parametrize("seed", range(10))
+def test_growth_finds_the_best_of_all_connected_groups(seed):
+    chance = np.random.default_rng(seed)
+    across, down = np.divmod(np.arange(9), 3)
+    borders = abs(across[:, None] - across) + abs(down[:, None] - down) == 1
+    deaths = chance.poisson(np.where(np.isin(range(9), [0, 1, 4, 5, 8]), 40, 10))[:, None]
+
+    def score(group):
+        links = borders[np.ix_(group, group)] | np.eye(len(group), dtype=bool)
+        seen, usual = deaths[list(group)].sum(), 10 * len(group)
+        cost = (len(group) - 1) * (1 + math.log(24 / 9 - 1)) + math.log(2)
+        is_connected = np.linalg.matrix_power(links, 9).all()
+        return is_connected * (seen * math.log(seen / usual) - seen + usual - cost)
+
+    groups = [(0, *others) for size in range(9) for others in combinations(range(1, 9), size)]
+    (found,) = grown_groups(deaths, np.full((9, 1), 10.0), borders, Search(np.arange(1), 0))
+    assert found[-1] == pytest.approx(max(map(score, groups)))
+
+
 def test_reported_clusters_hold_what_they_claim_and_do_not_overlap(spark, sample):
     deaths = {(r["fips"], r["yearmonth"]): r["deaths"] for r in ask(sample, "FROM monthly")}
     clusters = space_time_cluster_scan(spark, sample).collect()
@@ -96,7 +139,7 @@ def test_the_best_run_is_that_of_a_search_of_all_runs(seed):
         return seen * math.log(seen / usual) - seen + usual - math.log(length * (length + 1))
 
     best = max(score(*run) for run in combinations_with_replacement(range(len(months)), 2))
-    assert next(excess_runs(deaths, expected, months, 0.1))[-1] == pytest.approx(best)
+    assert next(excess_runs(deaths, expected, Search(months, 0.1)))[-1] == pytest.approx(best)
 
 
 def test_smoothed_risks_are_close_to_the_truth_and_their_limits_hold(spark, tmp_path):

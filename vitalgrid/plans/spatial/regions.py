@@ -13,7 +13,7 @@ from vitalgrid.functions.recodes import recode
 from vitalgrid.operators.crosstabs import count_deaths
 from vitalgrid.operators.geography import build_spine
 from vitalgrid.operators.graphs import connected_components, follow_chains
-from vitalgrid.operators.joins import spread, with_totals, with_yearly_totals
+from vitalgrid.operators.joins import with_totals, with_yearly_totals
 from vitalgrid.operators.panel import assemble_panel
 from vitalgrid.operators.screens import place_records
 from vitalgrid.plans.study import Study
@@ -109,8 +109,7 @@ def publishable_regions(spark: SparkSession, data: Data, min_deaths: int = 10) -
     flagged = counties.withColumn("is_anchor", F.col("deaths") >= min_deaths)
     borders = study.neighbors.where(state_code() == state_code("neighbor"))
     county_groups, border_groups = (
-        spread(rows.select("*", state_code()), "state_code").groupBy("state_code")
-        for rows in (flagged, borders)
+        rows.select("*", state_code()).groupBy("state_code") for rows in (flagged, borders)
     )
     attached = county_groups.cogroup(border_groups).applyInPandas(
         _nearest_anchors, "fips bigint, deaths bigint, anchor_fips bigint, hops int"

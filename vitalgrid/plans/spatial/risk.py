@@ -7,7 +7,7 @@ from vitalgrid.functions.columns import named, sums
 from vitalgrid.functions.keys import CELL, COUNTY_YEAR, MONTHS, month_number
 from vitalgrid.functions.rates import PER_100K, Z_95, gamma_quantile
 from vitalgrid.functions.recodes import AGE_BANDS
-from vitalgrid.operators.joins import lookup_join, spread
+from vitalgrid.operators.joins import lookup_join
 from vitalgrid.operators.panel import (
     assemble_panel,
     attach_months,
@@ -89,7 +89,7 @@ def _gather_evidence(study: Study, months_around: int) -> DataFrame:
         .groupBy(COUNTY_YEAR)
         .agg(*named(around_deaths=sum_by_month(), around_mix=F.sum("mix")))
     )
-    months = explode_months(spread(own.join(around, COUNTY_YEAR, "left"), "fips"))
+    months = explode_months(own.join(around, COUNTY_YEAR, "left").repartition("fips"))
     cells = lookup_join(months, _national_levels(own), ["year", "month"]).selectExpr(
         *CELL,
         "deaths",

@@ -1,146 +1,147 @@
 """A space-time scan statistic for outbreaks of opioid deaths."""
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitalgrid.functions.columns import sums
-from vitalgrid.functions.keys import COUNTY_YEAR, MONTHS, state_code, yearmonth_of
+from vitalgrid.functions.keys import COUNTY_YEAR, MONTHS, month_number, state_code, yearmonth_of
 from vitalgrid.operators.graphs import connected_components
-from vitalgrid.operators.joins import spread, with_totals
-from vitalgrid.operators.panel import count_by_month, sum_by_month, yearly_total
+from vitalgrid.operators.joins import with_totals
+from vitalgrid.operators.panel import count_by_month, yearly_total
+from vitalgrid.plans.spatial.baseline import expected_deaths, oddest_stretch
+from vitalgrid.plans.spatial.zones import Cluster, Search, find_clusters
 from vitalgrid.plans.study import Study
 from vitalgrid.sources.tables import Data
 from vitalgrid.sources.workspace import materialize
 
-# A zone is a county with itself, with one neighbor, or with all its neighbors.
-ZONE = ["center", "partner"]
-ALL_NEIGHBORS = -1
-
-FITTING_PASSES = 2
-
-CANDIDATE = [*ZONE, "first"]
-_CANDIDATES = """
-    center bigint, partner bigint, first int, last int,
-    observed bigint, expected double, score double
-"""
+CANDIDATE = ["zone", "first", "last"]
+_CLUSTERS = "members array<long>, first int, last int, observed long, expected double, score double"
 
 
 def space_time_cluster_scan(
-    spark: SparkSession, data: Data, significance: float = 0.05
+    spark: SparkSession,
+    data: Data,
+    significance: float = 0.05,
+    nearby_steps: int = 4,
+    nearby_counties: int = 64,
+    min_relative_risk: float = 1.5,
 ) -> DataFrame:
     """Groups of adjoining counties and runs of months with far more opioid deaths than expected.
 
-    Every county, pair of neighbors and whole neighborhood is tried with every run of months, of any
-    length. Expected deaths allow for each county's usual level and population, for its state's
-    yearly totals and for the nation's months. So neither a county that is always high nor a state
-    whose deaths climb for years is an outbreak.
+    Nearby means the closest `nearby_counties` within `nearby_steps` borders of a county. Around every
+    county, the scan tries all that lie within 0, 1, 2 or more steps, and grows connected groups of
+    any shape. It tries whole states too, and everything with every run of months, of any length.
+
+    Expected deaths allow for each county's level and population, and for its state's season and
+    smooth trend. They are fitted again without the clusters found, so that no outbreak becomes its
+    own baseline. An excess counts only above `min_relative_risk`, which allows for a rough trend.
 
-    The score is the Poisson log likelihood ratio, less log(n(n + 1)) for a run of n months, which
-    favors short outbreaks. By chance, some run from a given zone and first month reaches a score s
-    with probability at most exp(-s). p_value is that times the number of zones and months: a bound
-    that holds for the whole search and needs no simulation.
+    The score is the Poisson log likelihood ratio, less log(n(n + 1)) for a run of n months, and less
+    a cost per county for a grown group. These pay for the number of such runs and groups. p_value
+    is exp(-score) times the number of counties, radii and months: a union bound over the whole
+    search, which takes the expected deaths as known and needs no simulation.
 
     The strongest clusters that share no county-month are reported, with a row per county and the
     figures of the whole cluster. Clusters that adjoin in some month have the same outbreak_id, so
-    an outbreak can have any size and shape.
+    an outbreak can have any size and shape. Years without any opioid death are left out.
     """
     study = Study(spark, data)
-    baseline = materialize(_baseline(study))
-    shares = _month_shares(baseline)
-    members = materialize(_zone_members(study))
-    months = np.array([year * 12 + month - 1 for year in study.years for month in MONTHS])
-    tries = max(members.where("fips = center").count() * len(months), 1)
-    threshold = math.log(tries / significance)
-
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for zones in batches:
-            found = [
-                (center, partner, *run)
-                for center, partner, deaths, usual in zones.itertuples(index=False)
-                for run in excess_runs(deaths, np.ravel(usual[:, None] * shares), months, threshold)
-            ]
-            if found:
-                yield pd.DataFrame(found)
-
-    candidates = materialize(_zone_series(members, baseline).mapInPandas(scan, _CANDIDATES))
-    month = F.explode(F.sequence("first", "last"))
-    cells = candidates.join(members, ZONE).withColumn("month", month)
-    clusters = _describe_clusters(_strongest_disjoint(cells), study.neighbors)
+    residents = F.coalesce("population", F.lit(1.0)).alias("residents")
+    spine = study.filled_population().select(*COUNTY_YEAR, residents)
+    yearly = materialize(count_by_month(study.opioid_deaths(), spine, COUNTY_YEAR))
+    years = sorted(yearly.where(yearly_total() > 0).agg(F.collect_set("year")).first()[0])
+    months = np.array([month_number(year, month) for year in years for month in MONTHS])
+    tries = max(study.counties.count() * (nearby_steps + 1) * len(months), 1)
+    search = Search(months, math.log(tries / significance), min_relative_risk)
+
+    neighbors = materialize(study.neighbors)
+    surroundings = _surroundings(study.counties, neighbors, nearby_steps, nearby_counties)
+    series = _series(yearly.where(F.col("year").isin(years))).join(surroundings, "fips")
+    fitted = f"{series.schema.toDDL()}, expected array<double>"
+    by_state = series.groupBy("state_code")
+    counties = materialize(by_state.applyInPandas(lambda own: _fit_state(search, own), fitted))
+
+    seen_from = counties.selectExpr("state_code AS center_state", "explode(nearby) AS fips")
+    with_fringe = seen_from.distinct().join(counties, "fips").groupBy("center_state")
+    found = with_fringe.applyInPandas(lambda rows: _scan_state(search, rows), _CLUSTERS)
+    clusters = _describe_clusters(_strongest_disjoint(_cells(found)), neighbors)
     return clusters.withColumn("p_value", tries * F.exp(-F.col("score")))
 
 
-def excess_runs(
-    deaths: np.ndarray, expected: np.ndarray, months: np.ndarray, threshold: float
-) -> Iterator[tuple[int, int, int, float, float]]:
-    """A zone's strongest disjoint runs, as first month, last month, observed, expected and score.
-
-    Only months above their expectation are tried as ends: dropping any other raises the score.
-    """
-    ends = np.flatnonzero(deaths > expected)
-    first, last = (ends[side] for side in np.triu_indices(len(ends)))
-    observed, usual = (
-        np.cumsum(values)[last] - np.cumsum(values)[first] + values[first]
-        for values in (deaths, expected)
+def _series(yearly: DataFrame) -> DataFrame:
+    """Per county, the deaths of all months and the residents of all years, in order of time."""
+    years = F.sort_array(F.collect_list(F.struct("year", "by_month", "residents"))).alias("years")
+    deaths = F.flatten("years.by_month").alias("deaths")
+    return yearly.groupBy("fips").agg(years).select("fips", state_code(), deaths, "years.residents")
+
+
+def _surroundings(counties: DataFrame, neighbors: DataFrame, steps: int, most: int) -> DataFrame:
+    """Per county, those `nearby`, starting with itself; their `steps` from it; and its neighbors."""
+    by_distance = Window.partitionBy("center").orderBy("steps", "fips")
+
+    def closest(pairs: DataFrame) -> DataFrame:
+        ranked = pairs.withColumn("rank", F.row_number().over(by_distance))
+        return ranked.where(F.col("rank") <= most).drop("rank")
+
+    borders = closest(neighbors.selectExpr("fips AS center", "neighbor AS fips", "1 AS steps"))
+    moves = materialize(borders.union(counties.selectExpr("fips", "fips", "0")))
+    reached, onward = moves.where(F.col("steps") <= steps), moves.toDF("fips", "next", "more")
+    for _ in range(steps - 1):
+        further = reached.join(onward, "fips").groupBy("center", F.col("next").alias("fips"))
+        reached = closest(further.agg(F.expr("min(steps + more) AS steps")))
+    in_order = F.sort_array(F.collect_list(F.struct("steps", "fips"))).alias("around")
+    return reached.groupBy("center").agg(in_order).selectExpr(
+        "center AS fips",
+        "around.fips AS nearby",
+        "around.steps AS steps",
+        "filter(around, other -> other.steps = 1).fips AS neighbors",
     )
-    length = last - first + 1
-    log_likelihood_ratio = observed * np.log(observed / usual) - (observed - usual)
-    scores = log_likelihood_ratio - np.log(length * (length + 1))
-    skips_a_year = months[last] - months[first] >= length
-    scores[skips_a_year | (observed <= usual)] = 0
-    while scores.size and scores[best := scores.argmax()] >= threshold:
-        yield months[first[best]], months[last[best]], observed[best], usual[best], scores[best]
-        scores[(first <= last[best]) & (last >= first[best])] = 0
 
 
-def _baseline(study: Study) -> DataFrame:
-    """Every county-year with by_month, and the deaths expected in the whole year.
+def _fit_state(search: Search, counties: pd.DataFrame) -> pd.DataFrame:
+    """Add `expected`, leaving out of its fit the cells of clusters until no new one turns up.
 
-    Starting from the population, expected deaths are scaled in turn to the total of each county and
-    to that of each state's year. A window holds one state, which has 1,000 counties at most.
+    County codes limit a state to 1,000 counties.
     """
-    residents = F.coalesce("population", F.lit(1)).alias("expected")
-    spine = study.filled_population().select(state_code(), *COUNTY_YEAR, residents)
-    yearly = spread(count_by_month(study.opioid_deaths(), spine, COUNTY_YEAR), "state_code")
-    for margin in ("fips", "year") * FITTING_PASSES:
-        group = Window.partitionBy("state_code", margin)
-        factor = F.try_divide(F.sum(yearly_total()).over(group), F.sum("expected").over(group))
-        yearly = yearly.withColumn("expected", F.col("expected") * F.coalesce(factor, F.lit(0)))
-    return yearly
-
-
-def _month_shares(baseline: DataFrame) -> np.ndarray:
-    """A row per year, with the share of the nation's deaths that fell in each month."""
-    years = sorted(baseline.groupBy("year").agg(sum_by_month()).collect())
-    deaths = np.reshape([by_month for _, by_month in years], (-1, len(MONTHS)))
-    return deaths / np.maximum(deaths.sum(axis=1, keepdims=True), 1)
-
-
-def _zone_members(study: Study) -> DataFrame:
-    """The counties of every zone. There are three rows per county and per border, at most."""
-    alone = study.counties.selectExpr("fips AS center", "fips AS partner", "fips")
-    pairs = study.neighbors.where("fips < neighbor").selectExpr(
-        "fips", "neighbor", "explode(array(fips, neighbor))"
-    )
-    hubs = study.neighbors.groupBy("fips").count().where("count > 1").select("fips")
-    rings = hubs.join(study.neighbors, "fips").union(hubs.select("fips", "fips"))
-    return alone.union(pairs).union(rings.select("fips", F.lit(ALL_NEIGHBORS), "neighbor"))
-
-
-def _zone_series(members: DataFrame, baseline: DataFrame) -> DataFrame:
-    """Per zone, the deaths of all months and those expected in all years, in order of time."""
-    yearly = (
-        members.join(baseline, "fips")
-        .groupBy(*ZONE, "year")
-        .agg(sum_by_month().alias("by_month"), *sums("expected"))
-    )
-    years = F.sort_array(F.collect_list(F.struct("year", "by_month", "expected"))).alias("years")
-    series = spread(yearly, *ZONE).groupBy(ZONE).agg(years)
-    return series.select(*ZONE, F.flatten("years.by_month").alias("deaths"), "years.expected")
+    counties = counties.set_index("fips").sort_index()
+    deaths = np.stack(counties["deaths"].to_list())
+    residents = np.stack(counties["residents"].to_list()).repeat(len(MONTHS), axis=1)
+    suspect = oddest_stretch(deaths.sum(axis=0), residents.sum(axis=0), search.months)
+    left_out, clustered = np.tile(suspect, (len(deaths), 1)), np.zeros(deaths.shape, bool)
+    while True:
+        counties["expected"] = list(expected_deaths(deaths, residents, search.months, ~left_out))
+        claimed = np.zeros(deaths.shape, bool)
+        for cluster in find_clusters(counties, counties.index.to_list(), search):
+            during = (cluster.first <= search.months) & (search.months <= cluster.last)
+            cells = np.ix_(counties.index.isin(cluster.members), during)
+            claimed[cells] |= not claimed[cells].any()
+        clustered = clustered | claimed
+        if (clustered == left_out).all():
+            return counties.reset_index()
+        left_out = clustered
+
+
+def _scan_state(search: Search, counties: pd.DataFrame) -> pd.DataFrame:
+    """The clusters around one state's counties. The rows include what is nearby in other states."""
+    counties = counties.set_index("fips").sort_index()
+    centers = counties.index[counties["state_code"] == counties["center_state"]].to_list()
+    return pd.DataFrame(find_clusters(counties, centers, search), columns=Cluster._fields)
+
+
+def _cells(clusters: DataFrame) -> DataFrame:
+    """A row per county and month of each cluster. One that was found in several ways counts once."""
+    best = F.max(F.struct("score", "observed", "expected")).alias("best")
+    distinct = materialize(clusters.groupBy("members", "first", "last").agg(best))
+    return distinct.selectExpr(
+        "sha1(array_join(members, ' ')) AS zone",
+        "first",
+        "last",
+        "best.*",
+        "explode(members) AS fips",
+    ).withColumn("month", F.explode(F.sequence("first", "last")))
 
 
 def _strongest_disjoint(cells: DataFrame) -> DataFrame:
@@ -149,7 +150,7 @@ def _strongest_disjoint(cells: DataFrame) -> DataFrame:
     Each pass picks all that are the strongest in every one of their cells.
     """
     cell = ["fips", "month"]
-    strength = F.struct(F.round("score", 9), F.col("partner") == F.col("center"), *CANDIDATE)
+    strength = F.struct(F.round("score", 9), *CANDIDATE)
     picked = cells.limit(0)
     while not cells.isEmpty():
         beaten = with_totals(cells, cell, best=F.max(strength)).where(F.col("best") != strength)
