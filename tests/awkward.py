@@ -41,6 +41,22 @@ _CAUSE_LISTS = [
     ("intent_either", "underlying", "X6"),
     ("intentXnot", "underlying", "Y12"),
 ]
+_EDITS = [
+    ("opioid", "contributing", "T405", "add"),
+    ("opioid", "contributing", "T402", "remove"),
+    ("opioid", "contributing", "T402", None),
+    ("opioid", "contributing", "T401", "remove"),
+    ("opioid", "contributing", "T401", "add"),
+    ("opioid", "contributing", "T404", "REMOVE"),
+    ("opioid", "contributing", "", "add"),
+    ("opioid", "elsewhere", "I10", "add"),
+    ("overdose", "underlying", "X44", "remove"),
+    ("overdose", "underlying", "I", "add"),
+    ("benzo", "contributing", "T424", "remove"),
+    ("benzo", "underlying", "X42", "add"),
+    ("heart", "contributing", "I10", "add"),
+    ("heart", "contributing", None, "add"),
+]
 _PLACES = [
     *[("AL", "001")] * 6,
     *[("WY", "045")] * 5,
@@ -80,6 +96,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
     return {
         "death_lines": lines,
         "cause_lists": _CAUSE_LISTS,
+        "cause_list_changes": [(number, *edit) for number, edit in enumerate(_EDITS)][::-1],
         "states": _STATES,
         "counties": _COUNTIES,
         "county_population": _population(chance),

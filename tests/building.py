@@ -11,6 +11,13 @@ _TEXT, _INT, _LONG, _TIME = pa.string(), pa.int32(), pa.int64(), pa.timestamp("u
 COLUMNS = {
     "death_lines": {"line_id": _LONG, "file_name": _TEXT, "loaded_at": _TIME, "line": _TEXT},
     "cause_lists": {"list_name": _TEXT, "cause_field": _TEXT, "icdcode": _TEXT},
+    "cause_list_changes": {
+        "change_id": _LONG,
+        "list_name": _TEXT,
+        "cause_field": _TEXT,
+        "icdcode": _TEXT,
+        "action": _TEXT,
+    },
     "states": {"state_abbr": _TEXT, "state_name": _TEXT, "state_fips": _LONG},
     "counties": {"fips": _LONG, "county": _TEXT, "state": _TEXT},
     "county_population": {"state_abbr": _TEXT, "fips": _LONG, "year": _INT, "poptot": _LONG},

@@ -37,6 +37,11 @@ def files_below(folder: Path) -> dict[Path, bytes]:
     return {path: path.read_bytes() for path in folder.rglob("part-*")}
 
 
+def csv_bytes(folder: Path) -> bytes:
+    """A CSV that is stored in parts, joined as a shell would join them."""
+    return b"".join(part.read_bytes() for part in sorted(folder.glob("*.csv")))
+
+
 def _signature(table: pa.Table) -> list[tuple[str, str]]:
     def describe(kind: pa.DataType) -> str:
         return f"list of {kind.value_type}" if pa.types.is_list(kind) else str(kind)

@@ -7,6 +7,12 @@ from tests.building import write_tables
 from vitalgrid.session import build_session
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -24,12 +30,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -46,3 +52,17 @@ def no_deaths(tmp_path_factory) -> str:
 @pytest.fixture(params=["sample", "awkward"])
 def data(request) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def set_option(spark):
+    """Sets a session option for the rest of a test."""
+    names = set()
+
+    def set_(name: str, value: object) -> None:
+        names.add(name)
+        spark.conf.set(name, str(value))
+
+    yield set_
+    for name in names:
+        spark.conf.unset(name)

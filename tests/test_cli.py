@@ -19,7 +19,8 @@ def test_a_job_that_stores_outputs_needs_a_place_for_them():
 def test_options_reach_the_job_and_the_result_becomes_csv(spark, awkward, tmp_path):
     rules = ["--rules", '[["age < 5", "young"]]', "--default", "older"]
     main(["custom_recode_crosstab", "--data", awkward, "--out", f"{tmp_path}/a.csv", *rules])
-    header = (tmp_path / "a.csv").read_text(encoding="utf-8-sig").splitlines()[0]
+    main(["export_csv", f"{tmp_path}/a.csv", f"{tmp_path}/one.csv"])
+    header = (tmp_path / "one.csv").read_text(encoding="utf-8-sig").splitlines()[0]
     assert header == "fips,year,month,opioid_death,young,older"
 
 

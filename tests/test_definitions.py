@@ -7,6 +7,7 @@ import pytest
 from tests.comparing import assert_same_table, run_sql
 from vitalgrid.catalog import batch_jobs, streaming_jobs
 from vitalgrid.plans.definitions import definitions
+from vitalgrid.plans.research.fixed_effects import TERMS
 
 JOBS = batch_jobs()
 DEFINITIONS = definitions()
@@ -49,6 +50,8 @@ def test_other_jobs_before_anything_is_delivered(spark, no_deaths, tmp_path, nam
     if name == "score_opioid_involvement":
         JOBS["opioid_involvement_model"](spark, no_deaths, str(tmp_path))
         arguments["model_dir"] = str(tmp_path)
-    unfitted = [("intercept", 0, None, None), ("year", 0, None, None)]
-    expected = unfitted if name == "rate_ratio_regression" else []
-    assert JOBS[name](spark, no_deaths, **arguments).collect() == expected
+    unfitted = {
+        "rate_ratio_regression": [("intercept", 0, None, None), ("year", 0, None, None)],
+        "county_panel_regression": [(term, 0, 0, None, None) for term in TERMS],
+    }
+    assert JOBS[name](spark, no_deaths, **arguments).collect() == unfitted.get(name, [])

@@ -1,5 +1,7 @@
 """Statistical models, by held-out accuracy or against an independent fit."""
 
+from io import BytesIO
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -8,8 +10,10 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 
 from tests.awkward import awkward_tables
 from tests.building import line, write_tables, yearly_files
-from tests.comparing import ask
+from tests.comparing import ask, csv_bytes
+from vitalgrid.functions.columns import literal_rows
 from vitalgrid.functions.recodes import AGE_BANDS
+from vitalgrid.operators import classifier
 from vitalgrid.plans.research import imputation
 from vitalgrid.plans.research.regression import fit_poisson, rate_ratio_regression
 from vitalgrid.plans.trends.forecast import monthly_death_forecast
@@ -40,7 +44,8 @@ def test_opioid_involvement_on_held_out_months(spark, sample, tmp_path):
     assert abs(test.probability.mean() - test.label.mean()) <= 0.06
     assert rows.probability.between(0, 1).all()
 
-    corrected = pd.read_csv(tmp_path / "corrected_counts.csv").corrected_deaths.sum()
+    corrected = pd.read_csv(BytesIO(csv_bytes(tmp_path / "corrected_counts.csv")))
+    corrected = corrected.corrected_deaths.sum()
     assert corrected == pytest.approx(rows.label.sum() + rows.probability[rows.label.isna()].sum())
     again = frame(imputation.score_opioid_involvement(spark, sample, str(tmp_path)))
     assert list(again.sort_values("line_id").probability) == list(rows.probability)
@@ -57,6 +62,24 @@ def test_scores_ignore_drug_codes_months_and_held_out_labels(spark, tmp_path):
     assert len(scores("a", "T401") | scores("b", "T424")) == 1
 
 
+def test_a_fit_ends_where_its_gradient_vanishes_or_else_fails(spark, monkeypatch):
+    rows = [([f"a={n % 7}", f"b={n * n % 11}"], int(n % 7 > n % 5)) for n in range(400)]
+    examples = literal_rows(spark, rows, "traits array<string>, label int")
+    model = classifier.fit_classifier(examples, 2)
+    names, fitted = model.stages[0].vocabulary, model.stages[1]
+    rows += [(["neutral"], 0), (["neutral"], 1)]
+    design, weights = np.array([np.isin(names, own) for own, _ in rows]), fitted.coefficients.values
+    errors = 1 / (1 + np.exp(-fitted.intercept - design @ weights)) - [label for _, label in rows]
+    assert np.abs(errors @ design + weights / classifier.PRIOR_DEVIATION**2).max() < 0.05
+
+    monkeypatch.setattr(classifier, "MAX_ITERATIONS", 2)
+    with pytest.raises(RuntimeError, match="not converged"):
+        classifier.fit_classifier(examples, 2)
+    monkeypatch.setattr(classifier, "MAX_TRAITS", 5)
+    with pytest.raises(ValueError, match="different traits"):
+        classifier.fit_classifier(examples, 2)
+
+
 def test_education_on_held_out_months(spark, sample):
     adults = ask(
         sample,

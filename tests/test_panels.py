@@ -8,7 +8,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from tests.building import CAUSE_LISTS, line, write_tables, yearly_files
-from tests.comparing import files_below
+from tests.comparing import csv_bytes, files_below
 from vitalgrid.cli import main
 from vitalgrid.plans.panels import county_month
 from vitalgrid.plans.panels.county_month import PanelSpec, build_panel
@@ -147,7 +147,7 @@ def test_command_line_turns_raw_files_into_csv(spark, raw):
         *("--counties", f"{raw}/counties.csv", "--population", f"{raw}/population.csv"),
     ]
     main(command)
-    content = (out / "combined.csv").read_bytes()
+    content = csv_bytes(out / "combined.csv")
     assert content.startswith(codecs.BOM_UTF8 + b"fips,county,state,year,month,fips_bymonth,")
     assert content.count(codecs.BOM_UTF8) == content.count(b"fips_bymonth") == 1
 
@@ -158,11 +158,12 @@ def test_command_line_turns_raw_files_into_csv(spark, raw):
     assert float(first["death_rate"]) == 3 / 50000
     assert (rows[1001201803]["poptot"], rows[1001201803]["death_rate"]) == ("0", "")
     assert (rows[1003201806]["poptot"], rows[1003201806]["state_abbr"]) == ("", "AL")
-    assert all(text.startswith(b"fips,county,state,year,") for text in files_below(out).values())
+    yearly = files_below(out / "yearly").values()
+    assert all(text.startswith(b"fips,county,state,year,") for text in yearly)
 
     main(command)
-    assert (out / "combined.csv").read_bytes() == content
-    assert {path.name for path in out.glob("[!.]*")} == {"combined.csv", "yearly"}
+    assert csv_bytes(out / "combined.csv") == content
+    assert {path.name for path in out.glob("[!.]*")} == {"combined.csv", "yearly", "_replaced"}
 
 
 def test_a_run_over_one_year_replaces_only_that_year(spark, golden, tmp_path):
@@ -178,11 +179,11 @@ def test_a_run_over_one_year_replaces_only_that_year(spark, golden, tmp_path):
 
 def test_years_of_different_panels_are_not_appended(spark, golden, tmp_path):
     county_month.benzo_population_panel(spark, golden, str(tmp_path))
-    before = (tmp_path / "combined.csv").read_bytes()
+    before = csv_bytes(tmp_path / "combined.csv")
     same_width = build_panel(Study(spark, golden).in_years([2018]), PanelSpec("opioid"))
     with pytest.raises(Py4JJavaError, match="header does not conform"):
         county_month.publish_panel(same_width, str(tmp_path))
-    assert (tmp_path / "combined.csv").read_bytes() == before
+    assert csv_bytes(tmp_path / "combined.csv") == before
 
 
 def test_any_code_list_makes_a_panel(spark, raw):
@@ -191,6 +192,22 @@ def test_any_code_list_makes_a_panel(spark, raw):
     assert dict(counted.collect()) == {1001200501: 1, 1001201803: 1, 1003201806: 1, 56045201812: 1}
 
 
+def test_the_command_line_builds_any_list_with_either_race_scheme(spark, raw):
+    command = [
+        *("detailed_panels_on_request", "--out", f"{raw}/out", "--records", f"{raw}/records"),
+        *("--counties", f"{raw}/counties.csv", "--population", f"{raw}/population.csv"),
+        *("--codes", f"heroin={raw}/heroin.csv"),
+        *("--requests", '[["heroin", "inclusive"], ["heroin", "exclusive"], ["tea", "inclusive"]]'),
+    ]
+    main(command)
+    assert [path.name for path in (raw / "out").iterdir()] == ["heroin"]
+    for scheme in ("inclusive", "exclusive"):
+        content = csv_bytes(raw / "out" / "heroin" / scheme / "combined.csv").decode("utf-8-sig")
+        rows = list(csv.DictReader(content.splitlines()))
+        assert sum(int(row["heroin_death"]) for row in rows) == 4
+        assert ("other_male" in rows[0]) == (scheme == "exclusive")
+
+
 def test_tables_can_be_given_as_dataframes(spark, golden):
     lines = spark.read.parquet(f"{golden}/death_lines.parquet").where("file_name = 'mort2018.txt'")
     counties = spark.sql("SELECT 'Wyoming' AS state, 56045 AS fips, 'C' AS county")

@@ -4,9 +4,11 @@ import re
 
 import pytest
 
+from tests.building import counties_of, line, write_tables, yearly_files
 from vitalgrid.catalog import batch_jobs
 from vitalgrid.plans.panels.county_month import OPIOID_RATES, build_panel
 from vitalgrid.plans.study import Study
+from vitalgrid.sources.tables import Locations
 
 JOBS = batch_jobs()
 
@@ -58,3 +60,20 @@ def test_a_sample_is_thinned_out_before_the_shuffle(spark, sample):
 def test_a_choice_of_years_reaches_the_parquet_reader(spark, sample):
     deaths = Study(spark, sample).in_years([2018]).opioid_deaths()
     assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(file_name", final_plan(deaths))
+
+
+def test_raw_lines_are_counted_only_for_their_ids_and_only_in_chosen_years(spark, tmp_path):
+    for year in (2005, 2006):
+        (tmp_path / f"mort{year}.txt").write_text(line())
+    lines = Study(spark, Locations(tables={"death_lines": str(tmp_path)})).in_years([2006]).lines
+    (tmp_path / "mort2005.txt").unlink()
+    assert final_plan(lines.select("line").distinct()).count("FileScan") == 1
+    assert [row.line_id for row in lines.collect()] == [2006_00001_000000001]
+
+
+def test_a_large_class_and_year_is_written_by_several_tasks(spark, set_option, tmp_path):
+    data = write_tables(tmp_path / "in", death_lines=yearly_files({2005: [line()]}))
+    counties = spark.createDataFrame(counties_of(*range(1000, 2000)), ["fips", "county", "state"])
+    set_option("spark.sql.adaptive.advisoryPartitionSizeInBytes", 1000)
+    JOBS["drug_class_panels"](spark, Locations(data, {"counties": counties}), f"{tmp_path}/out")
+    assert len(list(tmp_path.glob("out/drug_class=opioid/year=2005/part-*"))) > 1

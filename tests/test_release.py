@@ -5,7 +5,7 @@ from itertools import combinations, product
 import numpy as np
 import pytest
 
-from tests.comparing import ask
+from tests.comparing import ask, csv_bytes
 from vitalgrid.plans.release.complementary import (
     cells_to_hide,
     complementary_suppression,
@@ -82,7 +82,7 @@ def test_the_release_is_complete_and_no_small_count_follows_from_it(spark, data)
 
 def test_hidden_values_are_empty_in_the_file(spark, awkward, tmp_path):
     rows = sorted(suppressed_release_table(spark, awkward, str(tmp_path)).collect())
-    written = (tmp_path / "release.csv").read_text(encoding="utf-8-sig").splitlines()
+    written = csv_bytes(tmp_path / "release.csv").decode("utf-8-sig").splitlines()
     assert written[0] == "fips,year,suppressed,opioid_death,female,male,na,rate"
     assert any(row.suppressed for row in rows)
     for row, text in zip(rows, written[1:], strict=True):

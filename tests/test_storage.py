@@ -9,29 +9,34 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tests.building import line, write_tables
+from tests.comparing import csv_bytes
 from vitalgrid.functions.columns import literal_rows
+from vitalgrid.plans.extracts.record_tables import decode_death_records
 from vitalgrid.plans.provisional.certificates import CertificateTable
-from vitalgrid.sources import lookups, stored, tables
-from vitalgrid.sources.files import SharedPath
+from vitalgrid.plans.quality.deliveries import record_file_inventory
+from vitalgrid.plans.quality.losses import cause_match_counts
+from vitalgrid.sources import lookups, tables
 from vitalgrid.sources.schemas import SCHEMAS
-from vitalgrid.sources.stored import read_panel_csv, write_panel_csv
+from vitalgrid.sources.stored import export_panel_csv, read_panel_csv, write_panel_csv
 from vitalgrid.sources.text_files import scan_numbered_lines, scan_records
-from vitalgrid.sources.versioned import (
-    VersionedTable,
-    read_versioned,
-    replacing,
-    superseded_folders,
-)
+from vitalgrid.sources.versioned import VersionedTable, latest, read_versioned, superseded_folders
 from vitalgrid.sources.workspace import materialize, materialized, shared_folder
 
 PAIRS = "key int, value string"
+LAST_VALUE = latest(["value"])
 
 
 @pytest.fixture
-def small_splits(spark):
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+def small_splits(set_option):
+    set_option("spark.sql.files.maxPartitionBytes", 1000)
+
+
+def raw_study(folder: Path, **files: str) -> tables.Locations:
+    (folder / "records").mkdir(parents=True)
+    for name, text in files.items():
+        (folder / "records" / f"{name}.txt").write_text(text)
+    return tables.Locations(write_tables(folder), {"death_lines": str(folder / "records")})
 
 
 def test_lines_keep_their_numbers_when_a_file_is_split(spark, small_splits, tmp_path):
@@ -45,6 +50,47 @@ def test_lines_keep_their_numbers_when_a_file_is_split(spark, small_splits, tmp_
     assert all(row.line.startswith(row.file_name) for row in records)
 
 
+def test_ids_depend_neither_on_splits_nor_on_other_years(spark, set_option, tmp_path):
+    def ids(name: str, **files: str) -> list[tuple]:
+        stored = decode_death_records(spark, raw_study(tmp_path / name, **files), f"{tmp_path}/out")
+        return sorted(stored.select("line_id", "month").collect())
+
+    text = "".join(f"{line(month=month)}\n" for month in range(1, 8))
+    files = (2005_00001_000000000, 2010_00001_000000000, 2010_00002_000000000)
+    expected = [(file + month, month) for file in files for month in range(1, 8)]
+    assert ids("all", mort2005=text, mort2010=text, supp2010=text) == expected
+    set_option("spark.sql.files.maxPartitionBytes", 1000)
+    assert ids("one year", mort2010=text, supp2010=text) == expected
+
+
+def test_an_empty_file_shows_in_the_delivery_checks(spark, tmp_path):
+    data = raw_study(tmp_path, mort2010=f"{line()}\n\n", mort2011="")
+    assert sorted(record_file_inventory(spark, data).collect()) == [
+        ("mort2010.txt", True, 2010, 2, 1, 0, 0, 0, 490, 490),
+        ("mort2011.txt", True, 2011, 0, 0, 0, 0, 0, None, None),
+    ]
+    assert sorted(cause_match_counts(spark, data).where("year = 2011").collect()) == [
+        ("mort2011.txt", name, 2011, 0, 0, 0, 0) for name in ("benzo", "opioid", "unspecified")
+    ]
+
+
+def test_large_csv_files_are_read_by_several_tasks(spark, small_splits, tmp_path):
+    rows = "".join(f"AL,{fips},2005,10\n" for fips in range(1000))
+    (tmp_path / "population.csv").write_text(f"state_abbr,fips,year,poptot\n{rows}")
+    population = lookups.read_population(spark, str(tmp_path / "population.csv"))
+    write_panel_csv(population.coalesce(1), str(tmp_path / "all.csv"))
+    for table in (population, read_panel_csv(spark, str(tmp_path / "all.csv"), population.schema)):
+        assert table.rdd.getNumPartitions() > 4 and table.count() == 1000
+
+
+def test_cells_may_span_lines_only_on_request(spark, tmp_path):
+    path = tmp_path / "counties.csv"
+    path.write_text('fips,county,state\n1001,"Two\nlines",Alabama\n')
+    assert lookups.read_counties(spark, str(path), multi_line=True).first().county == "Two\nlines"
+    with pytest.raises(ValueError, match="spans lines"):
+        lookups.read_counties(spark, str(path))
+
+
 def test_a_lookup_with_a_missing_column_or_conflicting_rows_is_refused(spark, tmp_path):
     path = tmp_path / "counties.csv"
     path.write_text("fips,county,state\n1001,A,Alabama\n1001,A,Alabama\n")
@@ -68,33 +114,27 @@ def test_code_lists_are_fetched_only_up_to_their_bound(spark, awkward, monkeypat
 def test_parts_from_many_tasks_are_joined_in_order(spark, tmp_path):
     rows = spark.range(0, 60, numPartitions=24).where("id NOT BETWEEN 0 AND 9")
     write_panel_csv(rows, str(tmp_path / "all.csv"), bom=False)
-    assert (tmp_path / "all.csv").read_text().split() == ["id", *map(str, range(10, 60))]
-    assert [path.name for path in tmp_path.glob("[!.]*")] == ["all.csv"]
-
+    export_panel_csv(spark, str(tmp_path / "all.csv"), str(tmp_path / "one.csv"))
+    assert (tmp_path / "one.csv").read_text().split() == ["id", *map(str, range(10, 60))]
+    assert csv_bytes(tmp_path / "all.csv") == (tmp_path / "one.csv").read_bytes()
+    assert sorted(path.name for path in tmp_path.glob("[!.]*")) == ["all.csv", "one.csv"]
 
-def test_parts_too_large_to_copy_are_published_in_order(spark, tmp_path, monkeypatch):
-    rows = spark.range(0, 60, numPartitions=12)
-    whole = Path(write_panel_csv(rows, str(tmp_path / "small.csv"))).read_bytes()
-    monkeypatch.setattr(stored, "MAX_COPIED_BYTES", 10)
-    with pytest.warns(UserWarning, match="too large to join"):
-        folder = Path(write_panel_csv(rows, str(tmp_path / "large.csv")))
-    assert b"".join(part.read_bytes() for part in sorted(folder.glob("[!._]*"))) == whole
 
-
-def test_a_file_system_that_can_join_files_is_asked_to(spark, tmp_path):
-    for name, text in {"a": "one ", "b": "", "c": "two"}.items():
-        (tmp_path / name).write_text(text)
-    folder = SharedPath(spark, str(tmp_path))
-    folder._fs = folder._fs.getRawFileSystem()
-    assert folder.can_join_in_place()
-    assert folder.join_parts(["a", "b", "c"]).read_text() == "one two"
+def test_only_a_finished_csv_takes_the_place_of_the_last(spark, tmp_path):
+    path = tmp_path / "all.csv"
+    write_panel_csv(spark.range(0, 60, numPartitions=12), str(path))
+    write_panel_csv(spark.range(2), str(path))
+    with pytest.raises(PySparkException, match="disk full"):
+        write_panel_csv(spark.sql("SELECT string(raise_error('disk full')) AS id"), str(path))
+    assert csv_bytes(path).decode() == "\ufeffid\n0\n1\n"
 
 
 def test_text_survives_the_combined_file(spark, tmp_path):
     texts = [None, "", " a ", 'say "b"', "c,d", "e\\", "f\ng", "#h", "ñ😀", "i\rj", "k\r\n", "\t"]
     rows = literal_rows(spark, enumerate(texts), PAIRS)
     write_panel_csv(rows, str(tmp_path / "all.csv"))
-    assert read_panel_csv(spark, str(tmp_path / "all.csv"), rows.schema).collect() == rows.collect()
+    again = read_panel_csv(spark, str(tmp_path / "all.csv"), rows.schema, multi_line=True)
+    assert again.collect() == rows.collect()
 
 
 def test_intermediate_tables_lie_in_the_folder_that_the_session_names(spark):
@@ -113,34 +153,48 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_a_merge_rewrites_only_touched_shards_and_only_once(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), PAIRS, F.floor(F.col("key") / 10))
-    table.merge(literal_rows(spark, [(1, "a"), (2, "b"), (-15, "c")], PAIRS), replacing(["key"]), 0)
+def test_a_merge_leaves_stored_files_alone_and_counts_once(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), PAIRS, LAST_VALUE)
+    table.merge(literal_rows(spark, [(1, "a"), (2, "b"), (-15, "c")], PAIRS), 0)
     before = set(table.read().inputFiles())
-    table.merge(literal_rows(spark, [(2, "B")], PAIRS), replacing(["key"]), 1)
-    table.merge(literal_rows(spark, [(2, "again")], PAIRS), replacing(["key"]), 1)
+    table.merge(literal_rows(spark, [(2, "B")], PAIRS), 1)
+    table.merge(literal_rows(spark, [(2, "again")], PAIRS), 1)
     assert sorted(table.read().collect()) == [(-15, "c"), (1, "a"), (2, "B")]
     with pytest.raises(ValueError, match="ahead of batch 0"):
-        table.merge(literal_rows(spark, [(2, "restarted")], PAIRS), replacing(["key"]), 0)
-
-    (replaced,) = before - set(read_versioned(spark, str(tmp_path)).inputFiles())
-    assert superseded_folders(spark, str(tmp_path)) == [str(Path.from_uri(replaced).parent)]
+        table.merge(literal_rows(spark, [(2, "restarted")], PAIRS), 0)
+
+    assert before < set(read_versioned(spark, str(tmp_path)).inputFiles())
+
+
+def test_storage_stays_bounded_over_many_batches(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), PAIRS, LAST_VALUE)
+    table.merge(spark.range(50_000).selectExpr("int(id) AS key", "md5(string(id)) AS value"))
+    base, folders = set(table.read().inputFiles()), []
+    for batch in range(20):
+        table.merge(literal_rows(spark, [(batch % 2, str(batch))], PAIRS))
+        folders.append(len(list((tmp_path / "data").iterdir())))
+    assert sorted(table.read().where("key < 2").collect()) == [(0, "18"), (1, "19")]
+    in_use = {str(Path.from_uri(name).parent) for name in table.read().inputFiles()}
+    assert base < set(table.read().inputFiles()) and max(folders) <= 7
+    assert sorted([*in_use, *superseded_folders(spark, str(tmp_path))]) == sorted(
+        map(str, (tmp_path / "data").iterdir())
+    )
 
 
 def test_a_second_writer_cannot_undo_a_merge(spark, tmp_path):
-    first, second = (VersionedTable(spark, str(tmp_path), PAIRS, F.col("key")) for _ in range(2))
-    first.merge(literal_rows(spark, [(1, "first")], PAIRS), replacing(["key"]))
+    first, second = (VersionedTable(spark, str(tmp_path), PAIRS, LAST_VALUE) for _ in range(2))
+    first.merge(literal_rows(spark, [(1, "first")], PAIRS))
     with pytest.raises(Py4JJavaError, match="FileAlreadyExists"):
-        second.merge(literal_rows(spark, [(1, "second")], PAIRS), replacing(["key"]))
+        second.merge(literal_rows(spark, [(1, "second")], PAIRS))
     assert read_versioned(spark, str(tmp_path)).collect() == [(1, "first")]
 
 
 def test_a_failed_merge_leaves_the_last_table_readable(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), PAIRS, F.col("key"))
+    table = VersionedTable(spark, str(tmp_path), PAIRS, LAST_VALUE)
     rows = literal_rows(spark, [(1, "a")], PAIRS)
-    table.merge(rows, replacing(["key"]))
+    table.merge(rows)
     with pytest.raises(PySparkException, match="disk full"):
-        table.merge(rows.withColumn("value", F.raise_error("disk full")), replacing(["key"]))
+        table.merge(rows.withColumn("value", F.raise_error("disk full")))
     assert table.read().collect() == [(1, "a")]
 
 

@@ -72,10 +72,13 @@ def test_text_files_are_ingested_from_the_command_line(spark, no_deaths, tmp_pat
     (tmp_path / "inbox" / "mort2005 a.txt").write_text(f"{line()}\n\n{line(month=13)}\n")
     folders = ["--data", no_deaths, "--inbox", f"{tmp_path}/inbox", "--out", f"{tmp_path}/out"]
     main(["stream_ingest_with_quarantine", "--text", *folders])
-    stored = spark.read.parquet(f"{tmp_path}/out/records")
-    assert sorted(
-        stored.select("store", "year", "file_name", "fips", "reason", "line").collect()
-    ) == [
+    (tmp_path / "inbox" / "late2005[1].txt").write_text(line())
+    main(["stream_ingest_with_quarantine", "--text", *folders])
+    stored = spark.read.parquet(f"{tmp_path}/out/records").orderBy("line_id")
+    assert stored.select("store", "year", "file_name", "fips", "reason", "line").collect() == [
         ("deaths", 2005, "mort2005 a.txt", 1001, None, None),
         ("quarantine", 2005, "mort2005 a.txt", None, "bad_month", line(month=13)),
+        ("deaths", 2005, "late2005[1].txt", 1001, None, None),
     ]
+    ids = [2005_00001_000000001, 2005_00001_000000003, 2005_00002_000000001]
+    assert [row.line_id for row in stored.collect()] == ids

@@ -7,8 +7,10 @@ from datetime import datetime
 import pytest
 
 from tests.building import line, write_tables, yearly_files
-from tests.comparing import files_below
+from tests.comparing import csv_bytes, files_below
+from vitalgrid.plans.extracts.record_tables import overdose_case_extract
 from vitalgrid.plans.panels import archive, upkeep
+from vitalgrid.plans.panels.revisions import panel_revision_report
 from vitalgrid.plans.quality.losses import quarantine_dropped_records
 from vitalgrid.plans.study import Study
 from vitalgrid.sources.tables import Locations
@@ -110,7 +112,7 @@ def test_a_folder_of_csv_files_is_appended_by_column_name(spark, tmp_path):
     data = Locations(tables={"archive_lines": str(folder)})
 
     archive.append_archived_panels(spark, data, str(tmp_path / "out"))
-    content = (tmp_path / "out" / "combined.csv").read_bytes()
+    content = csv_bytes(tmp_path / "out" / "combined.csv")
     assert content.startswith(codecs.BOM_UTF8 + b"file_name,line_no,fips,")
     assert [text.rstrip(",") for text in content.decode().splitlines()[1:]] == [
         "more/y 2001.csv,2,1003,,,2001,2,,,,,,,,,,1",
@@ -119,3 +121,61 @@ def test_a_folder_of_csv_files_is_appended_by_column_name(spark, tmp_path):
     ]
     with pytest.raises(ValueError, match="lies in the archive"):
         archive.append_archived_panels(spark, data, str(folder / "out"))
+
+
+def test_files_of_any_drug_are_combined_with_all_their_columns(spark, tmp_path):
+    (folder := tmp_path / "old").mkdir()
+    (folder / "a.csv").write_text(",fips,year,month,benzo_death,0,A.b\n7,1003,2001,02,3.0,n/a,x\n")
+    (folder / "b.csv").write_text('month,year,fips,a.b,benzo_death\n1,2002,1001,"p,q",\n')
+    (folder / "c.csv").write_text("fips,year,month,unused\n")
+    data = Locations(tables={"archive_lines": str(folder)})
+    for _ in range(2):
+        rows = archive.combine_panel_files_all_columns(spark, data, str(tmp_path / "out"))
+    assert sorted(rows.collect()) == [
+        ("a.csv", 2, 1003, 2001, 2, ["0", "A.b", "benzo_death"], ["n/a", "x", "3.0"]),
+        ("b.csv", 2, 1001, 2002, 1, ["a.b"], ["p,q"]),
+    ]
+    assert csv_bytes(tmp_path / "out" / "combined.csv").decode().splitlines() == [
+        "\ufefffips,year,month,0,A.b,a.b,benzo_death,unused",
+        '1001,2002,1,,,"p,q",,',
+        "1003,2001,2,n/a,x,,3.0,",
+    ]
+
+
+def test_a_year_that_loses_all_its_rows_is_emptied(spark, tmp_path):
+    runs = [{2005: [line()], 2010: [line()]}, {2010: [line(underlying="I219")]}]
+    for number, lines in enumerate(runs):
+        data = write_tables(tmp_path / str(number), death_lines=yearly_files(lines))
+        cases = overdose_case_extract(spark, data, str(tmp_path / "out"))
+    assert [row.year for row in cases.collect()] == [2005]
+
+
+def test_a_second_extension_keeps_the_year_that_the_first_has_counted(spark, tmp_path):
+    handed_down = ["fips,year,month,opioid_death", "1001,2002,1,5", "1001,2003,1,6"]
+    for year in (2003, 2018):
+        data = write_tables(
+            tmp_path / str(year),
+            death_lines=yearly_files({year: [line()]}),
+            archive_lines=[("a.csv", *entry) for entry in enumerate(handed_down, 1)],
+        )
+        series = archive.extend_archive_with_new_years(spark, data, str(tmp_path / "out"))
+    assert sorted(row[1:5] for row in series.where("opioid_death > 0").collect()) == [
+        (2002, 1, "archive", 5),
+        (2003, 1, "records", 1),
+        (2018, 1, "records", 1),
+    ]
+
+
+def test_a_revision_is_explained_by_late_files_and_edited_lists(spark, tmp_path):
+    first = [line(), line(contributing="T402"), line(contributing="T405"), line(month=2)]
+    late = (9, "supp2005.txt", datetime(2021, 1, 1), line(contributing="T402"))
+    edits = [("T402", "remove"), ("T405", "add"), ("T401", "remove"), ("T401", "add")]
+    data = write_tables(
+        tmp_path / "in",
+        death_lines=[*yearly_files({2005: first}), late],
+        cause_list_changes=[(n, "opioid", "contributing", *edit) for n, edit in enumerate(edits)],
+    )
+    report = panel_revision_report(spark, data, str(tmp_path))
+    assert report.collect() == [("opioid", 1001, 2005, 1, 2, 1, 1, 2, 2)]
+    published = spark.read.parquet(str(tmp_path / "published"))
+    assert published.selectExpr("count(*)", "sum(published_deaths)").first() == (3 * 3 * 12, 3)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vitalgrid.catalog import Job, batch_jobs, parameters, streaming_jobs, summary
 from vitalgrid.session import build_session
 from vitalgrid.sources.files import SharedPath
-from vitalgrid.sources.stored import write_panel_csv
+from vitalgrid.sources.stored import export_panel_csv, write_panel_csv
 from vitalgrid.sources.tables import Locations
 from vitalgrid.streaming.inbox import watch_record_files, watch_table
 
@@ -21,6 +21,7 @@ _TABLE_OPTIONS = {
     "counties": ("--counties", "CSV with fips, county and state"),
     "county_population": ("--population", "CSV with state_abbr, fips, year and poptot"),
     "cause_lists": ("--cause-lists", "CSV with list_name, cause_field and icdcode"),
+    "cause_list_changes": ("--list-changes", "the same, with change_id and action"),
     "county_borders": ("--borders", "CSV with fips and neighbor_fips"),
     "county_changes": ("--changes", "CSV with old_fips and new_fips"),
     "archive_lines": ("--archive", "folder of county-month CSV files"),
@@ -31,9 +32,12 @@ _TABLE_OPTIONS = {
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
+    if "parts" in options:
+        export_panel_csv(build_session(), options["parts"], options["file"])
+        return
     job, out = options["job"], options["out_dir"]
     tables = {name: options[name] for name in _TABLE_OPTIONS if options[name]}
-    locations = Locations(options["data"], tables, dict(options["codes"]))
+    locations = Locations(options["data"], tables, dict(options["codes"]), options["multi_line"])
     settings = {name: options[name] for name in parameters(job)[2:]}
 
     spark = build_session()
@@ -62,6 +66,9 @@ def build_parser() -> argparse.ArgumentParser:
         _add_job_options(command, job)
         if name in streams:
             _add_inbox_options(command, job)
+    export = commands.add_parser("export_csv", help="Copy the parts of a CSV into one new file.")
+    export.add_argument("parts", metavar="FOLDER", help="a CSV that a job has written")
+    export.add_argument("file", metavar="FILE")
     return parser
 
 
@@ -78,12 +85,13 @@ def _add_input_options(command: argparse.ArgumentParser) -> None:
         metavar="LIST=PATH",
         help="CSV with icdcode, for the list overdose, opioid, benzo or any other; repeatable",
     )
+    inputs.add_argument("--multi-line", action="store_true", help="CSV cells may span lines")
 
 
 def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
     """Offer the job's own parameters. Anything but text is written as JSON."""
     stores = "out_dir" in parameters(job)
-    target = "folder for the job's outputs" if stores else "a new .csv file or Parquet folder"
+    target = "folder for the job's outputs" if stores else "a new Parquet or NAME.csv folder"
     command.add_argument("--out", dest="out_dir", metavar="PATH", required=stores, help=target)
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
         if parameter.name == "out_dir":
@@ -107,7 +115,8 @@ def _add_inbox_options(command: argparse.ArgumentParser, job: Job) -> None:
 
 def _open_inbox(spark: SparkSession, job: Job, options: dict) -> DataFrame:
     if options.get("text"):
-        return watch_record_files(spark, options["inbox"], options["files_per_batch"])
+        pace = options["files_per_batch"], options["poll_seconds"]
+        return watch_record_files(spark, options["inbox"], f"{options['out_dir']}/loaded", *pace)
     table = "death_lines" if parameters(job)[0] == "lines" else "death_notices"
     return watch_table(spark, table, options["inbox"], options["files_per_batch"])
 

@@ -97,6 +97,11 @@ class Codebook:
             for name in {name for name, _ in codes}
         )
 
+    def entries(self) -> list[tuple[str, str, str]]:
+        """The inverse of `from_entries`."""
+        fields = ((each, field) for each in self for field in CAUSE_FIELDS)
+        return [(each.name, field, code) for each, field in fields for code in getattr(each, field)]
+
     def __iter__(self):
         return iter(self._lists.values())
 

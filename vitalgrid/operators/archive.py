@@ -15,6 +15,8 @@ SEX_COUNTS = ["female", "male", "na"]
 AGE_COUNTS = [column_name(band) for band in (*AGE_BANDS, UNKNOWN_AGE)]
 COUNTS = ["opioid_death", *RACE_COUNTS, "hispanic", *SEX_COUNTS, *AGE_COUNTS]
 
+MAX_COLUMNS = 16_000
+
 _TEXTS = ["county", "state"]
 
 
@@ -57,6 +59,27 @@ def archive_rows(lines: DataFrame, counts: list[str] = COUNTS) -> DataFrame:
     return rows.select("file_name", "line_no", "fips", *_TEXTS, "year", "month", *counts)
 
 
+def archive_cells(lines: DataFrame) -> DataFrame:
+    """The rows of all files, with the sorted names and the cells of their other filled columns."""
+    entries = F.transform(
+        "others", lambda c: F.struct(c["name"].alias("name"), F.get("cells", c["at"]).alias("cell"))
+    )
+    filled = F.filter(entries, lambda entry: entry["cell"] != "")
+    rows = parse_archive(lines, []).where("is_row").withColumn("filled", filled)
+    return rows.selectExpr(
+        "file_name", "line_no", *CELL, "filled.name AS column_names", "filled.cell AS cells"
+    )
+
+
+def other_column_names(lines: DataFrame) -> list[str]:
+    """The names in any header, other than fips, year and month, in order."""
+    names = _header_positions(lines, []).select(F.explode("others.name")).distinct()
+    found = sorted(name for (name,) in names.take(MAX_COLUMNS + 1))
+    if len(found) > MAX_COLUMNS:
+        raise ValueError(f"the headers name more than {MAX_COLUMNS} different columns")
+    return found
+
+
 def _number_at(position: Column) -> Column:
     return cell_number(F.get("cells", position))
 
@@ -68,11 +91,14 @@ def _header_positions(lines: DataFrame, columns: list[str]) -> DataFrame:
     names = F.col("names")
     respelled = F.transform(names, _respell)
     age_names = F.filter(F.array_distinct(names), lambda name: name.startswith("age_"))
+    others = F.sort_array(F.array_except(names, literal_array(["", *CELL], "string")))
+    placed = F.arrays_zip(others, _positions(others, names))
     return headers.select(
         "file_name",
         F.array_size(names).alias("width"),
         _positions(literal_array(columns, "string"), respelled).alias("positions"),
         _positions(age_names, names).alias("age_positions"),
+        placed.cast("array<struct<name: string, at: int>>").alias("others"),
     )
 
 

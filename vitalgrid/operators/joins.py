@@ -50,15 +50,10 @@ def with_yearly_totals(rows: DataFrame, **totals: Column) -> DataFrame:
     return rows.join(F.broadcast(rows.groupBy("year").agg(*named(**totals))), "year")
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by `keys` over all cores, ahead of work that far outweighs the rows' size."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
-
-
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan that has fewer splits than there are cores, as well-compressed files may."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else spread(scan)
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
 
 
 def _fits_broadcast(lookup: DataFrame) -> bool:

@@ -1,16 +1,17 @@
 """The provisional feed: reports, amendments and voids of death certificates."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalgrid.operators.records import decode_records
 from vitalgrid.operators.screens import label_failures
+from vitalgrid.sources.versioned import latest
 
 # Among a certificate's notices, the greatest by these columns is the current one.
 PRECEDENCE = ["revision", "notice_id"]
 
-CERTIFICATES_PER_SHARD = 2**20
-
 
 def describe_notices(notices: DataFrame, states: DataFrame, counties: DataFrame) -> DataFrame:
     """Decode every notice, adding fips and whether it reports a death that can be counted.
@@ -40,6 +41,7 @@ def keep_current(stored: DataFrame, notices: DataFrame) -> DataFrame:
     return current_notices(stored.unionByName(notices))
 
 
-def certificate_shard() -> Column:
-    """Shards are ranges of ids. Ids are issued in order, so a batch touches few of them."""
-    return F.floor(F.col("certificate_id") / CERTIFICATES_PER_SHARD)
+def current_totals(columns: Sequence[str]) -> dict[str, str]:
+    """The totals under which a stored table of notices holds each certificate's current one."""
+    details = (name for name in columns if name != "certificate_id")
+    return latest(details, by=f"struct({', '.join(PRECEDENCE)})")

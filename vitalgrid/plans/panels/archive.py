@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from vitalgrid.functions.keys import CELL
 from vitalgrid.functions.rates import death_rate
-from vitalgrid.operators.archive import archive_rows
+from vitalgrid.operators.archive import archive_cells, archive_rows, other_column_names
 from vitalgrid.operators.joins import lookup_join
 from vitalgrid.operators.panel import sort_panel
 from vitalgrid.operators.population import attach_population
 from vitalgrid.plans.panels.county_month import COMBINED_FILE
 from vitalgrid.plans.study import Study
 from vitalgrid.sources.files import SharedPath
-from vitalgrid.sources.stored import store_by_year, write_panel_csv
+from vitalgrid.sources.stored import read_stored, store_by_year, write_panel_csv
 from vitalgrid.sources.tables import Data
 from vitalgrid.sources.workspace import materialize, output_folder
 
@@ -22,14 +22,36 @@ def append_archived_panels(
 ) -> DataFrame:
     """Append yearly CSV panels whose columns differ into one typed table and one sorted file."""
     study = Study(spark, data)
-    lines = study.read("archive_lines")
-    combined = SharedPath(spark, output_folder(spark, out_dir)) / COMBINED_FILE
+    combined = _combined_path(study, out_dir)
+    rows = materialize(archive_rows(study.read("archive_lines")))
+    write_panel_csv(sort_panel(rows, "file_name", "line_no"), combined)
+    return rows
+
+
+def combine_panel_files_all_columns(
+    spark: SparkSession, data: Data, out_dir: str | None = None
+) -> DataFrame:
+    """Append yearly CSV panels of any drug and layout, keeping every column that a header names.
+
+    Cells stay text, and names are never merged. The combined CSV has fips, year and month, and then
+    all other names in order. The result lists each row's filled columns and their cells.
+    """
+    study = Study(spark, data)
+    lines, combined = study.read("archive_lines"), _combined_path(study, out_dir)
+    names, rows = other_column_names(lines), materialize(archive_cells(lines))
+    in_order = sort_panel(rows, "file_name", "line_no")
+    by_name = in_order.withColumn("row", F.map_from_arrays("column_names", "cells"))
+    cells = (F.col("row")[name].alias(f"cell_{number}") for number, name in enumerate(names))
+    write_panel_csv(by_name.select(*CELL, *cells), combined, header=[*CELL, *names])
+    return rows
+
+
+def _combined_path(study: Study, out_dir: str | None) -> str:
+    combined = SharedPath(study.spark, output_folder(study.spark, out_dir)) / COMBINED_FILE
     folder = study.raw_path("archive_lines")
-    if folder and combined.is_within(SharedPath(spark, folder)):
+    if folder and combined.is_within(SharedPath(study.spark, folder)):
         raise ValueError(f"{combined} lies in the archive, where a rerun would take it for input")
-    rows = materialize(archive_rows(lines))
-    write_panel_csv(sort_panel(rows, "file_name", "line_no"), str(combined))
-    return rows
+    return str(combined)
 
 
 def extend_archive_with_new_years(
@@ -46,8 +68,14 @@ def extend_archive_with_new_years(
 
 
 def store_archived_series(study: Study, path: str) -> DataFrame:
-    """Store the archive's totals for listed counties. Of rows for one cell, the last one counts."""
+    """Store the archive's totals for listed counties. Of rows for one cell, the last one counts.
+
+    Years that some earlier run has counted from records stay as they are.
+    """
+    stored = read_stored(study.spark, path, "source string, year int")
+    counted = stored.where("source = 'records'").agg(F.collect_set("year")).first()[0]
     rows = archive_rows(study.read("archive_lines"), ["opioid_death"])
+    rows = rows.where(~F.col("year").isin(counted))
     last = F.max_by("opioid_death", F.struct("file_name", "line_no")).alias("deaths")
     cells = rows.groupBy(CELL).agg(last).join(study.counties, "fips", "left_semi")
     return _store_series(cells, "archive", path)

@@ -1,17 +1,20 @@
 """Complete county-by-month tables of overdose deaths, from record files to CSV."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalgrid.functions.causes import BENZO, OPIOID, OVERDOSE, matched_names
+from vitalgrid.functions.columns import named
 from vitalgrid.functions.keys import CELL, COUNTY_YEAR, make_panel_key, make_yearmonth
 from vitalgrid.functions.rates import death_rate
 from vitalgrid.operators import crosstabs
 from vitalgrid.operators.geography import attach_state, build_spine, county_years
-from vitalgrid.operators.joins import for_each, spread
+from vitalgrid.operators.joins import for_each
 from vitalgrid.operators.panel import (
+    append_panels,
     assemble_panel,
     conform_columns,
     count_by_month,
@@ -19,6 +22,7 @@ from vitalgrid.operators.panel import (
     sort_panel,
 )
 from vitalgrid.operators.population import attach_population
+from vitalgrid.operators.screens import place_records
 from vitalgrid.plans.study import Study
 from vitalgrid.sources.stored import (
     read_yearly_panels,
@@ -27,11 +31,14 @@ from vitalgrid.sources.stored import (
     write_yearly_panels,
 )
 from vitalgrid.sources.tables import Data
-from vitalgrid.sources.workspace import output_folder
+from vitalgrid.sources.workspace import materialize, output_folder
 
 YEARLY_FOLDER = "yearly"
 COMBINED_FILE = "combined.csv"
 
+# Whether each death is in just one race or ethnicity column.
+RACE_SCHEMES = {"inclusive": False, "exclusive": True}
+
 
 @dataclass(frozen=True)
 class PanelSpec:
@@ -68,7 +75,12 @@ BENZO_EXCLUSIVE = PanelSpec(BENZO, exclusive_race=True)
 def build_panel(study: Study, spec: PanelSpec) -> DataFrame:
     """One row per county, data year and month. Lines are read once; only counts are shuffled."""
     study.codebook.require(OVERDOSE, spec.drug)
-    deaths = study.deaths(OVERDOSE, spec.drug)
+    return _count_panel(study, spec)
+
+
+def _count_panel(study: Study, spec: PanelSpec) -> DataFrame:
+    """The grid drops the counts of unlisted counties, so no record has to be checked for that."""
+    deaths = place_records(study.records(OVERDOSE, spec.drug), study.states)
     counts = crosstabs.crosstab(deaths, CELL, *spec.breakdowns(), total=spec.total)
 
     fips, year, month = map(F.col, CELL)
@@ -86,14 +98,14 @@ def build_panel(study: Study, spec: PanelSpec) -> DataFrame:
 
 
 def publish_panel(panel: DataFrame, out_dir: str | None) -> DataFrame:
-    """Write the panel's years, then append all stored years into one sorted file, and return them.
+    """Write the panel's years, then append all stored years into one sorted CSV, and return them.
 
-    The combined file lies outside the yearly folder, so a rerun cannot take it for input.
+    The combined CSV lies outside the yearly folder, so a rerun cannot take it for input.
     """
     spark = panel.sparkSession
     out_dir = output_folder(spark, out_dir)
     write_yearly_panels(panel, f"{out_dir}/{YEARLY_FOLDER}")
-    stored = read_yearly_panels(spark, f"{out_dir}/{YEARLY_FOLDER}", panel.schema)
+    stored = materialize(read_yearly_panels(spark, f"{out_dir}/{YEARLY_FOLDER}", panel.schema))
     write_panel_csv(sort_panel(stored), f"{out_dir}/{COMBINED_FILE}")
     return stored
 
@@ -126,6 +138,37 @@ def benzo_race_exclusive_panel(
     return publish_panel(build_panel(Study(spark, data), BENZO_EXCLUSIVE), out_dir)
 
 
+def detailed_panels_on_request(
+    spark: SparkSession,
+    data: Data,
+    out_dir: str | None = None,
+    requests: Sequence[tuple[str, str]] = (("stimulant", "inclusive"), (OPIOID, "exclusive")),
+) -> DataFrame:
+    """Full panels with population and rate for any drug lists, each with either race scheme.
+
+    A request is the name of a list and "inclusive" or "exclusive". Each is published in its own
+    folder LIST/SCHEME, with its total as LIST_death. The result has all of them with the same
+    columns; those for the group `other` are null unless the scheme is exclusive. A list that is no
+    drug class gives no rows and no files.
+    """
+    if unknown := {scheme for _, scheme in requests} - RACE_SCHEMES.keys():
+        raise ValueError(f"a race scheme is inclusive or exclusive, not {', '.join(unknown)}")
+    study, out_dir = Study(spark, data), output_folder(spark, out_dir)
+
+    def labelled(panel: DataFrame, spec: PanelSpec, scheme: str) -> DataFrame:
+        request = named(drug_class=F.lit(spec.drug), race_scheme=F.lit(scheme))
+        return panel.select(*request, "*").withColumnRenamed(spec.total, "deaths")
+
+    widest = PanelSpec(OPIOID, exclusive_race=True, rate=True)
+    panels = [labelled(_count_panel(study, widest), widest, "exclusive").limit(0)]
+    for drug, scheme in dict.fromkeys(map(tuple, requests)):
+        if study.codebook[drug].contributing:
+            spec = PanelSpec(drug, exclusive_race=RACE_SCHEMES[scheme], rate=True)
+            stored = publish_panel(_count_panel(study, spec), f"{out_dir}/{drug}/{scheme}")
+            panels.append(labelled(stored, spec, scheme))
+    return append_panels(*panels)
+
+
 def drug_class_panels(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """County-month deaths and rates for every drug class at once, stored by class and year.
 
@@ -137,7 +180,7 @@ def drug_class_panels(spark: SparkSession, data: Data, out_dir: str | None = Non
     names = [each.name for each in classes]
     spine = for_each(study.populated_county_years(), "drug_class", names, "string")
     yearly = count_by_month(deaths, spine, ["drug_class", *COUNTY_YEAR])
-    panels = explode_months(spread(yearly, "drug_class", "year")).select(
+    panels = explode_months(yearly.hint("rebalance", "drug_class", "year")).select(
         "drug_class", *CELL, "deaths", "poptot", death_rate("deaths", "poptot").alias("death_rate")
     )
     return store_by_year(panels, output_folder(spark, out_dir), within=["drug_class"])

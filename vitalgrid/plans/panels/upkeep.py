@@ -36,7 +36,7 @@ def late_file_year_refresh(
     """
     study = Study(spark, data)
     path = output_folder(spark, out_dir)
-    deliveries = materialize(_delivery_times(study.deliveries))
+    deliveries = materialize(delivery_times(study.deliveries))
     if not SharedPath(spark, path).names():
         first_only = deliveries.withColumn("last_loaded_at", F.col("first_loaded_at"))
         _store_deliveries(study, first_only, path)
@@ -50,7 +50,7 @@ def late_file_year_refresh(
     return panel.select(*CELL, "first_deaths", "opioid_death", replaced)
 
 
-def _delivery_times(files: DataFrame) -> DataFrame:
+def delivery_times(files: DataFrame) -> DataFrame:
     """One row per year. Its count of entries also reveals a late file that bears an older time."""
     name = F.col("file_name")
     dated = files.where(is_record_file(name) & F.col("loaded_at").isNotNull())

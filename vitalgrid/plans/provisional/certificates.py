@@ -1,22 +1,22 @@
 """Single certificates: keeping them current, and finding them again in the yearly files."""
 
-from itertools import pairwise
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vitalgrid.functions.causes import OPIOID, PENDING
 from vitalgrid.functions.columns import named
 from vitalgrid.functions.fields import FIELDS, is_blank, line_digest
 from vitalgrid.functions.keys import seconds_between
 from vitalgrid.functions.recodes import recode
-from vitalgrid.operators.notices import PRECEDENCE, certificate_shard, keep_current
+from vitalgrid.operators.notices import PRECEDENCE, current_totals
 from vitalgrid.operators.ordering import pair_by_rank
 from vitalgrid.plans.study import Study
+from vitalgrid.sources.files import SharedPath
 from vitalgrid.sources.schemas import SCHEMAS
 from vitalgrid.sources.tables import Data
 from vitalgrid.sources.versioned import VersionedTable
-from vitalgrid.sources.workspace import materialize, output_folder
+from vitalgrid.sources.workspace import materialize, output_folder, shared_folder
 
 
 class CertificateTable:
@@ -26,11 +26,13 @@ class CertificateTable:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = VersionedTable(spark, path, SCHEMAS["death_notices"], certificate_shard())
+        schema = SCHEMAS["death_notices"]
+        totals = current_totals(StructType.fromDDL(schema).names)
+        self._table = VersionedTable(spark, path, schema, totals)
 
     def apply(self, notices: DataFrame) -> None:
         """Merge a batch of notices. Their order and repetition make no difference."""
-        self._table.merge(notices, keep_current)
+        self._table.merge(notices)
 
     def read(self) -> DataFrame:
         """The certificates that are not void."""
@@ -43,15 +45,20 @@ class CertificateTable:
 def upsert_current_certificates(
     spark: SparkSession, data: Data, out_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Merge the feed into a stored table of current certificates, in batches by time of receipt."""
+    """Merge the feed into a stored table of current certificates, in batches by time of receipt.
+
+    The feed is dealt into its batches in one pass, so no batch has to scan all of it.
+    """
     notices = Study(spark, data).notices
     table = CertificateTable(spark, output_folder(spark, out_dir))
     second = seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01'"), F.col("received_at"))
     first, last = notices.agg(F.min(second), F.max(second)).first()
     if first is not None:
-        cuts = [first + (last + 1 - first) * index // batches for index in range(batches + 1)]
-        for start, end in pairwise(cuts):
-            table.apply(notices.where((second >= start) & (second < end)))
+        batch = F.floor((second - first) * batches / (last + 1 - first))
+        with SharedPath(spark, shared_folder(spark)).temporary("feed") as dealt:
+            notices.withColumn("batch", batch).write.parquet(str(dealt), "append", "batch")
+            for name in sorted(dealt.names(), key=lambda name: (len(name), name)):
+                table.apply(spark.read.schema(notices.schema).parquet(str(dealt / name)))
     return table.read()
 
 

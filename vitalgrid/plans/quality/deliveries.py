@@ -29,11 +29,12 @@ DEMOGRAPHIC_FIELDS = ["edu89", "edu03", "sex", "age", "race", "hispanic"]
 def record_file_inventory(spark: SparkSession, data: Data) -> DataFrame:
     """Per file, whether it will be read, and its blank, cut, overlong and non-ASCII lines."""
     name, line, length = map(F.col, ("file_name", "line", "length"))
-    lines = Study(spark, data).read("death_lines")
+    study = Study(spark, data)
+    lines = study.with_empty_files(study.read("death_lines"))
     measured = lines.withColumn("length", F.when(~is_blank(line), F.length(line)))
     figures = {
-        "lines": F.count("*"),
-        "blank_lines": F.count_if(length.isNull()),
+        "lines": F.count_if("is_line"),
+        "blank_lines": F.count_if(F.col("is_line") & length.isNull()),
         "short_lines": F.count_if(length < SHORTEST_USABLE_LINE),
         "long_lines": F.count_if(length > FULL_LINE),
         "non_ascii_lines": F.count_if(length != F.octet_length(line)),

@@ -26,7 +26,7 @@ def cause_match_counts(spark: SparkSession, data: Data) -> DataFrame:
     """Per file and drug class, before any screen: records matching either cause list, and both."""
     study = Study(spark, data)
     name = F.col("file_name")
-    lines = slice_fields(study.lines.where(is_record_file(name)))
+    lines = slice_fields(study.with_empty_files(study.lines).where(is_record_file(name)))
     traits = named(is_record=~is_blank(F.col("line")), is_overdose=study.codebook.is_overdose())
     tally = _tally_by_class(lines, [name, *traits], study.codebook.drug_classes, F.lit(True))
     is_record, is_overdose, in_class = map(F.col, ("is_record", "is_overdose", "in_class"))

@@ -15,7 +15,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalgrid.functions.keys import COUNTY_YEAR, MONTHS, STATE_YEAR, state_code
-from vitalgrid.operators.joins import spread
 from vitalgrid.operators.panel import count_by_month
 from vitalgrid.plans.release.small_counts import LARGEST_SMALL_COUNT, publish_release
 from vitalgrid.plans.study import Study
@@ -41,12 +40,14 @@ def complementary_suppression(
     Counts from 1 to 9 are hidden, along with as few others as a greedy search needs to keep them
     from being worked out. The result does not say which are which, as that would help to guess
     them. Tables are protected in parallel; county codes limit each to 1,001 rows.
+
+    Never publish this together with `suppressed_release_table` or any other table of the same
+    deaths. That one prints county-year totals which are hidden here to protect small counts.
     """
     study = Study(spark, data)
     spine = study.county_years().select(state_code(), *COUNTY_YEAR)
     yearly = count_by_month(study.opioid_deaths(), spine, COUNTY_YEAR)
-    tables = spread(yearly, *STATE_YEAR).groupBy(STATE_YEAR)
-    release = tables.applyInPandas(_release_table, _RELEASE)
+    release = yearly.groupBy(STATE_YEAR).applyInPandas(_release_table, _RELEASE)
     return publish_release(release, [*STATE_YEAR, "fips", "month"], ["deaths"], out_dir)
 
 

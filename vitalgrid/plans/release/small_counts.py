@@ -24,6 +24,9 @@ def suppressed_release_table(
     """County-year opioid deaths by sex, fit to publish, and written as CSV with hidden cells empty.
 
     If one sex has a small count, all three are hidden, or subtraction would give it away.
+
+    Never publish this together with `complementary_suppression`. The totals printed here include
+    some that it hides, and with them its small counts could be worked out.
     """
     study = Study(spark, data)
     sexes = by_sex()

@@ -31,18 +31,18 @@ def space_time_cluster_scan(
 ) -> DataFrame:
     """Groups of adjoining counties and runs of months with far more opioid deaths than expected.
 
-    Nearby means the closest `nearby_counties` within `nearby_steps` borders of a county. Around every
-    county, the scan tries all that lie within 0, 1, 2 or more steps, and grows connected groups of
-    any shape. It tries whole states too, and everything with every run of months, of any length.
+    Nearby means the closest `nearby_counties` within `nearby_steps` borders of a county. Around
+    every county, the scan tries all that lie within 0, 1, 2 or more steps, and grows connected
+    groups of any shape. It tries whole states too, and all of these with every run of months.
 
     Expected deaths allow for each county's level and population, and for its state's season and
     smooth trend. They are fitted again without the clusters found, so that no outbreak becomes its
     own baseline. An excess counts only above `min_relative_risk`, which allows for a rough trend.
 
-    The score is the Poisson log likelihood ratio, less log(n(n + 1)) for a run of n months, and less
-    a cost per county for a grown group. These pay for the number of such runs and groups. p_value
-    is exp(-score) times the number of counties, radii and months: a union bound over the whole
-    search, which takes the expected deaths as known and needs no simulation.
+    The score is the Poisson log likelihood ratio, less log(n(n + 1)) for a run of n months, and
+    less a cost per county for a grown group. These pay for the number of such runs and groups.
+    p_value is exp(-score) times the number of counties, radii and months: a union bound over the
+    whole search, which takes the expected deaths as known and needs no simulation.
 
     The strongest clusters that share no county-month are reported, with a row per county and the
     figures of the whole cluster. Clusters that adjoin in some month have the same outbreak_id, so
@@ -79,7 +79,7 @@ def _series(yearly: DataFrame) -> DataFrame:
 
 
 def _surroundings(counties: DataFrame, neighbors: DataFrame, steps: int, most: int) -> DataFrame:
-    """Per county, those `nearby`, starting with itself; their `steps` from it; and its neighbors."""
+    """Per county, those `nearby`, starting with itself; their `steps`; and its neighbors."""
     by_distance = Window.partitionBy("center").orderBy("steps", "fips")
 
     def closest(pairs: DataFrame) -> DataFrame:
@@ -132,7 +132,7 @@ def _scan_state(search: Search, counties: pd.DataFrame) -> pd.DataFrame:
 
 
 def _cells(clusters: DataFrame) -> DataFrame:
-    """A row per county and month of each cluster. One that was found in several ways counts once."""
+    """A row per county and month of each cluster. One found in several ways counts once."""
     best = F.max(F.struct("score", "observed", "expected")).alias("best")
     distinct = materialize(clusters.groupBy("members", "first", "last").agg(best))
     return distinct.selectExpr(

@@ -80,8 +80,8 @@ def grown_groups(
     best, frontier = groups.copy(), np.tile(borders[0], (len(first), 1))
     growing = np.arange(len(first))
     for added in range(1, len(deaths)):
-        inside = groups[growing]
-        joined = (v[growing] + (v[growing] * inside).sum(axis=1)[:, None] for v in (observed, usual))
+        inside, figures = groups[growing], (observed[growing], usual[growing])
+        joined = (each + (each * inside).sum(axis=1, keepdims=True) for each in figures)
         offers = np.where(frontier[growing] & ~inside, _evidence(*joined, search), -np.inf)
         newcomer, score = offers.argmax(axis=1), offers.max(axis=1) - added * cost
         groups[growing, newcomer] = True

@@ -13,7 +13,7 @@ from vitalgrid.functions.rates import per_100k
 from vitalgrid.functions.recodes import AGE_BANDS, recode_race_group
 from vitalgrid.operators.crosstabs import count_deaths
 from vitalgrid.operators.geography import county_years, neighbor_pairs
-from vitalgrid.operators.joins import for_each, spread
+from vitalgrid.operators.joins import for_each
 from vitalgrid.operators.notices import PRECEDENCE, current_notices, describe_notices
 from vitalgrid.operators.panel import (
     assemble_panel,
@@ -32,6 +32,7 @@ from vitalgrid.operators.population import (
 from vitalgrid.operators.records import keep_records, select_cohort
 from vitalgrid.operators.screens import label_failures, screen_deaths
 from vitalgrid.sources.tables import Tables
+from vitalgrid.sources.text_files import scan_records
 
 _NAME_GROUPS = 16
 
@@ -123,7 +124,7 @@ class Study(Tables):
         """The opioid deaths of every cell, partitioned by county for windows over time."""
         spine = self.county_years().select(COUNTY_YEAR)
         yearly = count_by_month(self.opioid_deaths(), spine, COUNTY_YEAR)
-        return explode_months(spread(yearly, "fips"))
+        return explode_months(yearly.repartition("fips"))
 
     def grouped_opioid_deaths(self) -> DataFrame:
         """The opioid deaths, with the race_group that places them in `population_groups`."""
@@ -162,7 +163,11 @@ class Study(Tables):
         """
         name = F.col("file_name")
         ranges = [row for row in self._name_ranges if row.year in years]
-        in_range = any_of([name.between(row.first, row.last) for row in ranges])
-        other = self.with_lines(self.lines.where(in_range & year_from_filename(name).isin(years)))
+        if folder := self.raw_path("death_lines"):
+            lines = scan_records(self.spark, folder, "*.txt", [row.year for row in ranges])
+        else:
+            in_range = any_of([name.between(row.first, row.last) for row in ranges])
+            lines = self.lines.where(in_range & year_from_filename(name).isin(years))
+        other = self.with_lines(lines)
         other._name_ranges = ranges
         return other

@@ -197,7 +197,7 @@ panel_cells AS (
         count(*) FILTER (education = 'edu_college') AS edu_college,
         count(*) FILTER (education = 'edu_grad') AS edu_grad,
         count(*) FILTER (education = 'edu_unk') AS edu_unk
-    FROM (SELECT *, unnest(['opioid', 'benzo']) AS drug FROM grid) g
+    FROM (SELECT *, unnest(['opioid', 'benzo', 'stimulant']) AS drug FROM grid) g
     LEFT JOIN (SELECT *, unnest(lists) AS drug FROM overdoses) d USING (fips, year, month, drug)
     GROUP BY ALL
 ),

@@ -7,6 +7,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+REPLACED_FOLDER = "_replaced"
+
 
 class SharedPath:
     """A file or folder, reached through the same Hadoop file systems that Spark itself uses."""
@@ -27,6 +29,10 @@ class SharedPath:
         child._path = self._hadoop.fs.Path(child._location)
         return child
 
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -68,32 +74,37 @@ class SharedPath:
         with self.staging() as folder:
             draft = folder / "draft"
             draft.write_text(text)
-            draft.move_to(self, replace=False)
+            draft.move_to(self)
 
-    def move_to(self, target: "SharedPath", *, replace: bool) -> None:
+    def move_to(self, target: "SharedPath") -> None:
+        """Rename this path to one that must not exist yet."""
         modes = self._hadoop.fs.Options.Rename
-        options = self._java_array(modes, [modes.OVERWRITE if replace else modes.NONE])
         context = self._hadoop.fs.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
-        context.rename(self._path, target._path, options)
-
-    def can_join_in_place(self) -> bool:
-        """Whether the file system joins files without moving their bytes, as HDFS does."""
-        return self._fs.hasPathCapability(self._path, "fs.capability.paths.concat")
-
-    def join_parts(self, names: Sequence[str]) -> "SharedPath":
-        """Join files of this staging folder end to end, and return the joined file."""
-        parts = [part for name in names if (part := self / name).size()]
-        joined = self / "joined"
-        if self.can_join_in_place():
-            joined.write_text("")
-            paths = self._java_array(self._hadoop.fs.Path, [part._path for part in parts])
-            self._fs.concat(joined._path, paths)
-            return joined
-        with closing(self._fs.create(joined._path, False)) as target:
-            for part in parts:
-                with closing(self._fs.open(part._path)) as source:
-                    self._hadoop.io.IOUtils.copyBytes(source, target, self._fs.getConf(), False)
-        return joined
+        context.rename(self._path, target._path, self._java_array(modes, [modes.NONE]))
+
+    def set_aside(self) -> None:
+        """Make way for a newer result. This one is kept, numbered, in a hidden folder beside it."""
+        if self.exists():
+            earlier = self._parent() / REPLACED_FOLDER / self.name
+            self.move_to(earlier.make_folder().next_numbered())
+
+    @contextmanager
+    def replacement(self) -> Iterator["SharedPath"]:
+        """A path to write to. If the block succeeds, what it wrote takes the place of this one."""
+        with self.staging() as folder:
+            yield folder / "draft"
+            self.set_aside()
+            (folder / "draft").move_to(self)
+
+    def publish_joined(self, parts: Sequence["SharedPath"]) -> None:
+        """Create a file from the bytes of others, which pass through this process."""
+        with self.staging() as folder:
+            draft = folder / "draft"
+            with closing(self._fs.create(draft._path, False)) as target:
+                for part in parts:
+                    with closing(part._fs.open(part._path)) as source:
+                        self._hadoop.io.IOUtils.copyBytes(source, target, self._fs.getConf(), False)
+            draft.move_to(self)
 
     def make_folder(self) -> "SharedPath":
         self._fs.mkdirs(self._path)
@@ -101,8 +112,7 @@ class SharedPath:
 
     def staging(self) -> AbstractContextManager["SharedPath"]:
         """A temporary hidden folder beside this path, in which to prepare what goes there."""
-        parent = self._fs.makeQualified(self._path).getParent().toString()
-        return SharedPath(self._spark, parent).temporary("_staging")
+        return self._parent().temporary("_staging")
 
     @contextmanager
     def temporary(self, prefix: str) -> Iterator["SharedPath"]:
@@ -119,6 +129,9 @@ class SharedPath:
         self._fs.deleteOnExit(folder._path)
         return folder
 
+    def _parent(self) -> "SharedPath":
+        return SharedPath(self._spark, self._fs.makeQualified(self._path).getParent().toString())
+
     def _java_array(self, kind, items: Sequence):
         array = self._spark.sparkContext._gateway.new_array(kind, len(items))
         array[:] = items

@@ -7,13 +7,20 @@ from pyspark.sql.types import IntegralType, StructType
 from vitalgrid.sources.schemas import SCHEMAS
 from vitalgrid.sources.stored import CSV_READING
 
+_ENDS_IN_QUOTES = """value RLIKE '^(?:(?:"(?:[^"]|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]|"")*+$'"""
 
-def read_lookup(spark: SparkSession, path: str, schema: str) -> DataFrame:
+
+def read_lookup(
+    spark: SparkSession, path: str, schema: str, multi_line: bool = False
+) -> DataFrame:
     """The columns of `schema`, typed, followed by the file's other columns as text.
 
-    A cell that should hold a number and does not is read as null.
+    A cell that should hold a number and does not is read as null. A large file is read in splits,
+    unless `multi_line` allows quoted cells to span lines. Without it, such a file is refused.
     """
-    text = spark.read.csv(path, **CSV_READING)
+    if not multi_line and not spark.read.text(path).where(_ENDS_IN_QUOTES).isEmpty():
+        raise ValueError(f"{path} has a cell that spans lines; read it as multi-line CSV")
+    text = spark.read.csv(path, header=True, multiLine=multi_line, **CSV_READING)
     wanted = StructType.fromDDL(schema)
     absent = [name for name in wanted.names if name not in text.columns]
     if absent:
@@ -27,26 +34,26 @@ def read_lookup(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return text.withColumns(numbers).select(*wanted.names, *others)
 
 
-def read_code_set(spark: SparkSession, path: str) -> DataFrame:
+def read_code_set(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """One list of ICD-10 codes, in the column icdcode."""
-    return read_lookup(spark, path, "icdcode string").where("icdcode != ''")
+    return read_lookup(spark, path, "icdcode string", multi_line).where("icdcode != ''")
 
 
-def read_states(spark: SparkSession, path: str) -> DataFrame:
+def read_states(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """One row per state abbreviation, with the state's name and number."""
     columns = ["state_abbr", "state_name", "state_fips"]
-    states = read_lookup(spark, path, SCHEMAS["states"]).select(columns).dropna()
+    states = read_lookup(spark, path, SCHEMAS["states"], multi_line).select(columns).dropna()
     return _one_row_per(states, ["state_abbr"], path)
 
 
-def read_counties(spark: SparkSession, path: str) -> DataFrame:
+def read_counties(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """One row per county that panels must cover."""
-    return _one_row_per(read_lookup(spark, path, SCHEMAS["counties"]), ["fips"], path)
+    return _one_row_per(read_lookup(spark, path, SCHEMAS["counties"], multi_line), ["fips"], path)
 
 
-def read_population(spark: SparkSession, path: str) -> DataFrame:
+def read_population(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Residents per county and year. Exact repeats are kept, for the lookup audit to report."""
-    population = read_lookup(spark, path, SCHEMAS["county_population"])
+    population = read_lookup(spark, path, SCHEMAS["county_population"], multi_line)
     return _without_conflicts(population, ["fips", "year"], path)
 
 

@@ -3,6 +3,9 @@
 SCHEMAS = {
     "death_lines": "line_id bigint, file_name string, loaded_at timestamp_ntz, line string",
     "cause_lists": "list_name string, cause_field string, icdcode string",
+    "cause_list_changes": (
+        "change_id bigint, list_name string, cause_field string, icdcode string, action string"
+    ),
     "states": "state_abbr string, state_name string, state_fips bigint",
     "counties": "fips bigint, county string, state string",
     "county_population": "state_abbr string, fips bigint, year int, poptot bigint",

@@ -2,7 +2,6 @@
 
 import csv
 import io
-import warnings
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -13,7 +12,8 @@ from vitalgrid.functions.cells import BYTE_ORDER_MARK
 from vitalgrid.functions.columns import literal_rows
 from vitalgrid.sources.files import SharedPath
 
-MAX_COPIED_BYTES = 2 * 2**30
+# In a combined CSV, this name sorts before those of the parts.
+HEADER_FILE = "header.csv"
 
 # The folder name repeats the year under a name of its own, so that each file keeps its year column.
 _YEAR_FOLDER = "panel_year"
@@ -21,7 +21,7 @@ _YEAR_FOLDER = "panel_year"
 # Standard CSV, with quotes doubled and spaces kept. A null is an empty cell and an empty text is
 # "", which the reader tells apart only if its own marker for null is something else.
 CSV_WRITING = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-CSV_READING = {"escape": '"', "header": True, "multiLine": True, "nullValue": "\0"}
+CSV_READING = {"escape": '"', "nullValue": "\0"}
 
 
 def replace_partitions(rows: DataFrame, *columns: str) -> DataFrameWriter:
@@ -37,12 +37,28 @@ def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(StructType.fromDDL(schema).names)
 
 
-def store_by_year(rows: DataFrame, path: str, within: Sequence[str] = ()) -> DataFrame:
+def replace_table(rows: DataFrame, path: str) -> DataFrame:
+    """Store `rows` as the Parquet table at `path`, setting any earlier one aside. Returns it."""
+    with SharedPath(rows.sparkSession, path).replacement() as draft:
+        rows.write.parquet(str(draft))
+    return read_stored(rows.sparkSession, path, rows.schema.toDDL())
+
+
+def store_by_year(
+    rows: DataFrame, path: str, years: Sequence[int] = (), within: Sequence[str] = ()
+) -> DataFrame:
     """Replace the years of `rows` in the Parquet table at `path`, and return the whole table.
 
-    `within` names partition columns that go above the year.
+    The `years` are replaced even where `rows` has nothing for them. Alternatively, `within` names
+    partition columns that go above the year.
     """
+    table = SharedPath(rows.sparkSession, path)
+    renewed = {f"year={year}" for year in years}.intersection(table.names())
+    earlier_files = {name: (table / name).names() for name in renewed}
     replace_partitions(rows, *within, "year").parquet(path)
+    for name, files in earlier_files.items():
+        if (table / name).names() == files:
+            (table / name).set_aside()
     return read_stored(rows.sparkSession, path, rows.schema.toDDL())
 
 
@@ -60,38 +76,42 @@ def read_yearly_panels(spark: SparkSession, folder: str, schema: StructType) ->
     """All years that `write_yearly_panels` left in `folder`.
 
     A year with other columns is an error, not a silent misalignment. The archive jobs append
-    files whose columns differ.
+    files whose columns differ. The writer has cut large years into files of a task's size, so
+    reading each file whole costs no parallelism, and lets cells span lines.
     """
-    reader = spark.read.schema(schema).options(**CSV_READING)
+    reader = spark.read.schema(schema).options(header=True, multiLine=True, **CSV_READING)
     return reader.csv(folder, enforceSchema=False, recursiveFileLookup=True)
 
 
-def write_panel_csv(panel: DataFrame, path: str, bom: bool = True) -> str:
-    """Write `panel` in its present order as one UTF-8 file with one header, and return its path.
+def write_panel_csv(
+    panel: DataFrame, path: str, bom: bool = True, header: Sequence[str] | None = None
+) -> None:
+    """Write `panel` in its present order as one UTF-8 CSV with one header, stored in parts.
 
-    The executors sort and format their own ranges of rows. The finished parts are then joined, and
-    take the place of any earlier file in one step. The byte order mark is for spreadsheets.
-
-    Where joining would mean copying more than `MAX_COPIED_BYTES`, the parts are published as they
-    are, in a numbered folder below PATH.parts. In order of their names, they make up the file.
+    `path` becomes a folder whose files, end to end in order of their names, are the CSV. Executors
+    write all the rows. Only the finished folder takes the place of an earlier one, which is set
+    aside. The byte order mark is for spreadsheets, and `header` may give the columns other names.
     """
-    header = io.StringIO()
-    csv.writer(header, lineterminator="\n").writerow(panel.columns)
-    target = SharedPath(panel.sparkSession, path)
-    with target.staging() as staging:
-        parts = staging / "parts"
+    first_line = io.StringIO()
+    csv.writer(first_line, lineterminator="\n").writerow(header or panel.columns)
+    with SharedPath(panel.sparkSession, path).replacement() as parts:
         panel.write.csv(str(parts), compression="none", **CSV_WRITING)
-        in_order = sorted(parts.names(), key=lambda name: int(name.split("-")[1]))
-        (parts / "header").write_text((BYTE_ORDER_MARK if bom else "") + header.getvalue())
-        if parts.can_join_in_place() or parts.size() <= MAX_COPIED_BYTES:
-            parts.join_parts(["header", *in_order]).move_to(target, replace=True)
-        else:
-            target = SharedPath(panel.sparkSession, f"{path}.parts").make_folder().next_numbered()
-            parts.move_to(target, replace=False)
-            warnings.warn(f"{path} is too large to join; its parts are in {target}", stacklevel=2)
-    return str(target)
-
-
-def read_panel_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A file that `write_panel_csv` wrote."""
-    return spark.read.schema(schema).options(**CSV_READING).csv(path)
+        (parts / HEADER_FILE).write_text((BYTE_ORDER_MARK if bom else "") + first_line.getvalue())
+
+
+def read_panel_csv(
+    spark: SparkSession, path: str, schema: StructType, multi_line: bool = False
+) -> DataFrame:
+    """What `write_panel_csv` wrote, read in splits, or part by part if cells may span lines."""
+    reader = spark.read.schema(schema).options(multiLine=multi_line, **CSV_READING)
+    return reader.csv(path, pathGlobFilter="part-*")
+
+
+def export_panel_csv(spark: SparkSession, path: str, file: str) -> None:
+    """Copy what `write_panel_csv` wrote into one new `file`, for tools that cannot read parts."""
+    folder = SharedPath(spark, path)
+    parts = sorted(
+        (name for name in folder.names() if name != HEADER_FILE),
+        key=lambda name: (int(name.split("-")[1]), len(name), name),
+    )
+    SharedPath(spark, file).publish_joined([folder / name for name in (HEADER_FILE, *parts)])

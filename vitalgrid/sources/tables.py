@@ -5,6 +5,7 @@ from dataclasses import dataclass, field
 from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vitalgrid.functions.causes import INTENT_PREFIX, OVERDOSE, PENDING, Codebook, CodeList
@@ -27,7 +28,7 @@ _RAW_FORMS = {
     "county_population": (".csv", lookups.read_population),
     **{
         name: (".csv", partial(lookups.read_lookup, schema=SCHEMAS[name]))
-        for name in ("cause_lists", "county_borders", "county_changes")
+        for name in ("cause_lists", "cause_list_changes", "county_borders", "county_changes")
     },
 }
 
@@ -42,11 +43,13 @@ class Locations:
     files, or NAME.csv. `tables` gives single tables another path, or supplies them as DataFrames.
     `code_lists` adds or replaces lists with one CSV file each. The overdose, pending and intent
     lists are sought in the underlying cause, all others among the contributing causes.
+    `multi_line` lets the cells of lookup files span lines, at the price of one task per file.
     """
 
     folder: str | None = None
     tables: Mapping[str, Source] = field(default_factory=dict)
     code_lists: Mapping[str, str] = field(default_factory=dict)
+    multi_line: bool = False
 
 
 Data = str | Locations
@@ -78,8 +81,9 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         if path := self.raw_path(name):
-            _, read_raw = _RAW_FORMS[name]
-            return read_raw(self.spark, path)
+            ending, read_raw = _RAW_FORMS[name]
+            options = {"multi_line": self.locations.multi_line} if ending == ".csv" else {}
+            return read_raw(self.spark, path, **options)
         source = self.locate(name)
         if source is None:
             raise FileNotFoundError(f"no table '{name}' in {self.locations}")
@@ -100,6 +104,13 @@ class Tables:
             return list_files(self.spark, folder)
         return self.lines.select("file_name", "loaded_at")
 
+    def with_empty_files(self, lines: DataFrame) -> DataFrame:
+        """file_name, line and is_line. Each raw file also gets a row that is no line."""
+        rows = lines.selectExpr("file_name", "line", "true AS is_line")
+        if self.raw_path("death_lines"):
+            rows = rows.union(self.deliveries.selectExpr("file_name", "NULL", "false"))
+        return rows
+
     @cached_property
     def notices(self) -> DataFrame:
         return self.read("death_notices")
@@ -128,10 +139,19 @@ class Tables:
         codebook.require(*self.locations.code_lists)
         return codebook
 
+    def amended_codebook(self) -> Codebook:
+        """The code lists after cause_list_changes. Of the edits to one entry, the last decides."""
+        entry = ["list_name", "cause_field", "icdcode"]
+        edits = self.read("cause_list_changes").where("action IN ('add', 'remove')")
+        last = edits.groupBy(entry).agg(F.expr("max_by(action, change_id) = 'add'"))
+        is_listed = dict.fromkeys(self.codebook.entries(), True)
+        is_listed |= {row[:3]: row[3] for row in _fetch_entries(last)}
+        return Codebook.from_entries(each for each in is_listed if is_listed[each])
+
     def _read_code_list(self, name: str, path: str) -> CodeList:
         is_underlying = name in (OVERDOSE, PENDING) or name.startswith(INTENT_PREFIX)
-        entries = _fetch_entries(lookups.read_code_set(self.spark, path).select("icdcode"))
-        codes = tuple(entry.icdcode for entry in entries)
+        entries = lookups.read_code_set(self.spark, path, multi_line=True).select("icdcode")
+        codes = tuple(entry.icdcode for entry in _fetch_entries(entries))
         return CodeList(name, codes, ()) if is_underlying else CodeList(name, (), codes)
 
 

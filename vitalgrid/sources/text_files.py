@@ -1,14 +1,21 @@
 """Folders of text files as tables of lines."""
 
+from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitalgrid.functions.columns import literal_rows
-from vitalgrid.operators.joins import lookup_join
+from vitalgrid.functions.columns import literal_array
+from vitalgrid.functions.fields import is_record_file, year_from_filename
 from vitalgrid.sources.files import SharedPath
 
+# The line_id 2010_00002_000000042 is line 42 of the second file of 2010.
+FILES_PER_YEAR = 10**5
+LINES_PER_FILE = 10**9
+NO_YEAR = 10**4
+
 
 def source_file_name() -> Column:
     """The name of the file that a row was read from."""
@@ -20,18 +27,37 @@ def source_file_time() -> Column:
     return F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("loaded_at")
 
 
-def scan_records(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+def scan_records(
+    spark: SparkSession,
+    folder: str | list[str],
+    pattern: str = "*",
+    years: Sequence[int] | None = None,
+    earlier_files: Mapping[int, int] | None = None,
+) -> DataFrame:
     """Every line of the matching files in `folder`, in the shape of the table death_lines.
 
-    Blank lines are included, for the delivery checks to report. `line_id` is unique, and stays the
-    same as long as the files and the way Spark splits them do.
+    Blank lines are included, for the delivery checks to report. With `years`, no other file is
+    opened. `line_id` is made of the year, the file's number within it and the line's number, so it
+    depends neither on splits nor on other years. Files are numbered in order of their paths, after
+    a year's `earlier_files`. Counting lines takes a second pass, but only if the ids are used.
     """
-    return spark.read.text(folder, pathGlobFilter=pattern).select(
-        F.monotonically_increasing_id().alias("line_id"),
-        source_file_name(),
-        source_file_time(),
-        F.col("value").alias("line"),
+    text = spark.read.text(folder, pathGlobFilter=pattern)
+    if years is not None:
+        text = text.where(year_from_filename(source_file_name()).isin(years))
+    lines, splits = _lines_and_splits(text)
+
+    name = _unescape(F.substring_index("path", "/", -1))
+    year = F.when(is_record_file(name), year_from_filename(name)).otherwise(NO_YEAR).cast("long")
+    taken = earlier_files or {}
+    counts = F.map_from_arrays(literal_array(taken, "long"), literal_array(taken.values(), "long"))
+    file_no = F.dense_rank().over(Window.partitionBy(year).orderBy("path"))
+    numbered = splits.withColumn("file_no", file_no + F.coalesce(counts[year], F.lit(0)))
+    fits = (F.col("file_no") < FILES_PER_YEAR) & (F.col("last_line_no") < LINES_PER_FILE)
+    first_id = F.when(fits, (year * FILES_PER_YEAR + F.col("file_no")) * LINES_PER_FILE).otherwise(
+        F.raise_error(F.concat(F.lit("too many files in a year, or lines in a file: "), "path"))
     )
+    shifts = numbered.withColumn("shift", first_id + F.col("shift"))
+    return _number(lines, shifts, "line_id").select("line_id", "file_name", "loaded_at", "line")
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,36 +66,53 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     Spark's scans pass over empty files, so all names are added once more, without a time.
     """
     files = spark.read.format("binaryFile").load(folder)
-    names = {(unquote(uri.rpartition("/")[2]), None) for uri in files.inputFiles()}
-    undated = literal_rows(spark, names, "file_name string, loaded_at timestamp_ntz")
-    return files.select(source_file_name(), source_file_time()).unionByName(undated)
+    names = pa.array([unquote(uri.rpartition("/")[2]) for uri in files.inputFiles()], pa.string())
+    undated = spark.createDataFrame(pa.table({"file_name": names}))
+    dated = files.select(source_file_name(), source_file_time())
+    return dated.unionByName(undated, allowMissingColumns=True)
 
 
 def scan_numbered_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
     """Every line of the matching files below `folder`, in the shape of the table archive_lines.
 
-    `file_name` is the path within the folder. Each split numbers its own lines and is shifted by
-    the lengths of the splits before it, so no file has to pass through one task.
+    `file_name` is the path within the folder.
     """
     text = spark.read.text(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
+    depth = SharedPath(spark, folder).depth()
+    within_folder = F.regexp_replace("path", rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/", "")
+    numbered = _number(*_lines_and_splits(text), "line_no")
+    return numbered.select(_unescape(within_folder).alias("file_name"), "line_no", "line")
+
+
+def _lines_and_splits(text: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines with their position in a task, and each split's shift from that to a line number.
+
+    A split is shifted by the lengths of those before it, so no file has to pass through one task.
+    """
     lines = text.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("position"),
+        source_file_name(),
+        source_file_time(),
         F.col("value").alias("line"),
     )
     splits = lines.groupBy("path", "split").agg(
         F.count("*").alias("lines"), F.max("position").alias("last_position")
     )
     last_line_no = F.sum("lines").over(Window.partitionBy("path").orderBy("split"))
-    shifts = splits.select("path", "split", (last_line_no - F.col("last_position")).alias("shift"))
-    depth = SharedPath(spark, folder).depth()
-    within_folder = F.regexp_replace("path", rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/", "")
-    return lookup_join(lines, shifts, ["path", "split"]).select(
-        _unescape(within_folder).alias("file_name"),
-        (F.col("position") + F.col("shift")).alias("line_no"),
-        "line",
-    )
+    splits = splits.withColumn("last_line_no", last_line_no)
+    return lines, splits.withColumn("shift", F.col("last_line_no") - F.col("last_position"))
+
+
+def _number(lines: DataFrame, splits: DataFrame, name: str) -> DataFrame:
+    """Spark holds the list of splits in memory to plan the scan, so it can be broadcast as well.
+
+    As an outer join on a unique key, the whole step is optimized away where `name` is not used.
+    """
+    shifts = F.broadcast(splits.select("path", "split", "shift"))
+    shifted = lines.join(shifts, ["path", "split"], "left")
+    return shifted.withColumn(name, F.expr("position + shift"))
 
 
 def _unescape(uri_text: Column) -> Column:

@@ -1,30 +1,39 @@
 """A Parquet table that takes in batches of changes and stays readable while it does."""
 
 import json
-from collections.abc import Callable, Iterable
-from dataclasses import asdict, dataclass, field
-from uuid import uuid4
+from collections.abc import Iterable, Mapping
+from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalgrid.functions.columns import literal_rows
-from vitalgrid.sources.files import SharedPath
+from vitalgrid.sources.files import OwnFolder, SharedPath
 
-# Shard numbers wrap around at this count, which bounds a manifest and the folders of a merge.
-MAX_SHARDS = 256
+# A layer is rewritten only once the layers above it have grown to this multiple of its size.
+COMPACTION_RATIO = 2.5
 
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
+def summed(columns: Iterable[str]) -> dict[str, str]:
+    """Totals under which the rows of a key add up."""
+    return {name: f"sum({name})" for name in columns}
+
+
+def latest(columns: Iterable[str], by: str = "_layer") -> dict[str, str]:
+    """Totals under which the row that was merged last counts, or else the greatest `by` a value."""
+    return {name: f"max_by({name}, {by})" for name in columns}
 
 
 @dataclass(frozen=True)
 class _Manifest:
-    """One version of a table: its columns, the last batch in it, and the folder of each shard."""
+    """One version of a table. `layers` has the size of each of its folders, oldest first."""
 
     schema: str
+    totals: Mapping[str, str]
     number: int = 0
     batch_id: int = -1
-    shards: dict[str, str] = field(default_factory=dict)
+    layers: dict[str, int] = field(default_factory=dict)
 
     @classmethod
     def latest(cls, root: SharedPath) -> "_Manifest | None":
@@ -35,11 +44,20 @@ class _Manifest:
         """Fails if another writer has published this number first."""
         (root / f"manifests/{self.number:012d}.json").publish_text(json.dumps(asdict(self)))
 
-    def read(self, spark: SparkSession, root: SharedPath, shards: Iterable[str]) -> DataFrame:
-        paths = [f"{root}/{self.shards[name]}" for name in shards]
-        if not paths:
-            return literal_rows(spark, [], self.schema)
-        return spark.read.schema(self.schema).parquet(*paths)
+    def read(self, spark: SparkSession, root: SharedPath, layers: Iterable[str]) -> DataFrame:
+        reader = spark.read.schema(self.schema)
+        parts = [reader.parquet(f"{root}/data/{name}") for name in layers]
+        if len(parts) > 1:
+            return self.fold(parts)
+        return parts[0] if parts else literal_rows(spark, [], self.schema)
+
+    def fold(self, parts: list[DataFrame]) -> DataFrame:
+        """One row per key. The keys are the columns that have no total."""
+        numbered = (part.withColumn("_layer", F.lit(number)) for number, part in enumerate(parts))
+        keys = [name for name in parts[0].columns if name not in self.totals]
+        totals = (F.expr(total).alias(name) for name, total in self.totals.items())
+        rows = reduce(DataFrame.unionByName, numbered)
+        return rows.groupBy(keys).agg(*totals).select(parts[0].columns)
 
 
 def read_versioned(spark: SparkSession, path: str) -> DataFrame:
@@ -48,79 +66,72 @@ def read_versioned(spark: SparkSession, path: str) -> DataFrame:
     manifest = _Manifest.latest(root)
     if manifest is None:
         raise FileNotFoundError(f"no finished version of a table in {path}")
-    return manifest.read(spark, root, manifest.shards)
+    return manifest.read(spark, root, manifest.layers)
 
 
 class VersionedTable:
-    """A table split into shards, of which a merge rewrites only those that it touches.
+    """A table to which each batch adds a layer, so that a merge costs what the batch does.
+
+    `totals` has an aggregate in SQL for each column that is not a key, and must apply to its own
+    results as well. Readers fold the layers with it. A new layer counts only once a numbered
+    manifest names it, so a merge that stops halfway changes nothing. There is one writer at a time.
 
-    New shards go to a new folder, and count only once a numbered manifest names them. A merge that
-    stops halfway therefore changes nothing. `shard` is a whole-number expression that must be equal
-    for all rows which can affect each other. There is one writer at a time.
+    Layers of like size are folded into one, which keeps their number logarithmic. The writer
+    removes those of its own layers that this supersedes, but not until the next folding, to let
+    readers finish. What earlier runs have left is listed by `superseded_folders`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, shard: Column):
+    def __init__(self, spark: SparkSession, path: str, schema: str, totals: Mapping[str, str]):
         self._spark = spark
         self._root = SharedPath(spark, path)
-        self._shard = F.pmod(shard, F.lit(MAX_SHARDS)).alias("shard")
-        self._current = _Manifest.latest(self._root) or _Manifest(schema)
+        self._current = _Manifest.latest(self._root) or _Manifest(schema, totals)
+        self._written: dict[str, OwnFolder] = {}
 
     def read(self) -> DataFrame:
-        return self._read(self._current.shards)
-
-    def read_touched(self, changes: DataFrame) -> DataFrame:
-        """The stored rows of the shards that `changes` fall into."""
-        return self._read(self._touched(changes))
+        return self._current.read(self._spark, self._root, self._current.layers)
 
-    def merge(self, changes: DataFrame, combine: Combine, batch_id: int | None = None) -> None:
-        """Replace the touched shards with `combine(their stored rows, changes)`.
+    def merge(self, changes: DataFrame, batch_id: int | None = None) -> None:
+        """Take in `changes`, which are read once.
 
         A `batch_id` equal to the last one merged is skipped, which makes it safe for a stream to
-        deliver that batch again. `changes` is read more than once.
+        deliver that batch again. It is still computed, as the stream's state depends on that.
         """
         current = self._current
         if batch_id == current.batch_id:
+            changes.write.format("noop").mode("append").save()
             return
         if batch_id is not None and batch_id < current.batch_id:
             raise ValueError(f"{self._root} is ahead of batch {batch_id}; was a checkpoint lost?")
-        touched = self._touched(changes)
-        folder = f"data/{uuid4().hex}"
-        merged = combine(self._read(touched), changes)
-        by_shard = merged.select("*", self._shard).hint("rebalance", "shard")
-        by_shard.write.partitionBy("shard").parquet(f"{self._root}/{folder}")
-
-        shards = {name: place for name, place in current.shards.items() if name not in touched}
-        shards |= {name: f"{folder}/{name}" for name in (self._root / folder).names()}
+        layers = current.layers | self._write(current.fold([changes]))
+        if due := _due_for_folding(layers):
+            folded = self._write(current.read(self._spark, self._root, due))
+            layers = {name: size for name, size in layers.items() if name not in due} | folded
         last_batch = current.batch_id if batch_id is None else batch_id
-        following = _Manifest(current.schema, current.number + 1, last_batch, shards)
+        following = replace(current, number=current.number + 1, batch_id=last_batch, layers=layers)
         following.publish(self._root)
         self._current = following
+        if due:
+            for name in self._written.keys() - layers.keys() - current.layers.keys():
+                self._written.pop(name).discard()
 
-    def _touched(self, changes: DataFrame) -> set[str]:
-        if not self._current.shards:
-            return set()
-        numbers = changes.agg(F.collect_set(self._shard)).first()[0]
-        return {f"shard={number}" for number in numbers} & self._current.shards.keys()
+    def _write(self, rows: DataFrame) -> dict[str, int]:
+        folder = OwnFolder(self._root / "data", "layer")
+        self._written[folder.name] = folder
+        rows.write.mode("append").parquet(str(folder))
+        return {folder.name: folder.size()}
 
-    def _read(self, shards: Iterable[str]) -> DataFrame:
-        return self._current.read(self._spark, self._root, shards)
+
+def _due_for_folding(layers: dict[str, int]) -> list[str]:
+    sizes = list(layers.values())
+    for place, size in enumerate(sizes):
+        if sum(sizes[place + 1 :]) > COMPACTION_RATIO * size:
+            return list(layers)[place:]
+    return []
 
 
 def superseded_folders(spark: SparkSession, path: str) -> list[str]:
     """What the last version of a `VersionedTable` does not use. Ask while no job is writing it."""
     root = SharedPath(spark, path)
     manifest = _Manifest.latest(root)
-    in_use = set(manifest.shards.values() if manifest else ())
-    merges = (f"data/{name}" for name in (root / "data").names())
-    shards = (f"{merge}/{name}" for merge in merges for name in (root / merge).names())
-    return [f"{root}/{shard}" for shard in shards if shard not in in_use]
-
-
-def replacing(keys: list[str]) -> Combine:
-    """Combine by letting each changed row take the place of the stored row with its keys."""
-    return lambda stored, changes: stored.join(changes, keys, "left_anti").unionByName(changes)
-
-
-def folding(keys: list[str], totals: list[Column]) -> Combine:
-    """Combine by aggregates that apply to their own results as well, such as sums and extremes."""
-    return lambda stored, changes: stored.unionByName(changes).groupBy(keys).agg(*totals)
+    in_use = manifest.layers if manifest else {}
+    return [f"{root}/data/{name}" for name in (root / "data").names() if name not in in_use]

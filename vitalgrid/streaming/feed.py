@@ -4,29 +4,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalgrid.functions.causes import OPIOID
-from vitalgrid.functions.columns import named, sums
+from vitalgrid.functions.columns import any_of, named, sums
 from vitalgrid.functions.fields import FIELDS
 from vitalgrid.functions.keys import CELL, seconds_between
 from vitalgrid.operators.joins import lookup_join
 from vitalgrid.operators.notices import (
     PRECEDENCE,
-    certificate_shard,
+    current_totals,
     describe_notices,
     keep_current,
 )
 from vitalgrid.sources.tables import Data, Tables
-from vitalgrid.sources.versioned import VersionedTable, folding
+from vitalgrid.sources.versioned import VersionedTable, latest, summed
 from vitalgrid.sources.workspace import materialized
-from vitalgrid.streaming.running import (
-    first_sightings,
-    keep_aggregate_stored,
-    keep_summary_stored,
-    run_stream,
-)
+from vitalgrid.streaming.running import first_sightings, keep_stored, run_stream
 
 LATE_AFTER = "INTERVAL 28 DAYS"
 BURST_GAP = "INTERVAL 72 HOURS"
 
+_IDS_PER_RANGE = 2**20
+_ID_RANGES = 64
 _COUNTS = ["all_deaths", "overdose_deaths", "opioid_deaths"]
 
 
@@ -36,9 +33,9 @@ class ProvisionalCounts:
     def __init__(self, entries: DataFrame, out_dir: str):
         self._spark = spark = entries.sparkSession
         cells = entries.select(*CELL, *_COUNTS).schema.toDDL()
-        self._counts = VersionedTable(spark, f"{out_dir}/table", cells, F.col("year"))
+        self._counts = VersionedTable(spark, f"{out_dir}/table", cells, summed(_COUNTS))
         self._ledger = VersionedTable(
-            spark, f"{out_dir}/ledger", entries.schema.toDDL(), certificate_shard()
+            spark, f"{out_dir}/ledger", entries.schema.toDDL(), current_totals(entries.columns)
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -47,14 +44,20 @@ class ProvisionalCounts:
         The counts go first. If the stream stops between the two merges, the repeated batch finds
         the counts done and the ledger as it was.
         """
-        add_up = folding(CELL, sums(*_COUNTS))
         with materialized(batch, self._spark) as entries:
-            ids = entries.select("certificate_id").distinct()
-            before = self._ledger.read_touched(entries).join(ids, "certificate_id", "left_semi")
+            before = self._ledger_rows(entries.select("certificate_id").distinct())
             taken_back = before.withColumns({name: -F.col(name) for name in _COUNTS})
-            changes = add_up(keep_current(before, entries), taken_back).where("fips IS NOT NULL")
-            self._counts.merge(changes, add_up, batch_id)
-            self._ledger.merge(entries, keep_current, batch_id)
+            changes = keep_current(before, entries).unionByName(taken_back)
+            self._counts.merge(changes.where("fips IS NOT NULL").select(*CELL, *_COUNTS), batch_id)
+            self._ledger.merge(entries, batch_id)
+
+    def _ledger_rows(self, ids: DataFrame) -> DataFrame:
+        """Ids are issued in order, so a few ranges of them let Parquet skip most of the ledger."""
+        own = F.col("certificate_id")
+        group = F.pmod(F.floor(own / _IDS_PER_RANGE), F.lit(_ID_RANGES))
+        ranges = ids.groupBy(group).agg(F.min(own), F.max(own)).collect()
+        in_range = any_of([own.between(first, last) for _, first, last in ranges])
+        return self._ledger.read().where(in_range).join(ids, "certificate_id", "left_semi")
 
     def read(self) -> DataFrame:
         return self._counts.read().where("all_deaths > 0")
@@ -105,8 +108,7 @@ def stream_weekly_notice_volume(
     keys = ["state_abbr", "week_start"]
     ones = (F.expr(test).cast("long").alias(name) for name, test in counts.items())
     new = first_sightings(described).select(*keys, *ones)
-    shard = F.year("week_start")
-    return keep_summary_stored(new, keys, sums(*counts), shard, out_dir, poll_seconds)
+    return keep_stored(new, summed(counts), out_dir, poll_seconds)
 
 
 def stream_overdose_bursts(
@@ -124,9 +126,8 @@ def stream_overdose_bursts(
     events = first_sightings(overdoses.select("certificate_id", "fips", "died_at")).selectExpr(
         "fips", "date(died_at) AS day", "died_at AS first_at", "died_at AS last_at", "1L AS events"
     )
-    totals = named(first_at=F.min("first_at"), last_at=F.max("last_at"), events=F.sum("events"))
-    keys, shard = ["fips", "day"], F.year("day")
-    return bursts_of(keep_summary_stored(events, keys, totals, shard, out_dir, poll_seconds))
+    totals = {"first_at": "min(first_at)", "last_at": "max(last_at)", "events": "sum(events)"}
+    return bursts_of(keep_stored(events, totals, out_dir, poll_seconds))
 
 
 def bursts_of(stored: DataFrame) -> DataFrame:
@@ -157,10 +158,9 @@ def stream_opioid_confirmation_delay(
         first_at=F.min("received_at"),
         confirming=F.min(F.when(confirms, F.struct("received_at", "notice_id", "fips"))),
     )
-    keys = ["certificate_id"]
     described = describe_notices(notices, tables.states, tables.counties)
-    certificates = described.groupBy(keys).agg(*earliest)
-    stored = keep_aggregate_stored(certificates, keys, certificate_shard(), out_dir, poll_seconds)
+    certificates = described.groupBy("certificate_id").agg(*earliest)
+    stored = keep_stored(certificates, latest(["first_at", "confirming"]), out_dir, poll_seconds)
     return waits_of(stored)
 
 

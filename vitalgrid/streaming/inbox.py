@@ -1,34 +1,68 @@
 """Folders into which files keep arriving, as streams."""
 
+import json
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from vitalgrid.sources.files import SharedPath
 from vitalgrid.sources.schemas import SCHEMAS
-from vitalgrid.sources.text_files import source_file_name, source_file_time
+from vitalgrid.sources.text_files import FILES_PER_YEAR, LINES_PER_FILE, scan_records
+from vitalgrid.streaming.running import start_stream
+
+_LISTING = "path string, modificationTime timestamp, length long, content binary"
+_FILES_SO_FAR = "_files_per_year.json"
 
 
 def watch_table(
     spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Parquet files with the columns of `table`: death_lines or death_notices."""
-    return _reader(spark, files_per_batch).schema(SCHEMAS[table]).parquet(folder)
+    reader = _reader(spark, files_per_batch).schema(SCHEMAS[table])
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 def watch_record_files(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    work_dir: str,
+    files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Fixed-width .txt files, with the columns of death_lines. Their line_id is null."""
-    return (
-        _reader(spark, files_per_batch)
-        .text(folder, pathGlobFilter="*.txt")
-        .select(
-            F.lit(None).cast("long").alias("line_id"),
-            source_file_name(),
-            source_file_time(),
-            F.col("value").alias("line"),
-        )
-    )
+    """Fixed-width .txt files, with the columns of death_lines.
+
+    A stream cannot number lines, so arriving files are first loaded into a table in `work_dir`.
+    Each year's files are numbered as they come. This loads what has arrived or, with
+    `poll_seconds`, goes on loading in the background for as long as the session lasts.
+    """
+    loaded = SharedPath(spark, f"{work_dir}/lines").make_folder()
+
+    def load(arrivals: DataFrame, batch_id: int) -> None:
+        target, earlier = loaded / f"{batch_id:012d}", loaded.names()
+        if target.exists():
+            return
+        so_far = (loaded / earlier[-1] / _FILES_SO_FAR).read_text() if earlier else "[]"
+        taken = dict(json.loads(so_far))
+        paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for (path,) in arrivals.collect()]
+        with target.replacement() as draft:
+            scan_records(spark, paths, earlier_files=taken).write.parquet(str(draft))
+            taken |= _last_file_numbers(spark.read.parquet(str(draft)))
+            (draft / _FILES_SO_FAR).write_text(json.dumps(list(taken.items())))
+
+    listing = _reader(spark, files_per_batch).format("binaryFile").schema(_LISTING)
+    arriving = listing.load(folder, pathGlobFilter="*.txt").select("path")
+    loader = start_stream(arriving.writeStream.foreachBatch(load), work_dir, poll_seconds)
+    if poll_seconds is None:
+        loader.awaitTermination()
+    return watch_table(spark, "death_lines", str(loaded), files_per_batch)
+
+
+def _last_file_numbers(lines: DataFrame) -> dict[int, int]:
+    file = f"line_id div {LINES_PER_FILE}"
+    by_year = lines.groupBy(F.expr(f"{file} div {FILES_PER_YEAR}"))
+    return dict(by_year.agg(F.expr(f"max({file} % {FILES_PER_YEAR})")).collect())
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:

@@ -9,7 +9,8 @@ from vitalgrid.functions.keys import CELL
 from vitalgrid.plans.study import Study
 from vitalgrid.sources.stored import read_stored
 from vitalgrid.sources.tables import Data
-from vitalgrid.streaming.running import keep_aggregate_stored, run_stream
+from vitalgrid.sources.versioned import latest
+from vitalgrid.streaming.running import keep_stored, run_stream
 
 
 def stream_county_month_counts(
@@ -20,7 +21,7 @@ def stream_county_month_counts(
     by_drug = (F.count_if(study.codebook[d].matches()).alias(f"{d}_death") for d in (OPIOID, BENZO))
     cells = study.deaths(OVERDOSE).groupBy(CELL)
     counts = cells.agg(F.count("*").alias("overdose_death"), *by_drug)
-    return keep_aggregate_stored(counts, CELL, F.col("year"), out_dir, poll_seconds)
+    return keep_stored(counts, latest(counts.drop(*CELL).columns), out_dir, poll_seconds)
 
 
 def stream_ingest_with_quarantine(

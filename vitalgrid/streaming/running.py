@@ -1,12 +1,13 @@
 """Start streams so that they can be stopped at any moment and resumed."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from vitalgrid.session import unless_set
-from vitalgrid.sources.versioned import Combine, VersionedTable, folding, replacing
-from vitalgrid.sources.workspace import materialized
+from vitalgrid.sources.versioned import VersionedTable
 
 # State never expires, so it must not have to fit in the executors' heaps.
 _STATE_ON_DISK = {
@@ -17,13 +18,18 @@ _STATE_ON_DISK = {
 }
 
 
-def run_stream(writer: DataStreamWriter, out_dir: str, poll_seconds: int | None) -> None:
-    """Work off what has arrived or, with `poll_seconds`, run until stopped."""
+def start_stream(writer: DataStreamWriter, folder: str, poll_seconds: int | None) -> StreamingQuery:
+    """Start a stream, or resume it from the checkpoint in `folder`."""
     if poll_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{poll_seconds} seconds")
-    query = writer.option("checkpointLocation", f"{out_dir}/checkpoint").start()
+    return writer.option("checkpointLocation", f"{folder}/checkpoint").start()
+
+
+def run_stream(writer: DataStreamWriter, out_dir: str, poll_seconds: int | None) -> None:
+    """Work off what has arrived or, with `poll_seconds`, run until stopped."""
+    query = start_stream(writer, out_dir, poll_seconds)
     try:
         query.awaitTermination()
     finally:
@@ -41,38 +47,16 @@ def first_sightings(rows: DataFrame) -> DataFrame:
     return stamped.groupBy(rows.columns).agg(is_new).where("_is_new").drop("_is_new")
 
 
-def keep_aggregate_stored(
-    aggregate: DataFrame, keys: list[str], shard: Column, out_dir: str, poll_seconds: int | None
+def keep_stored(
+    rows: DataFrame, totals: Mapping[str, str], out_dir: str, poll_seconds: int | None
 ) -> DataFrame:
-    """Mirror a streaming aggregate in a stored table, and return that table.
+    """Fold each batch of `rows` into a stored table with the same columns, and return it.
 
-    Each batch emits only the groups that it changed, and only their shards are rewritten.
+    A streaming aggregate emits just the groups that a batch has changed, so `latest` mirrors it.
     """
-    return _keep_stored(aggregate, replacing(keys), shard, out_dir, poll_seconds)
-
-
-def keep_summary_stored(
-    rows: DataFrame,
-    keys: list[str],
-    totals: list[Column],
-    shard: Column,
-    out_dir: str,
-    poll_seconds: int | None,
-) -> DataFrame:
-    """Fold each batch of `rows` into a stored table with the same columns, and return it."""
-    return _keep_stored(rows, folding(keys, totals), shard, out_dir, poll_seconds)
-
-
-def _keep_stored(
-    rows: DataFrame, combine: Combine, shard: Column, out_dir: str, poll_seconds: int | None
-) -> DataFrame:
     spark = rows.sparkSession
-    table = VersionedTable(spark, f"{out_dir}/table", rows.schema.toDDL(), shard)
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        with materialized(batch, spark) as changes:
-            table.merge(changes, combine, batch_id)
-
+    table = VersionedTable(spark, f"{out_dir}/table", rows.schema.toDDL(), totals)
+    writer = rows.writeStream.outputMode("update").foreachBatch(table.merge)
     with unless_set(spark, _STATE_ON_DISK):
-        run_stream(rows.writeStream.outputMode("update").foreachBatch(store), out_dir, poll_seconds)
+        run_stream(writer, out_dir, poll_seconds)
     return table.read()
