@@ -57,7 +57,7 @@ def test_remembering_words_changes_no_id(name, monkeypatch):
     monkeypatch.setattr(tokens, "CACHE_BYTES", 2000)
     definition = Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
     encoder, tokenizer = tokens.Encoder(definition), Tokenizer.from_str(definition)
-    for _, text in odd_documents(1000) * 2 + [(0, "ΟΔΟΣ ΟΔΟΣ. e ́ x y  's'")]:
+    for _, text in odd_documents(1000) * 2 + [(0, "a\x01 \x01 b"), (0, "ΟΔΟΣ ΟΔΟΣ. e ́ x y  's'")]:
         ids, counts = encoder.encode(pa.array([text or "", "", text or ""]))
         wanted = tokenizer.encode(text or "", add_special_tokens=False).ids
         assert ids.tolist() == wanted * 2 and counts.tolist() == [len(wanted), 0, len(wanted)]

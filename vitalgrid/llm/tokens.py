@@ -16,7 +16,9 @@ from vitalgrid.llm.documents import text_or_empty
 ID_TYPE = np.dtype("<u4")
 CACHE_BYTES = 48 * 2**20
 
-_TEXTS_PER_CALL = 4096
+_TEXTS_PER_CALL = 64
+_WORDS_PER_TEXT = 128
+_SEPARATOR = "\x01"
 _PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
 _PROBE = " It's  two\twords,\r\n12 34 . . café\x0b!\x0c<a b> "
 
@@ -33,7 +35,8 @@ class Encoder:
         self._tokenizer.no_padding()
         whole, by_word = self._encode(pa.array([_PROBE])), self._encode(pa.array(_PROBE.split()))
         self._is_wordwise = whole.flatten() == by_word.flatten()
-        self._words, self._ids = pa.array([], pa.utf8()), whole[:0]
+        self._separator = self._tokenizer.encode(_SEPARATOR, add_special_tokens=False).ids
+        self._cache = pa.table({"word": pa.array([], pa.utf8()), "ids": whole[:0]})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and how many each text has."""
@@ -48,16 +51,24 @@ class Encoder:
 
     def _recall(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words. Common words come early, so a full cache already has them."""
-        wanted = pc.index_in(self._words, words)
+        wanted = pc.index_in(self._cache["word"], words)
         hits = wanted.drop_null().to_numpy()
         misses = np.flatnonzero(np.bincount(hits, minlength=len(words)) == 0)
-        new_words = words.take(misses)
-        new_ids = self._encode(new_words)
-        found = pa.concat_arrays([self._ids.filter(wanted.is_valid()), new_ids])
-        if self._words.nbytes + self._ids.nbytes < CACHE_BYTES:
-            self._words = pa.concat_arrays([self._words, new_words])
-            self._ids = pa.concat_arrays([self._ids, new_ids])
-        return found.take(np.argsort(np.concatenate([hits, misses])))
+        new = pa.table({"word": words.take(misses), "ids": self._encode_words(words.take(misses))})
+        found = pa.concat_tables([self._cache.filter(wanted.is_valid()), new])["ids"]
+        if self._cache.get_total_buffer_size() < CACHE_BYTES:
+            self._cache = pa.concat_tables([self._cache, new])
+        return found.combine_chunks().take(np.argsort(np.concatenate([hits, misses])))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Many words in one text, with a separator after each, take half the time of many texts."""
+        parts = (words[at : at + _WORDS_PER_TEXT] for at in range(0, len(words), _WORDS_PER_TEXT))
+        texts = [f" {_SEPARATOR} ".join([*part.to_pylist(), ""]) for part in parts]
+        ids = self._encode(pa.array(texts)).flatten().to_numpy()
+        ends = np.flatnonzero(np.isin(ids, self._separator))
+        if len(self._separator) != 1 or len(ends) != len(words):
+            return self._encode(words)
+        return batches.as_lists(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
 
     def _encode(self, texts: pa.Array) -> pa.Array:
         parts = (texts[at : at + _TEXTS_PER_CALL] for at in range(0, len(texts), _TEXTS_PER_CALL))
