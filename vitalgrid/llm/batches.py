@@ -10,17 +10,21 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CHUNK_BYTES = 4 * 2**20
+CHUNK_BYTES = 2 * 2**20
 
 # The seed of Spark's own xxhash64, so that SQL can reproduce every hash.
 HASH_SEED = 42
 
 
 def chunks(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch between texts into parts of about `CHUNK_BYTES`, which bounds working memory."""
+    """Cut a batch between texts into parts of about `CHUNK_BYTES`, which bounds working memory.
+
+    Afterwards that memory is handed back, as workers linger beside tasks that need no Python.
+    """
     part = starts_of(pc.binary_length(texts).to_numpy()) // CHUNK_BYTES
     bounds = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
-    return (slice(start, stop) for start, stop in pairwise(bounds))
+    yield from (slice(start, stop) for start, stop in pairwise(bounds))
+    pa.default_memory_pool().release_unused()
 
 
 def chunked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

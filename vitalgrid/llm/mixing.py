@@ -73,9 +73,9 @@ class Mixture:
     def rates(self, seed: int = 0) -> DataFrame:
         """For each fitted row: doc_id, n_tokens, posterior by domain, rate and copies."""
         domains = literal_array(self.classifier.domains, "string")
-        posterior = F.map_from_arrays(domains, "posterior").alias("posterior")
+        posterior = F.map_from_arrays(domains, "member.posterior").alias("posterior")
         drawn = self._draw(self.memberships, seed)
-        return drawn.select("document.doc_id", "n_tokens", posterior, "rate", "copies")
+        return drawn.select("document.doc_id", "member.n_tokens", posterior, "rate", "copies")
 
     def sample(self, docs: DataFrame, seed: int = 0) -> DataFrame:
         """Each row of `docs`, unchanged, as often as it is drawn.
@@ -83,8 +83,7 @@ class Mixture:
         The texts are classified again, which spares shuffling them to meet their rates.
         """
         member = _membership(self.classifier).alias("member")
-        classified = enclose(docs).select("document", "row", member).select("*", "member.*")
-        drawn = self._draw(classified, seed)
+        drawn = self._draw(enclose(docs).select("document", "row", member), seed)
         return disclose(drawn.select(F.explode(F.array_repeat("row", "copies")).alias("row")))
 
     def _draw(self, members: DataFrame, seed: int) -> DataFrame:
@@ -92,11 +91,11 @@ class Mixture:
         descent, domains = self.descent, len(self.classifier.domains)
 
         @F.arrow_udf("double")
-        def rate(posteriors: pa.Array) -> pa.Array:
-            return pa.array(descent.rates(_matrix(posteriors, domains)))
+        def rate(member: pa.Array) -> pa.Array:
+            return pa.array(descent.rates(_matrix(member.field("posterior"), domains)))
 
         luck = F.shiftrightunsigned(F.xxhash64("document", F.lit(seed)), 32) / 2.0**32
-        rated = members.withColumn("rate", rate("posterior"))
+        rated = members.withColumn("rate", rate("member"))
         return rated.withColumn("copies", F.floor(F.col("rate") + luck).cast("int"))
 
 
@@ -123,8 +122,7 @@ def fit_mixture(
     if min(weights.values(), default=0) < 0 or max_rate <= 0:
         raise ValueError("weights must not be negative, and max_rate must be positive")
     classifier = train_classifier(docs, labelled)
-    classified = enclose(docs).select("document", _membership(classifier).alias("member"))
-    members = materialize(classified.select("document", "member.*"))
+    members = materialize(enclose(docs).select("document", _membership(classifier).alias("member")))
     expect = partial(_expected_tokens, members, len(classifier.domains))
     supply = expect(Descent(1.0, 1.0))
 
@@ -210,7 +208,7 @@ def _expected_tokens(members: DataFrame, domains: int, descent: Descent) -> np.n
             totals = (descent.rates(posteriors) * batch["n_tokens"].to_numpy()) @ posteriors
             yield pa.record_batch({"totals": pa.array([totals], pa.list_(pa.float64()))})
 
-    parts = members.select("n_tokens", "posterior").mapInArrow(add_up, "totals array<double>")
+    parts = members.select("member.*").mapInArrow(add_up, "totals array<double>")
     sums = parts.agg(F.array(*(F.sum(parts.totals[domain]) for domain in range(domains))))
     return np.array(sums.first()[0], np.float64)
 

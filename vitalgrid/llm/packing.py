@@ -15,8 +15,12 @@ from vitalgrid.functions.columns import literal_array
 from vitalgrid.llm.batches import starts_of
 from vitalgrid.llm.configurations import Plan, plan_sequences
 from vitalgrid.llm.tokens import cut_into_pieces
+from vitalgrid.session import unless_set
 from vitalgrid.sources.workspace import materialize
 
+# A worker that holds a tokenizer and its cache has little room to spare for incoming texts.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000"}
+
 
 def pack_documents(
     docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = 1
@@ -35,11 +39,9 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     Sequences are numbered from 0 and have no gaps. Pieces of equal length are ordered by a hash of
     their row, so the result does not depend on how the input is partitioned.
     """
-    stored = materialize(
-        pieces.select(F.col("length").cast("int"), F.struct("*").alias("row")).select(
-            "*", F.xxhash64("row").alias("digest")
-        )
-    )
+    enclosed = pieces.select(F.col("length").cast("int"), F.struct("*").alias("row"))
+    with unless_set(pieces.sparkSession, _SMALL_BATCHES):
+        stored = materialize(enclosed.withColumn("digest", F.xxhash64("row")))
     valid = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
     histogram = np.zeros(capacity + 1, np.int64)
     for length, count in stored.groupBy(valid).count().collect():
