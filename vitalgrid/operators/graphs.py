@@ -70,7 +70,9 @@ def _small_star(edges: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _distinct_with_lowest(edges: DataFrame, keys: list[str]) -> DataFrame:
-    """Each edge once, with the smallest neighbor of its higher end. One shuffle serves both."""
-    together = edges.repartition(*keys, "high")
-    distinct = together.groupBy(*keys, "high", "low").agg(F.bool_or("moved").alias("moved"))
+    """Each edge once, with the smallest neighbor of its higher end.
+
+    Contraction makes many copies of the edges between hubs, so they go before a hub's edges meet.
+    """
+    distinct = edges.groupBy(*keys, "high", "low").agg(F.bool_or("moved").alias("moved"))
     return distinct.withColumn("lowest", F.min("low").over(Window.partitionBy(*keys, "high")))
