@@ -89,7 +89,7 @@ def test_sequences_hold_every_document_whole(spark):
 def test_places_do_not_depend_on_partitioning(spark):
     pieces = spark.range(3000).selectExpr("id", "if(id % 3 = 0, 7, id % 50 + 1) AS length")
     one, other = (pack_pieces(each, 50) for each in (pieces, pieces.repartition(5)))
-    assert rows_of(one, "id", "sequence_id", "offset") == rows_of(other, "id", "sequence_id", "offset")
+    assert rows_of(one, "*") == rows_of(other, "*")
     with pytest.raises(ValueError, match="no length from 1 to 49"):
         pack_pieces(pieces, 49)
 

@@ -29,9 +29,9 @@ HARMLESS = [
 ]
 
 
-def passes_luhn(digits):
+def is_card_number(digits):
     doubled = (int(digit) * (1 + place % 2) for place, digit in enumerate(reversed(digits)))
-    return sum(int(each) for value in doubled for each in str(value)) % 10 == 0
+    return 12 <= len(digits) <= 19 and sum(map(int, "".join(map(str, doubled)))) % 10 == 0
 
 
 def plain_spans(text):
@@ -41,7 +41,7 @@ def plain_spans(text):
     kinds = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda s: max(map(int, s.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda s: 11 < len(digits(s)) < 20 and passes_luhn(digits(s))),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda s: is_card_number(digits(s))),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda s: 9 <= len(digits(s)) <= 15),
     }
     spans = [
@@ -67,7 +67,7 @@ def test_disguises_map_back_to_their_source_characters(spark):
     lead = "😀 ﬁne​ [dot] two three: "
     texts = [f"{lead}{secret}; end" for _, secret in DISGUISES] + HARMLESS
     rows = find_personal_data(table(spark, enumerate(texts))).orderBy("doc_id").collect()
-    found = [[(s.kind, row.text[s.start : s.end]) for s in row.spans if s.disguised] for row in rows]
+    found = [[(s.kind, r.text[s.start : s.end]) for s in r.spans if s.disguised] for r in rows]
     assert found == [[each] for each in DISGUISES] + [[]] * len(HARMLESS)
     redacted = [f"{lead}[{kind.upper()}]; end" for kind, _ in DISGUISES] + HARMLESS
     assert [row.redacted for row in rows] == redacted

@@ -22,7 +22,8 @@ from vitalgrid.llm.near_duplicates import (
 
 
 def shingles(words, size):
-    return [" ".join(words[at : at + size]) for at in range(max(len(words) - size + 1, bool(words)))]
+    starts = range(max(len(words) - size + 1, bool(words)))
+    return [" ".join(words[at : at + size]) for at in starts]
 
 
 def majority(weights: dict[str, int]) -> int:
@@ -61,7 +62,7 @@ def crowd(spark, monkeypatch):
     monkeypatch.setattr(hamming, "SLICE_ROWS", 16)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
     draw = random.Random(1)
-    flips = (sum(1 << bit for bit in draw.sample(range(64), draw.randint(2, 6))) for _ in range(300))
+    flips = (sum(1 << at for at in draw.sample(range(64), draw.randint(2, 6))) for _ in range(300))
     prints = sorted({(draw.choice([0, 0x9E3779B97F4A7C15]) ^ bits) - 2**63 for bits in flips})
     yield prints, spark.createDataFrame(pa.table({"fingerprint": prints}))
     spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
@@ -104,7 +105,7 @@ def test_some_table_admits_every_close_pair(radius, size, data):
     ring = cheapest_ring(radius, size)
     assert any(
         difference & key == 0
-        and all((difference & c).bit_count() <= b for c, b in zip(chains, ring.budgets, strict=True))
+        and np.less_equal([(difference & each).bit_count() for each in chains], ring.budgets).all()
         for key, chains in zip(ring.keys, ring.chains, strict=True)
     )
     assert any(difference & mask == 0 for mask in block_tables(radius, size))

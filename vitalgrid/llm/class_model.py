@@ -146,7 +146,8 @@ def _divide(words: DataFrame, min_clustered: float) -> tuple[Lexicon, DataFrame]
     sizes = dict(words.where(is_short).groupBy(level).count().collect())
     above = np.cumsum([sizes.get(each, 0) for each in range(64, -1, -1)])[::-1]
     is_local = is_short & (level >= int(np.argmax(above <= MAX_LOCAL_WORDS)))
-    local = words.where(is_local).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+    commonest_first = [("count", "descending"), ("word", "ascending")]
+    local = words.where(is_local).toArrow().sort_by(commonest_first)
     counts = local["count"].to_numpy()
     lexicon = Lexicon(local["word"].combine_chunks(), counts, int((counts >= min_clustered).sum()))
     return lexicon, words.where(~is_local).select("word", "count")

@@ -45,7 +45,7 @@ def labelled_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def tokenizer_file(tokenizer_dir: str | None = None) -> str:
-    """The production vocabulary, in `tokenizer_dir` or else in the folder named by TOKENIZER_DIR."""
+    """The production vocabulary, in `tokenizer_dir` or else where TOKENIZER_DIR says."""
     return str(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER))
 
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalgrid.functions.columns import literal_array, named
+from vitalgrid.functions.columns import literal_array
 from vitalgrid.llm import batches
 from vitalgrid.llm.documents import disclose, enclose, text_or_empty
 from vitalgrid.operators.joins import broadcast_if_small
@@ -155,7 +155,7 @@ def train_classifier(docs: DataFrame, labelled: DataFrame) -> Classifier:
         raise ValueError(f"the labels name more than {MAX_DOMAINS} domains")
     number = F.array_position(literal_array(names, "string"), F.col("domain")) - 1
     texts = docs.select("doc_id", text_or_empty().alias("text"))
-    examples = texts.join(broadcast_if_small(labels), "doc_id").select("text", number.alias("domain"))
+    examples = texts.join(broadcast_if_small(labels), "doc_id").withColumn("domain", number)
     tallies = examples.mapInArrow(partial(_tally_words, len(names)), "cell long, count long")
     totals = tallies.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
 
