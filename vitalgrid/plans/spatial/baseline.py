@@ -6,28 +6,40 @@ import numpy as np
 MONTHS_PER_BEND = 60
 TOLERANCE = 1e-6
 
+# What is believed without any death: of a county's level, its yearly drift, and the state's trend.
 _PRIOR_DEATHS = 0.5
+_PRIOR_DRIFT = 0.1
 _PRIOR_PRECISION = 0.1
 
 
 def expected_deaths(
     deaths: np.ndarray, residents: np.ndarray, months: np.ndarray, is_used: np.ndarray
 ) -> np.ndarray:
-    """Residents x county level x state trend x season, fitted to the cells that `is_used` marks.
+    """Residents x state trend x season x county level and drift, fitted to the cells in use.
 
-    All arrays but `months` have a row per county and a column per month.
+    A county may drift away from its state at a steady rate. All arrays but `months` have a row per
+    county and a column per month.
     """
     design, counted = _design(months), deaths * is_used
     exposure = residents * (counted.sum() + _PRIOR_DEATHS) / residents.sum()
-    levels, previous = np.ones((len(deaths), 1)), 0
+    years = (months - months.mean()) / 12
+    own, drifts, previous = 1, np.zeros((len(deaths), 1)), 0
+
+    def by_county(cells: np.ndarray) -> np.ndarray:
+        return (cells * is_used).sum(axis=1, keepdims=True)
+
     while True:
-        course = _fit_course(counted.sum(axis=0), (levels * exposure * is_used).sum(axis=0), design)
-        usual = (exposure * course * is_used).sum(axis=1, keepdims=True)
-        levels = (counted.sum(axis=1, keepdims=True) + _PRIOR_DEATHS) / (usual + _PRIOR_DEATHS)
-        expected = levels * exposure * course
+        course = _fit_course(counted.sum(axis=0), (own * exposure * is_used).sum(axis=0), design)
+        own = np.exp(drifts * years)
+        usual = by_county(own * exposure * course)
+        own *= (by_county(deaths) + _PRIOR_DEATHS) / (usual + _PRIOR_DEATHS)
+        expected = own * exposure * course
         if np.allclose(expected, previous, rtol=1000 * TOLERANCE):
             return expected
-        previous = expected
+        from_middle = years - by_county(expected * years) / (by_county(expected) + _PRIOR_DEATHS)
+        pull = by_county((deaths - expected) * from_middle) - drifts / _PRIOR_DRIFT**2
+        step = pull / (by_county(expected * from_middle**2) + 1 / _PRIOR_DRIFT**2)
+        drifts, previous = drifts + np.clip(step, -_PRIOR_DRIFT, _PRIOR_DRIFT), expected
 
 
 def oddest_stretch(totals: np.ndarray, residents: np.ndarray, months: np.ndarray) -> np.ndarray:

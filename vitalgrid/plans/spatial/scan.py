@@ -35,9 +35,9 @@ def space_time_cluster_scan(
     every county, the scan tries all that lie within 0, 1, 2 or more steps, and grows connected
     groups of any shape. It tries whole states too, and all of these with every run of months.
 
-    Expected deaths allow for each county's level and population, and for its state's season and
-    smooth trend. They are fitted again without the clusters found, so that no outbreak becomes its
-    own baseline. An excess counts only above `min_relative_risk`, which allows for a rough trend.
+    Expected deaths allow for each county's population, level and steady drift, and for its state's
+    season and smooth trend. They are fitted again without the clusters found, so that no outbreak
+    becomes its own baseline. An excess counts only above `min_relative_risk`.
 
     The score is the Poisson log likelihood ratio, less log(n(n + 1)) for a run of n months, and
     less a cost per county for a grown group. These pay for the number of such runs and groups.
@@ -49,7 +49,7 @@ def space_time_cluster_scan(
     an outbreak can have any size and shape. Years without any opioid death are left out.
     """
     study = Study(spark, data)
-    residents = F.coalesce("population", F.lit(1.0)).alias("residents")
+    residents = F.coalesce("population", F.lit(0.0)).alias("residents")
     spine = study.filled_population().select(*COUNTY_YEAR, residents)
     yearly = materialize(count_by_month(study.opioid_deaths(), spine, COUNTY_YEAR))
     years = sorted(yearly.where(yearly_total() > 0).agg(F.collect_set("year")).first()[0])
@@ -61,12 +61,14 @@ def space_time_cluster_scan(
     surroundings = _surroundings(study.counties, neighbors, nearby_steps, nearby_counties)
     series = _series(yearly.where(F.col("year").isin(years))).join(surroundings, "fips")
     fitted = f"{series.schema.toDDL()}, expected array<double>"
-    by_state = series.groupBy("state_code")
+    states = max(study.state_codes.count(), 1)
+    by_state = series.repartition(states, "state_code").groupBy("state_code")
     counties = materialize(by_state.applyInPandas(lambda own: _fit_state(search, own), fitted))
 
     seen_from = counties.selectExpr("state_code AS center_state", "explode(nearby) AS fips")
-    with_fringe = seen_from.distinct().join(counties, "fips").groupBy("center_state")
-    found = with_fringe.applyInPandas(lambda rows: _scan_state(search, rows), _CLUSTERS)
+    with_fringe = seen_from.distinct().join(counties, "fips")
+    by_state = with_fringe.repartition(states, "center_state").groupBy("center_state")
+    found = by_state.applyInPandas(lambda rows: _scan_state(search, rows), _CLUSTERS)
     clusters = _describe_clusters(_strongest_disjoint(_cells(found)), neighbors)
     return clusters.withColumn("p_value", tries * F.exp(-F.col("score")))
 
@@ -104,11 +106,12 @@ def _surroundings(counties: DataFrame, neighbors: DataFrame, steps: int, most: i
 def _fit_state(search: Search, counties: pd.DataFrame) -> pd.DataFrame:
     """Add `expected`, leaving out of its fit the cells of clusters until no new one turns up.
 
-    County codes limit a state to 1,000 counties.
+    County codes limit a state to 1,000 counties. One without any population counts as typical.
     """
     counties = counties.set_index("fips").sort_index()
     deaths = np.stack(counties["deaths"].to_list())
     residents = np.stack(counties["residents"].to_list()).repeat(len(MONTHS), axis=1)
+    residents[residents == 0] = np.median(residents[residents > 0]) if residents.any() else 1
     suspect = oddest_stretch(deaths.sum(axis=0), residents.sum(axis=0), search.months)
     left_out, clustered = np.tile(suspect, (len(deaths), 1)), np.zeros(deaths.shape, bool)
     while True:
