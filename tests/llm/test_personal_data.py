@@ -9,6 +9,9 @@ from vitalgrid.llm.personal_data import find_personal_data
 DISGUISES = [
     ("email", "jo [at] example [dot] org"),
     ("email", "jo dot doe at example dot co dot uk"),
+    ("email", "jo AT example.org"),
+    ("email", "jo_at_example_dot_org"),
+    ("email", "jo  { at }  example.org"),
     ("email", "JO(AT)EXAMPLE.ORG"),
     ("email", "jо@еxаmple.оrg"),
     ("email", "jo＠exam​ple．org"),

@@ -125,11 +125,13 @@ def _plain_digits(match: regex.Match) -> str:
     return "".join(str(DIGIT_WORDS.index(word.lower())) for word in words)
 
 
-def _bracketed(word: str, sign: str) -> str:
-    return rf"[\[({{<] ?(?:{word}|{sign}) ?[\])}}>]"
+def _set_off(word: str, sign: str) -> str:
+    """A pattern for a word or its sign in brackets, and for the word between underscores."""
+    return rf" {{0,3}}[\[({{<] ?(?:{word}|{sign}) ?[\])}}>] {{0,3}}|_{word}_"
 
 
-_AT, _DOT = _bracketed("at", "@"), _bracketed("dot", r"\.")
+_AT = _set_off("at", "@") + "| @ |(?-i: AT )"
+_DOT = _set_off("dot", r"\.") + "| dot "
 
 # (*SKIP) only spares the search from starting again inside a run that has just failed.
 KINDS = {
@@ -148,11 +150,11 @@ TRANSDUCERS = (
     Transducer(_UNUSUAL, regex.compile(_UNUSUAL), _plain_character),
     # A bare "at" is a common word, so it counts only before a domain that is disguised as well.
     Transducer(
-        rf"(?i){_AT}| @ |{_DOT}| dot ",
-        regex.compile(rf"(?ai) ?{_AT} ?| @ | at (?=[a-z0-9.-]++(?: ?{_DOT}| dot ))"),
+        rf"(?i){_AT}|{_DOT}",
+        regex.compile(rf"(?ai){_AT}| at (?=[a-z0-9.-]++(?:{_DOT}))"),
         lambda match: "@",
     ),
-    Transducer(rf"(?i){_DOT}| dot ", regex.compile(rf"(?ai) ?{_DOT} ?| dot "), lambda match: "."),
+    Transducer(f"(?i){_DOT}", regex.compile(f"(?ai){_DOT}"), lambda match: "."),
     Transducer(
         "(?i)plus ", regex.compile(rf"(?ai)\bplus (?=[0-9]|{_DIGIT_WORD}\b)"), lambda match: "+"
     ),
@@ -171,9 +173,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     `disguised` if only the transducers revealed it. Spans are sorted by start, then in the order
     of `KINDS`. They may overlap, and those that do share one tag.
 
-    Each row is searched alone, so null ids and repeated rows need no care. A null text has no
-    spans and is redacted to an empty one. The time is linear in a text's length. Other columns
-    pass through, unless a result has their name.
+    Each row is searched alone, so null ids and repeated rows need no care. A null text has no spans
+    and is redacted to an empty one. The time is linear in a text's length. Other columns pass
+    through, unless a result has their name. An empty table gives an empty result.
     """
     searched = enclose(docs).withColumn("spans", map_texts(_search, F.col("text"), _SPANS))
     redacted = F.arrow_udf(_redact, "string")("text", "spans")
