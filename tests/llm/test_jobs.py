@@ -11,6 +11,7 @@ from tests.comparing import assert_same_table
 from tests.llm.corpora import odd_documents, prose, rows_of, table
 from vitalgrid.functions.columns import literal_rows
 from vitalgrid.llm import jobs, statements
+from vitalgrid.llm.__main__ import main
 from vitalgrid.sources.workspace import materialize
 
 DEFINED = [
@@ -49,7 +50,8 @@ def test_the_report_counts_plain_identifiers_and_lists_all(spark, tmp_path):
     # These addresses are made up for the test.
     documents = [(1, "é 192.0.2.1@example.org, jo [at] example.org"), (2, None)]
     table(spark, documents).write.parquet(f"{tmp_path}/documents.parquet")
-    found, empty = sorted(jobs.personal_data_report(spark, str(tmp_path)).collect())
+    main(["personal_data_report", str(tmp_path), f"{tmp_path}/report"])
+    found, empty = sorted(spark.read.parquet(f"{tmp_path}/report").collect())
     assert (found[1:5], found.spans) == ((1, 1, 0, 0), "email:2:23,ip:2:11,email:25:44")
     assert found.base_sha256 == sha256(b"email:2:23,ip:2:11").hexdigest()
     assert empty == (2, 0, 0, 0, 0, sha256().hexdigest(), "")

@@ -112,7 +112,8 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     text's log10 probability, and `base_score` that under word frequencies alone.
 
     A null or empty text has the end as its only token. Ids are only passed on, so they may be null
-    or repeat. Other columns are ignored.
+    or repeat. Other columns are ignored. Texts of any length are read whole, and an empty table
+    gives an empty result.
     """
     # A class without any word has weight 0, and is never entered.
     used = model.class_weights > 0

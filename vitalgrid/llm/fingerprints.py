@@ -47,7 +47,8 @@ def fingerprint_documents(docs: DataFrame, term_words: int = 2, radius: int = 3)
     """For each row of `docs`: doc_id, fingerprint, and n_near, the other rows within `radius` bits.
 
     Null and empty texts have fingerprint 0. Ids are only passed on, so they may be null or repeat,
-    and a repeated row is near its copies. Other columns are ignored.
+    and a repeated row is near its copies. Other columns are ignored. Texts of any length are read
+    whole, and an empty table gives an empty result.
     """
     prints = docs.select("doc_id", fingerprint(text_or_empty(), term_words).alias("fingerprint"))
     return with_near_counts(materialize(prints), radius)

@@ -13,6 +13,7 @@ from vitalgrid.functions.columns import any_of, named
 from vitalgrid.llm import quality
 from vitalgrid.llm.class_model import score_documents, train_class_model
 from vitalgrid.llm.documents import in_fold
+from vitalgrid.llm.fingerprints import fingerprint_documents
 from vitalgrid.llm.line_runs import delete_repeated_runs
 from vitalgrid.llm.mixing import fit_mixture
 from vitalgrid.llm.near_duplicates import group_near_duplicates
@@ -118,6 +119,11 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return group_near_duplicates(read_documents(spark, folder), shingle_words=4, max_bits=4)
 
 
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's weighted fingerprint, and how many others lie within three bits of it."""
+    return fingerprint_documents(read_documents(spark, folder))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's main measures, whether a base rule fails, and whether all rules pass."""
     report = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]

@@ -118,6 +118,8 @@ def fit_mixture(
     weights of domains without labelled words are left out. If none remains, all rates are 1, or
     `max_rate` if that is less. A text without words has no tokens and the prior as its posterior.
     Repeated rows each count, and are drawn alike. Documents with null ids are mixed like others.
+    Other columns are ignored. Texts of any length are read whole, and an empty table gives an empty
+    result.
     """
     if min(weights.values(), default=0) < 0 or max_rate <= 0:
         raise ValueError("weights must not be negative, and max_rate must be positive")

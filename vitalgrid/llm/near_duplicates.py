@@ -54,7 +54,8 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int
     missed. `component_id` is the least id that links lead to, and `is_first` marks its document.
 
     Null and empty texts have fingerprint 0, and so are one group. Null ids rank last, so that
-    `component_id` is null only if all ids in a group are. Repeated rows get the same result.
+    `component_id` is null only if all ids in a group are. Repeated rows get the same result. Texts
+    of any length are read whole, and an empty table gives an empty result.
     """
     members = with_earliest(_members(docs, shingle_words, max_bits), ["root"], F.col("document"))
     return members.select(

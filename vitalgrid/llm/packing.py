@@ -28,7 +28,8 @@ def pack_documents(
     """The pieces of `cut_into_pieces`, each with its sequence_id and its offset there.
 
     Every id of every text is placed once. A null or empty text takes up one id, a repeated row is
-    packed once per repeat, ids may be null, and other columns are ignored.
+    packed once per repeat, ids may be null, and other columns are ignored. Texts of any length are
+    read whole, and an empty table gives an empty result.
     """
     return pack_pieces(cut_into_pieces(docs, tokenizer_file, capacity, end_id), capacity)
 

@@ -46,7 +46,8 @@ def remove_repeated_passages(
     `removed_spans` has the start and end of each cut in code points of the original text, and
     `n_removed_chars` their total length. Null ids rank last. A null text stays null. Rows that
     repeat both id and text do not count against each other. Other columns pass through, unless a
-    result has their name.
+    result has their name. Texts of any length are read whole, and an empty table gives an empty
+    result.
     """
     stretch = passage_words and passage_words - STRETCH_SPACING + 1
     if stretch is not None and stretch < max(min_words, 2):

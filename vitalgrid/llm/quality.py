@@ -85,8 +85,9 @@ def screen_documents(
     are computed only for the documents that reach a rule which needs them. If a document fails
     several rules, `rejected_by` depends on the timings; `kept` never does.
 
-    Each row is judged alone, so null ids and repeated rows need no care. A null text is empty,
-    and fails the standard rules. Other columns pass through, unless a result has their name.
+    Each row is judged alone, so null ids and repeated rows need no care. A null text is empty, and
+    fails the standard rules. Other columns pass through, unless a result has their name. Texts of
+    any length are read whole, and an empty table gives an empty result.
     """
     in_order = [trial.rule for trial in try_rules(docs, rules, report, sample_rows)]
     measured, measures = _with_measures(enclose(docs), report)

@@ -91,7 +91,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     The tokens are the stems and rests of the words, in lower case and without outer punctuation,
     and one end. So a null or empty text has a score too. Ids are only passed on, so they may be
-    null or repeat. Other columns are ignored.
+    null or repeat. Other columns are ignored. Texts of any length are read whole, and an empty
+    table gives an empty result.
     """
     scored = docs.select("doc_id", _log_likelihoods(model.models).alias("mean"))
     toxic, ordinary = F.col("mean.toxic"), F.col("mean.ordinary")
