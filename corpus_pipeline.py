@@ -2,6 +2,9 @@
 
 Every stage takes the documents that the one before has kept, and all but the last return them with
 the same columns. The corpus folder supplies the labels.
+
+No stage minds nulls, repeated rows or further columns, whatever their names. Texts of any length
+are read whole, and a stage that gets no documents returns none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
