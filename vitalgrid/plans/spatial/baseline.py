@@ -5,6 +5,7 @@ import numpy as np
 # The state's trend is a straight line on the log scale, which may bend once in so many months.
 MONTHS_PER_BEND = 60
 TOLERANCE = 1e-6
+MAX_PASSES = 10_000
 
 # What is believed without any death: of a county's level, its yearly drift, and the state's trend.
 _PRIOR_DEATHS = 0.5
@@ -22,13 +23,13 @@ def expected_deaths(
     """
     design, counted = _design(months), deaths * is_used
     exposure = residents * (counted.sum() + _PRIOR_DEATHS) / residents.sum()
-    years = (months - months.mean()) / 12
+    years = (np.arange(len(months)) - len(months) / 2) / 12
     own, drifts, previous = 1, np.zeros((len(deaths), 1)), 0
 
     def by_county(cells: np.ndarray) -> np.ndarray:
         return (cells * is_used).sum(axis=1, keepdims=True)
 
-    while True:
+    for _ in range(MAX_PASSES):
         course = _fit_course(counted.sum(axis=0), (own * exposure * is_used).sum(axis=0), design)
         own = np.exp(drifts * years)
         usual = by_county(own * exposure * course)
@@ -40,6 +41,7 @@ def expected_deaths(
         pull = by_county((deaths - expected) * from_middle) - drifts / _PRIOR_DRIFT**2
         step = pull / (by_county(expected * from_middle**2) + 1 / _PRIOR_DRIFT**2)
         drifts, previous = drifts + np.clip(step, -_PRIOR_DRIFT, _PRIOR_DRIFT), expected
+    raise RuntimeError(f"the expected deaths have not settled after {MAX_PASSES} passes")
 
 
 def oddest_stretch(totals: np.ndarray, residents: np.ndarray, months: np.ndarray) -> np.ndarray:
@@ -67,8 +69,9 @@ def oddest_stretch(totals: np.ndarray, residents: np.ndarray, months: np.ndarray
 
 
 def _design(months: np.ndarray) -> np.ndarray:
-    knots = np.linspace(months[0], months[-1], max(round(len(months) / MONTHS_PER_BEND), 1) + 1)
-    trend = [np.interp(months, knots, peak) for peak in np.eye(len(knots))]
+    """Trends skip over missing years, so that one remote year cannot flatten them."""
+    knots = np.linspace(0, len(months), max(round(len(months) / MONTHS_PER_BEND), 1) + 1)
+    trend = [np.interp(np.arange(len(months)), knots, peak) for peak in np.eye(len(knots))]
     return np.column_stack([*trend, np.sin(months * np.pi / 6), np.cos(months * np.pi / 6)])
 
 

@@ -41,11 +41,11 @@ def watch_record_files(
 
     def load(arrivals: DataFrame, batch_id: int) -> None:
         target, earlier = loaded / f"{batch_id:012d}", loaded.names()
-        if target.exists():
+        paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for (path,) in arrivals.collect()]
+        if target.exists() or not paths:
             return
         so_far = (loaded / earlier[-1] / _FILES_SO_FAR).read_text() if earlier else "[]"
         taken = dict(json.loads(so_far))
-        paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for (path,) in arrivals.collect()]
         with target.replacement() as draft:
             scan_records(spark, paths, earlier_files=taken).write.parquet(str(draft))
             taken |= _last_file_numbers(spark.read.parquet(str(draft)))
