@@ -13,7 +13,7 @@ from tests.building import line, write_tables, yearly_files
 from tests.comparing import ask, csv_bytes
 from vitalgrid.functions.columns import literal_rows
 from vitalgrid.functions.recodes import AGE_BANDS
-from vitalgrid.operators import classifier
+from vitalgrid.operators import classifier, kmeans
 from vitalgrid.plans.research import imputation
 from vitalgrid.plans.research.regression import fit_poisson, rate_ratio_regression
 from vitalgrid.plans.trends.forecast import monthly_death_forecast
@@ -192,3 +192,10 @@ def test_the_forecast_does_not_see_its_target_year(spark, awkward, tmp_path):
     )
     assert usual.forecast.equals(changed.forecast) and not usual.actual.equals(changed.actual)
     assert np.isfinite(usual.forecast).all() and (usual.forecast >= 0).all()
+
+
+def test_clusters_that_have_not_settled_are_not_returned(spark, monkeypatch):
+    points = spark.range(9).selectExpr("id", "array(double(id)) AS point")
+    monkeypatch.setattr(kmeans, "MAX_ITERATIONS", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        kmeans.refine_clusters(points, points.id % 2, 2, 1)

@@ -13,7 +13,7 @@ from tests.building import line, write_tables
 from tests.comparing import csv_bytes
 from vitalgrid.functions.columns import literal_rows
 from vitalgrid.plans.extracts.record_tables import decode_death_records
-from vitalgrid.plans.provisional.certificates import CertificateTable
+from vitalgrid.plans.provisional.certificates import CertificateTable, upsert_current_certificates
 from vitalgrid.plans.quality.deliveries import record_file_inventory
 from vitalgrid.plans.quality.losses import cause_match_counts
 from vitalgrid.sources import lookups, tables
@@ -211,3 +211,14 @@ def test_a_void_holds_against_older_notices_and_yields_to_newer_ones(spark, tmp_
     for _ in range(2):
         table.apply(notice(3, 2, "amend"))
         assert table.read().collect() == [(77, 3, 2, None, "amend")]
+
+
+def test_each_batch_of_an_upsert_reads_only_its_own_notices(spark, awkward, monkeypatch):
+    rows_read = []
+
+    def count_stored_rows(_, notices):
+        rows_read.append(spark.read.parquet(*notices.inputFiles()).count())
+
+    monkeypatch.setattr(CertificateTable, "apply", count_stored_rows)
+    upsert_current_certificates(spark, awkward, batches=4)
+    assert len(rows_read) == 4 and sum(rows_read) == tables.Tables(spark, awkward).notices.count()
