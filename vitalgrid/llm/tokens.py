@@ -1,7 +1,7 @@
 """Texts as token ids, cut into pieces that fit a training sequence."""
 
 from collections.abc import Iterator
-from itertools import chain
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +16,6 @@ from vitalgrid.llm.documents import text_or_empty
 ID_TYPE = np.dtype("<u4")
 CACHE_BYTES = 48 * 2**20
 
-_TEXTS_PER_CALL = 64
 _WORDS_PER_TEXT = 128
 _SEPARATOR = "\x01"
 _PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
@@ -71,12 +70,10 @@ class Encoder:
         return batches.as_lists(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
 
     def _encode(self, texts: pa.Array) -> pa.Array:
-        parts = (texts[at : at + _TEXTS_PER_CALL] for at in range(0, len(texts), _TEXTS_PER_CALL))
-        encodings = chain.from_iterable(
-            self._tokenizer.encode_batch_fast(part.to_pylist(), add_special_tokens=False)
-            for part in parts
-        )
-        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
+        """One text per call, or the tokenizer would start threads that compete with other tasks."""
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        ids = [encode([text])[0].ids for text in texts.to_pylist()]
+        return pa.array(ids, pa.list_(pa.uint32()))
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
