@@ -24,6 +24,7 @@ from vitalgrid.operators.panel import (
 from vitalgrid.operators.population import attach_population
 from vitalgrid.operators.screens import place_records
 from vitalgrid.plans.study import Study
+from vitalgrid.session import unless_set
 from vitalgrid.sources.stored import (
     read_yearly_panels,
     store_by_year,
@@ -39,6 +40,9 @@ COMBINED_FILE = "combined.csv"
 # Whether each death is in just one race or ethnicity column.
 RACE_SCHEMES = {"inclusive": False, "exclusive": True}
 
+# Writing a folder per class and year is worth several tasks even where the rows are few.
+_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+
 
 @dataclass(frozen=True)
 class PanelSpec:
@@ -183,4 +187,5 @@ def drug_class_panels(spark: SparkSession, data: Data, out_dir: str | None = Non
     panels = explode_months(yearly.hint("rebalance", "drug_class", "year")).select(
         "drug_class", *CELL, "deaths", "poptot", death_rate("deaths", "poptot").alias("death_rate")
     )
-    return store_by_year(panels, output_folder(spark, out_dir), within=["drug_class"])
+    with unless_set(spark, _SMALL_TASKS):
+        return store_by_year(panels, output_folder(spark, out_dir), within=["drug_class"])
