@@ -60,6 +60,16 @@ def test_a_target_out_of_reach_is_approached_as_far_as_rates_allow(spark, known)
         assert row.rate == pytest.approx(2 * (DOMAINS[row.doc_id % 10] == "books"), abs=0.01)
 
 
+def test_a_target_in_reach_is_met_though_all_documents_are_close_blends(spark, known):
+    def blend(doc_id):
+        web, books = (9, 7) if doc_id % 2 else (7, 9)
+        return f"{prose(32 * web, doc_id, 'abc')} {prose(32 * books, doc_id, 'klm')}"
+
+    docs = table(spark, PURE[:9] + [(doc_id, blend(doc_id)) for doc_id in range(1000, 1400)])
+    mixture = fit_mixture(docs, known, {"web": 0.51, "books": 0.49}, tokens=200_000)
+    assert mixture.expected_tokens == pytest.approx({"web": 102_000, "books": 98_000}, abs=200)
+
+
 def test_without_labels_every_row_stays_once(spark):
     docs = table(spark, odd_documents(500))
     mixture = fit_mixture(docs, labelled(spark, []), {"web": 1})

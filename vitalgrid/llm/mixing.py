@@ -111,8 +111,9 @@ def fit_mixture(
 
     `labelled` has doc_id and domain for some of `docs`; a domain may be a source, a language or a
     topic. Tokens are words. By default there are as many as in `docs`, or fewer if some domain
-    could not supply its share. The fit ends within `tolerance` of the total, or when it stops
-    getting closer. Squared errors count relative to each domain's supply.
+    could not supply its share. The fit ends when no domain is off by more than `tolerance` of the
+    total or, for targets out of reach, when its error is provably that close to the least possible.
+    Squared errors count relative to each domain's supply.
 
     Labels with a null id or domain are ignored. A domain without a weight has weight 0, and the
     weights of domains without labelled words are left out. If none remains, all rates are 1, or
@@ -121,12 +122,13 @@ def fit_mixture(
     Other columns are ignored. Texts of any length are read whole, and an empty table gives an empty
     result.
     """
-    if min(weights.values(), default=0) < 0 or max_rate <= 0:
-        raise ValueError("weights must not be negative, and max_rate must be positive")
+    if min([tokens or 0, *weights.values()]) < 0:
+        raise ValueError("weights and tokens must not be negative")
+    if min(max_rate, tolerance) <= 0:
+        raise ValueError("max_rate and tolerance must be positive")
     classifier = train_classifier(docs, labelled)
     members = materialize(enclose(docs).select("document", _membership(classifier).alias("member")))
-    expect = partial(_expected_tokens, members, len(classifier.domains))
-    supply = expect(Descent(1.0, 1.0))
+    supply, _ = _scan(members, Descent(1.0, 1.0), np.zeros(len(classifier.domains)))
 
     shares = np.array([weights.get(name, 0) for name in classifier.domains]) * (supply > 0)
     descent = Descent(min(1.0, max_rate), max_rate)
@@ -135,15 +137,7 @@ def fit_mixture(
         shares = shares / shares.sum()
         available = _SCARCEST_SHARE * max_rate * (supply[shares > 0] / shares[shares > 0]).min()
         goal = shares * (min(supply.sum(), available) if tokens is None else tokens)
-        descent = Descent(min(goal.sum() / supply.sum(), max_rate), max_rate)
-        totals = ahead = descent.start * supply
-        allowed, progress = tolerance * goal.sum(), np.inf
-        while np.abs(totals - goal).max() > allowed and progress > allowed / 4:
-            gradient = (ahead - goal) / np.maximum(supply, 1)
-            descent = descent._replace(gradients=[*descent.gradients, gradient])
-            previous, totals = totals, expect(descent)
-            ahead = totals + _momentum(len(descent.gradients) - 1) * (totals - previous)
-            progress = np.abs(totals - previous).max()
+        descent, totals = _descend(members, supply, goal, max_rate, tolerance * goal.sum())
     by_domain = (dict(zip(classifier.domains, t.tolist(), strict=True)) for t in (goal, totals))
     return Mixture(classifier, descent, members, *by_domain)
 
@@ -203,16 +197,46 @@ def _membership(classifier: Classifier) -> Column:
     return batches.map_texts(classify, F.col("text"), _MEMBERSHIP)
 
 
-def _expected_tokens(members: DataFrame, domains: int, descent: Descent) -> np.ndarray:
+def _descend(
+    members: DataFrame, supply: np.ndarray, goal: np.ndarray, max_rate: float, allowed: float
+) -> tuple[Descent, np.ndarray]:
+    """Step until no domain is more than `allowed` tokens off, or no rates could do notably better.
+
+    Small steps prove nothing, as close blends begin with them. Instead each gradient yields a
+    floor under the error: what would remain along it, if every rate went to its better bound.
+    """
+    scale = np.maximum(supply, 1)
+    descent = Descent(min(goal.sum() / supply.sum(), max_rate), max_rate)
+    totals = ahead = descent.start * supply
+    floor = 0.0
+    while np.abs(totals - goal).max() > allowed:
+        error = np.linalg.norm((totals - goal) / np.sqrt(scale))
+        if error - floor <= allowed / np.sqrt(scale.max()):
+            break
+        gradient = (ahead - goal) / scale
+        descent = descent._replace(gradients=[*descent.gradients, gradient])
+        previous, (totals, downhill) = totals, _scan(members, descent, gradient)
+        ahead = totals + _momentum(len(descent.gradients) - 1) * (totals - previous)
+        if (remainder := max_rate * downhill - gradient @ goal) > 0:
+            floor = max(floor, remainder / np.sqrt(scale @ gradient**2))
+    return descent, totals
+
+
+def _scan(members: DataFrame, descent: Descent, gradient: np.ndarray) -> tuple[np.ndarray, float]:
+    """The tokens expected in each domain, and the sum of the documents' negative slopes."""
+    domains = len(gradient)
+
     def add_up(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            posteriors = _matrix(batch["posterior"], domains)
-            totals = (descent.rates(posteriors) * batch["n_tokens"].to_numpy()) @ posteriors
-            yield pa.record_batch({"totals": pa.array([totals], pa.list_(pa.float64()))})
-
-    parts = members.select("member.*").mapInArrow(add_up, "totals array<double>")
-    sums = parts.agg(F.array(*(F.sum(parts.totals[domain]) for domain in range(domains))))
-    return np.array(sums.first()[0], np.float64)
+            posteriors, sizes = _matrix(batch["posterior"], domains), batch["n_tokens"].to_numpy()
+            totals = (descent.rates(posteriors) * sizes) @ posteriors
+            downhill = sizes @ np.minimum(posteriors @ gradient, 0)
+            yield pa.record_batch({"sums": [np.append(totals, downhill)]})
+
+    parts = members.select("member.*").mapInArrow(add_up, "sums array<double>")
+    sums = (F.coalesce(F.sum(parts.sums[each]), F.lit(0.0)) for each in range(domains + 1))
+    *totals, downhill = parts.agg(*sums).first()
+    return np.array(totals, np.float64), downhill
 
 
 def _matrix(lists: pa.Array, width: int) -> np.ndarray:
