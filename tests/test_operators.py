@@ -44,6 +44,17 @@ def test_a_lookup_too_large_to_broadcast_is_salted(spark, no_broadcasts, how):
     assert Counter(joined.collect()) == Counter(rows.join(lookup, "key", how).collect())
 
 
+def test_only_the_hot_keys_of_a_large_lookup_are_spread(spark, no_broadcasts, set_option):
+    set_option("spark.sql.autoBroadcastJoinThreshold", -1)
+    set_option("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 7500) AS key")
+    lookup = spark.range(7500).selectExpr("id AS key", "id * 10 AS value")
+    joined = joins.lookup_join(rows, lookup, ["key"])
+    placed = joined.selectExpr("key", "spark_partition_id()").collect()
+    tasks = Counter(key for key, _ in set(placed))
+    assert len(placed) == 60_000 and tasks.pop(0) >= 4 and set(tasks.values()) == {1}
+
+
 def test_running_totals_of_a_hot_group_with_outlying_ids(spark, monkeypatch):
     monkeypatch.setattr(ordering, "SLICE_ROWS", 20)
     groups = {"hot": [-(2**63), *range(400), 2**63 - 2, 2**63 - 1], "cold": [3, 8], "lone": [5]}

@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalgrid.functions.columns import literal_array, named
+from vitalgrid.sources.workspace import materialize
 
 # A lookup is broadcast if its files are this small, or else if its rows measure no more than this.
 SMALL_FILE_BYTES = 4 * 2**20
 BROADCAST_BYTES = 64 * 2**20
 
-SALTS = 64
+# A key is hot if it has more than one in this many rows, so there are fewer hot keys than that.
+SHARES = 4096
 
 
 def lookup_join(
@@ -19,13 +21,21 @@ def lookup_join(
 ) -> DataFrame:
     """Join many `rows` to a `lookup`, where `how` is inner, left, left_semi or left_anti.
 
-    A lookup of checked size is broadcast, so the rows are not shuffled at all. A larger one is
-    repeated once per salt, so that the rows of a hot key spread over that many tasks.
+    A lookup of checked size is broadcast, so the rows are not shuffled at all. Otherwise their keys
+    are counted first. The rows of a hot key are spread over one salt per share that it holds, and
+    only its entries of the lookup are repeated. A stream cannot be counted, and joins unsalted.
     """
     if _fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-    repeated = for_each(lookup, "_salt", range(SALTS))
+    if rows.isStreaming:
+        return rows.join(lookup, keys, how)
+    hot, salts = F.broadcast(_hot_keys(rows, keys)), F.coalesce("_salts", F.lit(1))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot, keys, "left").withColumn("_salt", salt).drop("_salts")
+
+    salted = with_salt(rows, F.spark_partition_id() % salts)
+    repeated = with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -56,6 +66,14 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
 
 
+def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys that hold more than one share of the rows, with the number of salts for each."""
+    sizes = materialize(rows.groupBy(keys).agg(F.count("*").alias("_rows")))
+    total = sizes.agg(F.sum("_rows")).first()[0] or 1
+    salts = F.ceil(F.col("_rows") / total * SHARES).cast("int")
+    return sizes.select(*keys, salts.alias("_salts")).where("_salts > 1")
+
+
 def _fits_broadcast(lookup: DataFrame) -> bool:
     estimate = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     if estimate <= SMALL_FILE_BYTES:
