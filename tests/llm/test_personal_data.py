@@ -23,12 +23,18 @@ DISGUISES = [
     ("card", "4111 1111 1111 111 оne"),
     ("phone", "plus one, two zero two, five five five, zero one four three"),
     ("phone", "+1 202 five-five-five 0143"),
+    ("phone", "two zero two, five five five, zero one four three"),
+    ("phone", "+1 2O2 555 Ol43"),
+    ("ip", "l92.O.2.17"),
+    ("card", "4lll 1111 11I1 111l"),
 ]
 HARMLESS = [
     "Look at example.org at one or two, plus one more.",
     "The dot com years: one two three four.",
     "Привет, это просто текст. Καλημέρα.",
     "four" + " one" * 14 + " two",
+    "Nine, eight, seven, six, five, four, three, two, one, zero: lift-off.",
+    "See part 3.I.2, and add 10l of H2O or O2.",
 ]
 
 

@@ -33,8 +33,13 @@ LOOK_ALIKES = {
 }
 DIGIT_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
 
+# So many digits in words are taken for a phone number, even without a plus before them.
+SPELLED_PHONE_DIGITS = 10
+
 _TO_ASCII = str.maketrans("".join(LOOK_ALIKES), "".join(LOOK_ALIKES.values()))
+_TO_DIGITS = str.maketrans("OoIl", "0011")
 _DIGIT_WORD = f"(?:{'|'.join(DIGIT_WORDS)})"
+_COUNTING = ("01234567890", "09876543210")
 _SPANS = "array<struct<start: long, kind: string, end: long, disguised: boolean>>"
 _SPANS_TYPE = pa.list_(
     pa.struct({"start": pa.int64(), "kind": pa.utf8(), "end": pa.int64(), "disguised": pa.bool_()})
@@ -115,14 +120,20 @@ def _plain_character(match: regex.Match) -> str:
 
 
 def _plain_digits(match: regex.Match) -> str:
-    """A lone number word is ordinary prose, unless it stands inside a longer number."""
+    """A lone number word is ordinary prose, unless it stands inside a longer number.
+
+    A long run on its own gets the plus of a phone number, unless it counts or is a card number.
+    """
     words = match.captures("digit")
     before = match.string[max(match.start() - 2, 0) : match.start()]
     after = match.string[match.end() : match.end() + 2]
     is_inside = regex.search(r"(\+|\w\.|[0-9][ -]?)\Z", before) or regex.match(r"\.\w", after)
     if len(words) == 1 and not is_inside:
         return match[0]
-    return "".join(str(DIGIT_WORDS.index(word.lower())) for word in words)
+    digits = "".join(str(DIGIT_WORDS.index(word.lower())) for word in words)
+    if is_inside or len(digits) < SPELLED_PHONE_DIGITS or _is_card_number(digits):
+        return digits
+    return digits if any(digits in run for run in _COUNTING) else f"+{digits}"
 
 
 def _set_off(word: str, sign: str) -> str:
@@ -155,6 +166,12 @@ TRANSDUCERS = (
         lambda match: "@",
     ),
     Transducer(f"(?i){_DOT}", regex.compile(f"(?ai){_DOT}"), lambda match: "."),
+    # Letters stand for the digits that they resemble only in a group of digits, or between two.
+    Transducer(
+        r"[0-9]\.?[OoIl]|[OoIl][0-9]",
+        regex.compile(r"\b(?:(?=[OoIl]*+[0-9])[0-9OoIl]++\b|(?<=[0-9]\.)[OoIl]++(?=\.[0-9OoIl]))"),
+        lambda match: match[0].translate(_TO_DIGITS),
+    ),
     Transducer(
         "(?i)plus ", regex.compile(rf"(?ai)\bplus (?=[0-9]|{_DIGIT_WORD}\b)"), lambda match: "+"
     ),
