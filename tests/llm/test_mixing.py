@@ -5,7 +5,7 @@ import pytest
 
 from tests.llm.corpora import odd_documents, prose, rows_of, table
 from vitalgrid.functions.columns import literal_rows
-from vitalgrid.llm.mixing import fit_mixture
+from vitalgrid.llm.mixing import fit_mixture, train_classifier
 
 LETTERS = {"web": "abc", "books": "klm", "spam": "xyz"}
 DOMAINS = ["web"] * 7 + ["books"] * 2 + ["spam"]
@@ -70,6 +70,22 @@ def test_a_target_in_reach_is_met_though_all_documents_are_close_blends(spark, k
     assert mixture.expected_tokens == pytest.approx({"web": 102_000, "books": 98_000}, abs=200)
 
 
+def test_the_classifier_reads_few_examples_but_keeps_the_priors_of_all(spark):
+    docs = table(spark, [(doc_id, f"word{doc_id}") for doc_id in range(2000)])
+    domains = [(doc_id, "books" if doc_id < 4 else "web") for doc_id in range(2000)]
+    absent = [(doc_id, "books") for doc_id in range(3000, 4000)]
+    classifier = train_classifier(docs, labelled(spark, domains + absent), max_examples=10)
+    assert classifier.domains == ["books", "web"]
+    assert (np.exp(classifier.likelihoods) > 0.01).sum(axis=1).tolist() == [4, 10]
+    assert np.exp(classifier.priors) == pytest.approx([4 / 2000, 1996 / 2000])
+
+
+@pytest.mark.parametrize("setting", [{"tokens": -1}, {"tolerance": 0}, {"max_examples": 0}])
+def test_impossible_settings_are_refused(spark, known, setting):
+    with pytest.raises(ValueError, match=next(iter(setting))):
+        fit_mixture(table(spark, []), known, {"web": 1}, **setting)
+
+
 def test_without_labels_every_row_stays_once(spark):
     docs = table(spark, odd_documents(500))
     mixture = fit_mixture(docs, labelled(spark, []), {"web": 1})

@@ -42,7 +42,8 @@ def read_labels(spark: SparkSession, folder: str) -> DataFrame:
 def labelled_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The domain of each labelled document: its language if it is good, or else low_quality."""
     domain = "CASE quality WHEN 1 THEN lang WHEN 0 THEN 'low_quality' END AS domain"
-    return docs.select("doc_id", "lang").join(labels, "doc_id").selectExpr("doc_id", domain)
+    judged = docs.select("doc_id", "lang").join(labels.hint("merge"), "doc_id")
+    return judged.selectExpr("doc_id", domain)
 
 
 def tokenizer_file(tokenizer_dir: str | None = None) -> str:

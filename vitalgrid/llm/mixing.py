@@ -17,17 +17,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalgrid.functions.columns import literal_array
 from vitalgrid.llm import batches
 from vitalgrid.llm.documents import disclose, enclose, text_or_empty
-from vitalgrid.operators.joins import broadcast_if_small
 from vitalgrid.sources.workspace import materialize
 
 WORD_BUCKETS = 2**16
 MAX_DOMAINS = 128
+EXAMPLES_PER_DOMAIN = 10_000
 
 # Passages are classified one by one, so a text that is half French belongs half to French.
 PASSAGE_WORDS = 32
@@ -94,7 +94,7 @@ class Mixture:
         def rate(member: pa.Array) -> pa.Array:
             return pa.array(descent.rates(_matrix(member.field("posterior"), domains)))
 
-        luck = F.shiftrightunsigned(F.xxhash64("document", F.lit(seed)), 32) / 2.0**32
+        luck = _luck(F.col("document"), F.lit(seed))
         rated = members.withColumn("rate", rate("member"))
         return rated.withColumn("copies", F.floor(F.col("rate") + luck).cast("int"))
 
@@ -106,6 +106,7 @@ def fit_mixture(
     tokens: float | None = None,
     max_rate: float = 4.0,
     tolerance: float = 1e-3,
+    max_examples: int = EXAMPLES_PER_DOMAIN,
 ) -> Mixture:
     """Fit rates from 0 to `max_rate` under which the domains have their `weights` of `tokens`.
 
@@ -113,7 +114,8 @@ def fit_mixture(
     topic. Tokens are words. By default there are as many as in `docs`, or fewer if some domain
     could not supply its share. The fit ends when no domain is off by more than `tolerance` of the
     total or, for targets out of reach, when its error is provably that close to the least possible.
-    Squared errors count relative to each domain's supply.
+    Squared errors count relative to each domain's supply. The classifier learns from at most
+    `max_examples` labelled ids of each domain; posteriors, totals and rates cover all documents.
 
     Labels with a null id or domain are ignored. A domain without a weight has weight 0, and the
     weights of domains without labelled words are left out. If none remains, all rates are 1, or
@@ -124,9 +126,9 @@ def fit_mixture(
     """
     if min([tokens or 0, *weights.values()]) < 0:
         raise ValueError("weights and tokens must not be negative")
-    if min(max_rate, tolerance) <= 0:
-        raise ValueError("max_rate and tolerance must be positive")
-    classifier = train_classifier(docs, labelled)
+    if min(max_rate, tolerance, max_examples) <= 0:
+        raise ValueError("max_rate, tolerance and max_examples must be positive")
+    classifier = train_classifier(docs, labelled, max_examples)
     members = materialize(enclose(docs).select("document", _membership(classifier).alias("member")))
     supply, _ = _scan(members, Descent(1.0, 1.0), np.zeros(len(classifier.domains)))
 
@@ -142,16 +144,25 @@ def fit_mixture(
     return Mixture(classifier, descent, members, *by_domain)
 
 
-def train_classifier(docs: DataFrame, labelled: DataFrame) -> Classifier:
-    """Multinomial naive Bayes over hashed words, counted over all labelled documents."""
-    labels = labelled.select("doc_id", F.col("domain").cast("string")).dropna().distinct()
-    labels = materialize(labels)
-    names = sorted(row.domain for row in labels.select("domain").distinct().take(MAX_DOMAINS + 1))
-    if len(names) > MAX_DOMAINS:
+def train_classifier(
+    docs: DataFrame, labelled: DataFrame, max_examples: int = EXAMPLES_PER_DOMAIN
+) -> Classifier:
+    """Multinomial naive Bayes over hashed words, from at most `max_examples` ids per domain.
+
+    So few ids can always be broadcast, and no text is shuffled. The priors are those of all labels.
+    """
+    labels = labelled.select("doc_id", F.col("domain").cast("string")).dropna()
+    present = labels.join(docs.select("doc_id").hint("merge"), "doc_id", "left_semi")
+    labels = materialize(present.distinct())
+    ids_by_domain = dict(labels.groupBy("domain").count().take(MAX_DOMAINS + 1))
+    if len(ids_by_domain) > MAX_DOMAINS:
         raise ValueError(f"the labels name more than {MAX_DOMAINS} domains")
+    names = sorted(ids_by_domain)
+    ids = np.array([ids_by_domain[name] for name in names], np.int64)
     number = F.array_position(literal_array(names, "string"), F.col("domain")) - 1
+    drawn = _draw_examples(labels.withColumn("domain", number), ids, max_examples)
     texts = docs.select("doc_id", text_or_empty().alias("text"))
-    examples = texts.join(broadcast_if_small(labels), "doc_id").withColumn("domain", number)
+    examples = texts.join(F.broadcast(drawn), "doc_id")
     tallies = examples.mapInArrow(partial(_tally_words, len(names)), "cell long, count long")
     totals = tallies.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
 
@@ -161,7 +172,25 @@ def train_classifier(docs: DataFrame, labelled: DataFrame) -> Classifier:
     counts, sizes = counts[seen], counts[seen].sum(axis=1)
     # Smoothing in proportion to a domain's size, so that unseen words favor no domain.
     likelihoods = np.log(0.99 * counts / sizes[:, None] + 0.01 / WORD_BUCKETS).astype(np.float32)
-    return Classifier([names[each] for each in seen], np.log(sizes / sizes.sum()), likelihoods)
+    words = sizes * np.maximum(ids[seen] / max_examples, 1)
+    return Classifier([names[each] for each in seen], np.log(words / words.sum()), likelihoods)
+
+
+def _draw_examples(labels: DataFrame, ids: np.ndarray, most: int) -> DataFrame:
+    """The `most` ids with the least hashes in each domain, given how many `ids` the domains have.
+
+    A threshold first thins each domain to a safe surplus, so that no window sees a whole domain.
+    """
+    surplus = literal_array(((2 * most + 50) / ids).tolist(), "double")[F.col("domain")]
+    luck = _luck(F.col("doc_id"))
+    rank = F.row_number().over(Window.partitionBy("domain").orderBy(luck, "doc_id"))
+    ranked = labels.where(luck < surplus).withColumn("rank", rank)
+    return ranked.where(F.col("rank") <= most).drop("rank")
+
+
+def _luck(*keys: Column) -> Column:
+    """A number from 0 up to 1 that looks random, but is the same whenever a task is repeated."""
+    return F.shiftrightunsigned(F.xxhash64(*keys), 32) / 2.0**32
 
 
 def _buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
