@@ -21,7 +21,7 @@ from vitalgrid.sources.schemas import SCHEMAS
 from vitalgrid.sources.stored import export_panel_csv, read_panel_csv, write_panel_csv
 from vitalgrid.sources.text_files import scan_numbered_lines, scan_records
 from vitalgrid.sources.versioned import VersionedTable, latest, read_versioned, superseded_folders
-from vitalgrid.sources.workspace import materialize, materialized, shared_folder
+from vitalgrid.sources.workspace import apply_in_turn, materialize, materialized, shared_folder
 
 PAIRS = "key int, value string"
 LAST_VALUE = latest(["value"])
@@ -222,3 +222,11 @@ def test_each_batch_of_an_upsert_reads_only_its_own_notices(spark, awkward, monk
     monkeypatch.setattr(CertificateTable, "apply", count_stored_rows)
     upsert_current_certificates(spark, awkward, batches=4)
     assert len(rows_read) == 4 and sum(rows_read) == tables.Tables(spark, awkward).notices.count()
+
+
+def test_of_several_steps_only_the_last_result_stays_stored(spark):
+    shared = Path(shared_folder(spark))
+    earlier = set(shared.iterdir())
+    doubled = apply_in_turn(spark.range(3), [lambda rows: rows.selectExpr("2 * id AS id")] * 3)
+    assert sorted(doubled.collect()) == [(0,), (8,), (16,)]
+    assert len(set(shared.iterdir()) - earlier) == 1

@@ -2,7 +2,7 @@
 
 import atexit
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -57,6 +57,18 @@ def iterate(
     return rows
 
 
+def apply_in_turn(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Give each step the stored result of the one before, whose space is freed afterwards."""
+    spark = rows.sparkSession
+    shared, folder = SharedPath(spark, shared_folder(spark)), None
+    for step in steps:
+        previous, folder = folder, shared.scratch()
+        rows = _store(step(rows), spark, folder)
+        if previous is not None:
+            previous.discard()
+    return rows
+
+
 @contextmanager
 def materialized(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
     """As `materialize`, for the length of a block, so that an endless stream leaves nothing behind.
