@@ -7,6 +7,8 @@ No stage minds nulls, repeated rows or further columns, whatever their names. Te
 are read whole, and a stage that gets no documents returns none.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from vitalgrid.llm.mixing import fit_mixture
 from vitalgrid.llm.near_duplicates import drop_near_duplicates
 from vitalgrid.llm.packing import pack_documents
 from vitalgrid.llm.quality import keep_good_documents
-from vitalgrid.sources.workspace import materialize
+from vitalgrid.sources.workspace import apply_in_turn
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,9 +73,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Between stages, they are stored as Parquet."""
-    docs = jobs.read_documents(spark, sf_dir)
-    *cleaning, (_, last) = STAGES
-    for _, stage in cleaning:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return last(spark, docs, sf_dir)
+    """Apply all stages to the folder's documents.
+
+    What a stage keeps is stored as Parquet, until the next stage has stored its own result.
+    """
+    *cleaning, last = (partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES)
+    return last(apply_in_turn(jobs.read_documents(spark, sf_dir), cleaning))
