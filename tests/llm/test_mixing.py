@@ -5,7 +5,7 @@ import pytest
 
 from tests.llm.corpora import odd_documents, prose, rows_of, table
 from vitalgrid.functions.columns import literal_rows
-from vitalgrid.llm.mixing import fit_mixture, train_classifier
+from vitalgrid.llm.mixing import MAX_DOMAINS, fit_mixture, train_classifier
 
 LETTERS = {"web": "abc", "books": "klm", "spam": "xyz"}
 DOMAINS = ["web"] * 7 + ["books"] * 2 + ["spam"]
@@ -86,6 +86,12 @@ def test_impossible_settings_are_refused(spark, known, setting):
         fit_mixture(table(spark, []), known, {"web": 1}, **setting)
 
 
+def test_too_many_domains_are_refused_and_not_cut(spark):
+    own_domains = labelled(spark, [(doc_id, str(doc_id)) for doc_id in range(MAX_DOMAINS + 1)])
+    with pytest.raises(ValueError, match="domains"):
+        train_classifier(table(spark, PURE), own_domains)
+
+
 def test_without_labels_every_row_stays_once(spark):
     docs = table(spark, odd_documents(500))
     mixture = fit_mixture(docs, labelled(spark, []), {"web": 1})

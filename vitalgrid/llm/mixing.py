@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalgrid.functions.columns import literal_array
@@ -34,6 +34,8 @@ PASSAGE_WORDS = 32
 
 # The share of the scarcest domain that the largest mixture takes, which leaves the fit some play.
 _SCARCEST_SHARE = 0.95
+_LUCK_BITS = 32
+_LEVELS_PER_BIT = 32
 _MEMBERSHIP = "n_tokens long, posterior array<double>"
 
 
@@ -153,14 +155,7 @@ def train_classifier(
     """
     labels = labelled.select("doc_id", F.col("domain").cast("string")).dropna()
     present = labels.join(docs.select("doc_id").hint("merge"), "doc_id", "left_semi")
-    labels = materialize(present.distinct())
-    ids_by_domain = dict(labels.groupBy("domain").count().take(MAX_DOMAINS + 1))
-    if len(ids_by_domain) > MAX_DOMAINS:
-        raise ValueError(f"the labels name more than {MAX_DOMAINS} domains")
-    names = sorted(ids_by_domain)
-    ids = np.array([ids_by_domain[name] for name in names], np.int64)
-    number = F.array_position(literal_array(names, "string"), F.col("domain")) - 1
-    drawn = _draw_examples(labels.withColumn("domain", number), ids, max_examples)
+    names, drawn, stands_for = _draw_examples(materialize(present.distinct()), max_examples)
     texts = docs.select("doc_id", text_or_empty().alias("text"))
     examples = texts.join(F.broadcast(drawn), "doc_id")
     tallies = examples.mapInArrow(partial(_tally_words, len(names)), "cell long, count long")
@@ -172,25 +167,35 @@ def train_classifier(
     counts, sizes = counts[seen], counts[seen].sum(axis=1)
     # Smoothing in proportion to a domain's size, so that unseen words favor no domain.
     likelihoods = np.log(0.99 * counts / sizes[:, None] + 0.01 / WORD_BUCKETS).astype(np.float32)
-    words = sizes * np.maximum(ids[seen] / max_examples, 1)
+    words = sizes * stands_for[seen]
     return Classifier([names[each] for each in seen], np.log(words / words.sum()), likelihoods)
 
 
-def _draw_examples(labels: DataFrame, ids: np.ndarray, most: int) -> DataFrame:
-    """The `most` ids with the least hashes in each domain, given how many `ids` the domains have.
+def _draw_examples(labels: DataFrame, most: int) -> tuple[list[str], DataFrame, np.ndarray]:
+    """The domains, at most `most` ids of each with its number, and how many ids one stands for.
 
-    A threshold first thins each domain to a safe surplus, so that no window sees a whole domain.
+    Hashes put the ids on ever rarer levels, and a domain keeps as many of its top levels as fit.
+    A histogram tells which those are, so the ids of a domain never have to meet.
     """
-    surplus = literal_array(((2 * most + 50) / ids).tolist(), "double")[F.col("domain")]
-    luck = _luck(F.col("doc_id"))
-    rank = F.row_number().over(Window.partitionBy("domain").orderBy(luck, "doc_id"))
-    ranked = labels.where(luck < surplus).withColumn("rank", rank)
-    return ranked.where(F.col("rank") <= most).drop("rank")
+    levels = _LUCK_BITS * _LEVELS_PER_BIT + 1
+    level = F.floor(-_LEVELS_PER_BIT * F.log2(1 - _luck(F.col("doc_id"))))
+    histogram = labels.groupBy("domain", level).count().take(MAX_DOMAINS * levels + 1)
+    names = sorted({row.domain for row in histogram})
+    if len(names) > MAX_DOMAINS:
+        raise ValueError(f"the labels name more than {MAX_DOMAINS} domains")
+    at_or_above = np.zeros((len(names), levels + 1), np.int64)
+    for name, own_level, ids in histogram:
+        at_or_above[names.index(name), : own_level + 1] += ids
+    lowest = (at_or_above <= most).argmax(axis=1)
+    number = F.array_position(literal_array(names, "string"), F.col("domain")) - 1
+    drawn = labels.where(level >= literal_array(lowest.tolist(), "long")[number])
+    stands_for = at_or_above[:, 0] / np.maximum(at_or_above[np.arange(len(names)), lowest], 1)
+    return names, drawn.withColumn("domain", number), stands_for
 
 
 def _luck(*keys: Column) -> Column:
     """A number from 0 up to 1 that looks random, but is the same whenever a task is repeated."""
-    return F.shiftrightunsigned(F.xxhash64(*keys), 32) / 2.0**32
+    return F.shiftrightunsigned(F.xxhash64(*keys), 64 - _LUCK_BITS) / 2.0**_LUCK_BITS
 
 
 def _buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
