@@ -3,8 +3,10 @@
 import random
 import re
 
+import pyarrow.compute as pc
+
 from tests.llm.corpora import odd_documents, table
-from vitalgrid.llm.personal_data import find_personal_data
+from vitalgrid.llm.personal_data import TRANSDUCERS, find_personal_data
 
 DISGUISES = [
     ("email", "jo [at] example [dot] org"),
@@ -27,6 +29,15 @@ DISGUISES = [
     ("phone", "+1 2O2 555 Ol43"),
     ("ip", "l92.O.2.17"),
     ("card", "4lll 1111 11I1 111l"),
+    ("email", "&#106;o&#64;example&#x2E;or&#103;"),
+    ("email", "jo&commat;example&period;org"),
+    ("email", "jo%40example%2eorg"),
+    ("email", "jo arroba example punto org"),
+    ("email", "jo (arobase) example (point) org"),
+    ("ip", "eins neun zwei Punkt null Punkt zwei Punkt FÜNF"),
+    ("phone", "zéro un, neuf neuf, zéro zéro, un deux, trois quatre"),
+    ("phone", "más uno, dos cero dos, cinco cinco cinco, cero uno cuatro tres"),
+    ("phone", "two zero two, triple five, zero one double four"),
 ]
 HARMLESS = [
     "Look at example.org at one or two, plus one more.",
@@ -35,6 +46,9 @@ HARMLESS = [
     "four" + " one" * 14 + " two",
     "Nine, eight, seven, six, five, four, three, two, one, zero: lift-off.",
     "See part 3.I.2, and add 10l of H2O or O2.",
+    "Look at this point here: fish &amp; chips, &nosuch; &#1; and a double six.",
+    "Un, deux, trois: un livre neuf. Dos más dos son cuatro. Gib acht, Punkt eins.",
+    "un " * 12 + "et " + "dos, " * 17,
 ]
 
 
@@ -82,6 +96,24 @@ def test_disguises_map_back_to_their_source_characters(spark):
     assert [row.redacted for row in rows] == redacted
 
 
+def test_the_word_after_a_number_is_not_taken_for_its_last_digit(spark):
+    endings = [" Un livre", " uno de ellos", " unième", " septéne"]
+    texts = [f"+1 202 555 0143{ending}" for ending in endings]
+    rows = find_personal_data(table(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [row.redacted for row in rows] == [f"[PHONE]{ending}" for ending in endings]
+
+
+def test_a_transducer_changes_no_text_that_lacks_its_cue():
+    draw = random.Random(1)
+    words = "one UN fünf ZÉRO dos double plus más at dot punto (at) &#64; %40 l O".split()
+    bits = [*words, *"        ..,-+17aéо"]
+    texts = ["".join(draw.choices(bits, k=6)) for _ in range(20_000)]
+    for transducer in TRANSDUCERS:
+        changed = [text for text in texts if transducer.apply(text)[0] != text]
+        assert changed
+        assert all(pc.match_substring_regex(changed, transducer.cue).to_pylist())
+
+
 def test_odd_rows_and_texts_that_invite_backtracking(spark):
     long_runs = ["a" * 300_000 + " @", "1" * 300_000 + ".1.1.1", "one " * 50_000, "a at b " * 9000]
     documents = odd_documents() + list(enumerate(text + "; x at y dot z" for text in long_runs))

@@ -1,17 +1,20 @@
 """Finding e-mail addresses, IP addresses, card numbers and phone numbers, also in disguise.
 
-A text is searched as it is, and again after a chain of transducers has undone look-alike
-characters, spelled-out "at" and "dot", and digits written as words. Each transducer remembers where
-every piece of its output came from, so a find is reported at its place in the original text.
+A text is searched as it is, and again after a chain of transducers has undone escaped and
+look-alike characters, spelled-out "at" and "dot", and digits written as English, German, French or
+Spanish words. Each transducer remembers where every piece of its output came from, so a find is
+reported at its place in the original text.
 """
 
 from __future__ import annotations
 
+import html
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from operator import attrgetter
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -31,14 +34,28 @@ LOOK_ALIKES = {
     "‐‒–−": "----",
     "。·": "..",
 }
-DIGIT_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
+
+# The names of the digits from 0 to 9, by language.
+DIGIT_WORDS = {
+    "en": "zero one two three four five six seven eight nine".split(),
+    "de": "null eins zwei drei vier fünf sechs sieben acht neun".split(),
+    "fr": "zéro un deux trois quatre cinq six sept huit neuf".split(),
+    "es": "cero uno dos tres cuatro cinco seis siete ocho nueve".split(),
+}
+REPEAT_WORDS = {"double": 2, "triple": 3}
+ARTICLES = ("un", "uno")
 
 # So many digits in words are taken for a phone number, even without a plus before them.
 SPELLED_PHONE_DIGITS = 10
 
 _TO_ASCII = str.maketrans("".join(LOOK_ALIKES), "".join(LOOK_ALIKES.values()))
 _TO_DIGITS = str.maketrans("OoIl", "0011")
-_DIGIT_WORD = f"(?:{'|'.join(DIGIT_WORDS)})"
+_DIGIT_OF = {word: str(digit) for words in DIGIT_WORDS.values() for digit, word in enumerate(words)}
+# The patterns ignore case only from A to Z, so words with accents are listed in capitals too.
+_SPELLINGS = [*_DIGIT_OF, *(word.upper() for word in _DIGIT_OF if not word.isascii())]
+_DIGIT_WORD = f"(?:{'|'.join(_SPELLINGS)})"
+_WHOLE_DIGIT_WORD = rf"\b(?<![À-ſ])(?<digit>{_DIGIT_WORD})\b(?![À-ſ])"
+_REPEATED_DIGIT = rf"\b({'|'.join(REPEAT_WORDS)})[ -]({_DIGIT_WORD})\b"
 _COUNTING = ("01234567890", "09876543210")
 _SPANS = "array<struct<start: long, kind: string, end: long, disguised: boolean>>"
 _SPANS_TYPE = pa.list_(
@@ -120,29 +137,32 @@ def _plain_character(match: regex.Match) -> str:
 
 
 def _plain_digits(match: regex.Match) -> str:
-    """A lone number word is ordinary prose, unless it stands inside a longer number.
+    """One number word, alone or stuttered, is prose unless it stands inside a longer number.
 
-    A long run on its own gets the plus of a phone number, unless it counts or is a card number.
+    An article after a number begins the next phrase. A long run on its own gets the plus of a phone
+    number, unless it counts or is a card number.
     """
     words = match.captures("digit")
     before = match.string[max(match.start() - 2, 0) : match.start()]
     after = match.string[match.end() : match.end() + 2]
     is_inside = regex.search(r"(\+|\w\.|[0-9][ -]?)\Z", before) or regex.match(r"\.\w", after)
-    if len(words) == 1 and not is_inside:
+    is_article = match[0].lower() in ARTICLES and not regex.match(r"\.\w|[ -][0-9]", after)
+    digits = "".join(_DIGIT_OF[word.lower()] for word in words)
+    if (len(set(digits)) == 1 and not is_inside) or (is_article and before.endswith(" ")):
         return match[0]
-    digits = "".join(str(DIGIT_WORDS.index(word.lower())) for word in words)
     if is_inside or len(digits) < SPELLED_PHONE_DIGITS or _is_card_number(digits):
         return digits
     return digits if any(digits in run for run in _COUNTING) else f"+{digits}"
 
 
-def _set_off(word: str, sign: str) -> str:
-    """A pattern for a word or its sign in brackets, and for the word between underscores."""
-    return rf" {{0,3}}[\[({{<] ?(?:{word}|{sign}) ?[\])}}>] {{0,3}}|_{word}_"
+def _set_off(words: str, sign: str) -> str:
+    """A pattern for a sign or its names in brackets, and for the names between underscores."""
+    return rf" {{0,3}}[\[({{<] ?(?:{words}|{sign}) ?[\])}}>] {{0,3}}|_(?:{words})_"
 
 
-_AT = _set_off("at", "@") + "| @ |(?-i: AT )"
-_DOT = _set_off("dot", r"\.") + "| dot "
+_AT = _set_off("at|arobase|arroba", "@") + "| (?:@|arobase|arroba) |(?-i: AT )"
+# A bare "point" would turn "look at this point here" into an address.
+_DOT = _set_off("dot|punkt|point|punto", r"\.") + "| (?:dot|punkt|punto) "
 
 # (*SKIP) only spares the search from starting again inside a run that has just failed.
 KINDS = {
@@ -157,7 +177,9 @@ KINDS = {
 }
 
 _UNUSUAL = r"[^\x00-\x7F\xC0-\xFF]"
+_ESCAPED = "&#?[0-9A-Za-z]{2,8};|%(?:40|2[BbEe])"
 TRANSDUCERS = (
+    Transducer(_ESCAPED, regex.compile(_ESCAPED), lambda match: html.unescape(unquote(match[0]))),
     Transducer(_UNUSUAL, regex.compile(_UNUSUAL), _plain_character),
     # A bare "at" is a common word, so it counts only before a domain that is disguised as well.
     Transducer(
@@ -173,11 +195,18 @@ TRANSDUCERS = (
         lambda match: match[0].translate(_TO_DIGITS),
     ),
     Transducer(
-        "(?i)plus ", regex.compile(rf"(?ai)\bplus (?=[0-9]|{_DIGIT_WORD}\b)"), lambda match: "+"
+        f"(?i){_REPEATED_DIGIT}",
+        regex.compile(f"(?ai){_REPEATED_DIGIT}"),
+        lambda match: " ".join([match[2]] * REPEAT_WORDS[match[1].lower()]),
+    ),
+    Transducer(
+        rf"(?i)\b(?:plus|más) (?:[0-9]|{_DIGIT_WORD}\b)",
+        regex.compile(rf"(?ai)\b(?:plus|más) (?=[0-9]|{_DIGIT_WORD}\b)"),
+        lambda match: "+",
     ),
     Transducer(
-        rf"(?i)\b{_DIGIT_WORD}\b",
-        regex.compile(rf"(?ai)\b(?<digit>{_DIGIT_WORD})\b(?:,?[ -](?<digit>{_DIGIT_WORD})\b)*+"),
+        rf"(?i)(?:[+.]|[0-9][ -]){_DIGIT_WORD}\b|\b{_DIGIT_WORD}(?:\.\S|,?[ -]{_DIGIT_WORD}\b)",
+        regex.compile(f"(?ai){_WHOLE_DIGIT_WORD}(?:,?[ -]{_WHOLE_DIGIT_WORD})*+"),
         _plain_digits,
     ),
 )
