@@ -28,11 +28,12 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete repeated runs of lines, update n_chars, and drop documents that lose all their words.
+    """Delete every repeated line, update n_chars, and drop documents that lose all their words.
 
     Rows that lose nothing stay as they are, also those with null or empty texts.
     """
-    cleaned = delete_repeated_runs(enclose(docs).select("row.doc_id", "row.text", "row"))
+    texts = enclose(docs).select("row.doc_id", "row.text", "row")
+    cleaned = delete_repeated_runs(texts, min_lines=1, gram_lines=1)
     is_changed = F.col("n_removed_lines") > 0
     updates = {"text": F.col("text")}
     if "n_chars" in docs.columns:

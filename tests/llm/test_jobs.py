@@ -27,6 +27,16 @@ def test_job_agrees_with_its_statement(spark, sample, job, statement):
         assert_same_table(job(spark, sample), database.sql(statement).to_arrow_table())
 
 
+def test_repeats_of_one_or_two_lines_go_from_the_job_and_the_stage(spark, tmp_path):
+    docs = table(spark, enumerate(["a\nb\nc", "x\na\nb\ny", "z\n c\nz", "only", "only"]))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    kept = {0: "a\nb\nc", 1: "x\ny", 2: "z", 3: "only"}
+    cleaned = jobs.texts_without_repeated_lines(spark, str(tmp_path))
+    assert dict(cleaned.select("doc_id", "text").collect()) == kept | {4: ""}
+    staged = corpus_pipeline.deduplicate_lines(spark, docs, str(tmp_path))
+    assert dict(staged.select("doc_id", "text").collect()) == kept
+
+
 def test_quality_verdicts_agree_with_the_labels_of_long_enough_texts(spark, sample):
     judged = jobs.quality_verdicts(spark, sample).join(jobs.read_labels(spark, sample), "doc_id")
     outcomes = rows_of(judged.where("n_words >= 50"), "quality", "kept")

@@ -110,8 +110,8 @@ def texts_without_repeated_passages(spark: SparkSession, folder: str) -> DataFra
 
 
 def texts_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every text without the runs of three or more lines that occur earlier, and their numbers."""
-    cleaned = delete_repeated_runs(read_documents(spark, folder))
+    """Every text without the lines that occur earlier, singly or in runs, and their numbers."""
+    cleaned = delete_repeated_runs(read_documents(spark, folder), min_lines=1, gram_lines=1)
     return cleaned.select("doc_id", "text", "n_removed_lines", "removed_lines")
 
 

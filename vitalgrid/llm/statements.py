@@ -45,15 +45,9 @@ WITH lines AS (
     SELECT doc_id, number,
            regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS bare
     FROM lines WHERE bare != ''
-), runs AS (
-    SELECT doc_id, number, list(bare) OVER three AS wording, list(number) OVER three AS numbers
-    FROM filled
-    WINDOW three AS (PARTITION BY doc_id ORDER BY number ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
-), later AS (
-    SELECT doc_id, numbers FROM runs WHERE len(numbers) = 3
-    QUALIFY row_number() OVER (PARTITION BY wording ORDER BY doc_id, number) > 1
 ), removed AS (
-    SELECT DISTINCT doc_id, unnest(numbers) AS number, true AS is_gone FROM later
+    SELECT doc_id, number, true AS is_gone FROM filled
+    QUALIFY row_number() OVER (PARTITION BY bare ORDER BY doc_id, number) > 1
 ), rebuilt AS (
     SELECT doc_id,
            coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (is_gone IS NULL), '') AS text,
