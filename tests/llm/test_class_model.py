@@ -78,6 +78,21 @@ def test_held_out_grammar_is_likelier_than_the_same_words_backwards(spark, model
     assert right.score > right.base_score + 20 and right.perplexity < 50 < 500 < wrong.perplexity
 
 
+@pytest.mark.parametrize("local_words", [2**18, 2])
+def test_every_word_with_the_fixed_count_is_placed_by_its_contexts(spark, monkeypatch, local_words):
+    monkeypatch.setattr(class_model, "MAX_LOCAL_WORDS", local_words)
+    # These made-up words share an ending, and each is under two in 100,000 of the tokens.
+    noun, verb, rare = "thing", "long" * 20 + "ing", "seldoming"
+    texts = ["the cat sat " * 1000] * 400 + [f"the {noun} sat the cat {verb} the cat sat"] * 20
+    trained = train_class_model(table(spark, enumerate(texts + [rare] * 19)), classes=4)
+    items = trained.lexicon.look_up(pa.array([noun, verb, rare, "unseening"]))[0].tolist()
+    assert len(set(items)) == 3 and items[2] == items[3]
+    assert classes_of(trained, [noun, verb]) == classes_of(trained, ["cat", "sat"])
+    orders = enumerate([f"the {noun} {verb}", f"the {verb} {noun}"])
+    right, wrong = sorted(score_documents(table(spark, orders), trained).collect())
+    assert right.n_known == 4 and right.score > wrong.score + 5
+
+
 def test_settled_items_have_no_better_class():
     draw = np.random.default_rng(0)
     cycle = draw.zipf(1.3, 3000) % 20

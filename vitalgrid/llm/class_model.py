@@ -29,7 +29,8 @@ ENDINGS = 512
 ENDING_BYTES = 3
 MIN_CLUSTERED_COUNT = 20
 
-# At most so many words of at most so many bytes travel to the tasks. The others are joined.
+# At most so many words of at most so many bytes travel to the tasks. The counts of the others are
+# joined, and those of them that have a class of their own are recognized by their 64-bit hash.
 MAX_LOCAL_WORDS = 2**18
 MAX_LOCAL_WORD_BYTES = 64
 
@@ -38,17 +39,32 @@ _LOCAL_SCORES = "n_tokens long, n_known long, counts double, classes double, rar
 
 
 class Lexicon(NamedTuple):
-    """The commonest words by falling count, of which the first `clustered` are items themselves."""
+    """The commonest words by falling count, of which the first `clustered` are items themselves.
+
+    The next items are the clustered words that are not listed, whose sorted hashes are `further`.
+    The endings come last.
+    """
 
     words: pa.Array
     counts: np.ndarray
     clustered: int
+    further: np.ndarray
+
+    @property
+    def items(self) -> int:
+        return self.clustered + len(self.further) + ENDINGS
 
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each word's item for clustering, and its count, which is 0 if it is not listed here."""
         listed = self.words.cast(words.type)
         rank = pc.index_in(words, listed).fill_null(len(listed)).to_numpy()
-        items = np.where(rank < self.clustered, rank, self.clustered + _endings(words))
+        items = np.where(rank < self.clustered, rank, self.items - ENDINGS + _endings(words))
+        if len(self.further):
+            unlisted = np.flatnonzero(rank == len(listed))
+            hashes = _hashes(words.take(unlisted)).view(np.int64)
+            place = np.searchsorted(self.further[:-1], hashes)
+            is_found = self.further[place] == hashes
+            items[unlisted[is_found]] = self.clustered + place[is_found]
         return items.astype(np.int32), np.append(self.counts, 0)[rank]
 
 
@@ -67,36 +83,32 @@ class ClassModel:
 
 
 def train_class_model(
-    docs: DataFrame,
-    classes: int = 64,
-    min_share: float = 2e-5,
-    smoothing: float = 0.1,
-    tolerance: float = 0.01,
+    docs: DataFrame, classes: int = 64, smoothing: float = 0.1, tolerance: float = 0.01
 ) -> ClassModel:
     """Count all of `docs`, in which A to Z are lower-cased, and cluster its words.
 
-    A word is clustered on its own if it makes up `min_share` of the tokens and was seen
-    `MIN_CLUSTERED_COUNT` times. `smoothing` is added to the count of every word, and of one unseen
-    word per ending. Transitions are interpolated with class frequencies after Witten and Bell.
-    Clustering goes on while it gains `tolerance` nats per token.
+    Every word seen `MIN_CLUSTERED_COUNT` times is clustered on its own, however large the corpus.
+    `smoothing` is added to the count of every word, and of one unseen word per ending. Transitions
+    are interpolated with class frequencies after Witten and Bell. Clustering goes on while it gains
+    `tolerance` nats per token.
 
     Null texts are empty, and repeated rows count each time. No text at all gives a flat model.
     """
     texts = docs.select(text_or_empty().alias("text"))
     counted = texts.mapInArrow(_count_words, "word string, ending long, count long")
     words = materialize(counted.groupBy("word", "ending").agg(F.sum("count").alias("count")))
-    by_ending = words.groupBy("ending").agg(F.sum("count"), F.count("*")).collect()
-    ending, tokens, types = np.array(by_ending, np.int64).reshape(-1, 3).T
-    lexicon, rare_words = _divide(words, max(MIN_CLUSTERED_COUNT, min_share * tokens.sum()))
+    n_pooled = F.count_if(F.col("count") < MIN_CLUSTERED_COUNT)
+    by_ending = words.groupBy("ending").agg(F.sum("count"), F.count("*"), n_pooled).collect()
+    ending, tokens, types, pooled = np.array(by_ending, np.int64).reshape(-1, 4).T
+    lexicon, rare_words = _divide(words)
 
-    own = Lexicon(*(column[: lexicon.clustered] for column in lexicon[:2]), lexicon.clustered)
-    items = own.clustered + ENDINGS
-    contexts = texts.mapInArrow(partial(_count_contexts, own), exchange.CONTEXTS)
+    items = lexicon.items
+    contexts = texts.mapInArrow(partial(_count_contexts, lexicon), exchange.CONTEXTS)
     merged = exchange.merge_contexts(contexts, items)
     item_classes, bigrams = exchange.cluster(merged, items, classes, tolerance)
 
-    pooled = np.bincount(ending, types, ENDINGS) - np.bincount(_endings(own.words), None, ENDINGS)
-    item_types = np.concatenate([np.ones(own.clustered), pooled + 1])
+    item_types = np.ones(items)
+    item_types[-ENDINGS:] += np.bincount(ending, pooled, ENDINGS)
     weights = bigrams.sum(axis=0) + smoothing * np.bincount(item_classes, item_types, classes)
     followers = np.maximum((bigrams > 0).sum(axis=1, keepdims=True), 1)
     blended = bigrams + followers * weights / weights.sum()
@@ -140,7 +152,7 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     return joined.select("doc_id", "n_tokens", *results)
 
 
-def _divide(words: DataFrame, min_clustered: float) -> tuple[Lexicon, DataFrame]:
+def _divide(words: DataFrame) -> tuple[Lexicon, DataFrame]:
     """Fetch the words above the lowest power of two that leaves few enough, and keep the rest."""
     is_short = F.octet_length("word") <= MAX_LOCAL_WORD_BYTES
     level = F.length(F.bin("count"))
@@ -150,8 +162,11 @@ def _divide(words: DataFrame, min_clustered: float) -> tuple[Lexicon, DataFrame]
     commonest_first = [("count", "descending"), ("word", "ascending")]
     local = words.where(is_local).toArrow().sort_by(commonest_first)
     counts = local["count"].to_numpy()
-    lexicon = Lexicon(local["word"].combine_chunks(), counts, int((counts >= min_clustered).sum()))
-    return lexicon, words.where(~is_local).select("word", "count")
+    rest = words.where(~is_local).select("word", "count")
+    frequent = rest.where(F.col("count") >= MIN_CLUSTERED_COUNT)
+    further = np.sort(frequent.select(F.xxhash64("word")).toArrow()[0].to_numpy())
+    clustered = int((counts >= MIN_CLUSTERED_COUNT).sum())
+    return Lexicon(local["word"].combine_chunks(), counts, clustered, further), rest
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -163,10 +178,14 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return distinct, tokens, counts + 1
 
 
+def _hashes(strings: pa.Array) -> np.ndarray:
+    data, offsets = batches.raw_bytes(strings)
+    return batches.hash_slices(data, offsets[:-1], offsets[1:])
+
+
 def _endings(words: pa.Array) -> np.ndarray:
     coded = pc.binary_slice(words.cast(pa.large_binary()), -ENDING_BYTES).dictionary_encode()
-    data, offsets = batches.raw_bytes(coded.dictionary)
-    groups = batches.hash_slices(data, offsets[:-1], offsets[1:]) % np.uint64(ENDINGS)
+    groups = _hashes(coded.dictionary) % np.uint64(ENDINGS)
     return groups.astype(np.int64)[coded.indices.to_numpy()]
 
 
@@ -182,7 +201,7 @@ def _count_contexts(lexicon: Lexicon, rows: Iterator[pa.RecordBatch]) -> Iterato
 
     def tally(parts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         cycle = np.concatenate(parts)
-        return exchange.count_contexts(np.roll(cycle, 1), cycle, lexicon.clustered + ENDINGS)
+        return exchange.count_contexts(np.roll(cycle, 1), cycle, lexicon.items)
 
     pending = []
     for chunk in batches.chunked(rows):

@@ -55,14 +55,21 @@ def count_contexts(before: np.ndarray, after: np.ndarray, items: int) -> Iterato
 def merge_contexts(partial_rows: DataFrame, items: int) -> DataFrame:
     """Add up the tasks' rows to one per item, in two steps so that no item's rows pile up."""
 
-    def total(item: int, parts: Iterable[Context]) -> Context:
-        counts = np.zeros(2 * items, np.int64)
-        for part in parts:
-            counts[part.neighbors] += part.counts
-        return Context(item, np.flatnonzero(counts), counts[counts > 0])
+    def total(sums: np.ndarray, item: int, parts: Iterable[Context]) -> Context:
+        """Leaves `sums` at zero again, touching only the item's own neighbors."""
+        met = []
+        for _, neighbors, counts in parts:
+            so_far = sums[neighbors]
+            met.append(neighbors[so_far == 0])
+            sums[neighbors] = so_far + counts
+        neighbors = np.sort(np.concatenate(met))
+        counts, sums[neighbors] = sums[neighbors], 0
+        return Context(item, neighbors, counts)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _pack(total(*group) for group in groupby(_unpack(batches), lambda row: row.item))
+        sums = np.zeros(2 * items, np.int64)
+        by_item = groupby(_unpack(batches), lambda row: row.item)
+        return _pack(total(sums, *group) for group in by_item)
 
     def merged(rows: DataFrame, *keys: str) -> DataFrame:
         return rows.repartition(*keys).sortWithinPartitions("item").mapInArrow(add_up, CONTEXTS)
@@ -95,6 +102,7 @@ def cluster(
         return settled(moved, movers[:most])
 
     start = np.where(np.arange(items) < most, np.arange(items) % classes, classes)
+    start = start.astype(np.min_scalar_type(2 * classes + 1))
     best, gain = exchanged(*settled(start, np.arange(most))), np.inf
     while gain > tolerance * best[1].sum():
         trial = exchanged(*best)
@@ -213,7 +221,8 @@ def _pack(rows: Iterable[Context]) -> Iterator[pa.RecordBatch]:
 
 def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Context]:
     for batch in batches:
-        for item, neighbors, counts in zip(*batch.select(Context._fields).columns, strict=True):
-            neighbors, counts = np.frombuffer(neighbors.as_buffer(), "<i4"), counts.as_buffer()
+        columns = (batch[name].to_pylist() for name in Context._fields)
+        for item, neighbors, counts in zip(*columns, strict=True):
+            neighbors = np.frombuffer(neighbors, "<i4")
             narrow = np.frombuffer(counts, f"<u{len(counts) // len(neighbors)}")
-            yield Context(item.as_py(), neighbors, narrow.astype(np.int64))
+            yield Context(item, neighbors, narrow.astype(np.int64))
