@@ -24,18 +24,18 @@ def study_with(folder, means: np.ndarray, seed: int = 3) -> str:
     return study_of(folder, np.random.default_rng(seed).poisson(means), list(pairwise(ROW)))
 
 
-def study_of(folder, counts: np.ndarray, borders: list[tuple[int, int]]) -> str:
+def study_of(folder, counts: np.ndarray, borders: list[tuple[int, int]], row=ROW) -> str:
     lines = {year: [] for year in YEARS}
-    for (fips, (year, month)), count in zip(product(ROW, MONTHS), counts.ravel(), strict=True):
+    for (fips, (year, month)), count in zip(product(row, MONTHS), counts.ravel(), strict=True):
         lines[year] += [line(month=month, **place(fips))] * count
     return write_tables(
         folder,
         death_lines=yearly_files(lines),
-        counties=counties_of(*ROW),
+        counties=counties_of(*row),
         county_borders=borders,
-        county_population=[(place(f)["state"], f, y, PERSONS) for f, y in product(ROW[1:], YEARS)],
+        county_population=[(place(f)["state"], f, y, PERSONS) for f, y in product(row[1:], YEARS)],
         population_strata=[
-            (f, y, "M", "white", [0, 0, 0, 0, PERSONS]) for f, y in product(ROW, YEARS)
+            (f, y, "M", "white", [0, 0, 0, 0, PERSONS]) for f, y in product(row, YEARS)
         ],
     )
 
@@ -92,6 +92,17 @@ def test_a_chain_is_found_though_no_county_of_it_stands_out(spark, tmp_path):
     assert sorted((row.fips, row.counties) for row in clusters) == [(ROW[at], 4) for at in chain]
 
 
+def test_a_county_next_to_all_hides_neither_a_chain_nor_the_whole_state(spark, tmp_path):
+    row = list(range(1001, 1081))
+    borders = [*pairwise(row), *((row[0], fips) for fips in row[2:])]
+    counts = np.full((len(row), len(MONTHS)), 2)
+    counts[72:76, 30:36] = 5
+    counts[:, 10] = 6
+    clusters = space_time_cluster_scan(spark, study_of(tmp_path, counts, borders, row)).collect()
+    found = sorted((each.counties, each.fips) for each in clusters)
+    assert found == [(4, fips) for fips in row[72:76]] + [(80, fips) for fips in row]
+
+
 @pytest.mark.parametrize("seed", range(10))
 def test_growth_finds_the_best_of_all_connected_groups(seed):
     chance = np.random.default_rng(seed)

@@ -17,7 +17,11 @@ from vitalgrid.plans.study import Study
 from vitalgrid.sources.tables import Data
 from vitalgrid.sources.workspace import materialize
 
+# A state's centers are searched in blocks whose neighborhoods add up to about so many counties.
+NEARBY_PER_BLOCK = 2048
+
 CANDIDATE = ["zone", "first", "last"]
+_BLOCK = ["center_state", "block"]
 _CLUSTERS = "members array<long>, first int, last int, observed long, expected double, score double"
 
 
@@ -26,12 +30,11 @@ def space_time_cluster_scan(
     data: Data,
     significance: float = 0.05,
     nearby_steps: int = 4,
-    nearby_counties: int = 64,
     min_relative_risk: float = 1.5,
 ) -> DataFrame:
     """Groups of adjoining counties and runs of months with far more opioid deaths than expected.
 
-    Nearby means the closest `nearby_counties` within `nearby_steps` borders of a county. Around
+    Nearby means within `nearby_steps` borders of a county, however many counties that is. Around
     every county, the scan tries all that lie within 0, 1, 2 or more steps, and grows connected
     groups of any shape. It tries whole states too, and all of these with every run of months.
 
@@ -58,17 +61,16 @@ def space_time_cluster_scan(
     search = Search(months, math.log(tries / significance), min_relative_risk)
 
     neighbors = materialize(study.neighbors)
-    surroundings = _surroundings(study.counties, neighbors, nearby_steps, nearby_counties)
+    surroundings = _surroundings(study.counties, neighbors, nearby_steps)
     series = _series(yearly.where(F.col("year").isin(years))).join(surroundings, "fips")
     fitted = f"{series.schema.toDDL()}, expected array<double>"
     states = max(study.state_codes.count(), 1)
     by_state = series.repartition(states, "state_code").groupBy("state_code")
     counties = materialize(by_state.applyInPandas(lambda own: _fit_state(search, own), fitted))
 
-    seen_from = counties.selectExpr("state_code AS center_state", "explode(nearby) AS fips")
-    with_fringe = seen_from.distinct().join(counties, "fips")
-    by_state = with_fringe.repartition(states, "center_state").groupBy("center_state")
-    found = by_state.applyInPandas(lambda rows: _scan_state(search, rows), _CLUSTERS)
+    tasks = max(states, spark.sparkContext.defaultParallelism)
+    by_block = _blocks(counties).repartition(tasks, *_BLOCK).groupBy(_BLOCK)
+    found = by_block.applyInPandas(lambda rows: _scan_block(search, rows), _CLUSTERS)
     clusters = _describe_clusters(_strongest_disjoint(_cells(found)), neighbors)
     return clusters.withColumn("p_value", tries * F.exp(-F.col("score")))
 
@@ -80,20 +82,14 @@ def _series(yearly: DataFrame) -> DataFrame:
     return yearly.groupBy("fips").agg(years).select("fips", state_code(), deaths, "years.residents")
 
 
-def _surroundings(counties: DataFrame, neighbors: DataFrame, steps: int, most: int) -> DataFrame:
+def _surroundings(counties: DataFrame, neighbors: DataFrame, steps: int) -> DataFrame:
     """Per county, those `nearby`, starting with itself; their `steps`; and its neighbors."""
-    by_distance = Window.partitionBy("center").orderBy("steps", "fips")
-
-    def closest(pairs: DataFrame) -> DataFrame:
-        ranked = pairs.withColumn("rank", F.row_number().over(by_distance))
-        return ranked.where(F.col("rank") <= most).drop("rank")
-
-    borders = closest(neighbors.selectExpr("fips AS center", "neighbor AS fips", "1 AS steps"))
+    borders = neighbors.selectExpr("fips AS center", "neighbor AS fips", "1 AS steps")
     moves = materialize(borders.union(counties.selectExpr("fips", "fips", "0")))
     reached, onward = moves.where(F.col("steps") <= steps), moves.toDF("fips", "next", "more")
     for _ in range(steps - 1):
         further = reached.join(onward, "fips").groupBy("center", F.col("next").alias("fips"))
-        reached = closest(further.agg(F.expr("min(steps + more) AS steps")))
+        reached = further.agg(F.expr("min(steps + more) AS steps"))
     in_order = F.sort_array(F.collect_list(F.struct("steps", "fips"))).alias("around")
     return reached.groupBy("center").agg(in_order).selectExpr(
         "center AS fips",
@@ -114,10 +110,11 @@ def _fit_state(search: Search, counties: pd.DataFrame) -> pd.DataFrame:
     residents[residents == 0] = np.median(residents[residents > 0]) if residents.any() else 1
     suspect = oddest_stretch(deaths.sum(axis=0), residents.sum(axis=0), search.months)
     left_out, clustered = np.tile(suspect, (len(deaths), 1)), np.zeros(deaths.shape, bool)
+    state = counties.index.to_list()
     while True:
         counties["expected"] = list(expected_deaths(deaths, residents, search.months, ~left_out))
         claimed = np.zeros(deaths.shape, bool)
-        for cluster in find_clusters(counties, counties.index.to_list(), search):
+        for cluster in find_clusters(counties, state, state, search):
             during = (cluster.first <= search.months) & (search.months <= cluster.last)
             cells = np.ix_(counties.index.isin(cluster.members), during)
             claimed[cells] |= not claimed[cells].any()
@@ -127,11 +124,25 @@ def _fit_state(search: Search, counties: pd.DataFrame) -> pd.DataFrame:
         left_out = clustered
 
 
-def _scan_state(search: Search, counties: pd.DataFrame) -> pd.DataFrame:
-    """The clusters around one state's counties. The rows include what is nearby in other states."""
+def _blocks(counties: DataFrame) -> DataFrame:
+    """A row per block and county near its centers. Block 0 of a state has the whole state too."""
+    so_far = F.sum(F.size("nearby")).over(Window.partitionBy("state_code").orderBy("fips"))
+    centers = counties.withColumn("block", F.floor((so_far - F.size("nearby")) / NEARBY_PER_BLOCK))
+    pairs = centers.selectExpr(
+        "state_code AS center_state", "block", "fips AS center", "explode(nearby) AS fips"
+    ).union(counties.selectExpr("state_code", "0", "null", "fips"))
+    held = pairs.groupBy(*_BLOCK, "fips").agg(F.expr("any(center <=> fips) AS is_center"))
+    of_centers = {name: F.when(F.col("is_center"), F.col(name)) for name in ("nearby", "steps")}
+    return held.join(counties, "fips").withColumns(of_centers)
+
+
+def _scan_block(search: Search, counties: pd.DataFrame) -> pd.DataFrame:
+    """The clusters around one block's centers. The rows include what is nearby in other states."""
     counties = counties.set_index("fips").sort_index()
-    centers = counties.index[counties["state_code"] == counties["center_state"]].to_list()
-    return pd.DataFrame(find_clusters(counties, centers, search), columns=Cluster._fields)
+    centers = counties.index[counties["is_center"]].to_list()
+    is_own = (counties["block"] == 0) & (counties["state_code"] == counties["center_state"])
+    found = find_clusters(counties, centers, counties.index[is_own].to_list(), search)
+    return pd.DataFrame(found, columns=Cluster._fields)
 
 
 def _cells(clusters: DataFrame) -> DataFrame:

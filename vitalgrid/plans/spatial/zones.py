@@ -27,20 +27,29 @@ class Cluster(NamedTuple):
     score: float
 
 
-def find_clusters(counties: pd.DataFrame, centers: list[int], search: Search) -> list[Cluster]:
+def find_clusters(
+    counties: pd.DataFrame, centers: list[int], whole: list[int], search: Search
+) -> list[Cluster]:
     """The significant clusters around the `centers`, strongest first. They may overlap.
 
+    The counties of `whole`, if any, are tried as one more group.
     `counties` is indexed by fips, and has the arrays deaths, expected, neighbors, nearby and steps.
     """
     row = {fips: number for number, fips in enumerate(counties.index)}
     deaths, expected = (np.stack(counties[name].to_list()) for name in ("deaths", "expected"))
-    neighbors, compact, found = counties["neighbors"].to_dict(), {tuple(sorted(centers))}, []
+    pairs = counties["neighbors"].explode().dropna().astype(np.int64)
+    edges = np.stack([counties.index.get_indexer(side) for side in (pairs.index, pairs)])
+    edges = edges[:, edges[1] >= 0]
+    compact, found = {tuple(sorted(whole))} - {()}, []
     for center in centers:
         is_held = np.array([fips in row for fips in counties.at[center, "nearby"]])
         nearby, steps = (counties.at[center, name][is_held] for name in ("nearby", "steps"))
         compact.update(tuple(sorted(nearby[steps <= radius].tolist())) for radius in set(steps))
-        borders = np.array([(nearby[:, None] == neighbors[fips]).any(axis=1) for fips in nearby])
         rows = [row[fips] for fips in nearby]
+        place, borders = np.full(len(row), -1), np.zeros((len(rows), len(rows)), bool)
+        place[rows] = np.arange(len(rows))
+        ends = place[edges]
+        borders[*ends[:, (ends >= 0).all(axis=0)]] = True
         for is_member, *run in grown_groups(deaths[rows], expected[rows], borders, search):
             found.append(Cluster(tuple(sorted(nearby[is_member].tolist())), *run))
     for members in compact:
