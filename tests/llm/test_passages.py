@@ -53,6 +53,19 @@ def test_passages_inside_lines_are_found_and_stock_phrases_spared(spark):
         assert len(before.split()) < STRETCH_SPACING > len(after.split())
 
 
+def test_a_passage_goes_whole_even_if_its_earliest_occurrence_is_partial(spark):
+    documents, expected = [], {}
+    for number in range(40):
+        passage = prose(50 + 2 * number, number)
+        documents.append((number, " ".join(passage.split()[number % 4 : -1 - number % 3])))
+        documents.append((100 + number, f"s{number} {passage} t{number}"))
+        documents.append((200 + number, f"u{number} {passage.upper()} v{number}"))
+        documents.append((300 + number, passage))
+        expected |= {200 + number: f"u{number} v{number}", 300 + number: ""}
+    cleaned = remove_repeated_passages(table(spark, documents)).where("doc_id >= 200")
+    assert dict(cleaned.select("doc_id", "text").collect()) == expected
+
+
 def test_paragraphs_match_however_their_lines_are_wrapped(spark):
     documents = [(1, "a b\nc\n\nd e"), (2, "f\n\nA\nb c\n \nd\ne\ng")]
     cleaned = remove_repeated_passages(table(spark, documents), "paragraph", 1, None)

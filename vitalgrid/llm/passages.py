@@ -2,7 +2,8 @@
 
 Texts are cut into units, whose normal forms are digested. The earliest occurrence of a digest stays
 and the others go. Whole lines cannot reveal a passage that was pasted into the middle of one, so
-there are further units: stretches of words that start wherever the wording itself says so.
+there are further units: stretches of words that start wherever the wording itself says so. A
+repeated stretch near the end of a cut is then lengthened word by word, for as long as it repeats.
 """
 
 import re
@@ -28,6 +29,7 @@ SEPARATORS = {"line": r"\n", "paragraph": r"\n[ \t\v\f\r]*\n"}
 STRETCH_SPACING = 20
 
 _UNITS = "array<struct<digest: long, check: long, first: int, beyond: int>>"
+_WANTED = "array<struct<digest: long, steps: array<int>>>"
 _EDIT = "text string, spans array<struct<start: long, end: long>>"
 _SPAN_TYPE = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 
@@ -40,8 +42,7 @@ def remove_repeated_passages(
     `unit` is line or paragraph. Units are equal if their words are, in Unicode's compatibility
     form and lower case. Adjoining repeats go only if they come to `min_words` words together, which
     spares stock phrases; with 1, every repeated unit goes. Any repeat of `passage_words` words is
-    found even inside a line, and removed but for fewer than `STRETCH_SPACING` words at either end.
-    With None, only whole units count.
+    found even inside a line, and removed from end to end. With None, only whole units count.
 
     `removed_spans` has the start and end of each cut in code points of the original text, and
     `n_removed_chars` their total length. Null ids rank last. A null text stays null. Rows that
@@ -57,13 +58,13 @@ def remove_repeated_passages(
     units = enclosed.select("document", F.inline(batches.map_texts(cut_up, F.col("text"), _UNITS)))
     with materialized(units, docs.sparkSession) as stored:
         recurring = materialize(only_repeated(stored, "digest"))
-    repeats = (
-        later_occurrences(recurring, ["digest", "check"], F.struct("document", "first"))
-        .groupBy("document")
-        .agg(
-            F.collect_set(F.array("first", "beyond")).alias("repeats"),
-            F.expr("sum(beyond - first) AS words"),
-        )
+    later = _later(recurring)
+    if stretch:
+        later = materialize(later)
+        later = later.unionByName(_later(_lengthened(enclosed, recurring, later, stretch)))
+    repeats = later.groupBy("document").agg(
+        F.collect_set(F.array("first", "beyond")).alias("repeats"),
+        F.expr("sum(beyond - first) AS words"),
     )
 
     @F.arrow_udf(_EDIT)
@@ -84,6 +85,75 @@ def remove_repeated_passages(
     )
 
 
+def _later(units: DataFrame) -> DataFrame:
+    return later_occurrences(units, ["digest", "check"], F.struct("document", "first"))
+
+
+def _lengthened(
+    enclosed: DataFrame, recurring: DataFrame, later: DataFrame, stretch: int
+) -> DataFrame:
+    """Further units: stretches with the words before or after them that some repeat has left uncut.
+
+    All occurrences of such a stretch are lengthened alike, since the one that shares the most words
+    need not be the earliest. Equal ones are then found by grouping, never by comparing pairs.
+    """
+    find_steps = F.arrow_udf(lambda units: _wanted_steps(units, stretch), _WANTED)
+    unit = F.struct("digest", "first", "beyond")
+    wanted = materialize(
+        later.groupBy("document")
+        .agg(F.collect_set(unit).alias("units"))
+        .select(F.inline(find_steps("units")))
+        .select("digest", F.explode("steps").alias("step"))
+        .groupBy("digest")
+        .agg(F.collect_set("step").alias("steps"))
+    )
+    places = materialize(
+        recurring.join(wanted.hint("merge"), "digest")
+        .groupBy("document")
+        .agg(F.collect_set(F.struct("first", "steps")).alias("places"))
+    )
+    lengthen = F.arrow_udf(lambda texts, places: _longer_units(texts, places, stretch), _UNITS)
+    texts = enclosed.join(places.hint("shuffle_hash"), "document")
+    return materialize(texts.select("document", F.inline(lengthen("text", "places"))))
+
+
+def _wanted_steps(units: pa.Array, stretch: int) -> pa.Array:
+    """For the stretches among each text's repeats, how far before (-) or after uncut words lie."""
+    digest, first, beyond = (field.to_numpy() for field in units.flatten().flatten())
+    owner = batches.owners(units.value_lengths().to_numpy())
+    sizes = np.zeros(len(units), np.int64)
+    np.maximum.at(sizes, owner, beyond + STRETCH_SPACING)
+    origin = batches.starts_of(sizes)[owner]
+    changes = np.zeros(sizes.sum(), np.int32)
+    np.add.at(changes, origin + first, 1)
+    np.add.at(changes, origin + beyond, -1)
+    is_uncut = np.cumsum(changes, out=changes) == 0
+
+    steps = np.r_[1 - STRETCH_SPACING : 0, 1:STRETCH_SPACING].astype(np.int32)
+    reached = (np.maximum(first + step, 0) if step < 0 else beyond + step - 1 for step in steps)
+    is_wanted = np.column_stack([is_uncut[origin + word] for word in reached])
+    is_open = is_wanted.any(axis=1) & (beyond - first == stretch)
+    is_wanted = is_wanted[is_open]
+    lists = batches.as_lists(pa.array(steps[is_wanted.nonzero()[1]]), is_wanted.sum(axis=1))
+    wanted = pa.StructArray.from_arrays([digest[is_open], lists], ["digest", "steps"])
+    return batches.as_lists(wanted, np.bincount(owner[is_open], minlength=len(units)))
+
+
+def _longer_units(texts: pa.Array, places: pa.Array, stretch: int) -> pa.Array:
+    """A unit for each stretch in `places` and each of its steps that stays within the text."""
+    parts = []
+    for part in batches.chunks(texts):
+        hashes, words = batches.word_hashes(texts[part], _normal_form)
+        starts, steps = places[part].flatten().flatten()
+        place, step = batches.owners(steps.value_lengths().to_numpy()), steps.flatten().to_numpy()
+        owner = batches.owners(places[part].value_lengths().to_numpy())[place]
+        within, lengths = starts.to_numpy()[place] + np.minimum(step, 0), stretch + np.abs(step)
+        fits = (within >= 0) & (within + lengths <= words[owner])
+        first = batches.starts_of(words)[owner] + within
+        parts.append(_digested(hashes, words, first[fits], lengths[fits]))
+    return pa.concat_arrays(parts)
+
+
 def _units(texts: pa.Array, separator: str, stretch: int | None) -> pa.Array:
     """Each text's units: the two halves of a 128-bit digest, and the range of words covered."""
     blocks = pc.split_pattern_regex(texts, separator)
@@ -94,7 +164,13 @@ def _units(texts: pa.Array, separator: str, stretch: int | None) -> pa.Array:
         anchors = _anchors(hashes, words, stretch)
         places = np.searchsorted(first, anchors)
         first, lengths = np.insert(first, places, anchors), np.insert(lengths, places, stretch)
+    return _digested(hashes, words, first, lengths)
+
 
+def _digested(
+    hashes: np.ndarray, words: np.ndarray, first: np.ndarray, lengths: np.ndarray
+) -> pa.Array:
+    """The units for ranges of `hashes`, which come in the order of their texts."""
     data = hashes.tobytes()
     slices = map(slice, (8 * first).tolist(), (8 * (first + lengths)).tolist())
     digests = np.frombuffer(b"".join(xxhash.xxh3_128_digest(data[each]) for each in slices), "<i8")
@@ -102,7 +178,7 @@ def _units(texts: pa.Array, separator: str, stretch: int | None) -> pa.Array:
     within = (first - batches.starts_of(words)[owner]).astype(np.int32)
     fields = [digests[0::2], digests[1::2], within, within + lengths.astype(np.int32)]
     units = pa.StructArray.from_arrays(fields, ["digest", "check", "first", "beyond"])
-    return batches.as_lists(units, np.bincount(owner, minlength=len(texts)))
+    return batches.as_lists(units, np.bincount(owner, minlength=len(words)))
 
 
 def _normal_form(words: pa.Array) -> pa.Array:
