@@ -33,7 +33,7 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Rows that lose nothing stay as they are, also those with null or empty texts.
     """
     texts = enclose(docs).select("row.doc_id", "row.text", "row")
-    cleaned = delete_repeated_runs(texts, min_lines=1, gram_lines=1)
+    cleaned = delete_repeated_runs(texts, shorter_too=True)
     is_changed = F.col("n_removed_lines") > 0
     updates = {"text": F.col("text")}
     if "n_chars" in docs.columns:

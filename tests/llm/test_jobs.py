@@ -37,6 +37,17 @@ def test_repeats_of_one_or_two_lines_go_from_the_job_and_the_stage(spark, tmp_pa
     assert dict(staged.select("doc_id", "text").collect()) == kept
 
 
+def test_the_job_tells_copied_runs_from_scattered_repeats(spark, tmp_path):
+    texts = ["a\nb\nc\nd\ne", "x\nb\nc\n\nd\ne\ny\na", "e\nc\na\nb", None]
+    table(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    assert sorted(jobs.texts_without_repeated_lines(spark, str(tmp_path)).collect()) == [
+        (0, texts[0], 0, [], 0),
+        (1, "x\n\ny", 5, [1, 2, 4, 5, 7], 4),
+        (2, "", 4, [0, 1, 2, 3], 0),
+        (3, None, 0, [], 0),
+    ]
+
+
 def test_quality_verdicts_agree_with_the_labels_of_long_enough_texts(spark, sample):
     judged = jobs.quality_verdicts(spark, sample).join(jobs.read_labels(spark, sample), "doc_id")
     outcomes = rows_of(judged.where("n_words >= 50"), "quality", "kept")

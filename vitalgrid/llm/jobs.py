@@ -110,9 +110,12 @@ def texts_without_repeated_passages(spark: SparkSession, folder: str) -> DataFra
 
 
 def texts_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every text without the lines that occur earlier, singly or in runs, and their numbers."""
-    cleaned = delete_repeated_runs(read_documents(spark, folder), min_lines=1, gram_lines=1)
-    return cleaned.select("doc_id", "text", "n_removed_lines", "removed_lines")
+    """Every text without its copied runs of lines and its other repeated lines, and their numbers.
+
+    `n_run_lines` counts those that went in runs of three or more, which winnowing finds.
+    """
+    cleaned = delete_repeated_runs(read_documents(spark, folder), shorter_too=True)
+    return cleaned.select("doc_id", "text", "n_removed_lines", "removed_lines", "n_run_lines")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

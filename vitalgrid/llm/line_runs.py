@@ -14,7 +14,9 @@ from vitalgrid.llm.groups import later_occurrences, only_repeated, with_edits
 from vitalgrid.sources.workspace import materialize
 
 
-def delete_repeated_runs(docs: DataFrame, min_lines: int = 3, gram_lines: int = 2) -> DataFrame:
+def delete_repeated_runs(
+    docs: DataFrame, min_lines: int = 3, gram_lines: int = 2, shorter_too: bool = False
+) -> DataFrame:
     """Every row of `docs`, without the runs of at least `min_lines` lines that occur earlier.
 
     Earlier means in a document of lower rank, or further up in the same text. Lines are compared
@@ -22,6 +24,9 @@ def delete_repeated_runs(docs: DataFrame, min_lines: int = 3, gram_lines: int =
     `removed_lines` has the numbers, from 0, of the lines that went, and `n_removed_lines` their
     count. A fingerprint covers `gram_lines` lines, which affects the cost but not the result.
 
+    With `shorter_too`, the lines that the runs leave are then compared singly, so that no repeated
+    line stays. The further column `n_run_lines` tells how many of the removed lines were in runs.
+
     Null ids rank last. A null text stays null. Rows that repeat both id and text do not count
     against each other. Other columns pass through, unless a result has their name. Texts of any
     length are read whole, and an empty table gives an empty result.
@@ -29,25 +34,40 @@ def delete_repeated_runs(docs: DataFrame, min_lines: int = 3, gram_lines: int =
     if not 1 <= gram_lines <= min_lines:
         raise ValueError("gram_lines must lie between 1 and min_lines")
     enclosed = enclose(docs)
-    selected = let(_hashed_lines(), lambda lines: _fingerprints(lines, min_lines, gram_lines))
-    positions = materialize(enclosed.select("document", F.inline(selected)))
+    hashed = materialize(enclosed.select("document", _hashed_lines().alias("lines")))
+    selected = _fingerprints(F.col("lines"), min_lines, gram_lines)
+    positions = materialize(hashed.select("document", F.inline(selected)))
     runs = materialize(_extend(only_repeated(positions, "fingerprint"), min_lines))
     repeats = later_occurrences(runs, ["hashes"], F.struct("document", "numbers"))
-    removals = (
-        repeats.select("document", F.explode("numbers").alias("number"))
-        .groupBy("document")
-        .agg(F.sort_array(F.collect_set("number")).alias("removed"))
+    gone = repeats.selectExpr("document", "explode(numbers) AS number", "true AS in_run")
+    if shorter_too:
+        gone = materialize(gone)
+        gone = gone.unionByName(_single_repeats(hashed, gone))
+    removals = gone.groupBy("document").agg(
+        F.sort_array(F.collect_set("number")).alias("removed"),
+        F.expr("size(collect_set(if(in_run, number, NULL))) AS in_runs"),
     )
     removed = F.col("removed")
     listed = F.coalesce(removed, F.array().cast("array<int>"))
+    further = {"n_run_lines": F.coalesce("in_runs", F.lit(0))} if shorter_too else {}
     return disclose(
         with_edits(enclosed, removals),
         text=F.when(removed.isNull(), F.col("row.text")).otherwise(_without(removed)),
         n_removed_lines=F.size(listed),
         removed_lines=listed,
+        **further,
     )
 
 
+def _single_repeats(hashed: DataFrame, gone: DataFrame) -> DataFrame:
+    """The repeats among the lines not yet `gone`, which include every line's first occurrence."""
+    lines = hashed.select("document", F.inline("lines"))
+    rest = materialize(lines.join(gone.hint("merge"), ["document", "number"], "left_anti"))
+    recurring = materialize(only_repeated(rest, "hash"))
+    repeats = later_occurrences(recurring, ["hash"], F.struct("document", "number"))
+    return repeats.selectExpr("document", "number", "false AS in_run")
+
+
 def _hashed_lines() -> Column:
     """The number and hash of each line that is not blank."""
 

@@ -45,6 +45,17 @@ WITH lines AS (
     SELECT doc_id, number,
            regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS bare
     FROM lines WHERE bare != ''
+), runs AS (
+    SELECT doc_id, number, list(bare) OVER three AS wording, list(number) OVER three AS numbers
+    FROM filled
+    WINDOW three AS (PARTITION BY doc_id ORDER BY number ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
+), later AS (
+    SELECT doc_id, numbers FROM runs WHERE len(numbers) = 3
+    QUALIFY row_number() OVER (PARTITION BY wording ORDER BY doc_id, number) > 1
+), in_runs AS (
+    SELECT doc_id, count(DISTINCT number) AS n
+    FROM (SELECT doc_id, unnest(numbers) AS number FROM later)
+    GROUP BY doc_id
 ), removed AS (
     SELECT doc_id, number, true AS is_gone FROM filled
     QUALIFY row_number() OVER (PARTITION BY bare ORDER BY doc_id, number) > 1
@@ -56,6 +67,7 @@ WITH lines AS (
     GROUP BY doc_id
 )
 SELECT doc_id, rebuilt.text,
-       coalesce(len(gone), 0)::INTEGER AS n_removed_lines, coalesce(gone, []) AS removed_lines
-FROM documents LEFT JOIN rebuilt USING (doc_id)
+       coalesce(len(gone), 0)::INTEGER AS n_removed_lines, coalesce(gone, []) AS removed_lines,
+       coalesce(in_runs.n, 0)::INTEGER AS n_run_lines
+FROM documents LEFT JOIN rebuilt USING (doc_id) LEFT JOIN in_runs USING (doc_id)
 """
