@@ -1,9 +1,11 @@
+import random
 from collections import Counter
 
 import pytest
 
 from tests.llm.corpora import in_rank_order, odd_documents, prose, table, words_of
 from vitalgrid.llm.passages import STRETCH_SPACING, remove_repeated_passages
+from vitalgrid.sources import workspace
 
 
 def without(text, spans):
@@ -66,6 +68,44 @@ def test_a_passage_goes_whole_even_if_its_earliest_occurrence_is_partial(spark):
     assert dict(cleaned.select("doc_id", "text").collect()) == expected
 
 
+def test_lengthening_stores_far_fewer_rows_than_there_are_words(spark, monkeypatch):
+    sizes, store = [], workspace._store
+
+    def counting(*arguments):
+        stored = store(*arguments)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(workspace, "_store", counting)
+    own = [(f"{prose(20, 100 + n)} s{n}", f"t{n} {prose(20, 200 + n)}") for n in range(40)]
+    texts = [f"{head} {prose(50, n // 2)} {tail}" for n, (head, tail) in enumerate(own)]
+    cleaned = remove_repeated_passages(table(spark, enumerate(texts)))
+    expected = {n: " ".join(own[n]) if n % 2 else text for n, text in enumerate(texts)}
+    assert dict(cleaned.select("doc_id", "text").collect()) == expected
+    assert max(sizes) < sum(len(text.split()) for text in texts) / 5
+
+
+def test_a_common_passage_is_cut_whole_across_slices(spark, monkeypatch):
+    monkeypatch.setattr("vitalgrid.llm.passages.OCCURRENCES_PER_SLICE", 3)
+    draw, passage = random.Random(0), prose(60, 0)
+    documents, expected, heads, tails = [], {}, [], []
+
+    def new_part(words, earlier):
+        known = (n for other in earlier for n in range(len(words) + 1) if words[:n] == other[:n])
+        return words[max(known, default=0) :]
+
+    for number in range(30):
+        head = [*draw.choices(["é", "b"], k=number % 2 * 6), f"s{number}"]
+        tail = [*draw.choices(["c", "cc"], k=(1 - number % 2) * 6), f"t{number}"]
+        text = " ".join([*head[::-1], passage, *tail])
+        rest = " ".join(new_part(head, heads)[::-1] + new_part(tail, tails))
+        documents += [(number, text)] * 2
+        expected[number, rest if number else text] = 2
+        heads, tails = [*heads, head], [*tails, tail]
+    cleaned = remove_repeated_passages(table(spark, documents))
+    assert Counter(map(tuple, cleaned.select("doc_id", "text").collect())) == expected
+
+
 def test_paragraphs_match_however_their_lines_are_wrapped(spark):
     documents = [(1, "a b\nc\n\nd e"), (2, "f\n\nA\nb c\n \nd\ne\ng")]
     cleaned = remove_repeated_passages(table(spark, documents), "paragraph", 1, None)

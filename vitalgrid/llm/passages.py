@@ -15,21 +15,25 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalgrid.llm import batches
 from vitalgrid.llm.documents import WORD, disclose, enclose
 from vitalgrid.llm.groups import later_occurrences, only_repeated, with_edits
-from vitalgrid.sources.workspace import materialize, materialized
+from vitalgrid.sources.workspace import freeing_shuffles, materialize, materialized
 
 SEPARATORS = {"line": r"\n", "paragraph": r"\n[ \t\v\f\r]*\n"}
 
 # The number of consecutive words among which one is certain to start a stretch.
 STRETCH_SPACING = 20
 
+# The occurrences of a commoner stretch are compared in several slices, and then across those.
+OCCURRENCES_PER_SLICE = 2**14
+
 _UNITS = "array<struct<digest: long, check: long, first: int, beyond: int>>"
-_WANTED = "array<struct<digest: long, steps: array<int>>>"
+_REACHES = "array<struct<digest: long, before: int, after: int>>"
+_PLACE = ("first", "digest", "check", "slices", "before", "after")
 _EDIT = "text string, spans array<struct<start: long, end: long>>"
 _SPAN_TYPE = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 
@@ -56,12 +60,13 @@ def remove_repeated_passages(
     enclosed = enclose(docs)
     cut_up = partial(_units, separator=SEPARATORS[unit], stretch=stretch)
     units = enclosed.select("document", F.inline(batches.map_texts(cut_up, F.col("text"), _UNITS)))
-    with materialized(units, docs.sparkSession) as stored:
-        recurring = materialize(only_repeated(stored, "digest"))
-    later = _later(recurring)
-    if stretch:
-        later = materialize(later)
-        later = later.unionByName(_later(_lengthened(enclosed, recurring, later, stretch)))
+    with freeing_shuffles(docs.sparkSession):
+        with materialized(units, docs.sparkSession) as stored:
+            recurring = materialize(only_repeated(stored, "digest"))
+        later = materialize(_later(recurring).drop("check"))
+        if stretch:
+            longer = _lengthened(enclosed, _places(recurring, later, stretch), stretch)
+            later = later.drop("digest").unionByName(longer)
     repeats = later.groupBy("document").agg(
         F.collect_set(F.array("first", "beyond")).alias("repeats"),
         F.expr("sum(beyond - first) AS words"),
@@ -89,36 +94,76 @@ def _later(units: DataFrame) -> DataFrame:
     return later_occurrences(units, ["digest", "check"], F.struct("document", "first"))
 
 
-def _lengthened(
-    enclosed: DataFrame, recurring: DataFrame, later: DataFrame, stretch: int
-) -> DataFrame:
-    """Further units: stretches with the words before or after them that some repeat has left uncut.
+def _places(recurring: DataFrame, later: DataFrame, stretch: int) -> DataFrame:
+    """Each document's stretches beside which some repeat has left words uncut, and how many.
 
-    All occurrences of such a stretch are lengthened alike, since the one that shares the most words
-    need not be the earliest. Equal ones are then found by grouping, never by comparing pairs.
+    All occurrences of such a stretch are listed, since the one that shares the most words with a
+    repeat need not be the earliest.
     """
-    find_steps = F.arrow_udf(lambda units: _wanted_steps(units, stretch), _WANTED)
+    find_reaches = F.arrow_udf(lambda units: _reaches(units, stretch), _REACHES)
     unit = F.struct("digest", "first", "beyond")
+    slices = F.ceil(F.count("*") / OCCURRENCES_PER_SLICE).alias("slices")
     wanted = materialize(
         later.groupBy("document")
         .agg(F.collect_set(unit).alias("units"))
-        .select(F.inline(find_steps("units")))
-        .select("digest", F.explode("steps").alias("step"))
+        .select(F.inline(find_reaches("units")))
         .groupBy("digest")
-        .agg(F.collect_set("step").alias("steps"))
+        .agg(slices, F.max("before").alias("before"), F.max("after").alias("after"))
+        .where("before > 0 OR after > 0")
     )
-    places = materialize(
+    return materialize(
         recurring.join(wanted.hint("merge"), "digest")
         .groupBy("document")
-        .agg(F.collect_set(F.struct("first", "steps")).alias("places"))
+        .agg(F.sort_array(F.collect_set(F.struct(*_PLACE))).alias("places"))
     )
-    lengthen = F.arrow_udf(lambda texts, places: _longer_units(texts, places, stretch), _UNITS)
-    texts = enclosed.join(places.hint("shuffle_hash"), "document")
-    return materialize(texts.select("document", F.inline(lengthen("text", "places"))))
 
 
-def _wanted_steps(units: pa.Array, stretch: int) -> pa.Array:
-    """For the stretches among each text's repeats, how far before (-) or after uncut words lie."""
+def _lengthened(enclosed: DataFrame, places: DataFrame, stretch: int) -> DataFrame:
+    """The stretches at `places`, with all the words beside them that an earlier occurrence shares.
+
+    An occurrence is a single row with its two flanks, and is never compared with others in pairs.
+    Where a stretch has several slices, what is new to its own slice is grouped across them.
+    """
+    texts = enclosed.select("document", "text").join(places.hint("shuffle_hash"), "document")
+    listed = texts.select("document", F.inline("places")).schema.toNullable().toDDL()
+    flanked = f"{listed}, words_before binary, words_after binary"
+    flanks = texts.mapInArrow(partial(_flanks, stretch=stretch), flanked)
+    keys, place = ["digest", "check", "slice"], F.xxhash64("document", "first")
+    is_sliced = F.col("slices") > 1
+    is_longer = F.col("beyond") - F.col("first") > stretch
+    with materialized(flanks, enclosed.sparkSession) as stored:
+        matched = materialize(
+            stored.withColumns({"place": place, "slice": F.pmod(place, F.col("slices"))})
+            .repartition(*keys)
+            .sortWithinPartitions(*keys, "document", "first")
+            .mapInArrow(_match_flanks, f"{flanked}, shared_before int, shared_after int")
+            .select(
+                "document",
+                F.when(is_sliced, _unmatched_units(stretch)).alias("unmatched"),
+                F.expr(f"first + {stretch} + shared_after AS beyond"),
+                F.expr("first - shared_before AS first"),
+            )
+            .where(is_longer | F.isnotnull("unmatched"))
+        )
+    across = _later(matched.select("document", F.inline("unmatched")))
+    return matched.where(is_longer).drop("unmatched").unionByName(across.drop("digest", "check"))
+
+
+def _unmatched_units(stretch: int) -> Column:
+    """A unit for each number of words beside a stretch that its slice has not had before."""
+
+    def units(side: str, step: str) -> Column:
+        words = f"substring_index(string(words_{side}), '\\n', {step})"
+        unit = f"""struct(digest, xxhash64(`check`, {step}, {words}) AS `check`,
+            first + least({step}, 0) AS first, first + {stretch} + greatest({step}, 0) AS beyond)"""
+        numbers = f"slice(sequence(shared_{side}, {side}), 2, {STRETCH_SPACING})"
+        return F.expr(f"transform({numbers}, n -> {unit})")
+
+    return F.concat(units("before", "-n"), units("after", "n"))
+
+
+def _reaches(units: pa.Array, stretch: int) -> pa.Array:
+    """For the stretches among each text's repeats, how far before and after uncut words lie."""
     digest, first, beyond = (field.to_numpy() for field in units.flatten().flatten())
     owner = batches.owners(units.value_lengths().to_numpy())
     sizes = np.zeros(len(units), np.int64)
@@ -129,29 +174,70 @@ def _wanted_steps(units: pa.Array, stretch: int) -> pa.Array:
     np.add.at(changes, origin + beyond, -1)
     is_uncut = np.cumsum(changes, out=changes) == 0
 
-    steps = np.r_[1 - STRETCH_SPACING : 0, 1:STRETCH_SPACING].astype(np.int32)
-    reached = (np.maximum(first + step, 0) if step < 0 else beyond + step - 1 for step in steps)
-    is_wanted = np.column_stack([is_uncut[origin + word] for word in reached])
-    is_open = is_wanted.any(axis=1) & (beyond - first == stretch)
-    is_wanted = is_wanted[is_open]
-    lists = batches.as_lists(pa.array(steps[is_wanted.nonzero()[1]]), is_wanted.sum(axis=1))
-    wanted = pa.StructArray.from_arrays([digest[is_open], lists], ["digest", "steps"])
-    return batches.as_lists(wanted, np.bincount(owner[is_open], minlength=len(units)))
-
-
-def _longer_units(texts: pa.Array, places: pa.Array, stretch: int) -> pa.Array:
-    """A unit for each stretch in `places` and each of its steps that stays within the text."""
-    parts = []
-    for part in batches.chunks(texts):
-        hashes, words = batches.word_hashes(texts[part], _normal_form)
-        starts, steps = places[part].flatten().flatten()
-        place, step = batches.owners(steps.value_lengths().to_numpy()), steps.flatten().to_numpy()
-        owner = batches.owners(places[part].value_lengths().to_numpy())[place]
-        within, lengths = starts.to_numpy()[place] + np.minimum(step, 0), stretch + np.abs(step)
-        fits = (within >= 0) & (within + lengths <= words[owner])
-        first = batches.starts_of(words)[owner] + within
-        parts.append(_digested(hashes, words, first[fits], lengths[fits]))
-    return pa.concat_arrays(parts)
+    before, after = np.zeros((2, len(first)), np.int32)
+    for step in range(1, STRETCH_SPACING):
+        before[is_uncut[origin + np.maximum(first - step, 0)]] = step
+        after[is_uncut[origin + beyond + step - 1]] = step
+    is_stretch = beyond - first == stretch
+    reaches = pa.StructArray.from_arrays([digest, before, after], ["digest", "before", "after"])
+    counts = np.bincount(owner[is_stretch], minlength=len(units))
+    return batches.as_lists(reaches.filter(is_stretch), counts)
+
+
+def _flanks(rows: Iterator[pa.RecordBatch], stretch: int) -> Iterator[pa.RecordBatch]:
+    """A row for each place, with the wanted words on either side in normal form, one to a line."""
+
+    def joined(coded: pa.DictionaryArray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+        words = coded.take(batches.ranges(starts, lengths)).dictionary_decode()
+        return pc.binary_join(batches.as_lists(words, lengths), b"\n")
+
+    for chunk in batches.chunked(rows):
+        words, counts = batches.split_words(chunk["text"])
+        coded = words.dictionary_encode()
+        forms = _normal_form(coded.dictionary).cast(pa.binary())
+        coded = pa.DictionaryArray.from_arrays(coded.indices, forms)
+        owner = batches.owners(chunk["places"].value_lengths().to_numpy())
+        fields = chunk["places"].flatten().flatten()
+        place = {name: field.to_numpy() for name, field in zip(_PLACE, fields, strict=True)}
+        start = batches.starts_of(counts)[owner] + place["first"]
+        before = np.minimum(place["before"], place["first"])
+        after = np.minimum(place["after"], counts[owner] - place["first"] - stretch)
+        flanks = {
+            "before": before,
+            "after": after.astype(np.int32),
+            "words_before": joined(coded, start - before, before),
+            "words_after": joined(coded, start + stretch, after),
+        }
+        yield pa.record_batch({"document": chunk["document"].take(owner)} | place | flanks)
+
+
+def _match_flanks(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add how many words on either side an earlier row of the same slice has had there too."""
+    slice_so_far = place_so_far = None
+    for batch in rows:
+        names = ("digest", "check", "slice", "place", "words_before", "words_after")
+        columns, counts = (batch[name].to_numpy(False).tolist() for name in names), []
+        for *own_slice, place, before, after in zip(*columns, strict=True):
+            if own_slice != slice_so_far:
+                slice_so_far, place_so_far, befores, afters = own_slice, None, set(), set()
+            if place != place_so_far:
+                shared = _shared_words(before[::-1], befores), _shared_words(after, afters)
+            place_so_far = place
+            counts.append(shared)
+        before, after = np.array(counts, np.int32).reshape(-1, 2).T
+        kept = batch.drop_columns(["place", "slice"])
+        kept = kept.append_column("shared_before", pa.array(before))
+        yield kept.append_column("shared_after", pa.array(after))
+
+
+def _shared_words(flank: bytes, seen: set[bytes]) -> int:
+    """The words in the longest beginning of `flank` that was `seen`. The longer ones are added."""
+    while flank:
+        if (digest := xxhash.xxh3_128_digest(flank)) in seen:
+            return flank.count(b"\n") + 1
+        seen.add(digest)
+        flank = flank.rpartition(b"\n")[0]
+    return 0
 
 
 def _units(texts: pa.Array, separator: str, stretch: int | None) -> pa.Array:
