@@ -112,6 +112,27 @@ def test_settled_items_have_no_better_class():
         assert exchange.log_likelihood(tabulate(moved)) <= exchange.log_likelihood(counts) + 1e-6
 
 
+def test_a_large_vocabulary_is_shuffled_in_few_rows_and_counted_exactly(spark):
+    items, draw = 20_000, np.random.default_rng(0)
+    expected, shares = Counter(), []
+    for doubled in (0, 300, 70_000):
+        cycle = np.r_[draw.permutation(items), draw.zipf(1.2, 20_000) % items, [7] * doubled]
+        before, after = np.roll(cycle, 1).astype(np.int32), cycle.astype(np.int32)
+        expected.update(zip(before.tolist(), (2 * after).tolist(), strict=True))
+        expected.update(zip(after.tolist(), (2 * before + 1).tolist(), strict=True))
+        shares.append(pa.Table.from_batches(exchange.count_contexts(before, after, items)))
+    assert max(map(len, shares)) < items / 5
+
+    merged = exchange.merge_contexts(spark.createDataFrame(pa.concat_tables(shares)))
+    rows = list(exchange._unpack(merged.toArrow().to_batches()))
+    assert sorted(row.item for row in rows) == list(range(items))
+    assert expected == {
+        (item, neighbor): count
+        for item, neighbors, counts in rows
+        for neighbor, count in zip(neighbors.tolist(), counts.tolist(), strict=True)
+    }
+
+
 def test_no_documents(spark):
     flat = train_class_model(table(spark, []), classes=4)
     assert score_documents(table(spark, []), flat).collect() == []

@@ -104,7 +104,7 @@ def train_class_model(
 
     items = lexicon.items
     contexts = texts.mapInArrow(partial(_count_contexts, lexicon), exchange.CONTEXTS)
-    merged = exchange.merge_contexts(contexts, items)
+    merged = exchange.merge_contexts(contexts)
     item_classes, bigrams = exchange.cluster(merged, items, classes, tolerance)
 
     item_types = np.ones(items)

@@ -1,8 +1,9 @@
 """Exchange clustering for class-based bigram models (Kneser and Ney, 1993).
 
 Items are numbered by falling frequency. Each in turn is taken out of its class and put into the one
-that gives the corpus the highest likelihood. The bigram counts stay in a distributed table with one
-row per item, and only the class of each item and the small class-by-class table are passed around.
+that gives the corpus the highest likelihood. The bigram counts stay in a distributed table, and
+only the class of each item and the small class-by-class table are passed around. Counts are added
+up by blocks of items, so the rows that a task shuffles do not multiply with the vocabulary.
 """
 
 from collections.abc import Iterable, Iterator
@@ -16,15 +17,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalgrid.functions.columns import literal_array
+from vitalgrid.llm.batches import starts_of
 from vitalgrid.sources.workspace import materialize
 
-CONTEXTS = "item long, neighbors binary, counts binary"
+# A row holds the contexts of some items of one block, end to end. `sizes` has their lengths.
+CONTEXTS = "block long, items array<long>, sizes binary, neighbors binary, counts binary"
+BLOCKS = 2**11
 
 # Items that often stand side by side would keep swapping places if they always moved at once. So
 # after each pass, the items with the greatest gains, this many per class, are settled one by one.
 SETTLED_PER_CLASS = 8
 _TASKS_PER_MERGE = 256
 _ENTRIES_PER_BATCH = 2**20
+_ENTRIES_PER_STORED_ROW = 2**10
+_COLUMNS = ("block", "items", "sizes", "neighbors", "counts")
+
+# Sorted keys and their counts. From the top, a key's bits are block, place within it and neighbor.
+Entries = tuple[np.ndarray, np.ndarray]
+_PLACE_BITS = 20
+_NEIGHBOR_BITS = 32
 
 
 class Context(NamedTuple):
@@ -37,45 +48,46 @@ class Context(NamedTuple):
 
 def count_contexts(before: np.ndarray, after: np.ndarray, items: int) -> Iterator[pa.RecordBatch]:
     """The rows of `CONTEXTS` for one task's share of the bigrams."""
-    pairs, counts = np.unique(before.astype(np.int64) * items + after, return_counts=True)
-    first, second = (side.astype(np.int32) for side in np.divmod(pairs, items))
-    by_second = np.argsort(second, kind="stable")
-    following = np.searchsorted(first, np.arange(items + 1))
-    preceding = np.searchsorted(second[by_second], np.arange(items + 1))
-
-    def context(item: int) -> Context:
-        right = slice(following[item], following[item + 1])
-        left = by_second[preceding[item] : preceding[item + 1]]
-        neighbors = np.concatenate([2 * second[right], 2 * first[left] + 1])
-        return Context(item, neighbors, np.concatenate([counts[right], counts[left]]))
-
-    return _pack(map(context, np.flatnonzero(np.diff(following) + np.diff(preceding)).tolist()))
-
-
-def merge_contexts(partial_rows: DataFrame, items: int) -> DataFrame:
-    """Add up the tasks' rows to one per item, in two steps so that no item's rows pile up."""
-
-    def total(sums: np.ndarray, item: int, parts: Iterable[Context]) -> Context:
-        """Leaves `sums` at zero again, touching only the item's own neighbors."""
-        met = []
-        for _, neighbors, counts in parts:
-            so_far = sums[neighbors]
-            met.append(neighbors[so_far == 0])
-            sums[neighbors] = so_far + counts
-        neighbors = np.sort(np.concatenate(met))
-        counts, sums[neighbors] = sums[neighbors], 0
-        return Context(item, neighbors, counts)
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(2 * items, np.int64)
-        by_item = groupby(_unpack(batches), lambda row: row.item)
-        return _pack(total(sums, *group) for group in by_item)
+    lowest = _lowest_keys(np.arange(items))
+    keys = np.empty(2 * len(before), np.int64)
+    np.add(lowest[before], 2 * after, out=keys[: len(before)])
+    np.add(lowest[after], 2 * before + 1, out=keys[len(before) :])
+    keys.sort()
+    blocks = np.split(keys, np.searchsorted(keys, lowest[1:BLOCKS]))
+    return _pack(_runs(block) for block in blocks if len(block))
+
+
+def merge_contexts(partial_rows: DataFrame) -> DataFrame:
+    """Add up the tasks' rows to one context per item, in two steps so that no block's pile up."""
+
+    def total(parts: Iterable[Entries]) -> Entries:
+        pending, entries, room = [], 0, _ENTRIES_PER_BATCH
+        for keys, counts in parts:
+            pending.append((keys, counts))
+            if (entries := entries + len(keys)) > room:
+                pending, entries = [_summed(pending)], 0
+                room = max(room, len(pending[0][0]))
+        return _summed(pending)
+
+    def cut_between_items(keys: np.ndarray, counts: np.ndarray) -> Iterator[Entries]:
+        starts = starts_of(_runs(keys >> _NEIGHBOR_BITS)[1])
+        cuts = starts[1:][np.diff(starts // _ENTRIES_PER_STORED_ROW) > 0]
+        return zip(np.split(keys, cuts), np.split(counts, cuts), strict=True)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Entries]:
+        for _, rows in groupby(_decode(batches), lambda row: row[0]):
+            parts = (
+                (np.repeat(_lowest_keys(items), sizes) + neighbors, counts)
+                for _, items, sizes, neighbors, counts in rows
+            )
+            yield from cut_between_items(*total(parts))
 
     def merged(rows: DataFrame, *keys: str) -> DataFrame:
-        return rows.repartition(*keys).sortWithinPartitions("item").mapInArrow(add_up, CONTEXTS)
+        by_block = rows.repartition(*keys).sortWithinPartitions("block")
+        return by_block.mapInArrow(lambda batches: _pack(add_up(batches)), CONTEXTS)
 
     salted = partial_rows.withColumn("salt", F.floor(F.spark_partition_id() / _TASKS_PER_MERGE))
-    return materialize(merged(merged(salted, "item", "salt"), "item"))
+    return materialize(merged(merged(salted, "block", "salt"), "block"))
 
 
 def cluster(
@@ -90,9 +102,10 @@ def cluster(
 
     def settled(assigned: np.ndarray, restless: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         table = _class_table(contexts, assigned, classes)
-        is_wanted = F.array_contains(literal_array(restless.tolist(), "long"), F.col("item"))
-        rows = contexts.where(is_wanted).toArrow().sort_by("item").to_batches()
-        settle(list(_unpack(rows)), assigned, table, tolerance * table.sum())
+        is_wanted = F.arrays_overlap(literal_array(restless.tolist(), "long"), "items")
+        fetched = _unpack(contexts.where(is_wanted).toArrow().to_batches())
+        rows = sorted((row for row in fetched if row.item in restless), key=lambda row: row.item)
+        settle(rows, assigned, table, tolerance * table.sum())
         return assigned, table
 
     def exchanged(assigned: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -205,13 +218,35 @@ def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
     return _x_log_x(counts + added) - _x_log_x(counts)
 
 
-def _pack(rows: Iterable[Context]) -> Iterator[pa.RecordBatch]:
+def _lowest_keys(items: np.ndarray) -> np.ndarray:
+    """Items are dealt out to the blocks in turn, which keeps the most frequent ones apart."""
+    place, block = np.divmod(items, BLOCKS)
+    return (block << _PLACE_BITS | place) << _NEIGHBOR_BITS
+
+
+def _runs(ordered: np.ndarray) -> Entries:
+    """The distinct values of a sorted array, and how often each occurs."""
+    bounds = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1], [True]]))
+    return ordered[bounds[:-1]], bounds[1:] - bounds[:-1]
+
+
+def _summed(parts: list[Entries]) -> Entries:
+    keys, counts = map(np.concatenate, zip(*parts, strict=True))
+    order = np.argsort(keys, kind="stable")
+    keys, repeats = _runs(keys[order])
+    return keys, np.add.reduceat(counts[order], starts_of(repeats))
+
+
+def _pack(rows: Iterable[Entries]) -> Iterator[pa.RecordBatch]:
     """Neighbors take four bytes each, and counts as few as the row's largest needs."""
     packed, entries = [], 0
-    for item, neighbors, counts in rows:
+    for keys, counts in rows:
+        heads, sizes = _runs(keys >> _NEIGHBOR_BITS)
+        block, place = np.divmod(heads, 2**_PLACE_BITS)
         narrow = counts.astype(f"<u{np.min_scalar_type(counts.max()).itemsize}")
-        values = item, neighbors.astype("<i4").tobytes(), narrow.tobytes()
-        packed.append(dict(zip(Context._fields, values, strict=True)))
+        arrays = sizes.astype("<i4"), keys.astype("<i4"), narrow
+        values = block[0], place * BLOCKS + block, *(array.tobytes() for array in arrays)
+        packed.append(dict(zip(_COLUMNS, values, strict=True)))
         if (entries := entries + len(counts)) > _ENTRIES_PER_BATCH:
             yield pa.RecordBatch.from_pylist(packed)
             packed, entries = [], 0
@@ -219,10 +254,21 @@ def _pack(rows: Iterable[Context]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(packed)
 
 
-def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Context]:
+def _decode(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of `CONTEXTS`, with arrays of numbers in place of lists and bytes."""
     for batch in batches:
-        columns = (batch[name].to_pylist() for name in Context._fields)
-        for item, neighbors, counts in zip(*columns, strict=True):
-            neighbors = np.frombuffer(neighbors, "<i4")
+        listed, taken = batch["items"].flatten().to_numpy(), 0
+        columns = (batch[name].to_pylist() for name in _COLUMNS if name != "items")
+        for block, sizes, neighbors, counts in zip(*columns, strict=True):
+            sizes, neighbors = np.frombuffer(sizes, "<i4"), np.frombuffer(neighbors, "<i4")
             narrow = np.frombuffer(counts, f"<u{len(counts) // len(neighbors)}")
-            yield Context(item, neighbors, narrow.astype(np.int64))
+            items, taken = listed[taken : taken + len(sizes)], taken + len(sizes)
+            yield block, items, sizes, neighbors, narrow.astype(np.int64)
+
+
+def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Context]:
+    for _, items, sizes, neighbors, counts in _decode(batches):
+        start = 0
+        for item, size in zip(items.tolist(), sizes.tolist(), strict=True):
+            yield Context(item, neighbors[start : start + size], counts[start : start + size])
+            start += size
