@@ -1,5 +1,7 @@
 """Lookup files, the shared folder and the versioned table."""
 
+import gzip
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -16,6 +18,7 @@ from vitalgrid.plans.extracts.record_tables import decode_death_records
 from vitalgrid.plans.provisional.certificates import CertificateTable, upsert_current_certificates
 from vitalgrid.plans.quality.deliveries import record_file_inventory
 from vitalgrid.plans.quality.losses import cause_match_counts
+from vitalgrid.plans.study import Study
 from vitalgrid.sources import lookups, tables
 from vitalgrid.sources.schemas import SCHEMAS
 from vitalgrid.sources.stored import export_panel_csv, read_panel_csv, write_panel_csv
@@ -63,6 +66,21 @@ def test_ids_depend_neither_on_splits_nor_on_other_years(spark, set_option, tmp_
     assert ids("one year", mort2010=text, supp2010=text) == expected
 
 
+def test_gzipped_files_count_as_plain_ones_on_request(spark, tmp_path):
+    def numbered(lines) -> list[tuple]:
+        return sorted(lines.select("line_id", "file_name", "line").collect())
+
+    data = raw_study(tmp_path, mort2005="a\n")
+    (tmp_path / "records/mort2010.txt.gz").write_bytes(gzip.compress(b"b\n\n"))
+    plain = [(2005_00001_000000001, "mort2005.txt", "a")]
+    zipped = [(2010_00001_000000001 + n, "mort2010.txt", text) for n, text in enumerate(["b", ""])]
+    assert numbered(Study(spark, data).lines) == plain
+    study = Study(spark, replace(data, gzipped=True))
+    assert numbered(study.lines) == plain + zipped
+    assert numbered(study.in_years([2010]).lines) == zipped
+    assert list(study.years) == [2005, 2010]
+
+
 def test_an_empty_file_shows_in_the_delivery_checks(spark, tmp_path):
     data = raw_study(tmp_path, mort2010=f"{line()}\n\n", mort2011="")
     assert sorted(record_file_inventory(spark, data).collect()) == [
