@@ -80,6 +80,37 @@ def test_a_fit_ends_where_its_gradient_vanishes_or_else_fails(spark, monkeypatch
         classifier.fit_classifier(examples, 2)
 
 
+def test_a_group_counts_like_a_trait_but_its_weights_stay_in_a_table(spark, monkeypatch):
+    monkeypatch.setattr(classifier, "MAX_LOCAL_GROUPS", 8)
+    traits = ([f"a={n % 3}", f"b={n % 4}"][: 1 + n % 2] for n in range(300))
+    rows = [(own, n % 9, n % 9 * n % 7 % 3) for n, own in enumerate(traits)]
+    schema = "traits array<string>, fips long, label int"
+    examples = literal_rows(spark, rows, schema)
+    model = classifier.fit_classifier(examples, 3, group="fips")
+    assert model.weights.size == 3 * (6 + 2) and model.effects.dropna().count() == 9
+
+    names = [*model.vocabulary.to_pylist(), *range(9), "intercept"]
+    rows += [(["neutral"], None, label) for label in range(3)]
+    unseen = [(["a=1", "b=new"], 99, 0)]
+    inputs = [[*own, fips, "intercept"] for own, fips, _ in rows + unseen]
+    design = np.array([[name in own for name in names] for own in inputs], float)
+    answers = np.eye(3)[[label for *_, label in rows]]
+    weights, prior = np.zeros((len(names), 3)), np.array([[name != "intercept"] for name in names])
+    for _ in range(5000):
+        chances = np.exp(design @ weights)
+        chances /= chances.sum(axis=1, keepdims=True)
+        pull = prior * weights / classifier.PRIOR_DEVIATION**2
+        weights -= (design[:-1].T @ (chances[:-1] - answers) + pull) / 300
+    scored = classifier.with_probabilities(literal_rows(spark, rows + unseen, schema), model)
+    found = [(row.fips, row.label, *row.probabilities) for row in scored.collect()]
+    expected = [(*row[1:], *own) for row, own in zip(rows + unseen, chances, strict=True)]
+    assert found == [pytest.approx(row, abs=1e-4) for row in expected]
+
+    monkeypatch.setattr(classifier, "MAX_TRAITS", 5)
+    with pytest.raises(ValueError, match="different traits"):
+        classifier.fit_classifier(examples, 3, group="fips")
+
+
 def test_education_on_held_out_months(spark, sample):
     adults = ask(
         sample,

@@ -2,17 +2,21 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalgrid.functions.columns import literal_rows
+from vitalgrid.operators.group_effects import GroupedModel, fit_with_groups
 
 # A fit that reaches either of these fails, rather than return a model that is cut short.
 MAX_TRAITS = 2**22
 MAX_ITERATIONS = 10_000
 
+# Every iteration fetches a gradient of all weights, so those of more groups than this are left out.
+MAX_LOCAL_GROUPS = 2**10
+
 # How far a trait is believed to move the log odds before any example is seen.
 PRIOR_DEVIATION = 0.5
 
@@ -25,16 +29,27 @@ def traits(**values: Column) -> Column:
     return F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in values.items()))
 
 
-def fit_classifier(examples: DataFrame, classes: int) -> PipelineModel:
+def fit_classifier(
+    examples: DataFrame, classes: int, group: str | None = None
+) -> PipelineModel | GroupedModel:
     """Learn from a stored table of traits and label, a class number from 0.
 
     One neutral example is added per class, so that a class which no death shows, or a table with no
     deaths at all, still gives a proper model.
+
+    `group` names an integer column that counts as one more trait. It is for a trait with ever more
+    values, such as the county. Beyond `MAX_LOCAL_GROUPS`, their weights stay on the executors.
     """
     anchors = [(["neutral"], label) for label in range(classes)]
-    rows = examples.select("traits", "label").unionByName(
-        literal_rows(examples.sparkSession, anchors, "traits array<string>, label int")
+    rows = examples.select("traits", "label", *([group] if group else [])).unionByName(
+        literal_rows(examples.sparkSession, anchors, "traits array<string>, label int"),
+        allowMissingColumns=True,
     )
+    if group and examples.select(group).distinct().count() > MAX_LOCAL_GROUPS:
+        names = rows.select(F.explode("traits")).distinct().limit(MAX_TRAITS).toArrow()[0]
+        _check_traits(len(names))
+        settings = PRIOR_DEVIATION**-2, TOLERANCE, MAX_ITERATIONS
+        return fit_with_groups(rows, group, names.combine_chunks().sort(), classes, *settings)
     indicators = CountVectorizer(
         inputCol="traits", outputCol="features", vocabSize=MAX_TRAITS, binary=True
     )
@@ -44,17 +59,27 @@ def fit_classifier(examples: DataFrame, classes: int) -> PipelineModel:
         maxIter=MAX_ITERATIONS,
         tol=TOLERANCE,
     )
-    model = Pipeline(stages=[indicators, regression]).fit(rows)
+    naming = [_group_as_trait(group)] if group else []
+    model = Pipeline(stages=[*naming, indicators, regression]).fit(rows)
     fitted = model.stages[-1]
-    if fitted.numFeatures >= MAX_TRAITS:
-        raise ValueError(f"the deaths have {MAX_TRAITS} or more different traits")
+    _check_traits(fitted.numFeatures)
     if fitted.summary.totalIterations >= MAX_ITERATIONS:
         raise RuntimeError(f"the fit has not converged after {MAX_ITERATIONS} iterations")
     return model
 
 
-def with_probabilities(rows: DataFrame, model: PipelineModel) -> DataFrame:
+def with_probabilities(rows: DataFrame, model: PipelineModel | GroupedModel) -> DataFrame:
     """Replace traits with probabilities: an array with one entry per class."""
     scored = model.transform(rows)
     kept = rows.drop("traits").columns
     return scored.select(*kept, vector_to_array("probability").alias("probabilities"))
+
+
+def _group_as_trait(group: str) -> SQLTransformer:
+    longer = f"nvl2(`{group}`, array_append(traits, concat('{group}=', `{group}`)), traits)"
+    return SQLTransformer(statement=f"SELECT * EXCEPT (traits), {longer} AS traits FROM __THIS__")
+
+
+def _check_traits(count: int) -> None:
+    if count >= MAX_TRAITS:
+        raise ValueError(f"the deaths have {MAX_TRAITS} or more different traits")

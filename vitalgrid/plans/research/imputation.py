@@ -61,16 +61,17 @@ def education_imputation(spark: SparkSession, data: Data) -> DataFrame:
     """The chance of each education level, for adults whose record lacks it or is held out."""
     study = Study(spark, data)
     label = recode_education(F.col("edu89"), F.col("edu03"))
-    inputs = _person_traits(county=F.col("fips"), underlying=F.substring("underlying", 1, 3))
+    inputs = _person_traits(underlying=F.substring("underlying", 1, 3))
     adults = materialize(
         study.deaths()
         .where("age BETWEEN 5 AND 11")
         .withColumn("education", F.nullif(label, F.lit("edu_unk")))
-        .select("line_id", _role("education"), "education", inputs.alias("traits"))
+        .withColumn("county", F.col("fips"))
+        .select("line_id", _role("education"), "education", "county", inputs.alias("traits"))
     )
     level = F.array_position(F.lit(list(KNOWN_LEVELS)), F.col("education")) - 1
     examples = adults.where("role = 'train'").withColumn("label", level)
-    model = fit_classifier(examples, len(KNOWN_LEVELS))
+    model = fit_classifier(examples, len(KNOWN_LEVELS), group="county")
     chances = [
         F.col("probabilities")[index].alias(name.replace("edu_", "p_"))
         for index, name in enumerate(KNOWN_LEVELS)
