@@ -106,6 +106,26 @@ def test_a_common_passage_is_cut_whole_across_slices(spark, monkeypatch):
     assert Counter(map(tuple, cleaned.select("doc_id", "text").collect())) == expected
 
 
+def test_rows_grow_in_proportion_when_a_passage_outgrows_a_slice(spark, monkeypatch):
+    sizes, store = [], workspace._store
+
+    def counting(*arguments):
+        stored = store(*arguments)
+        sizes[-1] += stored.count()
+        return stored
+
+    monkeypatch.setattr(workspace, "_store", counting)
+    monkeypatch.setattr("vitalgrid.llm.passages.OCCURRENCES_PER_SLICE", 200)
+    for copies in (150, 750):
+        sizes.append(0)
+        own = [(f"{prose(20, 1 + n)} s{n}", f"t{n} {prose(20, 1000 + n)}") for n in range(copies)]
+        texts = [f"{head} {prose(50, 0)} {tail}" for head, tail in own]
+        cleaned = remove_repeated_passages(table(spark, enumerate(texts)))
+        expected = dict(enumerate(map(" ".join, own))) | {0: texts[0]}
+        assert dict(cleaned.select("doc_id", "text").collect()) == expected
+    assert sizes[1] < 5.5 * sizes[0]
+
+
 def test_paragraphs_match_however_their_lines_are_wrapped(spark):
     documents = [(1, "a b\nc\n\nd e"), (2, "f\n\nA\nb c\n \nd\ne\ng")]
     cleaned = remove_repeated_passages(table(spark, documents), "paragraph", 1, None)

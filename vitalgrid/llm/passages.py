@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalgrid.llm import batches
@@ -28,12 +28,12 @@ SEPARATORS = {"line": r"\n", "paragraph": r"\n[ \t\v\f\r]*\n"}
 # The number of consecutive words among which one is certain to start a stretch.
 STRETCH_SPACING = 20
 
-# The occurrences of a commoner stretch are compared in several slices, and then across those.
+# The most occurrences whose flanks are compared at once, however common their stretch is.
 OCCURRENCES_PER_SLICE = 2**14
 
 _UNITS = "array<struct<digest: long, check: long, first: int, beyond: int>>"
 _REACHES = "array<struct<digest: long, before: int, after: int>>"
-_PLACE = ("first", "digest", "check", "slices", "before", "after")
+_PLACE = ("first", "digest", "check", "before", "after")
 _EDIT = "text string, spans array<struct<start: long, end: long>>"
 _SPAN_TYPE = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 
@@ -102,13 +102,12 @@ def _places(recurring: DataFrame, later: DataFrame, stretch: int) -> DataFrame:
     """
     find_reaches = F.arrow_udf(lambda units: _reaches(units, stretch), _REACHES)
     unit = F.struct("digest", "first", "beyond")
-    slices = F.ceil(F.count("*") / OCCURRENCES_PER_SLICE).alias("slices")
     wanted = materialize(
         later.groupBy("document")
         .agg(F.collect_set(unit).alias("units"))
         .select(F.inline(find_reaches("units")))
         .groupBy("digest")
-        .agg(slices, F.max("before").alias("before"), F.max("after").alias("after"))
+        .agg(F.max("before").alias("before"), F.max("after").alias("after"))
         .where("before > 0 OR after > 0")
     )
     return materialize(
@@ -121,45 +120,33 @@ def _places(recurring: DataFrame, later: DataFrame, stretch: int) -> DataFrame:
 def _lengthened(enclosed: DataFrame, places: DataFrame, stretch: int) -> DataFrame:
     """The stretches at `places`, with all the words beside them that an earlier occurrence shares.
 
-    An occurrence is a single row with its two flanks, and is never compared with others in pairs.
-    Where a stretch has several slices, what is new to its own slice is grouped across them.
+    The flanks are sorted by their words, so those that begin alike lie together and none are
+    compared in pairs. That order may be sliced anywhere: only the beginnings of a slice's first and
+    last flank can occur in other slices, and these are grouped across slices with one row each.
     """
     texts = enclosed.select("document", "text").join(places.hint("shuffle_hash"), "document")
-    listed = texts.select("document", F.inline("places")).schema.toNullable().toDDL()
-    flanked = f"{listed}, words_before binary, words_after binary"
+    document = texts.select("document").schema.toNullable().toDDL()
+    flanked = f"{document}, first int, digest long, `check` long, side int, words binary"
     flanks = texts.mapInArrow(partial(_flanks, stretch=stretch), flanked)
-    keys, place = ["digest", "check", "slice"], F.xxhash64("document", "first")
-    is_sliced = F.col("slices") > 1
-    is_longer = F.col("beyond") - F.col("first") > stretch
+    order = ["digest", "check", "side", "words"]
+    match = partial(_match_flanks, size=OCCURRENCES_PER_SLICE)
+    beginning = F.expr(r"substring_index(string(words), '\n', shared)")
+    edge = F.struct("digest", "check", "side", beginning.alias("words"))
     with materialized(flanks, enclosed.sparkSession) as stored:
         matched = materialize(
-            stored.withColumns({"place": place, "slice": F.pmod(place, F.col("slices"))})
-            .repartition(*keys)
-            .sortWithinPartitions(*keys, "document", "first")
-            .mapInArrow(_match_flanks, f"{flanked}, shared_before int, shared_after int")
+            stored.repartitionByRange(*order, F.xxhash64("document", "first"))
+            .sortWithinPartitions(*order)
+            .mapInArrow(match, f"{flanked}, shared int")
             .select(
                 "document",
-                F.when(is_sliced, _unmatched_units(stretch)).alias("unmatched"),
-                F.expr(f"first + {stretch} + shared_after AS beyond"),
-                F.expr("first - shared_before AS first"),
+                F.when(F.isnotnull("words"), edge).alias("edge"),
+                F.expr(f"first + {stretch} + greatest(side * shared, 0) AS beyond"),
+                F.expr("first + least(side * shared, 0) AS first"),
             )
-            .where(is_longer | F.isnotnull("unmatched"))
         )
-    across = _later(matched.select("document", F.inline("unmatched")))
-    return matched.where(is_longer).drop("unmatched").unionByName(across.drop("digest", "check"))
-
-
-def _unmatched_units(stretch: int) -> Column:
-    """A unit for each number of words beside a stretch that its slice has not had before."""
-
-    def units(side: str, step: str) -> Column:
-        words = f"substring_index(string(words_{side}), '\\n', {step})"
-        unit = f"""struct(digest, xxhash64(`check`, {step}, {words}) AS `check`,
-            first + least({step}, 0) AS first, first + {stretch} + greatest({step}, 0) AS beyond)"""
-        numbers = f"slice(sequence(shared_{side}, {side}), 2, {STRETCH_SPACING})"
-        return F.expr(f"transform({numbers}, n -> {unit})")
-
-    return F.concat(units("before", "-n"), units("after", "n"))
+    edges = matched.where("edge IS NOT NULL")
+    across = later_occurrences(edges, ["edge"], F.struct("document", "first"))
+    return matched.where("edge IS NULL").unionByName(across).drop("edge")
 
 
 def _reaches(units: pa.Array, stretch: int) -> pa.Array:
@@ -185,59 +172,78 @@ def _reaches(units: pa.Array, stretch: int) -> pa.Array:
 
 
 def _flanks(rows: Iterator[pa.RecordBatch], stretch: int) -> Iterator[pa.RecordBatch]:
-    """A row for each place, with the wanted words on either side in normal form, one to a line."""
-
-    def joined(coded: pa.DictionaryArray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
-        words = coded.take(batches.ranges(starts, lengths)).dictionary_decode()
-        return pc.binary_join(batches.as_lists(words, lengths), b"\n")
+    """A row for each side of a place that has wanted words: -1 before the stretch and 1 after it.
 
+    The words are in normal form and run from the stretch outwards, each with a line end.
+    """
     for chunk in batches.chunked(rows):
         words, counts = batches.split_words(chunk["text"])
         coded = words.dictionary_encode()
         forms = _normal_form(coded.dictionary).cast(pa.binary())
-        coded = pa.DictionaryArray.from_arrays(coded.indices, forms)
+        lines = pc.binary_join_element_wise(forms, b"", b"\n")
         owner = batches.owners(chunk["places"].value_lengths().to_numpy())
         fields = chunk["places"].flatten().flatten()
         place = {name: field.to_numpy() for name, field in zip(_PLACE, fields, strict=True)}
         start = batches.starts_of(counts)[owner] + place["first"]
-        before = np.minimum(place["before"], place["first"])
-        after = np.minimum(place["after"], counts[owner] - place["first"] - stretch)
-        flanks = {
-            "before": before,
-            "after": after.astype(np.int32),
-            "words_before": joined(coded, start - before, before),
-            "words_after": joined(coded, start + stretch, after),
-        }
-        yield pa.record_batch({"document": chunk["document"].take(owner)} | place | flanks)
-
-
-def _match_flanks(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add how many words on either side an earlier row of the same slice has had there too."""
-    slice_so_far = place_so_far = None
+        before = np.minimum(place.pop("before"), place["first"])
+        after = np.minimum(place.pop("after"), counts[owner] - place["first"] - stretch)
+        place = {"document": chunk["document"].take(owner)} | place
+        for side, nearest, lengths in ((-1, start - 1, before), (1, start + stretch, after)):
+            outwards = np.repeat(nearest, lengths) + side * batches.ranges(0, lengths)
+            listed = batches.as_lists(lines.take(coded.indices.take(outwards)), lengths)
+            sides = np.full(len(owner), side, np.int32)
+            flanks = pa.record_batch(place | {"side": sides, "words": pc.binary_join(listed, b"")})
+            yield flanks.filter(lengths > 0)
+
+
+def _match_flanks(rows: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in rows:
-        names = ("digest", "check", "slice", "place", "words_before", "words_after")
-        columns, counts = (batch[name].to_numpy(False).tolist() for name in names), []
-        for *own_slice, place, before, after in zip(*columns, strict=True):
-            if own_slice != slice_so_far:
-                slice_so_far, place_so_far, befores, afters = own_slice, None, set(), set()
-            if place != place_so_far:
-                shared = _shared_words(before[::-1], befores), _shared_words(after, afters)
-            place_so_far = place
-            counts.append(shared)
-        before, after = np.array(counts, np.int32).reshape(-1, 2).T
-        kept = batch.drop_columns(["place", "slice"])
-        kept = kept.append_column("shared_before", pa.array(before))
-        yield kept.append_column("shared_after", pa.array(after))
-
-
-def _shared_words(flank: bytes, seen: set[bytes]) -> int:
-    """The words in the longest beginning of `flank` that was `seen`. The longer ones are added."""
-    while flank:
-        if (digest := xxhash.xxh3_128_digest(flank)) in seen:
-            return flank.count(b"\n") + 1
-        seen.add(digest)
-        flank = flank.rpartition(b"\n")[0]
-    return 0
+        for start in range(0, len(batch), size):
+            yield _match_slice(batch.slice(start, size))
+
+
+def _match_slice(flanks: pa.RecordBatch) -> pa.RecordBatch:
+    """Those of some sorted flanks that begin like an earlier one, and how many words are `shared`.
+
+    Each beginning of the first and of the last flank adds a row for its earliest occurrence here,
+    which shares it only if another slice has an earlier one. These rows alone keep their `words`.
+    """
+    words = pc.split_pattern(flanks["words"], b"\n")
+    codes = words.flatten().dictionary_encode().indices.to_numpy()
+    lengths = words.value_lengths().to_numpy() - 1
+    starts, rank = batches.starts_of(lengths + 1), _ranks(flanks)
+    is_new = _differs([flanks[name].to_numpy() for name in ("digest", "check", "side")])
+    shared, edges = np.zeros(len(flanks), np.int32), set()
+    for count in range(1, lengths.max() + 1):
+        is_new |= (lengths < count) | _differs([codes[starts + np.minimum(count - 1, lengths)]])
+        run = np.cumsum(is_new) - 1
+        is_later = rank > np.minimum.reduceat(rank, np.flatnonzero(is_new))[run]
+        shared[is_later] = count
+        outer = np.flatnonzero(((run == 0) | (run == run[-1])) & ~is_later & (lengths >= count))
+        edges.update((row, count) for row in (*outer[:1], *outer[-1:]))
+
+    edge_rows, edge_counts = zip(*edges, strict=True)
+    settled = np.flatnonzero(shared)
+    rows = np.append(settled, edge_rows)
+    edge_words = flanks["words"].take(pa.array(rows, mask=np.arange(len(rows)) < len(settled)))
+    counts = pa.array(np.append(shared[settled], edge_counts), pa.int32())
+    matched = flanks.drop_columns(["words"]).take(rows)
+    return matched.append_column("words", edge_words).append_column("shared", counts)
+
+
+def _ranks(flanks: pa.RecordBatch) -> np.ndarray:
+    """Numbers that order rows by document and place. Equal places have equal numbers."""
+    fields = [*flanks["document"].flatten(), flanks["first"]]
+    keys = [field.cast(pa.int64()).fill_null(0).to_numpy() for field in fields]
+    order = np.lexsort(keys[::-1])
+    ranks = np.empty_like(order)
+    ranks[order] = np.cumsum(_differs([key[order] for key in keys]))
+    return ranks
+
+
+def _differs(columns: list[np.ndarray]) -> np.ndarray:
+    """Whether each row is the first, or differs in any column from the one before."""
+    return np.append(True, np.any([values[1:] != values[:-1] for values in columns], axis=0))
 
 
 def _units(texts: pa.Array, separator: str, stretch: int | None) -> pa.Array:
